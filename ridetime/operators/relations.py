@@ -1,0 +1,87 @@
+"""Small relational building blocks that the other operators share."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` for use in a ``select``, computed exactly once per row.
+
+    Spark copies a projected expression into every filter on it. That is wasteful for parsing, and
+    it doesn't happen to the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit on both sides of the shuffle, so a huge group sends no more than
+    ``count`` rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group. Nulls sort first and equal other nulls."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def join_nulls_equal(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``keys`` in which a null matches a null.
+
+    Unless one is broadcast, both sides are shuffled afresh, even a side that was just grouped by
+    ``keys``. That is the shape of join in which adaptive execution splits a hot key.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit.
+
+    Otherwise they stay unmarked and are joined by a shuffle, whose hot keys Spark splits.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row by the tuples that ``expand(*row)`` yields, over Arrow.
+
+    For the per-file work that Spark has no function for. The output is cut into batches by size,
+    since one file may expand to any number of rows.
+    """
+    target = to_arrow_schema(DataType.fromDDL(schema))
+
+    def as_batch(output: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([list(column) for column in zip(*output)], schema=target)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        output, size = [], 0
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                for result in expand(*row):
+                    output.append(result)
+                    size += sum(len(v) if isinstance(v, str | bytes) else 8 for v in result)
+                    if size >= _ARROW_BATCH_BYTES:
+                        yield as_batch(output)
+                        output, size = [], 0
+        if output:
+            yield as_batch(output)
+
+    return rows.mapInArrow(run, schema)
