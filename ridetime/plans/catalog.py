@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetime.plans import collection, ingestion, live, positions, rides, zones
+from ridetime.plans import collection, ingestion, live, positions, predictions, rides, zones
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (collection, ingestion, positions, zones, rides, live)
+_TOPICS = (collection, ingestion, positions, zones, rides, predictions, live)
 
 
 def named_queries() -> dict[str, Query]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetime.jobs import quarantine, silver, summaries
-from ridetime.operators import quality, tracks
+from ridetime.operators import gap_filling, quality, smoothing, tracks
 from ridetime.plans.inputs import Inputs, scratch_table
 from ridetime.sources.tables import Table
 
@@ -67,6 +67,16 @@ def gps_spike_removal(spark: SparkSession, folder: str) -> DataFrame:
     return silver.remove_spikes(Inputs(spark, folder).positions(), table, f"{table}_spikes")
 
 
+def smooth_gps_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated true place, speed and heading of the bus at every position."""
+    return smoothing.smooth_tracks(Inputs(spark, folder).points())
+
+
+def route_gap_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """A position for each minute that a track missed, on the path that the line's buses take."""
+    return gap_filling.fill_gaps(smoothing.as_positions(smooth_gps_tracks(spark, folder)))
+
+
 def vehicle_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """When each bus worked which line and direction."""
     return tracks.vehicle_assignments(Inputs(spark, folder).reports())

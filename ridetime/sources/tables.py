@@ -167,7 +167,8 @@ class Table:
                 (entry / "recovered").claim()
 
     def _register(self) -> None:
-        has_data = self._location.exists()
+        # A streaming sink lists its own files, and Spark then needs no partitions in the catalog.
+        has_data = self._location.exists() and not (self._location / "_spark_metadata").exists()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.stored_columns}) USING parquet "
             f"PARTITIONED BY ({self.layout.partition}) LOCATION :location COMMENT :comment",
