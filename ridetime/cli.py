@@ -1,0 +1,223 @@
+"""Measured bus ride times from raw GPS snapshots, on Apache Spark."""
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from ridetime.config import PARK, RAW_PREFIX, CleaningRules, Zone
+from ridetime.functions.instants import MINUTE
+from ridetime.jobs import bronze, code_history, collect, daily, export, gold, silver, sync
+from ridetime.plans.catalog import named_queries
+from ridetime.plans.inputs import Inputs
+from ridetime.sources.settings import read_watch_list, read_zones, ride_zones
+from ridetime.sources.tables import Table, open_database
+from ridetime.streaming.health import LiveCollectorAlerts, LiveFeedHealth
+from ridetime.streaming.live import LiveTable, snapshot_stream
+from ridetime.streaming.positions import AppendedPositions, LatestPositions, MergedPositions
+from ridetime.streaming.trips import LiveRideTimes, LiveTrips, LiveTripStats, ZoneFollower
+from ridetime.streaming.zones import LiveVisits, LiveZoneTraffic
+
+LIVE_TABLES: dict[str, type[LiveTable]] = {
+    "positions": AppendedPositions,
+    "silver": MergedPositions,
+    "latest-positions": LatestPositions,
+    "visits": LiveVisits,
+    "trips": LiveTrips,
+    "gold": LiveTripStats,
+    "ride-times": LiveRideTimes,
+    "zone-traffic": LiveZoneTraffic,
+    "feed-health": LiveFeedHealth,
+    "alerts": LiveCollectorAlerts,
+}
+
+_OPTIONS = {
+    "inputs": {"help": "folder of input tables, each named <table>.parquet"},
+    "bucket": {"help": "object store or folder that holds the raw files"},
+    "prefix": {"help": "where the raw files lie within the bucket", "default": RAW_PREFIX},
+    "landing": {"help": "folder that mirrors the raw files"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "inbox": {"help": "folder in which raw snapshots arrive as Parquet"},
+    "archive": {"help": "new folder for the archive"},
+    "root": {"help": "folder for the landing files, checkpoint and tables"},
+    "database": {"help": "database for the tables", "default": "ridetime"},
+    "table": {"help": "table to write"},
+    "bronze": {"help": "table of nested snapshots"},
+    "silver": {"help": "table of clean positions"},
+    "trips": {"help": "table of trips"},
+    "stats": {"help": "table of ride-time statistics"},
+    "zones": {"help": "table, .json or .parquet file of zones, one of which is 'home'"},
+    "park-lat": {"type": float, "default": PARK.lat},
+    "park-lon": {"type": float, "default": PARK.lon},
+    "park-radius-m": {"type": float, "default": PARK.radius_m},
+    "max-age-minutes": {"type": float, "default": CleaningRules.max_age / MINUTE},
+    "max-lead-minutes": {"type": float, "default": CleaningRules.max_lead / MINUTE},
+    "lat-range": {"type": float, "nargs": 2, "default": CleaningRules.lat_range},
+    "lon-range": {"type": float, "nargs": 2, "default": CleaningRules.lon_range},
+    "first": {"help": "first UTC date", "type": date.fromisoformat},
+    "last": {"help": "last UTC date, inclusive", "type": date.fromisoformat},
+    "last-task": {"choices": daily.TASKS, "default": daily.TASKS[-1]},
+    "watch-list": {
+        "help": "use this feed's JSON watch-list in place of the table watched_routes",
+        "nargs": 2,
+        "metavar": ("FILE", "FEED"),
+        "default": None,
+    },
+    "every": {"help": "keep running, with a batch every so often ('1 minute')", "default": None},
+    "max-batch-bytes": {"help": "cut a backlog into batches", "type": int, "default": None},
+    "output": {"help": "new folder for the result as Parquet; else it is shown", "default": None},
+}
+_PARK = ("park-lat", "park-lon", "park-radius-m")
+_CLEANING = ("max-age-minutes", "max-lead-minutes", "lat-range", "lon-range")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. Master, memory and the like come from ``spark-submit`` or Spark's defaults."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("ridetime").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"ridetime {args.command}").getOrCreate()
+    for name, location in args.attach:
+        open_database(spark, name, location)
+    args.run(spark, args)
+
+
+def _collect(spark: SparkSession, args: Namespace) -> None:
+    """Archive fetched runs as raw snapshots in the bucket."""
+    runs, results, routes, registry = Inputs(spark, args.inputs).fetched_runs(
+        read_watch_list(spark, *args.watch_list) if args.watch_list else None
+    )
+    report = collect.archive_runs(runs, results, routes, registry, args.bucket, args.prefix)
+    report.health.groupBy("all_failed").count().show()
+
+
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Copy new raw files from the bucket into the landing folder."""
+    sync.mirror(spark, args.bucket, args.landing, args.prefix)
+
+
+def _bronze(spark: SparkSession, args: Namespace) -> None:
+    """Load the landed files that are new into the bronze table."""
+    bronze.ingest(spark, args.landing, args.checkpoint, args.table)
+
+
+def _silver(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the table of clean positions."""
+    snapshots = Table.existing(spark, args.bronze, bronze.SNAPSHOTS).read()
+    silver.rebuild(snapshots, args.table, _cleaning(args))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Clean a range of dates again, leaving the others as they are."""
+    rules = _cleaning(args)
+    stored = Table.existing(spark, args.bronze, bronze.SNAPSHOTS)
+    snapshots = stored.read(silver.run_dates(args.first, args.last, rules))
+    silver.backfill(snapshots, args.table, args.first, args.last, rules)
+
+
+def _gold(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the tables of trips and ride-time statistics."""
+    gold.rebuild_trips(spark, args.silver, args.trips, _zones(spark, args))
+    gold.rebuild_stats(spark, args.trips, args.stats)
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Run sync, bronze, silver and gold in order."""
+    storage, zones = daily.Storage(args.root, args.database), _zones(spark, args)
+    daily.refresh(
+        spark, args.bucket, storage, zones, args.prefix, _cleaning(args), last_task=args.last_task
+    )
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write all raw snapshots to a compact archive and verify it."""
+    export.export_snapshots(Inputs(spark, args.inputs).table("raw_snapshots"), args.archive)
+
+
+def _code_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge new registry editions into the history of route codes."""
+    code_history.merge_editions(Inputs(spark, args.inputs).table("line_registry"), args.table)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table current from arriving snapshots."""
+    kind = LIVE_TABLES[args.kind]
+    if not issubclass(kind, ZoneFollower | LiveZoneTraffic):
+        live = kind(spark, args.table)
+    elif args.zones is None:
+        raise SystemExit(f"The live table {args.kind} needs --zones.")
+    elif kind is LiveZoneTraffic:
+        live = kind(spark, args.table, read_zones(spark, args.zones))
+    else:
+        live = kind(spark, args.table, _zones(spark, args))
+    snapshots = snapshot_stream(spark, args.inbox, args.max_batch_bytes)
+    live.start(snapshots, args.checkpoint, args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a folder of input tables."""
+    result = named_queries()[args.name](spark, args.inputs)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _cleaning(args: Namespace) -> CleaningRules:
+    return CleaningRules(
+        tuple(args.lat_range),
+        tuple(args.lon_range),
+        args.max_age_minutes * MINUTE,
+        args.max_lead_minutes * MINUTE,
+    )
+
+
+def _zones(spark: SparkSession, args: Namespace) -> list[Zone]:
+    park = Zone(PARK.name, args.park_lat, args.park_lon, args.park_radius_m)
+    return ride_zones(read_zones(spark, args.zones), park)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ridetime", description=__doc__)
+    parser.add_argument(
+        "--attach",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("DATABASE", "FOLDER"),
+        help="say where a database lies, if there is no metastore that knows",
+    )
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            settings = _OPTIONS[option]
+            command.add_argument(f"--{option}", required="default" not in settings, **settings)
+        return command
+
+    add("collect", _collect, "inputs", "bucket", "prefix", "watch-list")
+    add("sync", _sync, "bucket", "landing", "prefix")
+    add("bronze", _bronze, "landing", "checkpoint", "table")
+    add("silver", _silver, "bronze", "table", *_CLEANING)
+    add("backfill", _backfill, "bronze", "table", "first", "last", *_CLEANING)
+    add("gold", _gold, "silver", "trips", "stats", "zones", *_PARK)
+    storage = ("bucket", "prefix", "root", "database")
+    add("daily", _daily, *storage, "zones", "last-task", *_PARK, *_CLEANING)
+    add("export", _export, "inputs", "archive")
+    add("code-history", _code_history, "inputs", "table")
+
+    pacing = ("every", "max-batch-bytes")
+    follow = add("follow", _follow, "inbox", "checkpoint", "table", *pacing, *_PARK)
+    follow.add_argument("kind", choices=LIVE_TABLES)
+    follow.add_argument("--zones", **_OPTIONS["zones"])
+
+    query = add("query", _query, "inputs", "output")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in named_queries().items())
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    return parser

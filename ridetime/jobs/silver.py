@@ -1,15 +1,16 @@
 """Build and repair the silver table of clean positions."""
 
 import logging
+import math
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime import schemas
 from ridetime.config import CleaningRules, MotionRules
-from ridetime.functions.instants import shift, utc_date
+from ridetime.functions.instants import DAY, utc_date
 from ridetime.operators.cleaning import clean_positions
 from ridetime.operators.quality import raw_counts
 from ridetime.operators.tracks import flag_spikes
@@ -56,17 +57,20 @@ def backfill(
     """
     if first > last:
         raise ValueError(f"The range from {first} to {last} is empty.")
-    can_reach_range = (utc_date(shift("run_at", rules.max_lead)) >= first) & (
-        utc_date(shift("run_at", -rules.max_age)) <= last
-    )
-    positions = clean_positions(snapshots.where(can_reach_range), rules)
-    dates = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
+    nearby = snapshots.where(utc_date("run_at").isin(run_dates(first, last, rules)))
+    positions = clean_positions(nearby, rules).where(utc_date("position_at").between(first, last))
     silver = Table.open(snapshots.sparkSession, table, POSITIONS)
-    kept = silver.replace(positions.where(utc_date("position_at").between(first, last)), dates)
+    kept = silver.replace(positions, _dates(first, last))
     log.info("Replaced %s to %s of %s by %d positions.", first, last, table, kept)
     return kept
 
 
+def run_dates(first: date, last: date, rules: CleaningRules) -> list[str]:
+    """The UTC dates of the runs that can validly report a position from ``first`` to ``last``."""
+    before, after = (math.ceil(limit / DAY) * DAY for limit in (rules.max_lead, rules.max_age))
+    return _dates(first - before, last + after)
+
+
 def remove_spikes(
     positions: DataFrame, table: str, spikes_table: str, rules: MotionRules = MotionRules()
 ) -> DataFrame:
@@ -80,3 +84,7 @@ def remove_spikes(
     finally:
         judged.unpersist()
     return spikes.read()
+
+
+def _dates(first: date, last: date) -> list[str]:
+    return [str(first + n * DAY) for n in range((last - first).days + 1)]

@@ -33,10 +33,11 @@ class Inputs:
     def landed_files(self) -> DataFrame:
         return manifests.below(self.table("landed_files"), "file_path", LISTED_LANDING)
 
-    def fetched_runs(self) -> list[DataFrame]:
-        """The runs that await archiving, their results, the watch-list and the registry."""
-        names = ("collector_runs", "poll_results", "watched_routes", "line_registry")
-        return [self.table(name) for name in names]
+    def fetched_runs(self, routes: DataFrame | None = None) -> tuple[DataFrame, ...]:
+        """The runs that await archiving, their results, the watched ``routes`` and the registry."""
+        routes = self.table("watched_routes") if routes is None else routes
+        runs, results = self.table("collector_runs"), self.table("poll_results")
+        return runs, results, routes, self.table("line_registry")
 
     def all_zones(self) -> DataFrame:
         return read_zones(self.spark, f"{self.folder}/geo_zones.parquet")
