@@ -22,6 +22,13 @@ def haversine_m(lat1: Number, lon1: Number, lat2: Number, lon2: Number) -> Colum
     return F.when((lat1 + lon1 + lat2 + lon2).isNotNull(), EARTH_RADIUS_M * angle)
 
 
+def nearby_m(lat1: Number, lon1: Number, lat2: Number, lon2: Number) -> Column:
+    """Metres between two points on a flat map: cheap, and good to 0.1% across a city."""
+    lat1, lon1, lat2, lon2 = map(_column, (lat1, lon1, lat2, lon2))
+    north, east = lat2 - lat1, (lon2 - lon1) * F.cos(F.radians(lat1))
+    return METRES_PER_DEGREE * F.sqrt(north * north + east * east)
+
+
 def within_m(lat: Number, lon: Number, lat0: Number, lon0: Number, radius_m: Number) -> Column:
     """Whether a point lies in a circle, rim included.
 

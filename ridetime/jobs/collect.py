@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CollectReport:
-    """``health`` has a row per run; ``unresolved`` the watched routes that the runs couldn't poll."""
+    """``health`` has a row per run, ``unresolved`` the watched routes that couldn't be polled."""
 
     files: int
     health: DataFrame

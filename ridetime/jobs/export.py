@@ -35,7 +35,8 @@ def verify_archive(raw: DataFrame, folder: str) -> DataFrame:
     )
     found = cut_lineage(_folder_totals(stored))
     both_sides = found.unionByName(_folder_totals(_filed(raw)))
-    unmatched = both_sides.groupBy(*found.columns).count().where(F.col("count") != 2).first()
+    alike = both_sides.groupBy("dt", "hour_utc", "snapshots", "fingerprint").count()
+    unmatched = alike.where(F.col("count") != 2).first()
     if unmatched is not None:
         raise ArchiveMismatch(f"{folder} differs on {unmatched.dt} in hour {unmatched.hour_utc}.")
     return found.drop("fingerprint")

@@ -14,7 +14,9 @@ from ridetime.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
 
-TRIPS = Layout("Rides that buses were seen to make between the zones.", schemas.TRIP, timed_by="departed_at")
+TRIPS = Layout(
+    "Rides that buses were seen to make between the zones.", schemas.TRIP, timed_by="departed_at"
+)
 STATS = Layout(
     "How long the ride takes, usually (p50) and at worst (p90), by day type and local hour.",
     schemas.RIDE_TIME_STATS,
@@ -37,7 +39,7 @@ def rebuild_trips(
 
 
 def rebuild_stats(spark: SparkSession, trips: str, stats: str) -> list[Row]:
-    """Replace the table ``stats`` from the table ``trips``; returns each trip's count and median."""
+    """Replace ``stats`` from the table ``trips``, and return each trip's count and median."""
     rides = Table.existing(spark, trips, TRIPS).read()
     Table.open(spark, stats, STATS).replace(ride_time_stats(rides))
     headline = sorted(trip_summary(rides).collect())

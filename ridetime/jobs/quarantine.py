@@ -25,7 +25,7 @@ REJECTED_REPORTS = Layout(
 
 
 def quarantine_files(objects: DataFrame, table: str, prefix: str = RAW_PREFIX) -> DataFrame:
-    """Store the broken objects under ``prefix`` in ``table``, and return the status of every one."""
+    """Store the broken objects under ``prefix`` in ``table``; returns the status of every one."""
     files = bucket_manifest(objects, prefix)
     classified = cut_lineage(classify_files(files))
     broken = classified.where(F.col("status").isin(*BROKEN)).select("relative_path", "status")

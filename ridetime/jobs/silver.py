@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridetime import schemas
 from ridetime.config import CleaningRules, MotionRules
 from ridetime.functions.instants import DAY, utc_date
 from ridetime.operators.cleaning import clean_positions
 from ridetime.operators.quality import raw_counts
-from ridetime.operators.tracks import flag_spikes
+from ridetime.operators.relations import broadcast_if_small, join_nulls_equal
+from ridetime.operators.tracks import find_spikes
 from ridetime.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,9 @@ class SilverReport:
     silver_positions: int
 
 
-def rebuild(snapshots: DataFrame, table: str, rules: CleaningRules = CleaningRules()) -> SilverReport:
+def rebuild(
+    snapshots: DataFrame, table: str, rules: CleaningRules = CleaningRules()
+) -> SilverReport:
     """Replace ``table`` in full by the clean positions of ``snapshots``."""
     silver = Table.open(snapshots.sparkSession, table, POSITIONS)
     kept = silver.replace(clean_positions(snapshots, rules))
@@ -48,7 +50,11 @@ def rebuild(snapshots: DataFrame, table: str, rules: CleaningRules = CleaningRul
 
 
 def backfill(
-    snapshots: DataFrame, table: str, first: date, last: date, rules: CleaningRules = CleaningRules()
+    snapshots: DataFrame,
+    table: str,
+    first: date,
+    last: date,
+    rules: CleaningRules = CleaningRules(),
 ) -> int:
     """Clean the UTC dates ``first`` to ``last`` again and return the number of their positions.
 
@@ -74,15 +80,16 @@ def run_dates(first: date, last: date, rules: CleaningRules) -> list[str]:
 def remove_spikes(
     positions: DataFrame, table: str, spikes_table: str, rules: MotionRules = MotionRules()
 ) -> DataFrame:
-    """Store the spikes and all other positions apart, and return the stored spikes."""
+    """Store the spikes and all other positions apart, and return the stored spikes.
+
+    Spikes are found from track, time and place alone, so whole rows never go through a window.
+    """
     spark = positions.sparkSession
     spikes = Table.open(spark, spikes_table, SPIKES)
-    judged = flag_spikes(positions, rules).persist()
-    try:
-        Table.open(spark, table, DENOISED).replace(judged.where(~F.col("is_spike")))
-        spikes.replace(judged.where("is_spike"))
-    finally:
-        judged.unpersist()
+    spikes.replace(find_spikes(positions, rules))
+    unwanted = broadcast_if_small(spikes.read().select(*schemas.POSITION_KEY))
+    denoised = join_nulls_equal(positions, unwanted, schemas.POSITION_KEY, "left_anti")
+    Table.open(spark, table, DENOISED).replace(denoised)
     return spikes.read()
 
 

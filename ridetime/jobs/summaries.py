@@ -40,18 +40,21 @@ def store_ride_summaries(trips: DataFrame, table: str) -> int:
 def weekly_ride_quantiles(
     spark: SparkSession, table: str, pcts: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles per trip and week (from Monday), all lines pooled, from stored summaries alone."""
+    """Percentiles per trip and week (from Monday), all lines pooled, from the summaries alone."""
     monday = F.date_sub("local_date", F.weekday("local_date"))
     histograms = (
         Table.existing(spark, table, RIDE_SUMMARIES)
         .read()
-        .select("trip", monday.alias("week_start"), F.explode("rides").alias("ride_minutes", "trips"))
+        .withColumn("week_start", monday)
+        .select("trip", "week_start", F.explode("rides").alias("ride_minutes", "trips"))
     )
     return merged_quantiles(histograms, ["trip", "week_start"], pcts)
 
 
-def store_fleet_summaries(positions: DataFrame, table: str, time_zone: str = LOCAL_TIME_ZONE) -> int:
-    """Store a sketch of the vehicles per line and date, replacing the dates that ``positions`` covers."""
+def store_fleet_summaries(
+    positions: DataFrame, table: str, time_zone: str = LOCAL_TIME_ZONE
+) -> int:
+    """Store a sketch of the vehicles per line and date, replacing the dates of ``positions``."""
     # Hashing first keeps the empty id, which the sketch would skip as text.
     sketch = F.hll_sketch_agg(F.xxhash64("vehicle"), _SKETCH_LG_K)
     summaries = (
@@ -59,11 +62,12 @@ def store_fleet_summaries(positions: DataFrame, table: str, time_zone: str = LOC
         .groupBy("line", wall_clock("position_at", time_zone).cast("date").alias("local_date"))
         .agg(F.count("*").alias("positions"), sketch.alias("vehicles"))
     )
-    return Table.open(positions.sparkSession, table, FLEET_SUMMARIES).replace(summaries, partitions=[])
+    stored = Table.open(positions.sparkSession, table, FLEET_SUMMARIES)
+    return stored.replace(summaries, partitions=[])
 
 
 def distinct_vehicles(spark: SparkSession, table: str) -> DataFrame:
-    """Estimated distinct vehicles by line and date, by either, and overall, from stored sketches."""
+    """Distinct vehicles by line and date, by either, and overall, estimated from the sketches."""
     return (
         Table.existing(spark, table, FLEET_SUMMARIES)
         .read()

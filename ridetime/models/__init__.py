@@ -1 +1 @@
-"""Models of ride times. Each is trained by Spark aggregations, and gives the same result every time."""
+"""Models of ride times, trained by Spark aggregations. The same rows give the same model."""

@@ -71,14 +71,16 @@ class Effects:
 
     def store(self, table: Table) -> None:
         """Replace ``table``, which has ``stage``, ``effect`` and the columns of all factors."""
-        base = table.spark.range(1, numPartitions=1).select(F.lit(self.base).cast("bigint").alias("effect"))
-        numbered = (rows.withColumn("stage", F.lit(n)) for n, rows in enumerate([base, *self.stages]))
+        base = F.lit(self.base).cast("bigint").alias("effect")
+        stages = [table.spark.range(1, numPartitions=1).select(base), *self.stages]
+        numbered = (rows.withColumn("stage", F.lit(n)) for n, rows in enumerate(stages))
         table.replace(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``expected``, in log units. A level that training didn't see has no effect."""
         rows = rows.withColumn("expected", F.lit(self.base).cast("bigint"))
+        with_effect = F.col("expected") + F.coalesce("effect", F.lit(0))
         for stage in self.stages:
             joined = join_nulls_equal(rows, stage, stage.drop("effect").columns, "left")
-            rows = joined.withColumn("expected", F.col("expected") + F.coalesce("effect", F.lit(0))).drop("effect")
+            rows = joined.withColumn("expected", with_effect).drop("effect")
         return rows

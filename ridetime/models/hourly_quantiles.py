@@ -35,9 +35,11 @@ def model_quantiles(trips: DataFrame, labels: tuple[str, str] = TRIP_LABELS) ->
     histogram = cut_lineage(ride_histogram(with_calendar(trips), BUCKET))
     sizes = histogram.groupBy(*BUCKET).agg(F.sum("trips").alias("training_trips"))
     local = merged_quantiles(_with_borrowed(histogram, labels), BUCKET, [50, 90]).drop("trips")
-    overall = merged_quantiles(histogram.withColumn("all", F.col("trips") > 0), ["all"], [50, 90]).first()
+    pooled = histogram.withColumn("all", F.col("trips") > 0)
+    overall = merged_quantiles(pooled, ["all"], [50, 90]).first()
 
-    buckets = trips.sparkSession.range(24, numPartitions=1).select(F.col("id").cast("int").alias("hour_local"))
+    hours = trips.sparkSession.range(24, numPartitions=1)
+    buckets = hours.select(F.col("id").cast("int").alias("hour_local"))
     for name, values in (("trip", labels), ("day_type", DAY_TYPES)):
         buckets = buckets.withColumn(name, F.explode(F.lit(list(values))))
     known = buckets.join(sizes, list(BUCKET), "left").join(local, list(BUCKET), "left")
@@ -72,8 +74,12 @@ def _loans() -> Column:
 def _loan(hours: int, other_trip: bool, other_day_type: bool) -> Column:
     likeness = _LIKENESS_BY_HOURS_APART[abs(hours)]
     likeness *= _OTHER_TRIP_LIKENESS**other_trip * _OTHER_DAY_TYPE_LIKENESS**other_day_type
-    fields = {"hours": hours, "other_trip": other_trip, "other_day_type": other_day_type, "likeness": likeness}
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    return F.struct(
+        F.lit(hours).alias("hours"),
+        F.lit(other_trip).alias("other_trip"),
+        F.lit(other_day_type).alias("other_day_type"),
+        F.lit(likeness).alias("likeness"),
+    )
 
 
 def _swapped(name: str, values: tuple[str, str], swap: Column) -> Column:

@@ -5,15 +5,14 @@ The distance still to go says most, and the pace of the ride so far most of the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import RideRules, Zone
-from ridetime.functions.geo import haversine_m
 from ridetime.functions.instants import MINUTE, elapsed_minutes, time_of_week, wall_clock
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
 from ridetime.operators.cleaning import POINT_COLUMNS
-from ridetime.operators.geofence import circle_of
+from ridetime.operators.geofence import beyond_rim_m
 from ridetime.operators.trips import ride_steps
 from ridetime.schemas import BUCKET
 from ridetime.sources.scratch import cut_lineage
@@ -36,9 +35,12 @@ EFFECTS = Layout(
 _HEAD_START_MINUTES, _HEAD_START_M = 2, 800
 
 
-def examples(positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()) -> DataFrame:
+def examples(
+    positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
+) -> DataFrame:
     """The positions strictly between the ends of each trip, with their ``remaining_minutes``."""
-    under_way = ride_steps(positions, zones, rules).where(F.col("position_at") < F.col("arrived_at"))
+    steps = ride_steps(positions, zones, rules)
+    under_way = steps.where(F.col("position_at") < F.col("arrived_at"))
     remaining = elapsed_minutes("position_at", "arrived_at").alias("remaining_minutes")
     ride = ("origin", "destination", "departed_at", "arrived_at")
     return under_way.select("trip", *POINT_COLUMNS, *ride, remaining)
@@ -51,7 +53,8 @@ def train(
     target = to_log_units(F.col("remaining_minutes") + 1).alias("target")
     columns = sorted({name for factor in FACTORS for name in factor})
     features = cut_lineage(_with_features(training, zones, rules).select(*columns, target))
-    Effects.fit(features, F.col("target"), FACTORS).store(Table.open(training.sparkSession, table, EFFECTS))
+    effects = Effects.fit(features, F.col("target"), FACTORS)
+    effects.store(Table.open(training.sparkSession, table, EFFECTS))
 
 
 def predict(
@@ -68,13 +71,9 @@ def predict(
 
 
 def _with_features(buses: DataFrame, zones: Sequence[Zone], rules: RideRules) -> DataFrame:
-    def beyond_rim(end: str) -> Column:
-        circle = circle_of(zones, end)
-        return haversine_m(circle["lat"], circle["lon"], "lat", "lon") - circle["radius_m"]
-
     minutes_so_far = elapsed_minutes("departed_at", "position_at") + _HEAD_START_MINUTES
-    pace = minutes_so_far / (beyond_rim("origin") + _HEAD_START_M)
-    return buses.withColumn("left_m", beyond_rim("destination")).withColumns(
+    pace = minutes_so_far / (beyond_rim_m(zones, "origin") + _HEAD_START_M)
+    return buses.withColumn("left_m", beyond_rim_m(zones, "destination")).withColumns(
         {
             "quarter_km_left": F.floor(F.col("left_m") / 250),
             "km_left": F.floor(F.col("left_m") / 1000),

@@ -4,15 +4,13 @@ The usual duration follows from the line and the time of week. It is then correc
 slower than usual the latest rides have been, on the same trip and on the same line.
 """
 
-from datetime import timedelta
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import RideRules
-from ridetime.functions.instants import MINUTE
+from ridetime.functions.instants import HOUR, MINUTE
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
 from ridetime.operators.lookups import with_recent_arrivals
 from ridetime.operators.ride_stats import with_calendar
@@ -36,7 +34,7 @@ WEIGHTS = Layout(
 )
 
 # For each condition: what a finished ride must share with the departing one, and how recent it is.
-_CONDITIONS = {"trip_delay": ("trip", timedelta(hours=1)), "line_delay": ("line", timedelta(hours=3))}
+_CONDITIONS = {"trip_delay": ("trip", HOUR), "line_delay": ("line", 3 * HOUR)}
 # In log units; anything beyond is a false ride rather than traffic.
 _MAX_DELAY = 400
 # A few rides are weak evidence, so their delay is averaged with this many on time.
@@ -74,15 +72,15 @@ def predict(
     known = _with_conditions(departures, _with_delay(history, effects))
     units = F.col("expected") + sum(F.col(condition) * weight for condition, weight in weights)
     minutes = limited(from_log_units(units), rules.min_ride / MINUTE, rules.max_ride / MINUTE)
-    return effects.apply(with_calendar(known)).select(*departures.columns, minutes.alias("predicted_minutes"))
+    expected = effects.apply(with_calendar(known))
+    return expected.select(*departures.columns, minutes.alias("predicted_minutes"))
 
 
 def _with_delay(trips: DataFrame, effects: Effects) -> DataFrame:
-    delay = to_log_units(F.col("ride_minutes")) - F.col("expected")
-    delayed = effects.apply(with_calendar(trips)).select(
-        "trip", "line", "departed_at", "arrived_at", limited(delay, -_MAX_DELAY, _MAX_DELAY).alias("delay")
-    )
-    return cut_lineage(delayed)
+    excess = to_log_units(F.col("ride_minutes")) - F.col("expected")
+    delay = limited(excess, -_MAX_DELAY, _MAX_DELAY).alias("delay")
+    expected = effects.apply(with_calendar(trips))
+    return cut_lineage(expected.select("trip", "line", "departed_at", "arrived_at", delay))
 
 
 def _with_conditions(departures: DataFrame, rides: DataFrame) -> DataFrame:

@@ -55,9 +55,9 @@ def assemble_snapshots(runs: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def _decode(results: DataFrame) -> DataFrame:
-    has_body = F.col("error").isNull() & (F.col("body") != "") & (trim_json(F.col("body")) != "null")
-    decoded = results.withColumn(
-        "response", evaluated_once(F.when(has_body, decode_object(F.col("body"), schemas.RESPONSE)))
-    )
+    body = F.col("body")
+    has_body = F.col("error").isNull() & (body != "") & (trim_json(body) != "null")
+    response = F.when(has_body, decode_object(body, schemas.RESPONSE))
+    decoded = results.withColumn("response", evaluated_once(response))
     error = F.when(has_body & F.col("response").isNull(), INVALID_BODY).otherwise(F.col("error"))
     return decoded.withColumn("error", error).drop("body")

@@ -1,73 +1,60 @@
 """Positions for the minutes that a track missed, on the path that the buses of its route take.
 
-A route's path is learnt as *waypoints*: the mean position in each map cell that several of its
-buses were seen in. Gaps are then reduced to the distinct pairs of cells that they connect, and a
-way through the waypoints is searched once per pair. Both sets are bounded by the map rather than by
-the number of positions, so even a route with most of the rows is a small group.
+A route's path is learnt as *waypoints*: the mean position in each small map cell that several of
+its buses were seen in. The straight line across a gap is bent onto that path at a few *anchors*,
+each taken from the waypoint that divides the gap in the same proportion. Candidates come from an
+equi-join on route and map tile, so the size of a tile bounds their number.
 """
 
-import heapq
-import itertools
-import math
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from ridetime.config import MotionRules
-from ridetime.functions.geo import METRES_PER_DEGREE, haversine_m, map_cell, speed_kmh
+from ridetime.functions.geo import map_cell, nearby_m, speed_kmh
 from ridetime.functions.instants import MINUTE, elapsed_micros, period_number, period_start, shift
-from ridetime.operators.relations import evaluated_once, join_nulls_equal
+from ridetime.operators.relations import join_nulls_equal
 from ridetime.operators.tracks import with_steps
 from ridetime.schemas import TRACK
 from ridetime.sources.scratch import cut_lineage
 
 _ROUTE = ("line", "direction")
-_ENDS = ("from_y", "from_x", "cell_y", "cell_x")
+# Cells are about 110 m wide and tiles 1.1 km. An anchor looks at nine tiles: 900 cells at most.
 _CELLS_PER_DEGREE = 1000
-# Waypoints up to this many cells apart are linked, which bridges cells that few buses reported in.
-_LINK_CELLS = 4
-_WAYS = (
-    "line string, direction int, from_y int, from_x int, cell_y int, cell_x int, "
-    "way array<struct<along_m double, lat double, lon double>>"
-)
-
-Cell = tuple[int, int]
+_TILES_PER_DEGREE = 100
+# A metre of detour counts as much against a waypoint as lying this many metres too early or late.
+_DETOUR_PENALTY = 0.25
 
 
 def fill_gaps(
-    positions: DataFrame, max_gap: timedelta = timedelta(minutes=15), rules: MotionRules = MotionRules()
+    positions: DataFrame,
+    max_gap: timedelta = timedelta(minutes=15),
+    rules: MotionRules = MotionRules(),
 ) -> DataFrame:
     """One row for the middle of each minute without a position, within gaps of up to ``max_gap``.
 
     After a longer silence the bus is taken to have left the route. ``method`` is ``route``, or
-    ``straight`` where no known path can be driven in the time. The bus keeps an even speed from
+    ``straight`` where no waypoint can be passed in the time. The bus keeps an even speed from
     ``gap_start`` to ``gap_end``. Tracks without a vehicle id aren't filled.
     """
-    from_y, from_x = map_cell("prev_lat", "prev_lon", _CELLS_PER_DEGREE).values()
-    cells = {"from_y": from_y, "from_x": from_x, **map_cell("lat", "lon", _CELLS_PER_DEGREE)}
-    steps = cut_lineage(with_steps(positions, max_gap)).withColumns(cells)
-
+    steps = cut_lineage(with_steps(positions, max_gap))
     first_missed = period_number("prev_at", MINUTE) + 1
     last_missed = period_number("position_at", MINUTE) - 1
-    gaps = steps.where(first_missed <= last_missed)
-    routed = join_nulls_equal(gaps, _ways(gaps, _waypoints(steps)), [*_ROUTE, *_ENDS], "left")
+    gaps = steps.withColumn("missed", last_missed - first_missed + 1).where(F.col("missed") > 0)
 
     minute_at = period_start(F.col("minute"), MINUTE)
     at = shift(minute_at, MINUTE / 2)
-    along_m = F.col("length_m") * elapsed_micros("prev_at", at) / F.col("step_micros")
     return (
-        _with_path(routed, rules)
+        _with_legs(gaps, route_waypoints(steps), rules)
         .withColumn("minute", F.explode(F.sequence(first_missed, last_missed)))
-        .withColumn("along_m", along_m)
+        .withColumn("place", _walk(elapsed_micros("prev_at", at) / F.col("step_micros")))
         .select(
             *TRACK,
             minute_at.alias("minute_at"),
             at.alias("position_at"),
-            *_point_on_path(),
+            "place.lat",
+            "place.lon",
             "method",
             F.col("prev_at").alias("gap_start"),
             F.col("position_at").alias("gap_end"),
@@ -75,110 +62,91 @@ def fill_gaps(
     )
 
 
-def _waypoints(steps: DataFrame) -> DataFrame:
-    bus = F.xxhash64("vehicle")
+def route_waypoints(positions: DataFrame) -> DataFrame:
+    """``way_lat`` and ``way_lon`` of each cell in which at least two buses of a route were seen."""
+    cell, bus = map_cell("lat", "lon", _CELLS_PER_DEGREE), F.xxhash64("vehicle")
     return (
-        steps.groupBy(*_ROUTE, "cell_y", "cell_x")
-        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), (F.min(bus) != F.max(bus)).alias("shared"))
+        positions.groupBy(*_ROUTE, *cell.values())
+        .agg(
+            F.avg("lat").alias("way_lat"),
+            F.avg("lon").alias("way_lon"),
+            (F.min(bus) != F.max(bus)).alias("shared"),
+        )
         .where("shared")
+        .select(*_ROUTE, "way_lat", "way_lon")
     )
 
 
-def _ways(gaps: DataFrame, waypoints: DataFrame) -> DataFrame:
-    """The waypoints between each pair of cells that a gap connects, where there are any."""
-    schema = to_arrow_schema(DataType.fromDDL(_WAYS))
+def _with_legs(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
+    """Add ``method`` and ``legs``: the way across each gap, by one anchor per missed minute."""
+
+    def anchored(axis: str) -> Column:
+        sideways = F.min_by(F.col(f"way_{axis}") - _across(axis, "way_share"), "misfit")
+        return (_across(axis, "share") + F.coalesce(sideways, F.lit(0))).alias(axis)
 
-    def search(pairs: pa.Table, points: pa.Table) -> pa.Table:
-        route = _RouteMap({(p["cell_y"], p["cell_x"]): (p["lat"], p["lon"]) for p in points.to_pylist()})
-        rows = pairs.sort_by([("from_y", "ascending"), ("from_x", "ascending")]).to_pylist()
-        for start, group in itertools.groupby(rows, lambda row: (row["from_y"], row["from_x"])):
-            by_end = {(row["cell_y"], row["cell_x"]): row for row in group}
-            for end, way in route.ways(start, list(by_end)).items():
-                by_end[end]["way"] = way
-        return pa.Table.from_pylist([row for row in rows if row.get("way")], schema)
+    def leg(start: Column, end: Column) -> Column:
+        metres = nearby_m(start["lat"], start["lon"], end["lat"], end["lon"]).alias("metres")
+        return F.struct(metres, *[(end[axis] - start[axis]).alias(axis) for axis in ("lat", "lon")])
 
-    pairs = gaps.select(*_ROUTE, *_ENDS).distinct().toDF(*_ROUTE, *_ENDS)
-    return pairs.groupBy(*_ROUTE).cogroup(waypoints.groupBy(*_ROUTE)).applyInArrow(search, _WAYS)
+    start = F.array(F.struct(F.col("prev_lat").alias("lat"), F.col("prev_lon").alias("lon")))
+    end = F.array(F.struct("lat", "lon"))
+    return (
+        _candidates(gaps, waypoints, rules)
+        .groupBy(*gaps.columns, "share")
+        .agg(F.struct(anchored("lat"), anchored("lon")).alias("at"), F.count("misfit").alias("n"))
+        .groupBy(*gaps.columns)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("share", "at")))["at"].alias("anchors"),
+            F.when(F.sum("n") > 0, "route").otherwise("straight").alias("method"),
+        )
+        .withColumn("legs", F.zip_with(F.concat(start, "anchors"), F.concat("anchors", end), leg))
+    )
 
 
-def _with_path(gaps: DataFrame, rules: MotionRules) -> DataFrame:
-    """Add ``method``, ``length_m`` and ``path``: the points from one end of the gap to the other."""
+def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
+    """Each anchor's ``share`` of its gap, the waypoints around it and their ``misfit``.
 
-    def point(along_m: Column, lat: Column | str, lon: Column | str) -> Column:
-        return F.named_struct(F.lit("along_m"), along_m, F.lit("lat"), lat, F.lit("lon"), lon)
+    The misfit is null for a waypoint that isn't between the ends or can't be passed in time.
+    """
+    for name, tile in map_cell("way_lat", "way_lon", _TILES_PER_DEGREE).items():
+        waypoints = waypoints.withColumn(name, F.explode(F.sequence(tile - 1, tile + 1)))
+    tile = map_cell(_across("lat", "share"), _across("lon", "share"), _TILES_PER_DEGREE)
+    anchors = (
+        gaps.withColumn("anchor", F.explode(F.sequence(F.lit(1), "missed")))
+        .withColumn("share", F.col("anchor") / (F.col("missed") + 1))
+        .withColumns(tile)
+    )
 
-    first, last = F.element_at("way", 1), F.element_at("way", -1)
-    lead_in = haversine_m("prev_lat", "prev_lon", first["lat"], first["lon"])
-    by_way = F.col("lead_in") + last["along_m"] + haversine_m(last["lat"], last["lon"], "lat", "lon")
-    on_route = speed_kmh("by_way", "step_micros") <= rules.max_speed_kmh
-    length = F.when(on_route, F.col("by_way")).otherwise(F.col("step_m"))
-    between = F.transform("way", lambda p: p.withField("along_m", p["along_m"] + F.col("lead_in")))
-    path = F.concat(
-        F.array(point(F.lit(0.0), "prev_lat", "prev_lon")),
-        F.when(on_route, between).otherwise(F.array()),
-        F.array(point(length, "lat", "lon")),
+    before, after, straight = F.col("before_m"), F.col("after_m"), F.col("step_m")
+    by_way = before + after
+    is_between = F.greatest(before, after) < straight
+    is_drivable = speed_kmh(by_way, "step_micros") <= rules.max_speed_kmh
+    misplaced_m = F.abs(F.col("way_share") - F.col("share")) * by_way
+    misfit = F.when(is_between & is_drivable, misplaced_m + _DETOUR_PENALTY * (by_way - straight))
+    return (
+        join_nulls_equal(anchors, waypoints, [*_ROUTE, *tile], "left")
+        .withColumn("before_m", nearby_m("prev_lat", "prev_lon", "way_lat", "way_lon"))
+        .withColumn("after_m", nearby_m("lat", "lon", "way_lat", "way_lon"))
+        .withColumn("way_share", F.try_divide(before, by_way))
+        .withColumn("misfit", misfit)
     )
-    method = F.when(on_route, "route").otherwise("straight")
-    measured = gaps.withColumn("lead_in", evaluated_once(lead_in)).withColumn("by_way", by_way)
-    return measured.withColumns({"method": method, "length_m": length, "path": path})
-
-
-def _point_on_path() -> list[Column]:
-    along = F.col("along_m")
-    passed = F.array_size(F.filter("path.along_m", lambda mark: mark < along))
-    before, after = (F.element_at("path", F.greatest(passed, F.lit(1)) + n) for n in (0, 1))
-    share = F.try_divide(along - before["along_m"], after["along_m"] - before["along_m"])
-    return [
-        (before[name] + F.coalesce(share, F.lit(0)) * (after[name] - before[name])).alias(name)
-        for name in ("lat", "lon")
-    ]
-
-
-class _RouteMap:
-    """The waypoints of one route, each linked to those near it."""
-
-    def __init__(self, places: dict[Cell, tuple[float, float]]):
-        self._places = places
-        # With the cost growing faster than the length, short hops beat one that cuts a corner.
-        self._links = {
-            cell: [(self._metres(cell, other) ** 2, other) for other in self._near(cell)]
-            for cell in places
-        }
-
-    def ways(self, start: Cell, ends: list[Cell]) -> dict[Cell, list[tuple[float, float, float]]]:
-        """Dijkstra's search: the distance marks and places between ``start`` and each end it reaches."""
-        source, targets = self._snap(start), {end: self._snap(end) for end in ends}
-        missing, came_from = set(targets.values()) - {None}, {}
-        queue = [(0.0, source, source)] if source else []
-        while queue and missing:
-            cost, cell, previous = heapq.heappop(queue)
-            if cell not in came_from:
-                came_from[cell] = previous
-                missing.discard(cell)
-                for price, other in self._links[cell]:
-                    if other not in came_from:
-                        heapq.heappush(queue, (cost + price, other, cell))
-        reached = {end: target for end, target in targets.items() if target in came_from}
-        return {end: self._between(source, target, came_from) for end, target in reached.items()}
-
-    def _between(self, source: Cell, target: Cell, came_from: dict[Cell, Cell]) -> list[tuple]:
-        cells = []
-        while (target := came_from[target]) != source:
-            cells.append(target)
-        cells.reverse()
-        marks = itertools.accumulate(map(self._metres, cells, cells[1:]), initial=0.0)
-        return [(mark, *self._places[cell]) for cell, mark in zip(cells, marks)]
-
-    def _near(self, cell: Cell) -> list[Cell]:
-        around = (range(index - _LINK_CELLS, index + _LINK_CELLS + 1) for index in cell)
-        return [other for other in itertools.product(*around) if other in self._places]
-
-    def _snap(self, cell: Cell) -> Cell | None:
-        if cell in self._places:
-            return cell
-        return min(self._near(cell), key=lambda other: math.dist(cell, other), default=None)
-
-    def _metres(self, a: Cell, b: Cell) -> float:
-        (lat_a, lon_a), (lat_b, lon_b) = self._places[a], self._places[b]
-        east = (lon_b - lon_a) * math.cos(math.radians(lat_a))
-        return METRES_PER_DEGREE * math.hypot(lat_b - lat_a, east)
+
+
+def _across(axis: str, share: str) -> Column:
+    """``lat`` or ``lon`` at some share of the straight line across the gap."""
+    start = F.col(f"prev_{axis}")
+    return start + F.col(share) * (F.col(axis) - start)
+
+
+def _walk(share: Column) -> Column:
+    """``lat`` and ``lon`` after following a gap's ``legs`` for a share of their length."""
+
+    def advance(here: Column, leg: Column) -> Column:
+        covered = F.least(here["to_go"], leg["metres"])
+        part = F.coalesce(F.try_divide(covered, leg["metres"]), F.lit(0))
+        moved = [(here[axis] + part * leg[axis]).alias(axis) for axis in ("lat", "lon")]
+        return F.struct(*moved, (here["to_go"] - covered).alias("to_go"))
+
+    to_go = share * F.aggregate("legs.metres", F.lit(0.0), lambda total, metres: total + metres)
+    start = F.struct(*[F.col(f"prev_{c}").alias(c) for c in ("lat", "lon")], to_go.alias("to_go"))
+    return F.aggregate("legs", start, advance)

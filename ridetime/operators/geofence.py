@@ -26,15 +26,19 @@ def zone_of(zones: Sequence[Zone], radius_scale: Column | float = 1.0) -> Column
 
 
 def circle_of(zones: Sequence[Zone], name: str) -> Column:
-    """``lat``, ``lon`` and ``radius_m``, as a struct, of the zone that the column ``name`` names."""
-    circles = [
-        F.when(
-            F.col(name) == zone.name,
-            F.struct(*[F.lit(float(getattr(zone, f))).alias(f) for f in ("lat", "lon", "radius_m")]),
-        )
-        for zone in zones
-    ]
-    return F.coalesce(*circles)
+    """A struct of ``lat``, ``lon`` and ``radius_m`` of the zone that the column ``name`` names."""
+
+    def circle(zone: Zone) -> Column:
+        fields = {"lat": zone.lat, "lon": zone.lon, "radius_m": zone.radius_m}
+        return F.struct(*[F.lit(float(value)).alias(field) for field, value in fields.items()])
+
+    return F.coalesce(*[F.when(F.col(name) == zone.name, circle(zone)) for zone in zones])
+
+
+def beyond_rim_m(zones: Sequence[Zone], name: str) -> Column:
+    """How far ``lat`` and ``lon`` lie outside the zone that the column ``name`` names."""
+    circle = circle_of(zones, name)
+    return haversine_m(circle["lat"], circle["lon"], "lat", "lon") - circle["radius_m"]
 
 
 def label_zones(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridetime.config import MotionRules
 from ridetime.functions.geo import map_cell
 from ridetime.functions.instants import tenths
+from ridetime.operators.relations import broadcast_if_small
 from ridetime.operators.tracks import with_steps
 from ridetime.sources.scratch import cut_lineage
 
@@ -26,7 +27,7 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     """
     pair = ["origin", "destination"]
     edges = cut_lineage(legs.select(*pair, (tenths("p50_minutes") * _LEG_RANGE + 1).alias("cost")))
-    onward = edges.toDF("destination", "next_zone", "leg_cost")
+    onward = broadcast_if_small(edges.toDF("destination", "next_zone", "leg_cost"))
 
     paths = edges.withColumn("improved", F.lit(True))
     while not (frontier := paths.where("improved")).isEmpty():
@@ -51,7 +52,7 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected to, for all but the roots themselves.
+    """Each ``node`` with its ``root``, the smallest node it is connected to; roots get no row.
 
     ``edges`` has two integer columns. Uses the alternating large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which take a number of

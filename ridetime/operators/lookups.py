@@ -24,8 +24,10 @@ def typical_ride_lookup(
     )
 
 
-def recent_ride_lookup(requests: DataFrame, trips: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """Each request with the rides of its trip that ended in the last ``window``, and the latest one."""
+def recent_ride_lookup(
+    requests: DataFrame, trips: DataFrame, window: timedelta = HOUR
+) -> DataFrame:
+    """Each request with its trip's rides that ended in the last ``window``, and the latest one."""
     arrivals = trips.select(
         "trip",
         "arrived_at",

@@ -38,7 +38,7 @@ def sync_summary(source: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def differences(source: DataFrame, landed: DataFrame) -> DataFrame:
-    """Every path that is missing on one side or differs in size, with a ``status`` that says how."""
+    """Every path that one side lacks or whose size differs, with a ``status`` that says how."""
     status = (
         F.when(F.col("landed_bytes").isNull(), "pending")
         .when(F.col("source_bytes").isNotNull(), "size_differs")

@@ -24,7 +24,7 @@ _MINUTES_PER_DAY = DAY // MINUTE
 
 
 def health_columns() -> list[Column]:
-    """``polls``, ``vehicles``, ``failed`` and ``all_failed`` of a snapshot, without exploding it."""
+    """``polls``, ``vehicles``, ``failed`` and ``all_failed`` of a still nested snapshot."""
     polls = count_entries("lines.error")
     failed = count_entries(F.filter("lines.error", is_failure))
     return [
@@ -60,7 +60,7 @@ def poll_errors(snapshots: DataFrame) -> DataFrame:
 
 
 def route_outages(snapshots: DataFrame, min_runs: int = 3) -> DataFrame:
-    """Streaks of at least ``min_runs`` runs in which all of a collector's polls of a route failed."""
+    """Streaks of ``min_runs`` or more runs in which all a collector's polls of a route failed."""
     route = ["collector", "line", "direction"]
     states = (
         explode_polls(timed_runs(snapshots), "line", "direction", "error")
@@ -72,7 +72,8 @@ def route_outages(snapshots: DataFrame, min_runs: int = 3) -> DataFrame:
     return (
         with_neighbours(streaks, route, "started_at", following=following, span=DAY)
         .where(F.col("down") & (F.col("runs") >= min_runs))
-        .select(*route, "started_at", F.col("ended_at").alias("last_failed_at"), "runs", "recovered_at")
+        .withColumnRenamed("ended_at", "last_failed_at")
+        .select(*route, "started_at", "last_failed_at", "runs", "recovered_at")
     )
 
 
@@ -90,7 +91,7 @@ def collection_gaps(snapshots: DataFrame) -> DataFrame:
 
 
 def collection_coverage(snapshots: DataFrame) -> DataFrame:
-    """Each collector's minutes per UTC date: expected, covered by a run, and with a usable answer."""
+    """Each collector's minutes per UTC date: expected, covered by a run, and usably answered."""
     answered = F.exists("lines", lambda poll: poll["error"].isNull() & poll["response"].isNotNull())
     days = (
         timed_runs(snapshots)
@@ -148,8 +149,9 @@ def _with_silent_days(days: DataFrame) -> DataFrame:
         {"prev_day": F.lag(active).over(in_order), "next_day": F.lead(active).over(in_order)}
     )
     midnight = day * _MINUTES_PER_DAY
+    next_midnight = midnight + _MINUTES_PER_DAY
     start = F.when(F.col("prev_day").isNull(), F.greatest("first", midnight)).otherwise(midnight)
-    end = F.when(F.col("next_day").isNull(), F.col("last") + 1).otherwise(midnight + _MINUTES_PER_DAY)
+    end = F.when(F.col("next_day").isNull(), F.col("last") + 1).otherwise(next_midnight)
     every_day = F.sequence(active, F.coalesce(F.col("next_day") - 1, active))
     return linked.withColumn("day", F.explode(every_day)).select(
         "collector",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules
-from ridetime.functions.documents import count_reports
+from ridetime.functions.documents import count_entries
 from ridetime.functions.geo import haversine_m
 from ridetime.functions.instants import elapsed_micros, elapsed_seconds, micros, utc_date
 from ridetime.operators.cleaning import (
@@ -21,8 +21,11 @@ from ridetime.schemas import POSITION_KEY, TRACK
 
 def raw_counts(snapshots: DataFrame) -> DataFrame:
     """One row: the number of ``snapshots``, and of ``raw_positions`` with no filter at all."""
-    reports = F.coalesce(F.sum(count_reports()), F.lit(0))
-    return snapshots.agg(F.count("*").alias("snapshots"), reports.alias("raw_positions"))
+    answers = snapshots.select(F.posexplode_outer("lines.response.vs").alias("poll_no", "vs"))
+    return answers.agg(
+        F.count_if(F.coalesce("poll_no", F.lit(0)) == 0).alias("snapshots"),
+        F.coalesce(F.sum(count_entries("vs")), F.lit(0)).alias("raw_positions"),
+    )
 
 
 def cleaning_yield(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -84,26 +87,23 @@ def report_outcomes(snapshots: DataFrame, rules: CleaningRules = CleaningRules()
 
 def conflicting_reports(reports: DataFrame) -> DataFrame:
     """Positions whose valid copies name different places, and how far the worst one is off."""
-    places = reports.groupBy(*POSITION_KEY, "lat", "lon").agg(
-        F.count("*").alias("copies"), F.min("run_at").alias("run_at")
-    )
+    place = F.struct(F.min("run_at").alias("run_at"), "lat", "lon", F.count("*").alias("copies"))
+    places = reports.groupBy(*POSITION_KEY, "lat", "lon").agg(place.alias("place"))
     conflicts = (
         places.groupBy("position_at", *TRACK)
         .agg(
-            F.sum("copies").alias("all_copies"),
+            F.sum("place.copies").alias("copies"),
             F.count("*").alias("places"),
-            F.min(F.struct("run_at", "lat", "lon")).alias("kept"),
+            F.min("place").alias("kept"),
         )
         .where(F.col("places") > 1)
     )
+    # Both sides of the join use the whole of place, so they share one scan and its shuffle.
     return (
         join_nulls_equal(places, conflicts, POSITION_KEY)
-        .groupBy(*POSITION_KEY)
-        .agg(
-            F.max("all_copies").alias("copies"),
-            F.max("places").alias("places"),
-            F.max(haversine_m("kept.lat", "kept.lon", "lat", "lon")).alias("max_offset_m"),
-        )
+        .where(F.col("place") != F.col("kept"))
+        .groupBy(*POSITION_KEY, "copies", "places")
+        .agg(F.max(haversine_m("kept.lat", "kept.lon", "lat", "lon")).alias("max_offset_m"))
     )
 
 
@@ -144,10 +144,11 @@ def report_ages(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) ->
     most one in ten thousand. The counts are exact.
     """
     pcts = (50, 90, 99)
-    ages = drop_failed_polls(explode_reports(snapshots)).select("line", report_age_micros().alias("age"))
     sketch = F.percentile_approx("age", [pct / 100 for pct in pcts], 10_000)
     return (
-        ages.where(F.col("age").isNotNull())
+        drop_failed_polls(explode_reports(snapshots))
+        .select("line", report_age_micros().alias("age"))
+        .where(F.col("age").isNotNull())
         .groupBy("line")
         .agg(
             F.count("*").alias("reports"),

@@ -30,7 +30,7 @@ def minutes_quantiles(*pcts: int) -> list[Column]:
 
 
 def ride_histogram(trips: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The number of ``trips`` per group and value of ``ride_minutes``. Histograms merge by adding."""
+    """The number of ``trips`` per group and ``ride_minutes``. Histograms merge by adding."""
     return trips.groupBy(*keys, "ride_minutes").agg(F.count("*").alias("trips"))
 
 
@@ -49,7 +49,7 @@ def quantile_rank(pct: Column | int) -> Column:
 
 
 def value_at_rank(value: str, rank: Column) -> Column:
-    """Aggregate over :func:`with_ranks` rows: the value at ``rank``, null outside 1 to ``total``."""
+    """Aggregate over :func:`with_ranks` rows: the value at ``rank``, null if there is none."""
     return F.min(F.when(rank.between(1, F.col("last_rank")), F.col(value)))
 
 

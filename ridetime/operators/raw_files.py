@@ -21,7 +21,7 @@ from ridetime.functions.documents import decode_object
 from ridetime.functions.instants import parse_instant
 from ridetime.functions.names import RAW_FILE_SUFFIX
 from ridetime.operators.cleaning import parse_runs
-from ridetime.operators.relations import evaluated_once, flat_map, join_nulls_equal
+from ridetime.operators.relations import evaluated_once, flat_map, join_nulls_equal, on_all_cores
 
 BROKEN = ("empty", "bad_gzip", "bad_json", "no_run_time")
 
@@ -65,7 +65,8 @@ def decode_snapshots(files: DataFrame) -> DataFrame:
         if _is_complete_gzip(content):
             yield from ((path, text) for text in _text_lines(content))
 
-    texts = flat_map(files.select("relative_path", "content"), lines, "source_file string, text string")
+    packed = files.select("relative_path", "content")
+    texts = flat_map(packed, lines, "source_file string, text string")
     document = evaluated_once(decode_object(F.col("text"), schemas.DOCUMENT))
     raw = texts.withColumn("document", document).select("document.*", "source_file")
     return parse_runs(raw).withColumn("ingested_at", F.current_timestamp())
@@ -86,7 +87,7 @@ def classify_files(files: DataFrame) -> DataFrame:
             yield from ((*facts, None, text) for text in _text_lines(content))
 
     facts = "relative_path string, size_bytes bigint, modified_micros bigint, digest string"
-    unopened = files.select(
+    unopened = on_all_cores(files).select(
         "relative_path",
         "size_bytes",
         F.unix_micros("modified_at").alias("modified_micros"),
@@ -96,8 +97,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         .alias("status"),
         "content",
     )
-    texts = flat_map(unopened, lines, f"{facts}, status string, text string")
-    documents = texts.withColumn("document", evaluated_once(decode_object(F.col("text"), "run_at string")))
+    texts = flat_map(unopened, lines, f"{facts}, unread string, text string")
 
     text_lines = F.count("text")
     by_documents = (
@@ -107,7 +107,8 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
     return (
-        documents.groupBy("relative_path", "size_bytes", modified_at, "digest", F.col("status").alias("unread"))
+        texts.withColumn("document", evaluated_once(decode_object(F.col("text"), "run_at string")))
+        .groupBy("relative_path", "size_bytes", modified_at, "digest", "unread")
         .agg(F.coalesce("unread", by_documents).alias("status"))
         .drop("unread")
     )
@@ -138,8 +139,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
             counts.update(_members(_decode_strictly(text), "snapshot"))
         yield from ((*member, count, modified_micros) for member, count in counts.items())
 
+    packed = snapshot_files(files).select(F.unix_micros("modified_at").alias("modified"), "content")
     per_file = flat_map(
-        snapshot_files(files).select(F.unix_micros("modified_at").alias("modified"), "content"),
+        on_all_cores(packed),
         members,
         "level string, field string, json_type string, occurrences bigint, modified bigint",
     )

@@ -33,7 +33,9 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each group. Nulls sort first and equal other nulls."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
@@ -60,6 +62,12 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is much work but few splits; one with enough splits is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row by the tuples that ``expand(*row)`` yields, over Arrow.
 

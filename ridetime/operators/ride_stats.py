@@ -60,7 +60,7 @@ def confidence_limits(trips: DataFrame, pcts: Sequence[int] = (50, 90)) -> DataF
     The number of rides below a true percentile is binomial, so its limits are two order
     statistics. A limit is null where the bucket is too small to have that rank.
     """
-    ranked = with_ranks(ride_histogram(with_calendar(trips), BUCKET), BUCKET, "ride_minutes", "trips")
+    histogram = ride_histogram(with_calendar(trips), BUCKET)
     q, n = F.col("pct") / 100, F.col("total")
     spread = _Z_95 * F.sqrt(n * q * (1 - q))
     ranks = {
@@ -69,7 +69,8 @@ def confidence_limits(trips: DataFrame, pcts: Sequence[int] = (50, 90)) -> DataF
         "high_minutes": F.ceil(n * q + spread) + 1,
     }
     return (
-        ranked.withColumn("pct", F.explode(F.lit(list(pcts))))
+        with_ranks(histogram, BUCKET, "ride_minutes", "trips")
+        .withColumn("pct", F.explode(F.lit(list(pcts))))
         .groupBy(*BUCKET, "pct")
         .agg(
             F.sum("trips").alias("trips"),
@@ -106,7 +107,8 @@ def daily_trend(trips: DataFrame, days: int = 7) -> DataFrame:
     histogram = ride_histogram(with_calendar(trips), keys)
     counted_on = (
         histogram.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy("trip", F.date_add("local_date", F.col("later")).alias("local_date"), "ride_minutes")
+        .withColumn("local_date", F.date_add("local_date", F.col("later")))
+        .groupBy(*keys, "ride_minutes")
         .agg(
             F.sum(F.when(F.col("later") == 0, F.col("trips")).otherwise(0)).alias("day"),
             F.sum("trips").alias("week"),
@@ -134,19 +136,17 @@ def bad_days(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     A ride is above p90 exactly if the faster rides of its bucket reach the rank of p90.
     """
     histogram = ride_histogram(with_calendar(trips), [*BUCKET, "local_date"])
-    below = Window.partitionBy(*BUCKET).orderBy("tenths").rangeBetween(Window.unboundedPreceding, -1)
-    ranked = with_ranks(histogram.withColumn("tenths", tenths("ride_minutes")), BUCKET, "tenths", "trips")
-    slow = F.when(F.sum("trips").over(below) >= quantile_rank(90), F.col("trips")).otherwise(0)
+    histogram = histogram.withColumn("tenths", tenths("ride_minutes"))
+    in_order = Window.partitionBy(*BUCKET).orderBy("tenths")
+    rides, slow = F.col("trips"), F.col("slow_trips")
+    faster = F.sum(rides).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        ranked.withColumn("slow", slow)
+        with_ranks(histogram, BUCKET, "tenths", "trips")
+        .withColumn("slow_trips", F.when(faster >= quantile_rank(90), rides).otherwise(0))
         .groupBy("local_date")
-        .agg(F.sum("trips").alias("trips"), F.sum("slow").alias("slow_trips"))
-        .withColumns(
-            {
-                "slow_share": F.col("slow_trips") / F.col("trips"),
-                "is_bad": (F.col("trips") >= min_trips) & (F.col("slow_trips") * 5 > F.col("trips")),
-            }
-        )
+        .agg(F.sum(rides).alias("trips"), F.sum(slow).alias("slow_trips"))
+        .withColumn("slow_share", slow / rides)
+        .withColumn("is_bad", (rides >= min_trips) & (slow * 5 > rides))
     )
 
 
@@ -163,9 +163,11 @@ def backtest(trips: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("ride_minutes", "trips"))).alias("counts")
     )
     values = histogram.groupBy(*BUCKET).agg(F.collect_set("ride_minutes").alias("values"))
-    padded = days.join(values, list(BUCKET)).select(*day, "counts", F.explode("values").alias("ride_minutes"))
-    padded = padded.select(
-        *day, "ride_minutes", F.coalesce(F.try_element_at("counts", "ride_minutes"), F.lit(0)).alias("trips")
+    padded = (
+        days.join(values, list(BUCKET))
+        .withColumn("ride_minutes", F.explode("values"))
+        .withColumn("trips", F.coalesce(F.try_element_at("counts", "ride_minutes"), F.lit(0)))
+        .drop("counts", "values")
     )
 
     earlier = (

@@ -28,7 +28,8 @@ def editions(registry: DataFrame) -> DataFrame:
     numbered = _edition_times(registry).select(
         "times", F.posexplode("times").alias("edition_no", "published_at")
     )
-    return numbered.withColumn("superseded_at", F.get("times", F.col("edition_no") + 1)).drop("times")
+    following = F.get("times", F.col("edition_no") + 1)
+    return numbered.withColumn("superseded_at", following).drop("times")
 
 
 def resolve_codes(routes: DataFrame, registry: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def missing_routes(routes: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def with_edition(runs: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``published_at`` of the edition in force at ``run_at``; runs before the first are dropped.
+    """Add ``published_at`` of the edition in force at ``run_at``, dropping runs that have none.
 
     An as-of join, done as an equi-join with a calendar that lists each day's editions. Runs after
     the calendar's end look up its last day.

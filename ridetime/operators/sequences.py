@@ -35,8 +35,8 @@ def slices_with_margins(
     Slices are long enough for the copies to add at most a third to the rows.
     """
     span = max(HOUR, 3 * (before + after))
-    needed_by = F.sequence(period_number(shift(at, -after), span), period_number(shift(at, before), span))
-    sliced = rows.withColumn(SLICE, F.explode(needed_by))
+    first, last = (period_number(shift(at, margin), span) for margin in (-after, before))
+    sliced = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
     return sliced.withColumn(OWN, F.col(SLICE) == period_number(at, span))
 
 
@@ -111,7 +111,9 @@ def with_running(
     folds = {new: fold(new) for new, (fold, _) in running.items()}
 
     earlier_slices = (
-        Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys)
+        .orderBy(direction(SLICE))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
         sliced.groupBy(*keys, SLICE)
@@ -139,38 +141,35 @@ def sessions(
     totals: Sequence[Column] = (),
     span: timedelta = HOUR,
 ) -> DataFrame:
-    """Merge each key's consecutive spans while ``state`` stays equal and no gap exceeds ``max_gap``.
+    """Merge a key's consecutive spans while ``state`` stays equal and no gap exceeds ``max_gap``.
 
     A span has ``started_at`` and ``ended_at``; those of one key don't overlap. The result has the
     same shape. ``totals`` are aggregates that can be applied again to their own output, such as
     ``F.sum("n").alias("n")``.
     """
-
-    def merge(rows: DataFrame, group: Sequence[str], may_join: Column, extra: Sequence[Column]):
-        order = Window.partitionBy(*group).orderBy("started_at")
-        gap = elapsed_micros(F.lag("ended_at").over(order), "started_at")
-        joins = may_join & (gap.isNotNull() if max_gap is None else gap <= micros(max_gap))
-        for name in state:
-            joins &= F.lag(name).over(order).eqNullSafe(F.col(name))
-        marked = rows.withColumns(
-            {
-                "_starts": F.when(joins, 0).otherwise(1),
-                "_first": gap.isNull(),
-                "_last": F.lead("started_at").over(order).isNull(),
-            }
+    order = Window.partitionBy(SLICE, *keys).orderBy("started_at")
+    gap = elapsed_micros(F.lag("ended_at").over(order), "started_at")
+    goes_on = gap.isNotNull() if max_gap is None else gap <= micros(max_gap)
+    for name in state:
+        goes_on &= F.lag(name).over(order).eqNullSafe(F.col(name))
+    number = F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+
+    def merge(rows: DataFrame, joins_previous: Column, flags: Mapping[str, Column]) -> DataFrame:
+        return (
+            rows.withColumns({"_starts": F.when(joins_previous, 0).otherwise(1), **flags})
+            .withColumn("_session", number)
+            .groupBy(SLICE, *keys, "_session", *state)
+            .agg(*bounds, *totals, *[F.max(flag).alias(flag) for flag in flags])
+            .drop("_session")
         )
-        number = F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
-        bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-        numbered = marked.withColumn("_session", number)
-        return numbered.groupBy(*group, "_session", *state).agg(*bounds, *totals, *extra)
 
-    sides = F.max("_first").alias(_OPENS), F.max("_last").alias(_CLOSES)
-    sliced = spans.withColumn(SLICE, period_number("started_at", span))
-    pieces = merge(sliced, [SLICE, *keys], F.lit(True), sides).drop("_session")
+    borders = {_OPENS: gap.isNull(), _CLOSES: F.lead("started_at").over(order).isNull()}
+    pieces = merge(spans.withColumn(SLICE, period_number("started_at", span)), goes_on, borders)
 
-    at_border = F.col(_OPENS) | F.col(_CLOSES)
-    stitched = merge(pieces.where(at_border), keys, F.col(_OPENS), ()).drop("_session")
-    return stitched.unionByName(pieces.where(~at_border).drop(SLICE, _OPENS, _CLOSES))
+    # Only a piece at a border can go on in another slice, so only those leave theirs to meet.
+    inner_slice = F.when(~F.col(_OPENS) & ~F.col(_CLOSES), F.col(SLICE))
+    return merge(pieces.withColumn(SLICE, inner_slice), goes_on & F.col(_OPENS), {}).drop(SLICE)
 
 
 def event_sessions(

@@ -1,7 +1,7 @@
 """The true place and speed of a bus, estimated from its noisy and irregular reports.
 
 Spark cuts the tracks into pieces of bounded length that overlap in time. Each task then runs a
-constant-velocity Kalman smoother over all its pieces at once, as arrays.
+constant-velocity Kalman smoother over many of its pieces at once, as arrays.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from ridetime.operators.sequences import OWN, SLICE, slices_with_margins
 from ridetime.schemas import POSITION_KEY, TRACK
 
 _PIECE_ROWS = 128
+_PIECES_AT_ONCE = 1000
 _OUTLIER_PASSES = 3
 # What is assumed before a piece's first report: anywhere within 100 km, at up to about 10 m/s.
 _PRIOR_VARIANCE = np.diag([1e10, 100.0])
@@ -52,7 +53,11 @@ def smooth_tracks(
     """
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (_smooth_pieces(batch, noise) for batch in batches if batch.num_rows)
+        for batch in batches:
+            # Pieces are padded to the longest of their group, so those of like length go together.
+            pieces = batch.take(pc.sort_indices(pc.list_value_length(batch["points"])))
+            for start in range(0, len(pieces), _PIECES_AT_ONCE):
+                yield _smooth_pieces(pieces.slice(start, _PIECES_AT_ONCE), noise)
 
     estimates = _pieces(positions, rules).mapInArrow(smooth, _ESTIMATES)
     at = F.timestamp_micros("micros")
@@ -130,11 +135,11 @@ def _robust_states(
     states, surprise = _kalman_smooth(places, to_next, trusted, manoeuvre, noise.gps_error_m)
     for _ in range(_OUTLIER_PASSES):
         # An outlier makes its neighbours look odd too, so each pass drops a piece's worst only.
-        suspect = np.flatnonzero((surprise.max(axis=0) > noise.outlier_sigmas) & (trusted.sum(axis=0) > 1))
+        has_outlier = surprise.max(axis=0) > noise.outlier_sigmas
+        suspect = np.flatnonzero(has_outlier & (trusted.sum(axis=0) > 1))
         trusted[surprise[:, suspect].argmax(axis=0), suspect] = False
-        states[:, suspect], surprise[:, suspect] = _kalman_smooth(
-            *(values[:, suspect] for values in (places, to_next, trusted, manoeuvre)), noise.gps_error_m
-        )
+        inputs = (values[:, suspect] for values in (places, to_next, trusted, manoeuvre))
+        states[:, suspect], surprise[:, suspect] = _kalman_smooth(*inputs, noise.gps_error_m)
 
     # A bus that hardly moves hardly manoeuvres, and then its reports can be averaged much more.
     moved = np.linalg.norm(np.roll(states[:, :, 0], -1, axis=0) - states[:, :, 0], axis=-1)
@@ -144,9 +149,13 @@ def _robust_states(
 
 
 def _kalman_smooth(
-    places: np.ndarray, to_next: np.ndarray, trusted: np.ndarray, manoeuvre: np.ndarray, error_m: float
+    places: np.ndarray,
+    to_next: np.ndarray,
+    trusted: np.ndarray,
+    manoeuvre: np.ndarray,
+    error_m: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Place and velocity at each step, and each report's leave-one-out error in standard deviations.
+    """Place and velocity at each step, and each report's standardised leave-one-out error.
 
     The forward and backward recursions of Durbin and Koopman, "Time Series Analysis by State Space
     Methods" (2012), chapter 4. North and east share their variances.

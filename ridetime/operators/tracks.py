@@ -25,7 +25,7 @@ _FOLLOWING = {"next_at": "position_at", "next_lat": "lat", "next_lon": "lon"}
 
 
 def with_steps(positions: DataFrame, max_step: timedelta) -> DataFrame:
-    """Identified positions with the step that led to each: its start, ``step_m`` and ``step_micros``.
+    """Identified positions with the step to each: its start, ``step_m`` and ``step_micros``.
 
     These are null where the track's previous position is more than ``max_step`` earlier.
     """
@@ -39,15 +39,15 @@ def with_steps(positions: DataFrame, max_step: timedelta) -> DataFrame:
 
 
 def minute_positions(positions: DataFrame) -> DataFrame:
-    """The latest position of each track and minute, and the number of ``positions`` it stands for."""
+    """The latest position of each track and minute, and how many ``positions`` it stands for."""
     last = {name: F.max_by(name, "position_at").alias(name) for name in ("lat", "lon")}
     return positions.groupBy(*TRACK, floor_to("position_at", MINUTE).alias("minute_at")).agg(
         F.max("position_at").alias("position_at"), *last.values(), F.count("*").alias("positions")
     )
 
 
-def flag_spikes(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataFrame:
-    """Add ``speed_in_kmh``, ``speed_out_kmh`` and ``is_spike``: too fast both to reach and to leave.
+def find_spikes(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataFrame:
+    """The positions too fast both to reach and to leave, with the two speeds.
 
     Every position is judged once, against its original neighbours. The ends of a track and
     positions without a vehicle id are never spikes.
@@ -63,9 +63,9 @@ def flag_spikes(positions: DataFrame, rules: MotionRules = MotionRules()) -> Dat
         ),
     }
     fast_in, fast_out = (F.col(name) > rules.max_speed_kmh for name in speeds)
-    is_spike = (F.col("vehicle").isNotNull() & fast_in & fast_out).eqNullSafe(True)
-    linked = with_neighbours(positions, TRACK, "position_at", _PREVIOUS, _FOLLOWING)
-    return linked.withColumns(speeds).withColumn("is_spike", is_spike).drop(*_PREVIOUS, *_FOLLOWING)
+    points = identified(positions).select(*POINT_COLUMNS)
+    linked = with_neighbours(points, TRACK, "position_at", _PREVIOUS, _FOLLOWING)
+    return linked.withColumns(speeds).where(fast_in & fast_out).select(*POINT_COLUMNS, *speeds)
 
 
 def vehicle_assignments(
@@ -106,12 +106,10 @@ def speed_grid(
     steps = with_steps(positions, rules.max_step)
     place = map_cell("prev_lat", "prev_lon", cells_per_degree)
     time = time_of_week(wall_clock("prev_at", time_zone))
+    mean_kmh = speed_kmh(F.sum("step_m"), F.sum(F.col("step_micros").cast("double")))
     return (
         steps.where(speed_kmh("step_m", "step_micros") <= rules.max_speed_kmh)
         .withColumns(place | time)
         .groupBy(*place, *time)
-        .agg(
-            F.count("*").alias("segments"),
-            speed_kmh(F.sum("step_m"), F.sum(F.col("step_micros").cast("double"))).alias("mean_kmh"),
-        )
+        .agg(F.count("*").alias("segments"), mean_kmh.alias("mean_kmh"))
     )

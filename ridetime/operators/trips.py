@@ -123,9 +123,12 @@ def trip_evidence(
     positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
 ) -> DataFrame:
     """How well each trip is observed, and how often its bus was meanwhile seen on another route."""
+    # Positions without a vehicle id aren't one bus, so their slices are kept apart by route.
+    apart = F.when(F.col("vehicle").isNull(), F.struct("line", "direction"))
+    sliced = _sliced_for_rides(positions, zones, rules).withColumn(SLICE, F.struct(SLICE, apart))
     # Counting a vehicle's positions as time passes turns "how many in between" into a difference.
-    by_vehicle = Window.partitionBy(SLICE, "vehicle").orderBy("position_at")
-    counted = _sliced_for_rides(positions, zones, rules).withColumns(
+    by_vehicle = Window.partitionBy("vehicle", SLICE).orderBy("position_at")
+    counted = sliced.withColumns(
         {"seen_before": F.rank().over(by_vehicle) - 1, "seen_until": F.count("*").over(by_vehicle)}
     )
     own_in_between = F.count("*") - 1
@@ -156,7 +159,7 @@ def _sliced_for_rides(positions: DataFrame, zones: Sequence[Zone], rules: RideRu
 
 
 def _steps(sliced: DataFrame, rules: RideRules, carry: Sequence[str] = ()) -> DataFrame:
-    order = Window.partitionBy(SLICE, *TRACK).orderBy("position_at")
+    order = Window.partitionBy("vehicle", SLICE, "line", "direction").orderBy("position_at")
     sighting = F.when(F.col("zone").isNotNull(), F.struct("zone", "position_at", OWN))
     linked = sliced.withColumn("sighting", sighting).withColumns(
         {

@@ -13,7 +13,7 @@ from ridetime.sources.tables import Table
 
 
 def sync_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the mirror: the files at the source, in the landing folder, and still pending."""
+    """A dry run of the mirror: the files at the source, already landed, and still pending."""
     data = Inputs(spark, folder)
     return manifests.sync_summary(data.bucket_files(), data.landed_files())
 

@@ -15,7 +15,8 @@ CUT_OFF = datetime(2019, 2, 18, 3, tzinfo=UTC)
 
 def ride_time_model(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Train and store the ride-time model; returns its prediction for each later ride."""
-    trips, table = cut_lineage(Inputs(spark, folder).trips()), scratch_table(spark, "ride_time_model")
+    table = scratch_table(spark, "ride_time_model")
+    trips = cut_lineage(Inputs(spark, folder).trips())
     earlier, later = _split(trips, cut_off)
     ride_time.train(earlier, table)
     predicted = ride_time.predict(later, trips, table)
@@ -28,10 +29,13 @@ def bad_day_model(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF)
     return hourly_quantiles.model_quantiles(earlier)
 
 
-def remaining_time_model(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """Train and store the remaining-time model; returns its prediction all along each later ride."""
+def remaining_time_model(
+    spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF
+) -> DataFrame:
+    """Train and store the remaining-time model; returns its predictions along each later ride."""
     data, table = Inputs(spark, folder), scratch_table(spark, "remaining_time_model")
-    earlier, later = _split(cut_lineage(remaining_time.examples(data.points(), data.zones)), cut_off)
+    examples = cut_lineage(remaining_time.examples(data.points(), data.zones))
+    earlier, later = _split(examples, cut_off)
     remaining_time.train(earlier, data.zones, table)
     predicted = remaining_time.predict(later, data.zones, table)
     return predicted.select("trip", *POSITION_KEY, "remaining_minutes", "predicted_minutes")

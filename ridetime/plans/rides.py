@@ -9,7 +9,7 @@ from ridetime.sources.tables import Table, scratch_database
 
 
 def ride_time_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Typical and bad-day ride times straight from the snapshots, in one plan that stores nothing."""
+    """Typical and bad-day ride times straight from the snapshots, with nothing stored."""
     return ride_stats.ride_time_stats(Inputs(spark, folder).trips())
 
 

@@ -11,7 +11,8 @@ _FOLDER = files(__package__) / "sql"
 
 def stated() -> list[str]:
     """The names of all statements: those of queries, and the steps that they share."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+    names = (entry.name for entry in _FOLDER.iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

@@ -12,14 +12,18 @@ from ridetime.functions.names import RAW_FILE_SUFFIX, snapshot_stem
 from ridetime.operators.relations import flat_map, join_nulls_equal
 
 _SNAPSHOT_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{RAW_FILE_SUFFIX}"}
+# A gzip file can't be split among tasks, so a busy hour has to be several of them.
+_DOCUMENTS_PER_FILE = 10_000
 
 
 def write_archive(documents: DataFrame, folder: str) -> None:
-    """Write ``run_at``, ``source`` and ``lines`` into the new ``folder``, by ``dt`` and ``hour``."""
+    """Write ``run_at``, ``source`` and ``lines`` to the new ``folder``, by ``dt`` and ``hour``."""
     (
-        documents.select("run_at", "source", "lines", "dt", F.format_string("%02d", "hour").alias("hour"))
+        documents.withColumn("hour", F.format_string("%02d", "hour"))
+        .select("run_at", "source", "lines", "dt", "hour")
         .hint("rebalance", "dt", "hour")
         .write.partitionBy("dt", "hour")
+        .option("maxRecordsPerFile", _DOCUMENTS_PER_FILE)
         .json(folder, compression="gzip", ignoreNullFields=False)
     )
 
@@ -40,13 +44,14 @@ def bundle_documents(snapshots: DataFrame, runs_per_file: int = 500) -> DataFram
     def compress(path: str, text: str) -> Iterator[tuple]:
         yield path, gzip.compress(f"{text}\n".encode(), mtime=0)
 
-    file_counts = snapshots.groupBy("folder").agg(F.ceil(F.count("*") / runs_per_file).alias("files"))
+    needed = snapshots.groupBy("folder").agg(F.ceil(F.count("*") / runs_per_file).alias("files"))
     in_order = F.sort_array(F.collect_list(encode_document()))
     bundles = (
-        join_nulls_equal(snapshots, file_counts, ["folder"])
+        join_nulls_equal(snapshots, needed, ["folder"])
         .groupBy("folder", F.pmod(F.xxhash64("run_id"), F.col("files")))
         .agg(F.min("started_at").alias("first_at"), F.array_join(in_order, "\n").alias("text"))
     )
     name = F.concat_ws("_", snapshot_stem("first_at"), F.sha2("text", 256).substr(1, 16))
     path = F.concat("folder", F.lit("/"), name, F.lit(RAW_FILE_SUFFIX))
-    return flat_map(bundles.select(path.alias("path"), "text"), compress, "relative_path string, content binary")
+    named = bundles.select(path.alias("path"), "text")
+    return flat_map(named, compress, "relative_path string, content binary")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path as the session's Hadoop configuration resolves it; ``str`` gives it with its scheme."""
+    """A path as the session's Hadoop configuration resolves it; ``str`` includes its scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -63,6 +63,12 @@ class SharedPath:
             raise
         return True
 
+    def move_into(self, folder: SharedPath) -> None:
+        """Move this file or folder. Only for what the running job has made itself."""
+        self._fs.mkdirs(folder._path)
+        if not self._fs.rename(self._path, (folder / self.name)._path):
+            raise OSError(f"Could not move {self} into {folder}.")
+
     def remove(self) -> None:
         """Delete this file or folder. Only for what the running job has made itself."""
         self._fs.delete(self._path, True)

@@ -50,7 +50,9 @@ class Layout:
 
     @property
     def stored_columns(self) -> str:
-        return f"{self.columns}, {UTC_HOUR} bigint, {UTC_DATE} date" if self.timed_by else self.columns
+        if not self.timed_by:
+            return self.columns
+        return f"{self.columns}, {UTC_HOUR} bigint, {UTC_DATE} date"
 
 
 def open_database(spark: SparkSession, name: str, location: str) -> str:
@@ -71,7 +73,7 @@ def dates_of(hours: Iterable[int]) -> list[str]:
 
 
 class Table:
-    """A stored table. Its one writer gets it from :meth:`open`, and readers from :meth:`existing`."""
+    """A stored table. Its one writer uses :meth:`open`, and readers use :meth:`existing`."""
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout):
         self.spark, self.name, self.layout = spark, _checked(name), layout
@@ -186,7 +188,8 @@ class Table:
             return rows
         hour = period_number(self.layout.timed_by, HOUR)
         date = F.date_from_unix_date(floor_div(hour, 24).cast("int"))
-        return rows.withColumns({UTC_HOUR: hour, UTC_DATE: F.coalesce(date, F.to_date(F.lit(UNDATED)))})
+        undated = F.lit(UNDATED).cast("date")
+        return rows.withColumns({UTC_HOUR: hour, UTC_DATE: F.coalesce(date, undated)})
 
     def _insert(self, clause: str, rows: DataFrame) -> dict:
         order = [UTC_DATE, UTC_HOUR] if self.layout.timed_by else [self.layout.partition]

@@ -5,7 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetime.functions.instants import QUARTER_HOUR, elapsed_micros, floor_to, micros, period_number
+from ridetime.functions.instants import (
+    QUARTER_HOUR,
+    elapsed_micros,
+    floor_to,
+    micros,
+    period_number,
+)
 from ridetime.operators.monitoring import health_columns, timed_runs
 from ridetime.sources.tables import UNDATED, Layout, dates_of
 from ridetime.streaming.live import LiveTable
@@ -13,7 +19,8 @@ from ridetime.streaming.merges import touched_hours, upsert
 
 SPELLS = Layout(
     "Working table: stretches of a collector's healthy, or wholly failed, runs without a silence.",
-    "collector string, all_failed boolean, first_at timestamp, last_at timestamp, next_at timestamp",
+    "collector string, all_failed boolean, "
+    "first_at timestamp, last_at timestamp, next_at timestamp",
     timed_by="next_at",
 )
 
@@ -72,22 +79,28 @@ class LiveCollectorAlerts(LiveTable):
         runs = timed_runs(snapshots).select("collector", "run_at", *health_columns())
         return runs.select("collector", "all_failed", "run_at")
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # Runs within one period of the silence's length can't have a silence between them.
+        return (
+            batch.withColumn("period", period_number("run_at", self.silence))
+            .groupBy("collector", "all_failed", "period")
+            .agg(F.min("run_at").alias("first_at"), F.max("run_at").alias("last_at"))
+            .drop("period")
+        )
+
     def apply(self, batch: DataFrame) -> None:
-        if not (hours := touched_hours(batch, "run_at")):
+        if not (hours := touched_hours(batch, "first_at")):
             return
         # A spell is filed by the start of the next, so only those filed from here on can change.
         since = dates_of(hours)[0]
         dates = self.spells.partitions(since)
-
-        # Runs within one period of the silence's length can't have a silence between them.
-        arriving = batch.groupBy("collector", "all_failed", period_number("run_at", self.silence)).agg(
-            F.min("run_at").alias("first_at"), F.max("run_at").alias("last_at")
-        )
         stored = self.spells.read(dates).drop("next_at")
-        self.spells.rewrite(self._merge(stored.unionByName(arriving.select(*stored.columns))), dates)
-        self.table.replace(self._alerts(self.spells.partitions(since)), self.table.partitions(since))
+        self.spells.rewrite(self._unite(stored.unionByName(batch)), dates)
+
+        alerts = self._alerts(self.spells.partitions(since))
+        self.table.replace(alerts, self.table.partitions(since))
 
-    def _merge(self, spells: DataFrame) -> DataFrame:
+    def _unite(self, spells: DataFrame) -> DataFrame:
         """Unite overlapping and close spells. A collector has two per period at most."""
         kind = ["collector", "all_failed"]
         in_order = Window.partitionBy(*kind).orderBy("first_at")
@@ -107,5 +120,5 @@ class LiveCollectorAlerts(LiveTable):
         return (
             self.spells.read(dates)
             .where(~F.col("all_failed") & (silent_for > micros(self.silence)))
-            .select("collector", F.col("last_at").alias("last_ok_at"), F.col("next_at").alias("recovered_at"))
+            .withColumnsRenamed({"last_at": "last_ok_at", "next_at": "recovered_at"})
         )

@@ -1,32 +1,36 @@
 """The stream of snapshots, and the frame that all live tables share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridetime import schemas
+from ridetime.functions.instants import floor_div
 from ridetime.operators.cleaning import parse_runs
+from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
 
 
-def snapshot_stream(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The raw snapshots that arrive in the folder ``inbox`` as Parquet, with ``run_at`` parsed."""
+def snapshot_stream(
+    spark: SparkSession, inbox: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The raw snapshots that arrive below ``inbox`` as Parquet, with ``run_at`` parsed."""
     reader = spark.readStream.schema(schemas.RAW_SNAPSHOT)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return parse_runs(reader.parquet(inbox))
+    return parse_runs(reader.parquet(inbox, recursiveFileLookup=True))
 
 
-def landing_batches(raw: DataFrame, count: int) -> Iterator[DataFrame]:
-    """A stored history, cut into ``count`` equal spans of ``landed_at``, earliest first."""
+def stage_history(raw: DataFrame, folder: SharedPath, batches: int) -> list[SharedPath]:
+    """Cut stored snapshots into equal spans of ``landed_at``; returns their folders in order."""
     landed = F.unix_micros("landed_at")
     first, last = (bound or 0 for bound in raw.agg(F.min(landed), F.max(landed)).first())
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // count)) for n in range(count + 1)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+    number = floor_div(landed - first, (last - first) // batches + 1)
+    numbered = raw.withColumn("batch", F.format_string("%06d", number))
+    numbered.write.partitionBy("batch").parquet(str(folder))
+    return [child for child in folder.children() if child.name.startswith("batch=")]
 
 
 class LiveTable(ABC):
@@ -47,23 +51,37 @@ class LiveTable(ABC):
     def changes(self, snapshots: DataFrame) -> DataFrame:
         """The part of the work that runs in the stream's own plan."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """One batch of :meth:`changes`, cut down to what :meth:`apply` needs of it."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the table up to date with one batch of :meth:`changes`. Must be idempotent."""
+        """Bring the table up to date with one condensed batch. Must be idempotent."""
 
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self.table.read()
 
-    def start(self, snapshots: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Follow ``snapshots`` at intervals such as ``"1 minute"``, or else to the end of the backlog."""
+    def merge(self, batch: DataFrame) -> None:
+        """Fold one batch of :meth:`changes` into the table."""
+        condensed = self.condense(batch).persist()
+        try:
+            self.apply(condensed)
+        finally:
+            condensed.unpersist()
+
+    def start(
+        self, snapshots: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Follow ``snapshots`` at intervals such as ``"1 minute"``, or else clear the backlog."""
         for table in self._tables:
             table.recover()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(snapshots)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._apply_cached)
+            .foreachBatch(lambda batch, _batch_id: self.merge(batch))
             .trigger(**trigger)
             .start(checkpointLocation=checkpoint)
         )
@@ -71,22 +89,16 @@ class LiveTable(ABC):
     def replay(self, raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
         """Feed a stored history through the stream in the order it landed, and return the table.
 
-        This is how a live table is first filled. The inbox and the checkpoint are kept in
-        ``folder``, and the stream stops after each batch and resumes from its checkpoint.
+        This is how a live table is first filled. The new ``folder`` gets an ``inbox`` and a
+        ``checkpoint``, from which the stream resumes for each batch and can go on afterwards.
         """
-        inbox = f"{folder}/inbox"
-        for batch in landing_batches(raw, batches):
-            batch.write.mode("append").parquet(inbox)
-            self.start(snapshot_stream(self.spark, inbox), f"{folder}/checkpoint").awaitTermination()
+        root = SharedPath(self.spark, folder)
+        inbox, checkpoint = root / "inbox", root / "checkpoint"
+        for batch in stage_history(raw, root / "history", batches):
+            batch.move_into(inbox)
+            self.start(snapshot_stream(self.spark, str(inbox)), str(checkpoint)).awaitTermination()
         return self.read()
 
     def _open(self, name: str, layout: Layout) -> Table:
         self._tables.append(Table.open(self.spark, name, layout))
         return self._tables[-1]
-
-    def _apply_cached(self, batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.apply(batch)
-        finally:
-            batch.unpersist()

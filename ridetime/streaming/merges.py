@@ -20,12 +20,13 @@ def widened(hours: Iterable[int], before: int = 0, after: int = 0) -> list[int]:
 
 
 def insert_new(table: Table, rows: DataFrame, key: Sequence[str], hours: Collection[int]) -> int:
-    """Append the ``rows`` whose key the table doesn't have. They are unique and lie in ``hours``."""
-    return table.append(join_nulls_equal(rows, table.read_hours(hours).select(*key), key, "left_anti"))
+    """Append the ``rows`` whose key the table lacks. They are unique and lie in ``hours``."""
+    stored = table.read_hours(hours).select(*key)
+    return table.append(join_nulls_equal(rows, stored, key, "left_anti"))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Insert ``rows``, in place of the stored ones with the same key, which decides the partition."""
+    """Insert ``rows`` in place of stored ones with the same key, which decides the partition."""
     if partitions := table.partitions_of(rows):
         others = join_nulls_equal(table.read(partitions), rows.select(*key), key, "left_anti")
         table.rewrite(others.unionByName(rows), partitions)

@@ -29,9 +29,12 @@ class AppendedPositions(ReportFollower):
 
     layout = POSITIONS
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return deduplicate(batch)
+
     def apply(self, batch: DataFrame) -> None:
         if hours := touched_hours(batch, "position_at"):
-            insert_new(self.table, deduplicate(batch), POSITION_KEY, hours)
+            insert_new(self.table, batch, POSITION_KEY, hours)
 
 
 class MergedPositions(ReportFollower):
@@ -43,15 +46,17 @@ class MergedPositions(ReportFollower):
 
     layout = POSITIONS
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return deduplicate(batch)
+
     def apply(self, batch: DataFrame) -> None:
         if not (hours := touched_hours(batch, "position_at")):
             return
-        arriving = deduplicate(batch)
         precedence = F.struct(*COPY_ORDER)
         stored = self.table.read_hours(hours).select(*POSITION_KEY, precedence.alias("stored"))
-        better = join_nulls_equal(arriving, stored, POSITION_KEY).where(precedence < F.col("stored"))
+        better = join_nulls_equal(batch, stored, POSITION_KEY).where(precedence < F.col("stored"))
         upsert(self.table, better.drop("stored"), POSITION_KEY)
-        insert_new(self.table, arriving, POSITION_KEY, hours)
+        insert_new(self.table, batch, POSITION_KEY, hours)
 
 
 class LatestPositions(ReportFollower):
@@ -72,14 +77,15 @@ class LatestPositions(ReportFollower):
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
         newest_first = (-F.unix_micros("position_at")).alias("recency")
-        best = F.min(F.struct(newest_first, "line", "direction", "run_at", "lat", "lon", "position_at"))
+        ranked = F.struct(newest_first, "line", "direction", "run_at", "lat", "lon", "position_at")
+        shard = F.pmod(F.hash("vehicle"), F.lit(self.shards))
         return (
             super()
             .changes(snapshots)
             .where(F.col("vehicle").isNotNull())
             .groupBy("vehicle")
-            .agg(best.alias("best"))
-            .select("vehicle", "best.*", F.pmod(F.hash("vehicle"), F.lit(self.shards)).alias("shard"))
+            .agg(F.min(ranked).alias("best"))
+            .select("vehicle", "best.*", shard.alias("shard"))
             .drop("recency", "run_at")
         )
 

@@ -38,7 +38,8 @@ REPORT_LOG = Layout(
 )
 DAILY_HISTOGRAMS = Layout(
     "Working table: the number of rides per UTC date, bucket and ride time.",
-    "day timestamp, trip string, day_type string, hour_local int, ride_minutes double, trips bigint",
+    "day timestamp, trip string, day_type string, hour_local int, "
+    "ride_minutes double, trips bigint",
     timed_by="day",
 )
 SLIDING_WINDOWS = Layout(
@@ -94,7 +95,8 @@ class LiveTrips(ZoneFollower):
         reach = self.reach_hours
         changed = _with_hour(batch, "position_at").select(*_TRACK_HOUR).distinct()
         logged = self.reports.read_hours(widened(hours, reach, reach))
-        context = _in_track_hours(logged, "position_at", _around(changed, reach, reach), "left_semi")
+        needed = _around(changed, reach, reach)
+        context = _in_track_hours(logged, "position_at", needed, "left_semi")
         derived = find_trips(deduplicate(context), self.zones, self.riding)
 
         departures = widened(hours, before=reach)
@@ -121,8 +123,8 @@ class LiveTripStats(LiveTrips):
 
     def trips_changed(self, departure_hours: list[int]) -> None:
         dates = dates_of(departure_hours)
-        rides = with_calendar(self.table.read(dates)).withColumn("day", floor_to("departed_at", DAY))
-        self.histograms.replace(ride_histogram(rides, ["day", *BUCKET]), dates)
+        rides, day = with_calendar(self.table.read(dates)), floor_to("departed_at", DAY)
+        self.histograms.replace(ride_histogram(rides, [day.alias("day"), *BUCKET]), dates)
 
         # Two day types of 24 hours each: 48 rows at most.
         affected = F.broadcast(self._times_of_week(departure_hours))
@@ -134,13 +136,18 @@ class LiveTripStats(LiveTrips):
     def _times_of_week(self, hours: list[int]) -> DataFrame:
         """The local hours that the UTC ``hours`` overlap; some zones are off by half an hour."""
         start = period_start(F.col("hour"), HOUR)
-        ends = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(hours)).alias("hour"))
-        ends = ends.select(F.explode(F.array(start, shift(start, HOUR - MINUTE))).alias("at"))
-        return ends.withColumns(time_of_week(wall_clock("at", self.riding.time_zone))).drop("at").distinct()
+        return (
+            self.spark.range(1, numPartitions=1)
+            .select(F.explode(F.lit(hours)).alias("hour"))
+            .select(F.explode(F.array(start, shift(start, HOUR - MINUTE))).alias("at"))
+            .withColumns(time_of_week(wall_clock("at", self.riding.time_zone)))
+            .drop("at")
+            .distinct()
+        )
 
 
 class LiveRideTimes(LiveTrips):
-    """:class:`LiveTrips` with the ride times of each sliding hour beside it, in ``<name>_windows``."""
+    """:class:`LiveTrips` with each sliding hour's ride times beside it, in ``<name>_windows``."""
 
     def __init__(self, spark: SparkSession, name: str, zones: Sequence[Zone], **rules):
         super().__init__(spark, name, zones, **rules)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules
-from ridetime.functions.instants import DAY, HOUR, QUARTER_HOUR, floor_to, period_number, shift
+from ridetime.functions.instants import HOUR, QUARTER_HOUR, floor_to, period_number
 from ridetime.operators.cleaning import deduplicate, identified
 from ridetime.operators.geofence import containing_zones, sightings
-from ridetime.operators.relations import join_nulls_equal
 from ridetime.operators.sequences import event_sessions, sessions
 from ridetime.schemas import TRACK
 from ridetime.sources.tables import Layout, dates_of
-from ridetime.streaming.merges import insert_new, touched_hours, widened
+from ridetime.streaming.merges import insert_new, touched_hours
 from ridetime.streaming.positions import ReportFollower
 from ridetime.streaming.trips import ZoneFollower
 
@@ -23,23 +22,22 @@ PRESENCE = Layout(
     timed_by="window_start",
 )
 
-_TRACK_DAY = (*TRACK, "day")
-_PART = ("day", "started_at", "ended_at", "sightings")
+_PART = ("hour", "started_at", "ended_at", "sightings")
 
 
 class LiveVisits(ZoneFollower):
     """Zone visits, extended, joined and split as sightings arrive.
 
-    A visit has no longest length, so its row also keeps its ``parts``, one per UTC day. A batch
-    derives the parts of the tracks and days it touches again and joins them up with the other
-    parts of the visits nearby. The earlier sightings of a long visit are never reread.
+    A visit has no longest length, so its row also keeps its ``parts``, one per UTC hour. A batch
+    derives the parts of the hours it touches again and joins them up with the stored parts of the
+    other hours. The earlier sightings of a long visit are never reread.
     """
 
     layout = Layout(
         "Consecutive sightings of a track in one zone.",
         "line string, direction int, vehicle string, zone string, entered_at timestamp, "
-        "left_at timestamp, sightings bigint, "
-        "parts array<struct<day bigint, started_at timestamp, ended_at timestamp, sightings bigint>>",
+        "left_at timestamp, sightings bigint, parts array<struct<"
+        "hour bigint, started_at timestamp, ended_at timestamp, sightings bigint>>",
         timed_by="left_at",
     )
 
@@ -48,42 +46,23 @@ class LiveVisits(ZoneFollower):
             return
         self.reports.append(batch)
 
-        changed = _with_day(batch).select(*_TRACK_DAY).distinct()
-        whole_days = widened({hour // 24 * 24 for hour in hours}, after=23)
-        gap = math.ceil(self.riding.visit_gap / HOUR)
-        nearby_dates = dates_of(widened(whole_days, gap, gap))
+        # A visit that ended more than the visit gap before the batch's first hour is final.
+        since = hours[0] - math.ceil(self.riding.visit_gap / HOUR)
+        dates = self.table.partitions(since=dates_of([since])[0])
+        stored, is_final = self.table.read(dates), period_number("left_at", HOUR) < since
 
-        # Visits are filed by their end, so none before the first of these dates can be concerned.
-        later = self._mark_reopened(self.table.read(self.table.partitions(nearby_dates[0])), changed)
-        dates = {*nearby_dates, *self.table.partitions_of(later.where("reopened"))}
-        stored = self._mark_reopened(self.table.read(dates), changed)
-
-        old_parts = stored.where("reopened").select(*TRACK, "zone", F.inline("parts"))
-        kept_parts = join_nulls_equal(old_parts, changed, _TRACK_DAY, "left_anti")
-        revised = self._join_up(kept_parts.unionByName(self._derive_parts(changed, whole_days)))
-        unaffected = stored.where(~F.col("reopened")).drop("reopened")
-        self.table.rewrite(unaffected.unionByName(revised), dates)
+        old_parts = stored.where(~is_final).select(*TRACK, "zone", F.inline("parts"))
+        parts = old_parts.where(~F.col("hour").isin(hours)).unionByName(self._derive_parts(hours))
+        self.table.rewrite(stored.where(is_final).unionByName(self._join_up(parts)), dates)
 
     def read(self) -> DataFrame:
         return super().read().drop("parts")
 
-    def _mark_reopened(self, visits: DataFrame, changed: DataFrame) -> DataFrame:
-        """Add whether a visit comes within the visit gap of its track's stretch of changed days."""
-        gap = self.riding.visit_gap
-        stretches = changed.groupBy(*TRACK).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-        reopened = (period_number(shift("left_at", gap), DAY) >= F.col("first")) & (
-            period_number(shift("entered_at", -gap), DAY) <= F.col("last")
-        )
-        return join_nulls_equal(visits, stretches, TRACK, "left").select(
-            *visits.columns, reopened.eqNullSafe(True).alias("reopened")
-        )
-
-    def _derive_parts(self, changed: DataFrame, hours: list[int]) -> DataFrame:
-        logged = _with_day(self.reports.read_hours(hours))
-        reports = join_nulls_equal(logged, changed, _TRACK_DAY, "left_semi")
-        seen = sightings(deduplicate(reports), self.zones)
+    def _derive_parts(self, hours: list[int]) -> DataFrame:
+        seen = sightings(deduplicate(self.reports.read_hours(hours)), self.zones)
+        hourly = seen.withColumn("hour", period_number("position_at", HOUR))
         return event_sessions(
-            seen, _TRACK_DAY, "position_at", "sightings", ["zone"], self.riding.visit_gap
+            hourly, ["hour", *TRACK], "position_at", "sightings", ["zone"], self.riding.visit_gap
         )
 
     def _join_up(self, parts: DataFrame) -> DataFrame:
@@ -92,7 +71,7 @@ class LiveVisits(ZoneFollower):
             F.sort_array(F.flatten(F.collect_list("parts"))).alias("parts"),
         ]
         spans = parts.withColumn("parts", F.array(F.struct(*_PART)))
-        visits = sessions(spans, TRACK, ["zone"], self.riding.visit_gap, totals, span=DAY)
+        visits = sessions(spans, TRACK, ["zone"], self.riding.visit_gap, totals)
         return visits.withColumnsRenamed({"started_at": "entered_at", "ended_at": "left_at"})
 
 
@@ -106,7 +85,11 @@ class LiveZoneTraffic(ReportFollower):
     )
 
     def __init__(
-        self, spark: SparkSession, name: str, zones: DataFrame, cleaning: CleaningRules = CleaningRules()
+        self,
+        spark: SparkSession,
+        name: str,
+        zones: DataFrame,
+        cleaning: CleaningRules = CleaningRules(),
     ):
         super().__init__(spark, name, cleaning)
         self.zones = zones
@@ -114,16 +97,16 @@ class LiveZoneTraffic(ReportFollower):
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
         inside = containing_zones(identified(super().changes(snapshots)), self.zones)
-        return inside.select("zone", floor_to("position_at", QUARTER_HOUR).alias("window_start"), "vehicle")
+        window_start = floor_to("position_at", QUARTER_HOUR)
+        return inside.select("zone", window_start.alias("window_start"), "vehicle")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct()
 
     def apply(self, batch: DataFrame) -> None:
         if not (hours := touched_hours(batch, "window_start")):
             return
-        insert_new(self.presence, batch.distinct(), self.presence.columns, hours)
+        insert_new(self.presence, batch, self.presence.columns, hours)
         dates = dates_of(hours)
         present = self.presence.read(dates).groupBy("zone", "window_start")
         self.table.replace(present.agg(F.count("*").alias("vehicles")), dates)
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", period_number("position_at", DAY))

@@ -98,7 +98,9 @@ def _failing(rng: random.Random) -> list[dict]:
     for minute in range(180, 330):
         down ^= rng.random() < 0.15
         for _ in range(rng.choice([0, 1, 1, 1, 2])):
-            polls = [poll(line=line, error=rng.choice(ERRORS) if down else None) for line in LINES[3:]]
+            polls = [
+                poll(line=line, error=rng.choice(ERRORS) if down else None) for line in LINES[3:]
+            ]
             documents.append(document(at(minute * 60, START), *polls, collector="steady"))
     return documents
 

@@ -103,7 +103,8 @@ def drift(files: list[tuple]) -> list[tuple]:
         for document in filter(None, documents_in(path, content) or []):
             for level, entries in levels(document).items():
                 for field, value in (item for entry in entries if entry for item in entry.items()):
-                    found[level, field, JSON_TYPES.get(type(value), "number")].append((modified_at, path))
+                    json_type = JSON_TYPES.get(type(value), "number")
+                    found[level, field, json_type].append((modified_at, path))
     return [
         (*member, _drift_status(*member), len(places), len(set(places)), min(places)[0])
         for member, places in found.items()

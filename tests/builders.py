@@ -34,8 +34,8 @@ def report(time: datetime | str | None, place: str = "H", **fields) -> dict:
 
 
 def poll(*reports: dict | None, **fields) -> dict:
-    response = {"hr": "10:00", "vs": list(reports)}
-    return {"line": "L1-10", "direction": 1, "code": 7, "error": None, "response": response} | fields
+    route = {"line": "L1-10", "direction": 1, "code": 7}
+    return route | {"error": None, "response": {"hr": "10:00", "vs": list(reports)}} | fields
 
 
 def document(run_at: datetime | str | None, *polls: dict | None, **fields) -> dict:
@@ -48,7 +48,9 @@ def sighted(seconds: float, place: str, **fields) -> dict:
 
 
 def gzipped(*lines: dict | str) -> bytes:
-    texts = (line if isinstance(line, str) else json.dumps(line, ensure_ascii=False) for line in lines)
+    texts = (
+        line if isinstance(line, str) else json.dumps(line, ensure_ascii=False) for line in lines
+    )
     return gzip.compress("\n".join(texts).encode(), mtime=0)
 
 
@@ -80,7 +82,7 @@ def snapshots(spark: SparkSession, *documents: dict) -> DataFrame:
 
 
 def tracks(spark: SparkSession, *scripts: str) -> DataFrame:
-    """One track per script such as ``"H0 O300 P600"`` (place and second); it is the vehicle's id."""
+    """One track per script such as ``"H0 O300 P600"`` (place, second), also its vehicle id."""
     rows = [
         ("L1-10", 1, script, at(float(step[1:])), *PLACES[step[0]])
         for script in scripts

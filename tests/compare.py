@@ -25,7 +25,7 @@ def stated_result(folder: Path | str, name: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal column names, types and rows, repeats counting; doubles may differ in their last digits."""
+    """Equal names, types and rows, repeats counting; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
@@ -34,7 +34,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, "instant" if getattr(f.type, "tz", None) else str(f.type)) for f in table.schema]
+    return [
+        (field.name, "instant" if getattr(field.type, "tz", None) else str(field.type))
+        for field in table.schema
+    ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

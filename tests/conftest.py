@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from ridetime.sources.tables import open_database
 
+# Speeds up the first use of the heap, most of all on virtual machines.
+_HUGE_PAGES = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -15,10 +18,12 @@ def spark(tmp_path_factory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _HUGE_PAGES)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        # Neither UTC nor the buses' zone, and off by a fraction of an hour: nothing may depend on it.
+        # Neither UTC nor the buses' zone, and off by part of an hour: nothing may depend on it.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()
     )

@@ -27,7 +27,7 @@ def folder(request, spark, data_root, tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def result(spark, folder):
-    """Looks up a query's result. On so few rows a query leaves most cores idle, so all run at once."""
+    """Looks up a query's result. One query would leave most cores idle, so all run at once."""
     with ThreadPoolExecutor(6) as pool:
         running = {
             name: pool.submit(lambda query: query(spark, str(folder)).toArrow(), query)
@@ -44,7 +44,10 @@ def test_query_equals_its_sql_statement(result, folder, name):
 
 def test_bronze_holds_a_row_per_line_of_each_readable_file(result, folder):
     expected = brute_force.bronze_summary(brute_force.bucket_files(folder))
-    schema = "source_file string, run_at timestamp, source string, polls int, reports int, distinct_vehicles int"
+    schema = (
+        "source_file string, run_at timestamp, source string, "
+        "polls int, reports int, distinct_vehicles int"
+    )
     assert_same_rows(result("bronze_ingest"), arrow_table(expected, schema))
 
 
@@ -73,7 +76,8 @@ def test_schema_drift_counts_every_member(result, folder):
 
 
 def test_streamed_positions_are_one_valid_copy_of_each(result, folder):
-    streamed, key = result("stream_clean_positions"), ["line", "direction", "vehicle", "position_at"]
+    streamed = result("stream_clean_positions")
+    key = ["line", "direction", "vehicle", "position_at"]
     assert_same_rows(streamed.select(key), stated_result(folder, "silver_positions").select(key))
     valid = {tuple(row.values()) for row in stated_result(folder, "valid_reports").to_pylist()}
     assert {tuple(row.values()) for row in streamed.to_pylist()} <= valid
@@ -116,8 +120,8 @@ def test_vehicle_estimates_are_close_at_every_level(result, folder):
 
 def test_smoothing_keeps_every_position(result, folder):
     columns = ["line", "direction", "vehicle", "position_at", "lat", "lon"]
-    smoothed = result("smooth_gps_tracks")
-    assert_same_rows(smoothed.select(columns), stated_result(folder, "silver_positions").select(columns))
+    smoothed, clean = result("smooth_gps_tracks"), stated_result(folder, "silver_positions")
+    assert_same_rows(smoothed.select(columns), clean.select(columns))
     assert all(-24.2 < lat < -23.2 for lat in smoothed["smooth_lat"].to_pylist())
 
 
@@ -150,8 +154,10 @@ def test_remaining_time_model_predicts_all_along_every_later_ride(result, folder
         f"""SELECT trip, t.line, t.direction, t.vehicle, position_at,
             (epoch_us(arrived_at) - epoch_us(position_at)) / 60e6 AS remaining_minutes
         FROM ({statement("gold_trips")}) t JOIN ({statement("silver_positions")}) p
-            ON (t.line, t.direction, t.vehicle) IS NOT DISTINCT FROM (p.line, p.direction, p.vehicle)
-        WHERE departed_at >= {CUT_OFF} AND position_at > departed_at AND position_at < arrived_at""",
+            ON (t.line, t.direction, t.vehicle)
+                IS NOT DISTINCT FROM (p.line, p.direction, p.vehicle)
+        WHERE departed_at >= {CUT_OFF}
+            AND position_at > departed_at AND position_at < arrived_at""",
     )
     predicted = result("remaining_time_model")
     assert_same_rows(predicted.drop_columns("predicted_minutes"), under_way)
