@@ -17,10 +17,12 @@ def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete JSON object and nothing else.
 
     ``from_json`` stops reading at the end of the first value, so the text is parsed as the first
-    of two array elements: whatever trails it then breaks the array.
+    of two array elements. The second holds a seal, which is reached only if nothing intervenes.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", _STRICT)
-    return F.array_size(pair).eqNullSafe(2) & trim_json(text).endswith("}")
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    seals = F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT)["_seal"]
+    return seals.eqNullSafe(F.array(F.lit(None), seal)) & trim_json(text).endswith("}")
 
 
 def decode_object(text: Column, schema: str) -> Column:

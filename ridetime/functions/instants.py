@@ -124,6 +124,11 @@ def time_of_week(local: Column | str) -> dict[str, Column]:
     return {"day_type": day_type(local), "hour_local": F.hour(local)}
 
 
+def week_start(date: Column | str) -> Column:
+    """The Monday on or before ``date``."""
+    return F.date_sub(date, F.weekday(date))
+
+
 def ride_minutes(seconds: Column) -> Column:
     """Whole seconds as minutes with one decimal, halves going up; integers keep it exact."""
     return floor_div(seconds + 3, 6) / 10

@@ -28,6 +28,10 @@ class Storage:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/bronze"
 
+    @property
+    def claims(self) -> str:
+        return f"{self.root}/claims"
+
     @property
     def bronze(self) -> str:
         return f"{self.database}.bronze_snapshots"
@@ -76,6 +80,6 @@ def refresh(
         "gold": build_gold,
     }
     wanted = TASKS[: TASKS.index(last_task) + 1]
-    with exclusive_run(spark, f"{storage.root}/claims"):
+    with exclusive_run(spark, storage.claims):
         open_database(spark, storage.database, f"{storage.root}/tables")
         return {name: tasks[name]() for name in wanted}

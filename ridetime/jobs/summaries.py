@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import LOCAL_TIME_ZONE
-from ridetime.functions.instants import wall_clock
+from ridetime.functions.instants import wall_clock, week_start
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import with_calendar
 from ridetime.sources.tables import Layout, Table
@@ -41,11 +41,10 @@ def weekly_ride_quantiles(
     spark: SparkSession, table: str, pcts: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Percentiles per trip and week (from Monday), all lines pooled, from the summaries alone."""
-    monday = F.date_sub("local_date", F.weekday("local_date"))
     histograms = (
         Table.existing(spark, table, RIDE_SUMMARIES)
         .read()
-        .withColumn("week_start", monday)
+        .withColumn("week_start", week_start("local_date"))
         .select("trip", "week_start", F.explode("rides").alias("ride_minutes", "trips"))
     )
     return merged_quantiles(histograms, ["trip", "week_start"], pcts)

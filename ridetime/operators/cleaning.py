@@ -35,7 +35,7 @@ COPY_ORDER = ("run_at", "lat", "lon", "line_code", "accessible", "source_file")
 
 def parse_runs(raw: DataFrame) -> DataFrame:
     """Turn the text of ``run_at`` into an instant, null where it can't be read."""
-    return raw.withColumn("run_at", evaluated_once(parse_instant(F.col("run_at"))))
+    return raw.withColumn("run_at", parse_instant(F.col("run_at")))
 
 
 def explode_polls(snapshots: DataFrame, *fields: str) -> DataFrame:

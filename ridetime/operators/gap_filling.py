@@ -1,7 +1,7 @@
 """Positions for the minutes that a track missed, on the path that the buses of its route take.
 
 A route's path is learnt as *waypoints*: the mean position in each small map cell that several of
-its buses were seen in. The straight line across a gap is bent onto that path at a few *anchors*,
+its buses were seen in. The straight line across a gap is bent onto that path at its *anchors*,
 each taken from the waypoint that divides the gap in the same proportion. Candidates come from an
 equi-join on route and map tile, so the size of a tile bounds their number.
 """
@@ -23,6 +23,7 @@ _ROUTE = ("line", "direction")
 # Cells are about 110 m wide and tiles 1.1 km. An anchor looks at nine tiles: 900 cells at most.
 _CELLS_PER_DEGREE = 1000
 _TILES_PER_DEGREE = 100
+_ANCHOR_SPACING_M = 150
 # A metre of detour counts as much against a waypoint as lying this many metres too early or late.
 _DETOUR_PENALTY = 0.25
 
@@ -41,7 +42,7 @@ def fill_gaps(
     steps = cut_lineage(with_steps(positions, max_gap))
     first_missed = period_number("prev_at", MINUTE) + 1
     last_missed = period_number("position_at", MINUTE) - 1
-    gaps = steps.withColumn("missed", last_missed - first_missed + 1).where(F.col("missed") > 0)
+    gaps = steps.where(first_missed <= last_missed)
 
     minute_at = period_start(F.col("minute"), MINUTE)
     at = shift(minute_at, MINUTE / 2)
@@ -78,7 +79,7 @@ def route_waypoints(positions: DataFrame) -> DataFrame:
 
 
 def _with_legs(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
-    """Add ``method`` and ``legs``: the way across each gap, by one anchor per missed minute."""
+    """Add ``method`` and ``legs``: the way across each gap, from anchor to anchor."""
 
     def anchored(axis: str) -> Column:
         sideways = F.min_by(F.col(f"way_{axis}") - _across(axis, "way_share"), "misfit")
@@ -111,9 +112,10 @@ def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> Da
     for name, tile in map_cell("way_lat", "way_lon", _TILES_PER_DEGREE).items():
         waypoints = waypoints.withColumn(name, F.explode(F.sequence(tile - 1, tile + 1)))
     tile = map_cell(_across("lat", "share"), _across("lon", "share"), _TILES_PER_DEGREE)
+    count = F.floor(F.col("step_m") / _ANCHOR_SPACING_M) + 1
     anchors = (
-        gaps.withColumn("anchor", F.explode(F.sequence(F.lit(1), "missed")))
-        .withColumn("share", F.col("anchor") / (F.col("missed") + 1))
+        gaps.withColumn("anchor", F.explode(F.sequence(F.lit(1), count)))
+        .withColumn("share", F.col("anchor") / (count + 1))
         .withColumns(tile)
     )
 

@@ -1,5 +1,7 @@
 """The health of the collection: failed polls, missed minutes and late files."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,16 +10,20 @@ from ridetime.functions.documents import count_entries, count_reports, is_failur
 from ridetime.functions.instants import (
     DAY,
     MINUTE,
+    elapsed_micros,
     elapsed_seconds,
     floor_div,
     floor_to,
+    micros,
     next_local_hour,
+    parse_instant,
     period_number,
     shift,
     utc_date,
 )
 from ridetime.operators.cleaning import explode_polls
-from ridetime.operators.relations import join_nulls_equal
+from ridetime.operators.quantiles import integer_quantiles
+from ridetime.operators.relations import evaluated_once, join_nulls_equal
 from ridetime.operators.sequences import event_sessions, with_neighbours, with_running
 
 _MINUTES_PER_DAY = DAY // MINUTE
@@ -45,10 +51,32 @@ def timed_runs(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("run_at").isNotNull())
 
 
+def run_durations(snapshots: DataFrame, budget: timedelta = timedelta(seconds=40)) -> DataFrame:
+    """Per collector and UTC date: the milliseconds from the start of a run to its last request.
+
+    Routes are polled one after the other, and a run that outlasts its minute is lost whole.
+    ``over_budget`` counts the runs that came close: their last request went out after ``budget``.
+    """
+    last_request = F.array_max(F.transform("lines.requested_at", parse_instant))
+    took = F.col("took")
+    runs = (
+        snapshots.withColumn("took", evaluated_once(elapsed_micros("run_at", last_request)))
+        .where(took.isNotNull())
+        .select(
+            "collector",
+            utc_date("run_at").alias("run_date"),
+            floor_div(took, 1000).alias("ms"),
+            (took > micros(budget)).alias("over_budget"),
+        )
+    )
+    pcts = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+    return integer_quantiles(runs, ["collector", "run_date"], "ms", pcts, "runs", ["over_budget"])
+
+
 def poll_errors(snapshots: DataFrame) -> DataFrame:
     """Failed polls by feed, UTC date and type of error, with their share of the day's polls."""
     day = ["source", "run_date"]
-    polls = explode_polls(snapshots.withColumn("run_date", utc_date("run_at")), "error")
+    polls = explode_polls(snapshots, "error").withColumn("run_date", utc_date("run_at"))
     error_type = F.when(is_failure(F.col("error")), F.substring_index("error", ":", 1))
     counts = polls.groupBy(*day, "collector", error_type.alias("error_type")).count()
     failures = counts.groupBy(*day, "error_type").agg(
@@ -92,11 +120,11 @@ def collection_gaps(snapshots: DataFrame) -> DataFrame:
 
 def collection_coverage(snapshots: DataFrame) -> DataFrame:
     """Each collector's minutes per UTC date: expected, covered by a run, and usably answered."""
-    answered = F.exists("lines", lambda poll: poll["error"].isNull() & poll["response"].isNotNull())
+    answered = F.zip_with("lines.error", "lines.response", lambda e, r: e.isNull() & r.isNotNull())
     days = (
-        timed_runs(snapshots)
+        timed_runs(snapshots.withColumn("answered", F.array_contains(answered, True)))
         .groupBy("collector", period_number("run_at", MINUTE).alias("minute"))
-        .agg(F.bool_or(answered).alias("usable"))
+        .agg(F.bool_or("answered").alias("usable"))
         .groupBy("collector", floor_div(F.col("minute"), _MINUTES_PER_DAY).alias("active_day"))
         .agg(
             F.count("*").alias("covered"),

@@ -87,13 +87,14 @@ def integer_quantiles(
     ranks the values of those bands only. Returns ``keys``, the group's size as ``count``, how
     often each boolean column in ``flags`` is true, and one column per entry of ``pcts``.
     """
-    counters = [count, *flags]
+    # The flags are keys here, so both passes need the same histogram and share its shuffle.
     histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias(count), *[F.count_if(flag).alias(flag) for flag in flags])
+        rows.groupBy(*keys, value, *flags)
+        .agg(F.count("*").alias(count))
         .withColumn("band", floor_div(F.col(value), _VALUES_PER_BAND))
     )
-    band_sizes = histogram.groupBy(*keys, "band").agg(*[F.sum(c).alias(c) for c in counters])
+    flagged = [F.sum(F.when(F.col(flag), F.col(count)).otherwise(0)).alias(flag) for flag in flags]
+    band_sizes = histogram.groupBy(*keys, "band").agg(F.sum(count).alias(count), *flagged)
     bands = with_ranks(band_sizes, keys, "band", count).withColumns(
         {
             "below": F.col("last_rank") - F.col(count),

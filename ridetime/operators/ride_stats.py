@@ -1,11 +1,20 @@
 """Statistics over trips: the published ride times, and reports on how far to trust them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetime.functions.instants import HOUR, QUARTER_HOUR, tenths, time_of_week
+from ridetime.functions.instants import (
+    HOUR,
+    MINUTE,
+    QUARTER_HOUR,
+    elapsed_seconds,
+    tenths,
+    time_of_week,
+    week_start,
+)
 from ridetime.operators.quantiles import (
     histogram_quantiles,
     minutes_quantiles,
@@ -15,6 +24,7 @@ from ridetime.operators.quantiles import (
     with_ranks,
 )
 from ridetime.operators.relations import top_per_group
+from ridetime.operators.sequences import with_recent_previous
 from ridetime.schemas import BUCKET, TRACK
 
 _Z_95 = 1.96
@@ -130,6 +140,45 @@ def daily_trend(trips: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def weekly_shifts(trips: DataFrame) -> DataFrame:
+    """Whether each line's rides became ``slower`` or ``faster`` than in the week before.
+
+    ``slower_chance`` is the chance that a ride of the week took longer than one of the week before,
+    a tie counting half. The Mann-Whitney test at 95% decides if that is more than chance. Both are
+    read off the two weeks' histograms, so no two rides are ever paired.
+    """
+    week = ["trip", "line", "week_start"]
+    dated = with_calendar(trips).withColumn("week_start", week_start("local_date"))
+    is_now = F.col("days_later") == 0
+    side_by_side = (
+        ride_histogram(dated, week)
+        .withColumn("days_later", F.explode(F.lit([0, 7])))
+        .withColumn("week_start", F.date_add("week_start", F.col("days_later")))
+        .groupBy(*week, "ride_minutes")
+        .agg(
+            F.sum(F.when(is_now, F.col("trips")).otherwise(0)).alias("now"),
+            F.sum(F.when(is_now, 0).otherwise(F.col("trips"))).alias("before"),
+        )
+    )
+    outlasted = F.col("last_rank") - F.col("before") / 2
+    n, m, z = F.col("trips").cast("double"), F.col("previous_trips"), F.col("z_score")
+    shift = F.when(z > _Z_95, "slower").when(z < -_Z_95, "faster").otherwise("none")
+    return (
+        with_ranks(side_by_side, week, "ride_minutes", "before")
+        .groupBy(*week)
+        .agg(
+            F.sum("now").alias("trips"),
+            F.sum("before").alias("previous_trips"),
+            F.sum(F.col("now") * outlasted).alias("slower_pairs"),
+        )
+        .where(n * m > 0)
+        .withColumn("slower_chance", F.col("slower_pairs") / (n * m))
+        .withColumn("z_score", (F.col("slower_chance") - 0.5) * F.sqrt(12 * n * m / (n + m + 1)))
+        .withColumn("shift", shift)
+        .drop("slower_pairs")
+    )
+
+
 def bad_days(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     """Per date, the share of rides above their bucket's p90; over a fifth makes a bad day.
 
@@ -204,6 +253,33 @@ def slowest_rides(trips: DataFrame, count: int = 10) -> DataFrame:
     return slowest.select("trip", "local_date", "place", *TRACK, "departed_at", "ride_minutes")
 
 
+def departure_headways(
+    trips: DataFrame, max_headway: timedelta = HOUR, bunched_within: timedelta = 2 * MINUTE
+) -> DataFrame:
+    """How evenly each line's buses leave for the other zone, by day type.
+
+    A headway is the whole seconds between neighbouring times of departure; one longer than
+    ``max_headway`` is a pause in service or collection and doesn't count. ``wait_minutes`` is the
+    mean wait of a rider who comes at random: half the mean headway, and more if buses bunch.
+    """
+    route = ["trip", "line"]
+    departures = with_calendar(trips).select(*route, "day_type", "departed_at").distinct()
+    previous = {"prev_at": "departed_at"}
+    seconds = elapsed_seconds("prev_at", "departed_at")
+    is_bunched = seconds < bunched_within.total_seconds()
+    return (
+        with_recent_previous(departures, route, "departed_at", max_headway, previous)
+        .where(F.col("prev_at").isNotNull())
+        .groupBy(*route, "day_type")
+        .agg(
+            F.count("*").alias("headways"),
+            (F.sum(seconds) / F.count("*") / 60).alias("mean_minutes"),
+            (F.try_divide(F.sum(seconds * seconds), F.sum(seconds)) / 120).alias("wait_minutes"),
+            (F.count_if(is_bunched) / F.count("*")).alias("bunched_share"),
+        )
+    )
+
+
 def sliding_ride_times(trips: DataFrame) -> DataFrame:
     """Ride times by arrival, over one-hour windows that start every quarter of an hour."""
     length, step = (f"{span.total_seconds():.0f} seconds" for span in (HOUR, QUARTER_HOUR))

@@ -76,7 +76,7 @@ def with_edition(runs: DataFrame, registry: DataFrame) -> DataFrame:
 def outdated_code_polls(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     """Per collector, route and code: the polls made while the registry didn't list that code."""
     polled = ["line", "direction", "code"]
-    polls = explode_polls(with_edition(snapshots, registry), *polled, "response.vs")
+    polls = with_edition(explode_polls(snapshots, *polled, "response.vs"), registry)
     totals = [
         F.sum("polls").alias("polls"),
         F.sum("reports").alias("reports"),

@@ -130,6 +130,7 @@ def with_running(
         sliced.unionByName(carried, allowMissingColumns=True)
         .withColumns({new: fold.over(so_far) for new, fold in folds.items()})
         .where(F.col(at).isNotNull())
+        .drop(SLICE)
     )
 
 

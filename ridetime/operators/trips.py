@@ -14,7 +14,8 @@ from ridetime.functions.geo import haversine_m
 from ridetime.functions.instants import elapsed_minutes, elapsed_seconds, ride_minutes, wall_clock
 from ridetime.functions.names import trip_label
 from ridetime.operators.cleaning import POINT_COLUMNS, one_route_at_a_time
-from ridetime.operators.geofence import circle_of, label_zones, sightings
+from ridetime.operators.geofence import beyond_rim_m, circle_of, label_zones, sightings
+from ridetime.operators.quantiles import integer_quantiles
 from ridetime.operators.sequences import OWN, SLICE, slices_with_margins, with_recent_previous
 from ridetime.schemas import TRACK
 
@@ -146,6 +147,24 @@ def trip_evidence(
     )
 
 
+def progress_profile(
+    positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
+) -> DataFrame:
+    """Where a ride's time goes: typical and bad-day seconds per kilometre from the destination.
+
+    A step counts for the kilometre in which it ends, measured from the destination's rim. Where
+    ``p90_s`` lies far above ``p50_s`` is where bad days are made.
+    """
+    km_left = F.greatest(F.floor(beyond_rim_m(zones, "destination") / 1000), F.lit(0))
+    stretches = (
+        ride_steps(positions, zones, rules)
+        .groupBy(SLICE, "trip", *TRACK, "departed_at", km_left.alias("km_left"))
+        .agg(F.sum(elapsed_seconds("prev_at", "position_at")).alias("seconds"))
+    )
+    pcts = {"p50_s": 50, "p90_s": 90}
+    return integer_quantiles(stretches, ["trip", "km_left"], "seconds", pcts, "rides")
+
+
 def _labelled(rides: DataFrame) -> DataFrame:
     return rides.withColumns(
         {"trip": trip_label("origin", "destination"), "ride_minutes": ride_minutes(ride_seconds())}

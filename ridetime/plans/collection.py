@@ -30,7 +30,7 @@ def line_code_history(spark: SparkSession, folder: str) -> DataFrame:
 def outdated_code_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Collectors that went on polling a code after the registry had changed or withdrawn it."""
     data = Inputs(spark, folder)
-    return routes.outdated_code_polls(data.snapshots(), data.table("line_registry"))
+    return routes.outdated_code_polls(data.outlines(), data.table("line_registry"))
 
 
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +47,18 @@ def collect_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived poll as a flat row, with its error or the number of its reports."""
     fields = ("line", "direction", "code", "error")
-    polls = cleaning.explode_polls(Inputs(spark, folder).snapshots(), *fields, "response.vs")
+    polls = cleaning.explode_polls(Inputs(spark, folder).outlines(), *fields, "response.vs")
     return polls.select("source_file", "run_at", *fields, count_entries("vs").alias("reports"))
 
 
 def run_health(spark: SparkSession, folder: str) -> DataFrame:
     """The polls, vehicle reports and failures of every archived run."""
-    return monitoring.run_health(Inputs(spark, folder).snapshots())
+    return monitoring.run_health(Inputs(spark, folder).outlines())
+
+
+def run_duration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of its minute each collector needs to get through its routes."""
+    return monitoring.run_durations(Inputs(spark, folder).snapshots())
 
 
 def poll_error_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +78,7 @@ def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def collection_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each collector's daily completeness against one run a minute."""
-    return monitoring.collection_coverage(Inputs(spark, folder).snapshots())
+    return monitoring.collection_coverage(Inputs(spark, folder).outlines())
 
 
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.INPUT_TABLES[name])
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema or schemas.INPUT_TABLES[name])
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def bucket_files(self) -> DataFrame:
@@ -50,6 +50,10 @@ class Inputs:
     def snapshots(self) -> DataFrame:
         return cleaning.parse_runs(self.table("raw_snapshots"))
 
+    def outlines(self) -> DataFrame:
+        """Snapshots whose reports can be counted, but aren't read."""
+        return cleaning.parse_runs(self.table("raw_snapshots", schemas.SNAPSHOT_OUTLINE))
+
     def reports(self) -> DataFrame:
         return cleaning.valid_reports(self.snapshots())
 

@@ -42,6 +42,12 @@ def trip_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_evidence(data.points(), data.zones)
 
 
+def ride_progress_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The typical and bad-day time that a ride spends on each kilometre of the way."""
+    data = Inputs(spark, folder)
+    return trips.progress_profile(data.points(), data.zones)
+
+
 def lost_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Rides that go uncounted because the bus changed its sign on the way."""
     return trips.lost_rides(Inputs(spark, folder).sightings())
@@ -96,6 +102,16 @@ def ride_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     return ride_stats.daily_trend(Inputs(spark, folder).trips())
 
 
+def weekly_ride_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line became slower or faster than in the week before."""
+    return ride_stats.weekly_shifts(Inputs(spark, folder).trips())
+
+
+def departure_headways(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how evenly each line's buses leave, and the wait that follows from it."""
+    return ride_stats.departure_headways(Inputs(spark, folder).trips())
+
+
 def bad_days(spark: SparkSession, folder: str) -> DataFrame:
     """The dates on which unusually many rides were slow for their hour."""
     return ride_stats.bad_days(Inputs(spark, folder).trips())

@@ -73,6 +73,8 @@ class LiveCollectorAlerts(LiveTable):
     def __init__(self, spark: SparkSession, name: str, silence: timedelta = timedelta(minutes=5)):
         super().__init__(spark, name)
         self.silence = silence
+
+    def _open_working_tables(self, name: str) -> None:
         self.spells = self._open(f"{name}_spells", SPELLS)
 
     def changes(self, snapshots: DataFrame) -> DataFrame:

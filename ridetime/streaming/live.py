@@ -4,25 +4,35 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridetime import schemas
 from ridetime.functions.instants import floor_div
+from ridetime.jobs.bronze import SNAPSHOTS
 from ridetime.operators.cleaning import parse_runs
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
 
 
 def snapshot_stream(
-    spark: SparkSession, inbox: str, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    max_batch_bytes: int | None = None,
+    schema: StructType | str = schemas.RAW_SNAPSHOT,
 ) -> DataFrame:
     """The raw snapshots that arrive below ``inbox`` as Parquet, with ``run_at`` parsed."""
-    reader = spark.readStream.schema(schemas.RAW_SNAPSHOT)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = _stream_reader(spark, max_batch_bytes).schema(schema)
     return parse_runs(reader.parquet(inbox, recursiveFileLookup=True))
 
 
+def bronze_stream(spark: SparkSession, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The snapshots that are loaded into a bronze table; a file's top folder is its collector."""
+    bronze = Table.existing(spark, table, SNAPSHOTS)
+    snapshots = _stream_reader(spark, max_batch_bytes).table(bronze.name).select(*bronze.columns)
+    return snapshots.withColumn("collector", F.substring_index("source_file", "/", 1))
+
+
 def stage_history(raw: DataFrame, folder: SharedPath, batches: int) -> list[SharedPath]:
     """Cut stored snapshots into equal spans of ``landed_at``; returns their folders in order."""
     landed = F.unix_micros("landed_at")
@@ -46,6 +56,7 @@ class LiveTable(ABC):
         self.spark = spark
         self._tables: list[Table] = []
         self.table = self._open(name, self.layout)
+        self._open_working_tables(name)
 
     @abstractmethod
     def changes(self, snapshots: DataFrame) -> DataFrame:
@@ -96,9 +107,19 @@ class LiveTable(ABC):
         inbox, checkpoint = root / "inbox", root / "checkpoint"
         for batch in stage_history(raw, root / "history", batches):
             batch.move_into(inbox)
-            self.start(snapshot_stream(self.spark, str(inbox)), str(checkpoint)).awaitTermination()
+            snapshots = snapshot_stream(self.spark, str(inbox), schema=raw.schema)
+            self.start(snapshots, str(checkpoint)).awaitTermination()
         return self.read()
 
+    def _open_working_tables(self, name: str) -> None:
+        """Open the further tables that this kind of live table keeps."""
+
     def _open(self, name: str, layout: Layout) -> Table:
         self._tables.append(Table.open(self.spark, name, layout))
         return self._tables[-1]
+
+
+def _stream_reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    if max_batch_bytes is None:
+        return spark.readStream
+    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)

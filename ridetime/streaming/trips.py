@@ -68,6 +68,8 @@ class ZoneFollower(ReportFollower):
     ):
         super().__init__(spark, name, cleaning)
         self.zones, self.riding = zones, riding
+
+    def _open_working_tables(self, name: str) -> None:
         self.reports = self._open(f"{name}_reports", REPORT_LOG)
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
@@ -116,8 +118,8 @@ class LiveTripStats(LiveTrips):
     Percentiles are merged from daily histograms, so old trips are never read again.
     """
 
-    def __init__(self, spark: SparkSession, name: str, zones: Sequence[Zone], **rules):
-        super().__init__(spark, name, zones, **rules)
+    def _open_working_tables(self, name: str) -> None:
+        super()._open_working_tables(name)
         self.histograms = self._open(f"{name}_histograms", DAILY_HISTOGRAMS)
         self.stats = self._open(f"{name}_stats", STATS)
 
@@ -149,8 +151,8 @@ class LiveTripStats(LiveTrips):
 class LiveRideTimes(LiveTrips):
     """:class:`LiveTrips` with each sliding hour's ride times beside it, in ``<name>_windows``."""
 
-    def __init__(self, spark: SparkSession, name: str, zones: Sequence[Zone], **rules):
-        super().__init__(spark, name, zones, **rules)
+    def _open_working_tables(self, name: str) -> None:
+        super()._open_working_tables(name)
         self.windows = self._open(f"{name}_windows", SLIDING_WINDOWS)
 
     def trips_changed(self, departure_hours: list[int]) -> None:

@@ -93,6 +93,8 @@ class LiveZoneTraffic(ReportFollower):
     ):
         super().__init__(spark, name, cleaning)
         self.zones = zones
+
+    def _open_working_tables(self, name: str) -> None:
         self.presence = self._open(f"{name}_presence", PRESENCE)
 
     def changes(self, snapshots: DataFrame) -> DataFrame:

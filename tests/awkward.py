@@ -17,6 +17,7 @@ DAYS = 4
 LINES = ["L1-10", "l1-10", "A-B-10", "Ç9-21", None]
 VEHICLES = ["1", " 1", "2", "", "é", None]
 GAPS = [0.4, 30, 60, 60, 299, 299.2, 300, 303, 600, 1200, 1800, 1800.1, 3600, 7200, 7200.5, 7201]
+REQUEST_DELAYS = [-0.0005, 0.5, 1.25, 40, 40.000001, 55]
 ERRORS = ["", " ", "Timeout: a: b", "timeout", "Two\nlines: x", ":bare"]
 JUNK_TIMES = [None, "", "n/a", "2019", "12:30:00", "2019-13-41T25:61:00Z"]
 
@@ -101,6 +102,8 @@ def _failing(rng: random.Random) -> list[dict]:
             polls = [
                 poll(line=line, error=rng.choice(ERRORS) if down else None) for line in LINES[3:]
             ]
+            delay = REQUEST_DELAYS[minute % len(REQUEST_DELAYS)]
+            polls[0]["requested_at"] = at(minute * 60 + delay, START).isoformat()
             documents.append(document(at(minute * 60, START), *polls, collector="steady"))
     return documents
 

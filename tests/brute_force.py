@@ -1,8 +1,10 @@
-"""The rules for raw files in plain Python, since SQL can't unpack them."""
+"""Distances, and the rules for raw files, in plain Python: SQL can't unpack the files."""
 
 import gzip
 import json
+import math
 from collections import defaultdict
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -19,6 +21,16 @@ DECLARED = {
 JSON_TYPES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
 
+def distance_m(a: Sequence[float], b: Sequence[float]) -> float:
+    """The great-circle distance between two (lat, lon) points, by way of their chord."""
+
+    def unit_vector(lat: float, lon: float) -> tuple[float, float, float]:
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    chord = math.dist(*(unit_vector(*map(math.radians, point)) for point in (a, b)))
+    return 2 * 6_371_000 * math.asin(min(chord / 2, 1))
+
+
 def bucket_files(folder: Path) -> list[tuple[datetime, str, bytes]]:
     """The time, relative path and bytes of the objects under the prefix, oldest first."""
     return sorted(

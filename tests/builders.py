@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from ridetime import schemas
-from ridetime.config import PARK, Zone
+from ridetime.config import LOCAL_TIME_ZONE, PARK, Zone
 from ridetime.operators.cleaning import parse_runs
 
 # A Tuesday.
@@ -91,6 +92,17 @@ def tracks(spark: SparkSession, *scripts: str) -> DataFrame:
     return frame(spark, rows, POINT)
 
 
+def rides(spark: SparkSession, *departures: tuple[datetime, float]) -> DataFrame:
+    """Trips from home to the park, each given by its departure and its minutes."""
+    local = ZoneInfo(LOCAL_TIME_ZONE)
+    rows = [
+        ("home_to_park", "L1-10", 1, f"bus {n}", start, at(minutes * 60, start), float(minutes))
+        + (start.astimezone(local).replace(tzinfo=None),)
+        for n, (start, minutes) in enumerate(departures)
+    ]
+    return frame(spark, rows, schemas.TRIP)
+
+
 def records(rows: DataFrame, *columns: str) -> list:
     """The rows, or the values of some columns, sorted; instants come back in UTC."""
     selected = rows.select(*columns) if columns else rows
