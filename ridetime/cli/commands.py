@@ -17,6 +17,7 @@ from ridetime.jobs import (
     export,
     gold,
     quarantine,
+    reports,
     silver,
     summaries,
     sync,
@@ -192,10 +193,19 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _live_table(spark, args).start(snapshots, args.checkpoint, args.every).awaitTermination()
 
 
+@_command("report", "report", "--over", "--output")
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report over a stored table."""
+    _deliver(reports.run_report(spark, args.report, args.over), args)
+
+
 @_command("query", "query", "--inputs", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[args.query](spark, args.inputs)
+    _deliver(named_queries()[args.query](spark, args.inputs), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

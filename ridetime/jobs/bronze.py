@@ -58,4 +58,5 @@ def _record_new_files(spark: SparkSession, landing: str, manifest: SharedPath) -
     if manifest.exists():
         known = spark.read.schema(_MANIFEST).parquet(str(manifest), recursiveFileLookup=True)
         new = pending_files(new, known)
-    new.hint("rebalance").write.parquet(str(manifest / uuid.uuid4().hex))
+    # By hash, so that a repeated task which finds more files can't record one of them twice.
+    new.hint("rebalance", "relative_path").write.parquet(str(manifest / uuid.uuid4().hex))

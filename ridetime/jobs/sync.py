@@ -1,15 +1,16 @@
 """Mirror raw files into the landing folder, copying only those that aren't there yet."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridetime.config import RAW_PREFIX
 from ridetime.functions.names import folder_prefix
-from ridetime.operators.manifests import bucket_manifest, pending_files, sync_summary
-from ridetime.sources.files import list_files, read_files, write_files
+from ridetime.operators.manifests import bucket_manifest, locate_paths
+from ridetime.operators.relations import broadcast_if_small, on_all_cores
+from ridetime.sources.files import copy_files, list_files, write_files
 from ridetime.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -36,26 +37,33 @@ def mirror(
 ) -> SyncReport:
     """Copy every object under ``prefix`` whose path is missing from ``landing``, byte for byte.
 
-    ``inventory`` is a manifest of files that count as landed although the folder doesn't hold
-    them, such as those moved to cold storage.
+    Only paths are compared, so a run with nothing to copy reads no content. ``inventory`` lists
+    files that count as landed although the folder doesn't hold them, such as those in cold storage.
     """
-    source, fetch = _open_bucket(spark, bucket, prefix)
-    landed = cut_lineage(list_files(spark, landing))
+    landed = list_files(spark, landing).select("relative_path")
     if inventory is not None:
-        landed = landed.unionByName(pending_files(inventory, landed).select(*landed.columns))
+        landed = landed.unionByName(inventory.select("relative_path"))
+    # Stored, so that a repeated task doesn't list the folder again while it is being filled.
+    paths = cut_lineage(locate_paths(_list_bucket(spark, bucket, prefix), landed))
 
-    before = sync_summary(source, landed).first()
-    copied = write_files(fetch(pending_files(source, landed)), landing) if before.pending else 0
-    report = SyncReport(before.seen, before.existing, copied)
+    is_pending = ~F.col("has_landed")
+    counts = paths.agg(F.count_if("at_source"), F.count_if("has_landed"), F.count_if(is_pending))
+    seen, existing, pending = counts.first()
+    missing = paths.where(is_pending).select("relative_path")
+    report = SyncReport(seen, existing, _copy(missing, bucket, prefix, landing) if pending else 0)
     log.info("Mirrored into %s: %s", landing, report)
     return report
 
 
-def _open_bucket(
-    spark: SparkSession, bucket: Bucket, prefix: str
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The bucket's manifest, and the way to give some of its rows their ``content``."""
-    if isinstance(bucket, DataFrame):
-        return bucket_manifest(bucket, prefix), lambda files: files
-    root = folder_prefix(bucket) + prefix
-    return cut_lineage(list_files(spark, root)), lambda files: read_files(files, root)
+def _list_bucket(spark: SparkSession, bucket: Bucket, prefix: str) -> DataFrame:
+    if isinstance(bucket, str):
+        return list_files(spark, folder_prefix(bucket) + prefix)
+    return bucket_manifest(bucket, prefix)
+
+
+def _copy(paths: DataFrame, bucket: Bucket, prefix: str, landing: str) -> int:
+    if isinstance(bucket, str):
+        return copy_files(paths, folder_prefix(bucket) + prefix, landing)
+    objects = on_all_cores(bucket_manifest(bucket, prefix))
+    wanted = objects.join(broadcast_if_small(paths), "relative_path", "left_semi")
+    return write_files(wanted, landing)

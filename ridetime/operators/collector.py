@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridetime import schemas
 from ridetime.functions.documents import count_entries, decode_object, trim_json
 from ridetime.functions.instants import format_instant
-from ridetime.operators.relations import evaluated_once, first_per_group
+from ridetime.operators.relations import broadcast_if_small, evaluated_once, first_per_group
 from ridetime.operators.routes import resolve_codes, with_edition
 
 INVALID_BODY = "JSONDecodeError: invalid body"
@@ -22,9 +22,8 @@ def attach_results(
     Routes are resolved against the edition in force at the time of the run. A route that failed or
     got no answer keeps its row. Of several results for one request the earliest counts.
     """
-    due = with_edition(runs, registry).join(
-        resolve_codes(routes, registry), ["source", "published_at"]
-    )
+    resolved = broadcast_if_small(resolve_codes(routes, registry))
+    due = with_edition(runs, registry).join(resolved, ["source", "published_at"])
     request = ["run_id", "code"]
     answers = _decode(first_per_group(results, request, ["requested_at", "error", "body"]))
     return due.join(answers, request, "left").select(

@@ -26,6 +26,17 @@ def pending_files(source: DataFrame, landed: DataFrame) -> DataFrame:
     return source.join(landed.select("relative_path"), "relative_path", "left_anti")
 
 
+def locate_paths(source: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each path of either side once, with whether it is ``at_source`` and ``has_landed``."""
+    at_source = F.col("at_source")
+    return (
+        source.select("relative_path", F.lit(True).alias("at_source"))
+        .unionByName(landed.select("relative_path", F.lit(False).alias("at_source")))
+        .groupBy("relative_path")
+        .agg(F.bool_or(at_source).alias("at_source"), F.bool_or(~at_source).alias("has_landed"))
+    )
+
+
 def sync_summary(source: DataFrame, landed: DataFrame) -> DataFrame:
     """One row: files ``seen`` at the source, ``existing`` in the mirror, and still ``pending``."""
     pending_bytes = F.when(F.col("landed_bytes").isNull(), F.col("source_bytes"))

@@ -1,4 +1,4 @@
-"""Listing, reading and writing many files from Spark tasks, under exactly their own names.
+"""Listing, reading, writing and copying many files from Spark tasks, under exactly their own names.
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, and its writers
 choose the names themselves. A mirror can accept neither, so tasks go through Arrow's file systems
@@ -7,11 +7,13 @@ choose the names themselves. A mirror can accept neither, so tasks go through Ar
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,30 +75,52 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> int:
-    """Store each ``content`` under its ``relative_path`` and return the number of files.
-
-    A file gets its name only when it is complete, and each attempt writes under a temporary name
-    of its own, so readers never see half a file and a repeated task does no harm.
-    """
+    """Store each ``content`` under its ``relative_path`` and return the number of files."""
     store, base = _open_root(files.sparkSession, root)
 
     def write(path: str, content: bytes) -> Iterator[tuple]:
-        target = _on_disk(base, path)
-        folder = posixpath.dirname(target)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}{TEMP_FILE_SUFFIX}"
-        store.create_dir(folder)
-        with store.open_output_stream(unfinished, compression=None) as stream:
+        with _new_file(store, _on_disk(base, path)) as stream:
             stream.write(content)
-        store.move(unfinished, target)
         yield (path,)
 
-    dealt = _dealt_out(files.select("relative_path", "content"))
-    return flat_map(dealt, write, "relative_path string").count()
+    return flat_map(files.select("relative_path", "content"), write, "path string").count()
+
+
+def copy_files(paths: DataFrame, source_root: str, root: str) -> int:
+    """Copy the listed files and return their number. The bytes stream from store to store."""
+    source, source_base = _open_root(paths.sparkSession, source_root)
+    store, base = _open_root(paths.sparkSession, root)
+
+    def copy(path: str) -> Iterator[tuple]:
+        with (
+            source.open_input_stream(_on_disk(source_base, path), compression=None) as original,
+            _new_file(store, _on_disk(base, path)) as stream,
+        ):
+            shutil.copyfileobj(original, stream)
+        yield (path,)
+
+    return flat_map(_dealt_out(paths.select("relative_path")), copy, "path string").count()
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
-    """Spread files over all cores: their cost is in opening them, which their size doesn't show."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "relative_path")
+@contextmanager
+def _new_file(store: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """A stream whose file gets its name only when it is complete.
+
+    Each attempt writes under a temporary name of its own, so a repeated task does no harm.
+    """
+    folder = posixpath.dirname(path)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}{TEMP_FILE_SUFFIX}"
+    store.create_dir(folder)
+    with store.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    store.move(unfinished, path)
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    """Spread paths over many tasks: their cost is in opening them, which their size hides."""
+    spark = paths.sparkSession
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return paths.repartition(max(wanted, spark.sparkContext.defaultParallelism), "relative_path")
 
 
 def _on_disk(base: str, relative_path: str) -> str:

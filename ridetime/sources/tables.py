@@ -85,7 +85,7 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, layout: Layout) -> Table:
-        """The table, created empty if need be, with any interrupted :meth:`rewrite` finished."""
+        """The table, created empty if need be, and recovered from any interrupted write."""
         table = cls(spark, name, layout)
         table._register()
         table.recover()
@@ -99,6 +99,7 @@ class Table:
             if not table._location.exists():
                 raise LookupError(f"There is no table {name}.")
             table._register()
+            table._register_partitions()
         return table
 
     def partitions(self, since: str = "") -> list[str]:
@@ -162,21 +163,23 @@ class Table:
         entry.remove()
 
     def recover(self) -> None:
-        """Finish a :meth:`rewrite` that was interrupted after it had saved its rows."""
+        """Show what an interrupted write has stored, and finish an interrupted :meth:`rewrite`."""
+        self._register_partitions()
         for entry in self._journal.children():
             if (entry / "ready").exists() and not (entry / "recovered").exists():
                 self._publish(entry)
                 (entry / "recovered").claim()
 
     def _register(self) -> None:
-        # A streaming sink lists its own files, and Spark then needs no partitions in the catalog.
-        has_data = self._location.exists() and not (self._location / "_spark_metadata").exists()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.stored_columns}) USING parquet "
             f"PARTITIONED BY ({self.layout.partition}) LOCATION :location COMMENT :comment",
             {"location": str(self._location), "comment": self.layout.comment},
         )
-        if has_data:
+
+    def _register_partitions(self) -> None:
+        # A streaming sink lists its own files, and Spark then needs no partitions in the catalog.
+        if self._location.exists() and not (self._location / "_spark_metadata").exists():
             self.spark.catalog.recoverPartitions(self.name)
 
     def _read_where(self, condition: Column) -> DataFrame:

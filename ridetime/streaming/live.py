@@ -55,6 +55,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self._tables: list[Table] = []
+        self._interrupted = False
         self.table = self._open(name, self.layout)
         self._open_working_tables(name)
 
@@ -76,9 +77,14 @@ class LiveTable(ABC):
 
     def merge(self, batch: DataFrame) -> None:
         """Fold one batch of :meth:`changes` into the table."""
+        if self._interrupted:
+            for table in self._tables:
+                table.recover()
         condensed = self.condense(batch).persist()
         try:
+            self._interrupted = True
             self.apply(condensed)
+            self._interrupted = False
         finally:
             condensed.unpersist()
 
@@ -86,8 +92,6 @@ class LiveTable(ABC):
         self, snapshots: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow ``snapshots`` at intervals such as ``"1 minute"``, or else clear the backlog."""
-        for table in self._tables:
-            table.recover()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(snapshots)

@@ -87,7 +87,8 @@ class LiveTrips(ZoneFollower):
 
     @property
     def reach_hours(self) -> int:
-        return math.ceil(self.riding.reach / HOUR)
+        """How many hours on the clock the two ends of a ride can be apart."""
+        return math.ceil(self.riding.max_ride / HOUR)
 
     def apply(self, batch: DataFrame) -> None:
         if not (hours := touched_hours(batch, "position_at")):

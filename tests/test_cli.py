@@ -6,6 +6,11 @@ import pytest
 
 from ridetime.cli import main
 from ridetime.cli.commands import COMMANDS
+from ridetime.jobs.bronze import SNAPSHOTS
+from ridetime.jobs.daily import Storage
+from ridetime.jobs.gold import TRIPS
+from ridetime.jobs.reports import REPORTS, run_report
+from ridetime.jobs.silver import POSITIONS
 from tests.builders import HOME, gzipped, raw_snapshots, read_tree, records, sighted, write_tree
 
 
@@ -43,6 +48,16 @@ def test_the_daily_job_answers_how_long_the_ride_takes(run, one_ride):
     assert "weekday|10|1|20.0|20.0" in run("--attach {db}_b {tmp}/r/tables " + ask).replace(" ", "")
 
 
+def test_reports_run_over_the_tables_of_the_daily_job(spark, database, run, one_ride):
+    run("daily --bucket {tmp}/bucket --root {tmp}/r --database {db} --zones {tmp}/zones.json")
+    assert "|20.0" in run("report slowest-rides --over {db}.gold_trips")
+
+    stored = Storage("unused", database)
+    tables = {SNAPSHOTS: stored.bronze, POSITIONS: stored.silver, TRIPS: stored.trips}
+    for name, (layout, _) in REPORTS.items():
+        assert run_report(spark, name, tables[layout]).columns
+
+
 def test_the_layers_can_be_built_one_by_one(spark, database, run, one_ride):
     run("sync --bucket {tmp}/bucket --landing {tmp}/landing")
     run("bronze --landing {tmp}/landing --checkpoint {tmp}/loaded --table {db}.bronze")

@@ -1,5 +1,7 @@
 """Live tables after every batch: late files, repeated files and stops."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -188,6 +190,20 @@ def test_a_stop_between_the_writes_of_a_batch_loses_nothing(spark, name, deliver
     assert records(resumed.stats.read(), "p50_minutes") == [10.0, 30.0]
 
 
+def test_a_restart_sees_files_that_the_catalog_was_never_told_of(spark, name, deliver):
+    live = AppendedPositions(spark, name)
+
+    def store_files_and_crash(batch):
+        AppendedPositions.apply(live, batch)
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (utc_date = '2019-02-05')")
+        raise Stopped("made-up crash")
+
+    with mock.patch.object(live, "apply", store_files_and_crash):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            deliver(live, sighted(0, "H"))
+    assert records(deliver(live), "position_at") == [NOON]
+
+
 def test_live_statistics_equal_a_rebuild_however_the_history_is_cut(spark, name, tmp_path):
     raw = input_table(spark, "raw_snapshots", awkward.tables(seed=2)["raw_snapshots"])
     live = LiveTripStats(spark, name, ZONES)
