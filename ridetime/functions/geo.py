@@ -1,4 +1,8 @@
-"""Distances on a spherical Earth."""
+"""Distances on a spherical Earth.
+
+The formulas are SQL text, which reaches the JVM in one call. Put together operator by operator, a
+single distance takes hundreds of calls, and a stream would make them again for every batch.
+"""
 
 import math
 
@@ -8,25 +12,20 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 
-Number = Column | str | float
+# A constant, or a SQL expression such as the name of a column.
+Number = str | float
 
 
 def haversine_m(lat1: Number, lon1: Number, lat2: Number, lon2: Number) -> Column:
     """Great-circle metres between two points given in degrees; null if a coordinate is."""
-    lat1, lon1, lat2, lon2 = map(_column, (lat1, lon1, lat2, lon2))
-    north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    half_chord = F.sqrt(north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east)
-    # Near the antipode, floating-point error can push the half chord past 1, where asin is NaN.
-    angle = 2 * F.asin(F.least(half_chord, F.lit(1.0)))
-    return F.when((lat1 + lon1 + lat2 + lon2).isNotNull(), EARTH_RADIUS_M * angle)
+    return F.expr(_haversine(*_operands(lat1, lon1, lat2, lon2)))
 
 
 def nearby_m(lat1: Number, lon1: Number, lat2: Number, lon2: Number) -> Column:
     """Metres between two points on a flat map: cheap, and good to 0.1% across a city."""
-    lat1, lon1, lat2, lon2 = map(_column, (lat1, lon1, lat2, lon2))
-    north, east = lat2 - lat1, (lon2 - lon1) * F.cos(F.radians(lat1))
-    return METRES_PER_DEGREE * F.sqrt(north * north + east * east)
+    lat1, lon1, lat2, lon2 = _operands(lat1, lon1, lat2, lon2)
+    north, east = f"{lat2} - {lat1}", f"({lon2} - {lon1}) * cos(radians({lat1}))"
+    return F.expr(f"{METRES_PER_DEGREE}D * sqrt(pow({north}, 2) + pow({east}, 2))")
 
 
 def within_m(lat: Number, lon: Number, lat0: Number, lon0: Number, radius_m: Number) -> Column:
@@ -34,33 +33,44 @@ def within_m(lat: Number, lon: Number, lat0: Number, lon0: Number, radius_m: Num
 
     Most points are ruled out by their latitude alone, which spares them the trigonometry.
     """
-    radius = _column(radius_m)
-    in_band = F.abs(_column(lat) - _column(lat0)) * METRES_PER_DEGREE <= radius + 1
-    return in_band & (haversine_m(lat0, lon0, lat, lon) <= radius)
+    lat, lon, lat0, lon0, radius = _operands(lat, lon, lat0, lon0, radius_m)
+    in_band = f"abs({lat} - {lat0}) * {METRES_PER_DEGREE}D <= {radius} + 1"
+    return F.expr(f"{in_band} AND {_haversine(lat0, lon0, lat, lon)} <= {radius}")
 
 
 def cartesian_m(lat: Number, lon: Number) -> dict[str, Column]:
     """Earth-centred ``x``, ``y`` and ``z``, in which the poles and the date line are ordinary."""
-    phi, lam = F.radians(_column(lat)), F.radians(_column(lon))
+    phi, lam = (f"radians({degrees})" for degrees in _operands(lat, lon))
     return {
-        "x": EARTH_RADIUS_M * F.cos(phi) * F.cos(lam),
-        "y": EARTH_RADIUS_M * F.cos(phi) * F.sin(lam),
-        "z": EARTH_RADIUS_M * F.sin(phi),
+        "x": F.expr(f"{EARTH_RADIUS_M}D * cos({phi}) * cos({lam})"),
+        "y": F.expr(f"{EARTH_RADIUS_M}D * cos({phi}) * sin({lam})"),
+        "z": F.expr(f"{EARTH_RADIUS_M}D * sin({phi})"),
     }
 
 
 def map_cell(lat: Number, lon: Number, cells_per_degree: int) -> dict[str, Column]:
     """The columns ``cell_y`` and ``cell_x`` of a point on a regular grid of degrees."""
     return {
-        "cell_y": F.floor(_column(lat) * cells_per_degree).cast("int"),
-        "cell_x": F.floor(_column(lon) * cells_per_degree).cast("int"),
+        name: F.expr(f"int(floor({degrees} * {cells_per_degree:d}))")
+        for name, degrees in zip(("cell_y", "cell_x"), _operands(lat, lon))
     }
 
 
-def speed_kmh(metres: Number, microseconds: Number) -> Column:
+def speed_kmh(metres: Column, microseconds: Column) -> Column:
     """The speed that covers ``metres`` in ``microseconds``."""
-    return _column(metres) / (_column(microseconds) / 1e6) * 3.6
+    return metres / (microseconds / 1e6) * 3.6
+
+
+def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    def haversine_of(degrees: str) -> str:
+        return f"pow(sin(radians({degrees}) / 2), 2)"
+
+    north, east = haversine_of(f"{lat2} - {lat1}"), haversine_of(f"{lon2} - {lon1}")
+    half_chord = f"sqrt({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east})"
+    # Near the antipode, floating-point error can push the half chord past 1, where asin is NaN.
+    metres = f"{2 * EARTH_RADIUS_M}D * asin(least({half_chord}, 1D))"
+    return f"if(isnull({lat1} + {lon1} + {lat2} + {lon2}), NULL, {metres})"
 
 
-def _column(value: Number) -> Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+def _operands(*values: Number) -> list[str]:
+    return [f"({v})" if isinstance(v, str) else f"double('{float(v)}')" for v in values]

@@ -18,21 +18,28 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TO_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# The accepted shapes of a time, the commonest first, and the SQL that completes each.
+_ISO_SHAPES = {
+    rf"{_TO_MINUTE}:\d\dZ": "{}",
+    _TO_MINUTE + _SECONDS + _OFFSET: "{}",
+    _TO_MINUTE + _SECONDS: "concat({}, 'Z')",
+    _TO_MINUTE + _OFFSET: "overlay({}, ':00', 17, 0)",
+    _TO_MINUTE: "concat({}, ':00Z')",
+    _DATE: "concat({}, 'T00:00:00Z')",
+}
 
 
-def parse_instant(text: Column) -> Column:
-    """Read ISO-8601 text. No offset means UTC, and anything else gives null.
+def parse_instant(text: str) -> Column:
+    """Read the ISO-8601 text of a column. No offset means UTC, and anything else gives null.
 
     A bare cast would apply the session's zone, and would take ``2019`` or ``12:30`` for times.
     """
-    with_offset = (
-        F.when(text.rlike(rf"^{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_TO_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_TO_MINUTE}{_OFFSET}\z"), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(text.rlike(rf"^{_TO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return with_offset.try_cast("timestamp_ltz")
+    return F.expr(_parsed(text))
+
+
+def parse_instants(texts: str) -> Column:
+    """:func:`parse_instant` for each entry of an array."""
+    return F.expr(f"transform({texts}, text -> {_parsed('text')})")
 
 
 def format_instant(at: Column | str) -> Column:
@@ -140,5 +147,13 @@ def tenths(minutes: Column | str) -> Column:
     return F.rint(value * 10).cast("bigint")
 
 
+def _parsed(text: str) -> str:
+    cases = " ".join(
+        rf"WHEN {text} RLIKE r'^{shape}\z' THEN {completed.format(text)}"
+        for shape, completed in _ISO_SHAPES.items()
+    )
+    return f"try_cast(CASE {cases} END AS timestamp_ltz)"
+
+
 def _epoch() -> Column:
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'")

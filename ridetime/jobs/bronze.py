@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetime import schemas
 from ridetime.operators.manifests import pending_files
-from ridetime.operators.raw_files import decode_snapshots, snapshot_files
-from ridetime.sources.files import list_files, read_files
+from ridetime.operators.raw_files import TEXT_LINE, decode_snapshots, snapshot_files, unpack_lines
+from ridetime.sources.files import expand_files, list_files
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
 
@@ -50,7 +50,7 @@ def ingest(spark: SparkSession, landing: str, checkpoint: str, table: str) -> in
 def stream_snapshots(spark: SparkSession, landing: str, manifest: str) -> DataFrame:
     """The snapshots of the files in ``manifest``, as a stream of bronze rows."""
     paths = spark.readStream.schema(_MANIFEST).parquet(manifest, recursiveFileLookup=True)
-    return decode_snapshots(read_files(paths, landing))
+    return decode_snapshots(expand_files(paths, landing, unpack_lines, TEXT_LINE))
 
 
 def _record_new_files(spark: SparkSession, landing: str, manifest: SharedPath) -> None:

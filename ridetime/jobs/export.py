@@ -43,7 +43,7 @@ def verify_archive(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def _filed(raw: DataFrame) -> DataFrame:
-    at = F.coalesce(parse_instant(F.col("run_at")), "landed_at")
+    at = F.coalesce(parse_instant("run_at"), "landed_at")
     return raw.withColumns({"dt": utc_date(at), "hour": F.hour(wall_clock(at))})
 
 

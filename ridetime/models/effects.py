@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.operators.relations import broadcast_if_small, join_nulls_equal
-from ridetime.sources.scratch import cut_lineage
+from ridetime.operators.relations import MAX_BROADCAST_BYTES, join_nulls_equal, total_bytes
+from ridetime.sources.scratch import lookup_table
 from ridetime.sources.tables import Table
 
 Factors = Sequence[Sequence[str]]
@@ -57,17 +57,20 @@ class Effects:
             shrunk = median * F.count("*") / (F.count("*") + _PRIOR_EXAMPLES)
             residuals = model.apply(examples).withColumn("residual", target - F.col("expected"))
             stage = residuals.groupBy(*columns).agg(F.rint(shrunk).cast("bigint").alias("effect"))
-            model = cls(base, (*model.stages, broadcast_if_small(cut_lineage(stage))))
+            model = cls(base, (*model.stages, lookup_table(stage)))
         return model
 
     @classmethod
     def load(cls, table: Table, factors: Factors) -> Effects:
-        base = table.read(["0"]).select("effect").first()
+        """The model that :meth:`store` left in ``table``."""
+        stored = table.read()
+        base_effect = F.max(F.when(F.col("stage") == 0, F.col("effect")))
+        base, size = stored.agg(base_effect, total_bytes()).first()
         stages = (
-            broadcast_if_small(table.read([str(number)]).select(*columns, "effect"))
+            stored.where(F.col("stage") == number).select(*columns, "effect")
             for number, columns in enumerate(factors, start=1)
         )
-        return cls(base.effect if base else None, tuple(stages))
+        return cls(base, tuple(map(F.broadcast, stages) if size <= MAX_BROADCAST_BYTES else stages))
 
     def store(self, table: Table) -> None:
         """Replace ``table``, which has ``stage``, ``effect`` and the columns of all factors."""

@@ -15,7 +15,7 @@ from ridetime.operators.cleaning import POINT_COLUMNS
 from ridetime.operators.geofence import beyond_rim_m
 from ridetime.operators.trips import ride_steps
 from ridetime.schemas import BUCKET
-from ridetime.sources.scratch import cut_lineage
+from ridetime.sources.scratch import stored_copy
 from ridetime.sources.tables import Layout, Table
 
 FACTORS = (
@@ -52,8 +52,8 @@ def train(
     """Fit the model to rows of :func:`examples` and store it in ``table``."""
     target = to_log_units(F.col("remaining_minutes") + 1).alias("target")
     columns = sorted({name for factor in FACTORS for name in factor})
-    features = cut_lineage(_with_features(training, zones, rules).select(*columns, target))
-    effects = Effects.fit(features, F.col("target"), FACTORS)
+    features = _with_features(training, zones, rules).select(*columns, target)
+    effects = Effects.fit(stored_copy(features, "features"), F.col("target"), FACTORS)
     effects.store(Table.open(training.sparkSession, table, EFFECTS))
 
 

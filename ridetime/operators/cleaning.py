@@ -35,7 +35,7 @@ COPY_ORDER = ("run_at", "lat", "lon", "line_code", "accessible", "source_file")
 
 def parse_runs(raw: DataFrame) -> DataFrame:
     """Turn the text of ``run_at`` into an instant, null where it can't be read."""
-    return raw.withColumn("run_at", parse_instant(F.col("run_at")))
+    return raw.withColumn("run_at", parse_instant("run_at"))
 
 
 def explode_polls(snapshots: DataFrame, *fields: str) -> DataFrame:
@@ -44,7 +44,7 @@ def explode_polls(snapshots: DataFrame, *fields: str) -> DataFrame:
     Naming the fields, such as ``"line"`` or ``"response.vs"``, keeps the others from being read:
     Spark can't prune a nested column after it has been exploded whole.
     """
-    picked = [F.col(f"lines.{field}").alias(field.split(".")[-1]) for field in fields]
+    picked = [F.expr(f"lines.{field} AS {field.split('.')[-1]}") for field in fields]
     polls = F.arrays_zip(*picked) if picked else F.col("lines")
     return snapshots.select("*", F.inline(polls)).drop("lines")
 
@@ -61,17 +61,18 @@ def explode_reports(snapshots: DataFrame) -> DataFrame:
         "px": "lon",
     }
     reports = polls.select("*", F.inline("vs")).drop("vs").withColumnsRenamed(names)
-    return reports.withColumn("position_at", evaluated_once(parse_instant(F.col("time_text"))))
+    return reports.withColumn("position_at", evaluated_once(parse_instant("time_text")))
 
 
 def drop_failed_polls(rows: DataFrame) -> DataFrame:
     """Keep the polls, or reports of polls, that have no error; an empty error is one too."""
-    return rows.where(F.col("error").isNull())
+    return rows.where("error IS NULL")
 
 
 def within_box(rules: CleaningRules) -> Column:
     """Whether a report lies in the served area. Null and NaN coordinates don't."""
-    return F.col("lat").between(*rules.lat_range) & F.col("lon").between(*rules.lon_range)
+    (south, north), (west, east) = rules.lat_range, rules.lon_range
+    return F.expr(f"lat >= {south}D AND lat <= {north}D AND lon >= {west}D AND lon <= {east}D")
 
 
 def report_age_micros() -> Column:
@@ -99,7 +100,7 @@ def rejection_reason(rules: CleaningRules) -> Column:
 def valid_reports(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The reports that pass every rule, copies included. No shuffle; works on streams too."""
     reports = drop_failed_polls(explode_reports(snapshots))
-    return reports.where(within_box(rules) & is_fresh(rules)).select(*POSITION_COLUMNS)
+    return reports.where(within_box(rules)).where(is_fresh(rules)).selectExpr(*POSITION_COLUMNS)
 
 
 def deduplicate(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -119,13 +120,13 @@ def clean_positions(snapshots: DataFrame, rules: CleaningRules = CleaningRules()
 
 def track_points(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The track, time and place of :func:`clean_positions`, without shuffling the other columns."""
-    reports = valid_reports(snapshots, rules).select(*POINT_COLUMNS, "run_at")
+    reports = valid_reports(snapshots, rules).selectExpr(*POINT_COLUMNS, "run_at")
     return deduplicate(reports).drop("run_at")
 
 
 def identified(rows: DataFrame) -> DataFrame:
     """Rows with a vehicle id. The others mix many buses into one track."""
-    return rows.where(F.col("vehicle").isNotNull())
+    return rows.where("vehicle IS NOT NULL")
 
 
 def one_route_at_a_time(rows: DataFrame) -> DataFrame:

@@ -6,18 +6,24 @@ from pyspark.sql import functions as F
 from ridetime import schemas
 from ridetime.functions.documents import count_entries, decode_object, trim_json
 from ridetime.functions.instants import format_instant
-from ridetime.operators.relations import broadcast_if_small, evaluated_once, first_per_group
+from ridetime.operators.relations import (
+    broadcast_if_small,
+    dealt_out,
+    evaluated_once,
+    first_per_group,
+)
 from ridetime.operators.routes import resolve_codes, with_edition
 
 INVALID_BODY = "JSONDecodeError: invalid body"
 
 _ROUTE_FIELDS = ("line", "direction", "code", "sign_main", "sign_secondary")
+_RESULT_FIELDS = ("requested_at", "error", "body")
 
 
 def attach_results(
     runs: DataFrame, results: DataFrame, routes: DataFrame, registry: DataFrame
 ) -> DataFrame:
-    """One row per route that a run had to poll, with its decoded ``response`` or its ``error``.
+    """One row per route that a run had to poll, with the ``body`` or ``error`` that it got.
 
     Routes are resolved against the edition in force at the time of the run. A route that failed or
     got no answer keeps its row. Of several results for one request the earliest counts.
@@ -25,31 +31,30 @@ def attach_results(
     resolved = broadcast_if_small(resolve_codes(routes, registry))
     due = with_edition(runs, registry).join(resolved, ["source", "published_at"])
     request = ["run_id", "code"]
-    answers = _decode(first_per_group(results, request, ["requested_at", "error", "body"]))
-    return due.join(answers, request, "left").select(
-        "run_id", *_ROUTE_FIELDS, "requested_at", "error", "response"
-    )
+    answers = first_per_group(results, request, _RESULT_FIELDS)
+    return due.join(answers, request, "left").select("run_id", *_ROUTE_FIELDS, *_RESULT_FIELDS)
 
 
 def poll_outcomes(polls: DataFrame) -> DataFrame:
-    """:func:`attach_results` rows with a flat summary in place of the response."""
+    """:func:`attach_results` rows with a flat summary of the decoded response."""
     summary = {
         "has_response": F.col("response").isNotNull(),
         "hr": F.col("response.hr"),
         "vehicles": count_entries("response.vs"),
     }
-    return polls.withColumns(summary).drop("response")
+    return _decode(polls).withColumns(summary).drop("response")
 
 
 def assemble_snapshots(runs: DataFrame, polls: DataFrame) -> DataFrame:
-    """Each run with its polls nested in ``lines``, ordered by line; the inverse of exploding them.
+    """Each run with its :func:`attach_results` rows decoded and nested in ``lines``, by line.
 
     A run has one poll per watched route, so the list is as long as its feed's watch-list.
     """
     poll = F.struct(
         *_ROUTE_FIELDS, format_instant("requested_at").alias("requested_at"), "error", "response"
     )
-    nested = polls.groupBy("run_id").agg(F.sort_array(F.collect_list(poll)).alias("lines"))
+    decoded = _decode(dealt_out(polls, "run_id"))
+    nested = decoded.groupBy("run_id").agg(F.sort_array(F.collect_list(poll)).alias("lines"))
     return runs.join(nested, "run_id", "left").withColumn("lines", F.coalesce("lines", F.array()))
 
 

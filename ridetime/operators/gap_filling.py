@@ -1,9 +1,9 @@
 """Positions for the minutes that a track missed, on the path that the buses of its route take.
 
 A route's path is learnt as *waypoints*: the mean position in each small map cell that several of
-its buses were seen in. The straight line across a gap is bent onto that path at its *anchors*,
-each taken from the waypoint that divides the gap in the same proportion. Candidates come from an
-equi-join on route and map tile, so the size of a tile bounds their number.
+its buses were seen in. A gap is divided into short *stretches*, and crossed through the waypoint of
+each stretch that takes the least detour. Candidates come from an equi-join on route and on the map
+tiles along the gap, so its length bounds their number.
 """
 
 from datetime import timedelta
@@ -12,20 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import MotionRules
-from ridetime.functions.geo import map_cell, nearby_m, speed_kmh
+from ridetime.functions.geo import METRES_PER_DEGREE, map_cell, nearby_m, speed_kmh
 from ridetime.functions.instants import MINUTE, elapsed_micros, period_number, period_start, shift
-from ridetime.operators.relations import join_nulls_equal
+from ridetime.operators.cleaning import identified
+from ridetime.operators.relations import dealt_out, join_nulls_equal
 from ridetime.operators.tracks import with_steps
-from ridetime.schemas import TRACK
-from ridetime.sources.scratch import cut_lineage
+from ridetime.schemas import POSITION_KEY, TRACK
+from ridetime.sources.scratch import lookup_table
 
 _ROUTE = ("line", "direction")
-# Cells are about 110 m wide and tiles 1.1 km. An anchor looks at nine tiles: 900 cells at most.
+# Cells are about 110 m wide and tiles 1.1 km, so a tile has at most 100 waypoints of a route.
 _CELLS_PER_DEGREE = 1000
 _TILES_PER_DEGREE = 100
-_ANCHOR_SPACING_M = 150
-# A metre of detour counts as much against a waypoint as lying this many metres too early or late.
-_DETOUR_PENALTY = 0.25
+_TILES_PER_ROW = 360 * _TILES_PER_DEGREE
+# The tiles of a gap are those around points this far apart on the straight line across it.
+_PROBE_SPACING_M = 500
+_STRETCH_M = 150
 
 
 def fill_gaps(
@@ -37,17 +39,17 @@ def fill_gaps(
 
     After a longer silence the bus is taken to have left the route. ``method`` is ``route``, or
     ``straight`` where no waypoint can be passed in the time. The bus keeps an even speed from
-    ``gap_start`` to ``gap_end``. Tracks without a vehicle id aren't filled.
+    ``gap_start`` to ``gap_end``. Tracks without a vehicle id aren't filled. ``positions`` are
+    read twice.
     """
-    steps = cut_lineage(with_steps(positions, max_gap))
     first_missed = period_number("prev_at", MINUTE) + 1
     last_missed = period_number("position_at", MINUTE) - 1
-    gaps = steps.where(first_missed <= last_missed)
+    gaps = with_steps(positions, max_gap).where(first_missed <= last_missed)
 
     minute_at = period_start(F.col("minute"), MINUTE)
     at = shift(minute_at, MINUTE / 2)
     return (
-        _with_legs(gaps, route_waypoints(steps), rules)
+        _with_legs(dealt_out(gaps, *POSITION_KEY), route_waypoints(positions), rules)
         .withColumn("minute", F.explode(F.sequence(first_missed, last_missed)))
         .withColumn("place", _walk(elapsed_micros("prev_at", at) / F.col("step_micros")))
         .select(
@@ -67,7 +69,8 @@ def route_waypoints(positions: DataFrame) -> DataFrame:
     """``way_lat`` and ``way_lon`` of each cell in which at least two buses of a route were seen."""
     cell, bus = map_cell("lat", "lon", _CELLS_PER_DEGREE), F.xxhash64("vehicle")
     return (
-        positions.groupBy(*_ROUTE, *cell.values())
+        identified(positions)
+        .groupBy(*_ROUTE, *cell.values())
         .agg(
             F.avg("lat").alias("way_lat"),
             F.avg("lon").alias("way_lon"),
@@ -79,65 +82,64 @@ def route_waypoints(positions: DataFrame) -> DataFrame:
 
 
 def _with_legs(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
-    """Add ``method`` and ``legs``: the way across each gap, from anchor to anchor."""
-
-    def anchored(axis: str) -> Column:
-        sideways = F.min_by(F.col(f"way_{axis}") - _across(axis, "way_share"), "misfit")
-        return (_across(axis, "share") + F.coalesce(sideways, F.lit(0))).alias(axis)
+    """Add ``method`` and ``legs``: the way across each gap, from waypoint to waypoint."""
 
     def leg(start: Column, end: Column) -> Column:
-        metres = nearby_m(start["lat"], start["lon"], end["lat"], end["lon"]).alias("metres")
-        return F.struct(metres, *[(end[axis] - start[axis]).alias(axis) for axis in ("lat", "lon")])
+        north, east = ((end[axis] - start[axis]).alias(axis) for axis in ("lat", "lon"))
+        metres = METRES_PER_DEGREE * F.hypot(north, east * F.cos(F.radians(start["lat"])))
+        return F.struct(metres.alias("metres"), north, east)
 
+    best = F.struct(*[F.min_by(f"way_{axis}", "by_way_m").alias(axis) for axis in ("lat", "lon")])
+    found = F.when(F.col("stretch").isNotNull(), F.struct("stretch", "best"))
     start = F.array(F.struct(F.col("prev_lat").alias("lat"), F.col("prev_lon").alias("lon")))
     end = F.array(F.struct("lat", "lon"))
     return (
         _candidates(gaps, waypoints, rules)
-        .groupBy(*gaps.columns, "share")
-        .agg(F.struct(anchored("lat"), anchored("lon")).alias("at"), F.count("misfit").alias("n"))
-        .groupBy(*gaps.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("share", "at")))["at"].alias("anchors"),
-            F.when(F.sum("n") > 0, "route").otherwise("straight").alias("method"),
-        )
-        .withColumn("legs", F.zip_with(F.concat(start, "anchors"), F.concat("anchors", end), leg))
+        .groupBy(*gaps.columns, "stretch")
+        .agg(best.alias("best"))
+        .groupBy("position_at", *gaps.drop("position_at").columns)
+        .agg(F.sort_array(F.collect_list(found))["best"].alias("via"))
+        .withColumn("method", F.when(F.size("via") > 0, "route").otherwise("straight"))
+        .withColumn("legs", F.zip_with(F.concat(start, "via"), F.concat("via", end), leg))
     )
 
 
 def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
-    """Each anchor's ``share`` of its gap, the waypoints around it and their ``misfit``.
+    """Each gap with the waypoints between its ends that can be passed in time, or with nulls.
 
-    The misfit is null for a waypoint that isn't between the ends or can't be passed in time.
+    ``by_way_m`` is the length of the gap through the waypoint, which lies in its ``stretch``.
     """
-    for name, tile in map_cell("way_lat", "way_lon", _TILES_PER_DEGREE).items():
-        waypoints = waypoints.withColumn(name, F.explode(F.sequence(tile - 1, tile + 1)))
-    tile = map_cell(_across("lat", "share"), _across("lon", "share"), _TILES_PER_DEGREE)
-    count = F.floor(F.col("step_m") / _ANCHOR_SPACING_M) + 1
-    anchors = (
-        gaps.withColumn("anchor", F.explode(F.sequence(F.lit(1), count)))
-        .withColumn("share", F.col("anchor") / (count + 1))
-        .withColumns(tile)
+    before = nearby_m("prev_lat", "prev_lon", "way_lat", "way_lon")
+    after = nearby_m("lat", "lon", "way_lat", "way_lon")
+    is_between = F.greatest(before, after) < F.col("step_m")
+    is_drivable = speed_kmh(before + after, F.col("step_micros")) <= rules.max_speed_kmh
+    progress_m = F.col("step_m") * before / (before + after)
+
+    filed = lookup_table(waypoints.withColumn("tile", _tile(F.col("way_lat"), F.col("way_lon"))))
+    crossing = gaps.withColumn("tile", F.explode(_tiles_along_gap()))
+    joined = join_nulls_equal(crossing, filed, [*_ROUTE, "tile"], "left", is_between, is_drivable)
+    return joined.withColumns(
+        {"by_way_m": before + after, "stretch": F.floor(progress_m / _STRETCH_M)}
     )
 
-    before, after, straight = F.col("before_m"), F.col("after_m"), F.col("step_m")
-    by_way = before + after
-    is_between = F.greatest(before, after) < straight
-    is_drivable = speed_kmh(by_way, "step_micros") <= rules.max_speed_kmh
-    misplaced_m = F.abs(F.col("way_share") - F.col("share")) * by_way
-    misfit = F.when(is_between & is_drivable, misplaced_m + _DETOUR_PENALTY * (by_way - straight))
-    return (
-        join_nulls_equal(anchors, waypoints, [*_ROUTE, *tile], "left")
-        .withColumn("before_m", nearby_m("prev_lat", "prev_lon", "way_lat", "way_lon"))
-        .withColumn("after_m", nearby_m("lat", "lon", "way_lat", "way_lon"))
-        .withColumn("way_share", F.try_divide(before, by_way))
-        .withColumn("misfit", misfit)
-    )
 
+def _tile(lat: Column, lon: Column) -> Column:
+    return F.floor(lat * _TILES_PER_DEGREE) * _TILES_PER_ROW + F.floor(lon * _TILES_PER_DEGREE)
+
+
+def _tiles_along_gap() -> Column:
+    """The tiles that the straight line across a gap passes, and those next to them."""
+    probes = F.floor(F.col("step_m") / _PROBE_SPACING_M) + 1
+
+    def passed(probe: Column) -> Column:
+        ends = ((F.col(f"prev_{axis}"), F.col(axis)) for axis in ("lat", "lon"))
+        return _tile(*[start + (end - start) * probe / probes for start, end in ends])
+
+    def around(tile: Column) -> Column:
+        return F.array(*[tile + (y * _TILES_PER_ROW + x) for y in (-1, 0, 1) for x in (-1, 0, 1)])
 
-def _across(axis: str, share: str) -> Column:
-    """``lat`` or ``lon`` at some share of the straight line across the gap."""
-    start = F.col(f"prev_{axis}")
-    return start + F.col(share) * (F.col(axis) - start)
+    tiles = F.array_distinct(F.transform(F.sequence(F.lit(0), probes), passed))
+    return F.array_distinct(F.flatten(F.transform(tiles, around)))
 
 
 def _walk(share: Column) -> Column:

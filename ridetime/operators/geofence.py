@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import Zone
-from ridetime.functions.geo import EARTH_RADIUS_M, cartesian_m, haversine_m, within_m
+from ridetime.functions.geo import EARTH_RADIUS_M, Number, cartesian_m, haversine_m, within_m
 from ridetime.operators.relations import MAX_BROADCAST_BYTES, broadcast_if_small, evaluated_once
 from ridetime.schemas import POSITION_KEY
 
@@ -16,44 +16,33 @@ _FINEST_CUBE_M = 1000.0
 _LEVEL_FACTOR = 8
 
 
-def zone_of(zones: Sequence[Zone], radius_scale: Column | float = 1.0) -> Column:
+def zone_of(zones: Sequence[Zone], radius_scale: Number = 1) -> Column:
     """The name of the first of ``zones`` that holds ``lat`` and ``lon``; null if none does."""
-    labels = [
-        F.when(within_m("lat", "lon", zone.lat, zone.lon, radius_scale * zone.radius_m), zone.name)
-        for zone in zones
-    ]
-    return F.coalesce(*labels, F.lit(None).cast("string"))
-
-
-def circle_of(zones: Sequence[Zone], name: str) -> Column:
-    """A struct of ``lat``, ``lon`` and ``radius_m`` of the zone that the column ``name`` names."""
 
-    def circle(zone: Zone) -> Column:
-        fields = {"lat": zone.lat, "lon": zone.lon, "radius_m": zone.radius_m}
-        return F.struct(*[F.lit(float(value)).alias(field) for field, value in fields.items()])
+    def holds(zone: Zone) -> Column:
+        radius_m = f"({radius_scale}) * double('{zone.radius_m}')"
+        return within_m("lat", "lon", zone.lat, zone.lon, radius_m)
 
-    return F.coalesce(*[F.when(F.col(name) == zone.name, circle(zone)) for zone in zones])
+    return F.coalesce(*[F.when(holds(zone), zone.name) for zone in zones], F.expr("string(NULL)"))
 
 
-def beyond_rim_m(zones: Sequence[Zone], name: str) -> Column:
-    """How far ``lat`` and ``lon`` lie outside the zone that the column ``name`` names."""
-    circle = circle_of(zones, name)
-    return haversine_m(circle["lat"], circle["lon"], "lat", "lon") - circle["radius_m"]
+def beyond_rim_m(zones: Sequence[Zone], name: str, lat: str = "lat", lon: str = "lon") -> Column:
+    """How far a point lies outside the zone that the column ``name`` names; negative inside."""
+    distances = [
+        F.when(F.col(name) == zone.name, haversine_m(zone.lat, zone.lon, lat, lon) - zone.radius_m)
+        for zone in zones
+    ]
+    return F.coalesce(*distances)
 
 
-def label_zones(
-    positions: DataFrame, zones: Sequence[Zone], radius_scale: Column | float = 1.0
-) -> DataFrame:
+def label_zones(positions: DataFrame, zones: Sequence[Zone], radius_scale: Number = 1) -> DataFrame:
     """Add ``zone`` to every position."""
     return positions.withColumn("zone", evaluated_once(zone_of(zones, radius_scale)))
 
 
-def sightings(
-    positions: DataFrame, zones: Sequence[Zone], radius_scale: Column | float = 1.0
-) -> DataFrame:
+def sightings(positions: DataFrame, zones: Sequence[Zone], radius_scale: Number = 1) -> DataFrame:
     """The positions that lie in a zone, with ``zone`` in place of their coordinates."""
-    labelled = label_zones(positions, zones, radius_scale)
-    return labelled.where(F.col("zone").isNotNull()).drop("lat", "lon")
+    return label_zones(positions, zones, radius_scale).where("zone IS NOT NULL").drop("lat", "lon")
 
 
 def containing_zones(
@@ -68,7 +57,7 @@ def containing_zones(
     index = _zones_by_cube(zones)
     # Six levels span the whole planet, so this list can't be longer than that.
     levels = [row.level for row in index.select("level").distinct().collect()]
-    cubes = [_cube_id(F.lit(level), *_cube_of(F.lit(level))) for level in sorted(levels) or [0]]
+    cubes = [_cube_id(level, *_cube_of(level)) for level in sorted(levels) or [0]]
 
     probes = positions.withColumns(cartesian_m("lat", "lon")).select(
         *positions.columns, F.explode(F.array(*cubes)).alias("cube")
@@ -105,12 +94,11 @@ def _zones_by_cube(zones: DataFrame) -> DataFrame:
     reach = F.least("radius_m", F.lit(2 * EARTH_RADIUS_M)) + 1
     level = F.greatest(F.ceil(F.log(float(_LEVEL_FACTOR), reach / _FINEST_CUBE_M)), F.lit(0))
 
-    cubes = usable.withColumns({**cartesian_m("lat", "lon"), "level": level})
-    lowest, highest = _cube_of(F.col("level"), -reach), _cube_of(F.col("level"), reach)
-    for axis, low, high in zip("ijk", lowest, highest):
-        cubes = cubes.withColumn(axis, F.explode(F.sequence(low, high)))
+    cubes = usable.withColumns({**cartesian_m("lat", "lon"), "level": level, "reach": reach})
+    for axis, low, high in zip("ijk", _cube_of("level", "-reach"), _cube_of("level", "reach")):
+        cubes = cubes.withColumn(axis, F.expr(f"explode(sequence({low}, {high}))"))
     return cubes.select(
-        _cube_id(F.col("level"), F.col("i"), F.col("j"), F.col("k")).alias("cube"),
+        _cube_id("level", "i", "j", "k").alias("cube"),
         "level",
         "zone",
         "priority",
@@ -120,11 +108,11 @@ def _zones_by_cube(zones: DataFrame) -> DataFrame:
     )
 
 
-def _cube_of(level: Column, offset_m: Column | float = 0.0) -> list[Column]:
-    width = _FINEST_CUBE_M * F.pow(F.lit(_LEVEL_FACTOR), level)
-    return [F.floor((F.col(axis) + offset_m) / width) for axis in "xyz"]
+def _cube_of(level: str | int, offset_m: str | int = 0) -> list[str]:
+    width = f"({_FINEST_CUBE_M}D * pow({_LEVEL_FACTOR}, {level}))"
+    return [f"floor(({axis} + {offset_m}) / {width})" for axis in "xyz"]
 
 
-def _cube_id(level: Column, i: Column, j: Column, k: Column) -> Column:
+def _cube_id(level: str | int, i: str, j: str, k: str) -> Column:
     # No index reaches 2**15 in size, so different cubes never share an id.
-    return ((level.cast("bigint") * 2**16 + i) * 2**16 + j) * 2**16 + k
+    return F.expr(f"((bigint({level}) * {2**16} + {i}) * {2**16} + {j}) * {2**16} + {k}")

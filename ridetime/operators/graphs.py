@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ridetime.config import MotionRules
 from ridetime.functions.geo import map_cell
 from ridetime.functions.instants import tenths
-from ridetime.operators.relations import broadcast_if_small
 from ridetime.operators.tracks import with_steps
-from ridetime.sources.scratch import cut_lineage
+from ridetime.sources.scratch import cut_lineage, lookup_table
 
 # A path's cost is tenths * _LEG_RANGE + legs, so the least cost has the fewest legs among ties.
 _LEG_RANGE = 2**24
+_LEGS_PER_PASS = 5
 # A cell's id is cell_y * _ROW_WIDTH + cell_x, which orders ids by cell_y and then by cell_x.
 _ROW_WIDTH = 2**32
 
@@ -23,28 +23,18 @@ _ROW_WIDTH = 2**32
 def fastest_paths(legs: DataFrame) -> DataFrame:
     """The least total ``p50_minutes`` between any two connected zones, and the ``legs`` it takes.
 
-    Bellman-Ford from all origins at once, extending only the paths that the last pass improved.
+    Bellman-Ford from all origins at once, extending only the paths that the last leg improved.
+    Paths stay with their origin, so if the legs fit in a broadcast a pass shuffles only once.
     """
     pair = ["origin", "destination"]
-    edges = cut_lineage(legs.select(*pair, (tenths("p50_minutes") * _LEG_RANGE + 1).alias("cost")))
-    onward = broadcast_if_small(edges.toDF("destination", "next_zone", "leg_cost"))
-
-    paths = edges.withColumn("improved", F.lit(True))
-    while not (frontier := paths.where("improved")).isEmpty():
-        longer = frontier.join(onward, "destination").select(
-            "origin",
-            F.col("next_zone").alias("destination"),
-            (F.col("cost") + F.col("leg_cost")).alias("cost"),
-        )
-        candidates = paths.select(*pair, "cost", F.col("cost").alias("known")).unionByName(
-            longer.where(F.col("origin") != F.col("destination")), allowMissingColumns=True
-        )
-        paths = cut_lineage(
-            candidates.groupBy(*pair).agg(
-                F.min("cost").alias("cost"),
-                (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"),
-            )
-        )
+    cost = tenths("p50_minutes") * _LEG_RANGE + 1
+    paths = cut_lineage(legs.select(*pair, cost.alias("cost"), F.lit(True).alias("improved")))
+    moves = lookup_table(_onward_moves(paths))
+    while not paths.where("improved").isEmpty():
+        paths = paths.repartition("origin")
+        for _ in range(_LEGS_PER_PASS):
+            paths = _extend(paths, moves)
+        paths = cut_lineage(paths)
 
     leg_count = F.col("cost") % _LEG_RANGE
     minutes = (F.col("cost") - leg_count) / _LEG_RANGE / 10
@@ -109,6 +99,30 @@ def dwell_areas(
     )
 
 
+def _onward_moves(edges: DataFrame) -> DataFrame:
+    """What a path may do next: take any leg if it has just ``improved``, or else only stay."""
+    stays = edges.select("destination").distinct()
+    return edges.toDF("destination", "next_zone", "leg_cost", "improved").unionByName(
+        stays.select(
+            "destination",
+            F.col("destination").alias("next_zone"),
+            F.lit(0).alias("leg_cost"),
+            F.explode(F.lit([False, True])).alias("improved"),
+        )
+    )
+
+
+def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    best = F.min(F.col("cost") + F.col("leg_cost"))
+    known = F.min(F.when(F.col("leg_cost") == 0, F.col("cost")))
+    return (
+        paths.join(moves, ["destination", "improved"])
+        .where(F.col("origin") != F.col("next_zone"))
+        .groupBy("origin", F.col("next_zone").alias("destination"))
+        .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("improved"))
+    )
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))

@@ -16,7 +16,7 @@ from ridetime.functions.instants import (
     floor_to,
     micros,
     next_local_hour,
-    parse_instant,
+    parse_instants,
     period_number,
     shift,
     utc_date,
@@ -57,7 +57,7 @@ def run_durations(snapshots: DataFrame, budget: timedelta = timedelta(seconds=40
     Routes are polled one after the other, and a run that outlasts its minute is lost whole.
     ``over_budget`` counts the runs that came close: their last request went out after ``budget``.
     """
-    last_request = F.array_max(F.transform("lines.requested_at", parse_instant))
+    last_request = F.array_max(parse_instants("lines.requested_at"))
     took = F.col("took")
     runs = (
         snapshots.withColumn("took", evaluated_once(elapsed_micros("run_at", last_request)))

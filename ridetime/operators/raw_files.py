@@ -24,6 +24,7 @@ from ridetime.operators.cleaning import parse_runs
 from ridetime.operators.relations import evaluated_once, flat_map, join_nulls_equal, on_all_cores
 
 BROKEN = ("empty", "bad_gzip", "bad_json", "no_run_time")
+TEXT_LINE = "source_file string, text string"
 
 # The levels of a document. Each but the last has one member that leads to the next level,
 # either directly or through an array.
@@ -55,18 +56,14 @@ def snapshot_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("relative_path").endswith(RAW_FILE_SUFFIX))
 
 
-def decode_snapshots(files: DataFrame) -> DataFrame:
-    """One nested row per non-blank text line, with ``source_file`` and ``ingested_at``.
+def unpack_lines(path: str, content: bytes) -> Iterator[tuple[str, str]]:
+    """The non-blank lines of a file as ``TEXT_LINE`` rows; none if it doesn't decompress."""
+    if _is_complete_gzip(content):
+        yield from ((path, text) for text in _text_lines(content))
 
-    A file that doesn't decompress gives no rows, and a line that isn't a JSON object gives nulls.
-    """
-
-    def lines(path: str, content: bytes) -> Iterator[tuple]:
-        if _is_complete_gzip(content):
-            yield from ((path, text) for text in _text_lines(content))
 
-    packed = files.select("relative_path", "content")
-    texts = flat_map(packed, lines, "source_file string, text string")
+def decode_snapshots(texts: DataFrame) -> DataFrame:
+    """A nested row with ``ingested_at`` per ``TEXT_LINE``; nulls where it isn't a JSON object."""
     document = evaluated_once(decode_object(F.col("text"), schemas.DOCUMENT))
     raw = texts.withColumn("document", document).select("document.*", "source_file")
     return parse_runs(raw).withColumn("ingested_at", F.current_timestamp())
@@ -102,7 +99,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     text_lines = F.count("text")
     by_documents = (
         F.when((text_lines == 0) | (F.count("document") < text_lines), "bad_json")
-        .when(F.count(parse_instant(F.col("document.run_at"))) < text_lines, "no_run_time")
+        .when(F.count(parse_instant("document.run_at")) < text_lines, "no_run_time")
         .otherwise("ok")
     )
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")

@@ -1,6 +1,7 @@
 """Small relational building blocks that the other operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for a long list of integers, which that method would send to the JVM one by one."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -30,7 +37,7 @@ def top_per_group(
     ``count`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+    return rows.withColumn(rank, place).where(f"{rank} <= {count:d}")
 
 
 def first_per_group(
@@ -41,16 +48,22 @@ def first_per_group(
 
 
 def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which a null matches a null.
+    """An inner, left, semi or anti join on ``keys``, a null matching a null, and on ``also``.
 
     Unless one is broadcast, both sides are shuffled afresh, even a side that was just grouped by
     ``keys``. That is the shape of join in which adaptive execution splits a hot key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    joined = left.join(right.withColumnsRenamed(renamed), [matches, *also], how)
+    return joined.drop(*renamed.values())
+
+
+def total_bytes() -> Column:
+    """Aggregate: the size of all rows as JSON, a generous measure of their size in memory."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -58,8 +71,23 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
     Otherwise they stay unmarked and are joined by a shuffle, whose hot keys Spark splits.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if rows.agg(total_bytes()).first()[0] <= max_bytes else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for the length of the block. What an executor loses is redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are far more work than their size shows, which Spark would pack together."""
+    spark = rows.sparkSession
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def by_zone_radius(
 ) -> DataFrame:
     """Ride counts and times with every radius scaled to each of ``percentages``."""
     scaled = positions.withColumn("radius_pct", F.explode(F.lit(list(percentages))))
-    seen = sightings(scaled, zones, F.col("radius_pct") / 100)
+    seen = sightings(scaled, zones, "radius_pct / 100")
     return summarise_rides(find_rides(seen, rules, ["radius_pct", *TRACK]), ["radius_pct", "trip"])
 
 

@@ -51,7 +51,7 @@ def with_recent_previous(
     in_reach = elapsed_micros(F.lag(at).over(order), at) <= micros(reach)
     values = {new: F.when(in_reach, F.lag(old).over(order)) for new, old in previous.items()}
     sliced = slices_with_margins(rows, at, before=reach)
-    return sliced.withColumns(values).where(F.col(OWN)).drop(SLICE, OWN)
+    return sliced.withColumns(values).where(OWN).drop(SLICE, OWN)
 
 
 def with_neighbours(

@@ -1,29 +1,30 @@
 """The true place and speed of a bus, estimated from its noisy and irregular reports.
 
-Spark cuts the tracks into pieces of bounded length that overlap in time. Each task then runs a
-constant-velocity Kalman smoother over many of its pieces at once, as arrays.
+Spark cuts the tracks into time slices that overlap, and sorts them. Each task streams through its
+rows, splits them into *pieces* of bounded length without a long silence, and runs a
+constant-velocity Kalman smoother over many pieces at once, as arrays.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import MotionRules
 from ridetime.functions.geo import METRES_PER_DEGREE
-from ridetime.functions.instants import elapsed_micros, micros
+from ridetime.functions.instants import micros
 from ridetime.operators.sequences import OWN, SLICE, slices_with_margins
 from ridetime.schemas import POSITION_KEY, TRACK
 
 _PIECE_ROWS = 128
-_PIECES_AT_ONCE = 1000
+_ROWS_AT_ONCE = 100_000
 _OUTLIER_PASSES = 3
 # What is assumed before a piece's first report: anywhere within 100 km, at up to about 10 m/s.
-_PRIOR_VARIANCE = np.diag([1e10, 100.0])
+_PRIOR_PLACE_VARIANCE, _PRIOR_VELOCITY_VARIANCE = 1e10, 100.0
 
 _ESTIMATES = (
     "line string, direction int, vehicle string, micros bigint, lat double, lon double, "
@@ -51,15 +52,19 @@ def smooth_tracks(
     An outlier (``is_outlier``) is placed by its neighbours alone. A position with no neighbour
     within ``rules.max_step``, or without a vehicle id, stays where it is and has no speed.
     """
+    max_step = micros(rules.max_step)
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Pieces are padded to the longest of their group, so those of like length go together.
-            pieces = batch.take(pc.sort_indices(pc.list_value_length(batch["points"])))
-            for start in range(0, len(pieces), _PIECES_AT_ONCE):
-                yield _smooth_pieces(pieces.slice(start, _PIECES_AT_ONCE), noise)
+        for rows, step in _whole_pieces(batches, max_step):
+            yield from _estimates(rows, step, noise).to_batches()
 
-    estimates = _pieces(positions, rules).mapInArrow(smooth, _ESTIMATES)
+    estimates = (
+        slices_with_margins(positions, "position_at", rules.max_step, rules.max_step)
+        .select(*TRACK, F.unix_micros("position_at").alias("micros"), "lat", "lon", SLICE, OWN)
+        .repartition(SLICE, *TRACK)
+        .sortWithinPartitions("vehicle", SLICE, "line", "direction", "micros")
+        .mapInArrow(smooth, _ESTIMATES)
+    )
     at = F.timestamp_micros("micros")
     return estimates.withColumn("micros", at).withColumnRenamed("micros", "position_at")
 
@@ -69,122 +74,135 @@ def as_positions(smoothed: DataFrame) -> DataFrame:
     return smoothed.select(*POSITION_KEY, *[F.col(f"smooth_{c}").alias(c) for c in ("lat", "lon")])
 
 
-def _pieces(positions: DataFrame, rules: MotionRules) -> DataFrame:
-    """Lists of at most ``_PIECE_ROWS`` positions of one bus, in order and with no long silence."""
-    order = Window.partitionBy(SLICE, *TRACK).orderBy("position_at")
-    step = elapsed_micros(F.lag("position_at").over(order), "position_at")
-    goes_on = F.col("vehicle").isNotNull() & (step <= micros(rules.max_step))
-    first_row = F.max("first_row").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    point = F.struct(F.unix_micros("position_at").alias("micros"), "lat", "lon", OWN)
-    return (
-        slices_with_margins(positions, "position_at", rules.max_step, rules.max_step)
-        .withColumns({"row": F.row_number().over(order), "goes_on": goes_on})
-        .withColumn("first_row", F.when(~F.col("goes_on").eqNullSafe(True), F.col("row")))
-        .withColumn("piece", F.col("row") - (F.col("row") - first_row) % _PIECE_ROWS)
-        .groupBy(SLICE, *TRACK, "piece")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .select(*TRACK, "points")
-    )
+def _whole_pieces(
+    batches: Iterator[pa.RecordBatch], max_step: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The sorted rows in portions that end where a piece does, with their :func:`_steps`."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_AT_ONCE:
+            rows = pa.Table.from_batches(waiting)
+            step = _steps(rows, max_step)
+            last_start = len(rows) - 1 - step[-1]
+            yield rows.slice(0, last_start), step[:last_start]
+            waiting = rows.slice(last_start).to_batches()
+    if waiting:
+        rows = pa.Table.from_batches(waiting)
+        yield rows, _steps(rows, max_step)
+
+
+def _steps(rows: pa.Table, max_step: int) -> np.ndarray:
+    """Each row's number within its piece, from 0."""
+    goes_on = rows["vehicle"].is_valid().to_numpy()[1:]
+    goes_on = goes_on & (np.diff(rows["micros"].to_numpy()) <= max_step)
+    for name in (SLICE, *TRACK):
+        codes = rows[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        goes_on &= np.diff(codes.to_numpy()) == 0
+    row = np.arange(len(rows))
+    last_break = np.maximum.accumulate(np.where(np.append(False, goes_on), 0, row))
+    return (row - last_break) % _PIECE_ROWS
+
+
+def _estimates(rows: pa.Table, step: np.ndarray, noise: NoiseModel) -> pa.Table:
+    at, lat, lon = (rows[name].to_numpy() for name in ("micros", "lat", "lon"))
+    first = np.arange(len(rows)) - step
+    east_scale = np.cos(np.radians(lat[first]))
+    reported = METRES_PER_DEGREE * (lat - lat[first] + 1j * east_scale * (lon - lon[first]))
+    to_next = np.where(np.roll(step, -1) > 0, np.roll(at, -1) - at, 0) / 1e6
+
+    pieces = _Pieces(step, reported, to_next, noise)
+    pieces.estimate()
+    alone = ~pieces.has_company()
+    estimates = {
+        **{name: rows[name] for name in (*TRACK, "micros", "lat", "lon")},
+        "smooth_lat": lat[first] + pieces.place.real / METRES_PER_DEGREE,
+        "smooth_lon": lon[first] + pieces.place.imag / METRES_PER_DEGREE / east_scale,
+        "speed_kmh": pa.array(np.abs(pieces.velocity) * 3.6, mask=alone),
+        "heading_deg": pa.array(np.angle(pieces.velocity, deg=True) % 360, mask=alone),
+        "is_outlier": ~pieces.trusted,
+    }
+    return pa.table(estimates).filter(rows[OWN])
 
 
-def _smooth_pieces(pieces: pa.RecordBatch, noise: NoiseModel) -> pa.RecordBatch:
-    lengths = pc.list_value_length(pieces["points"]).to_numpy()
-    at, lat, lon, own = (
-        field.to_numpy(zero_copy_only=False) for field in pieces["points"].flatten().flatten()
-    )
-    piece = np.repeat(np.arange(len(lengths)), lengths)
-    first = (np.cumsum(lengths) - lengths)[piece]
-    slot = np.arange(len(piece)) - first, piece
-
-    def padded(values: np.ndarray) -> np.ndarray:
-        grid = np.zeros((lengths.max(), len(lengths), *values.shape[1:]), values.dtype)
-        grid[slot] = values
-        return grid
-
-    # Metres north and east of each piece's first report.
-    degrees = np.column_stack([lat, lon])
-    scale = METRES_PER_DEGREE * np.column_stack([np.ones(len(lat)), np.cos(np.radians(lat[first]))])
-    to_next = np.where(slot[0] < lengths[piece] - 1, np.roll(at, -1) - at, 0) / 1e6
-    states, trusted = _robust_states(
-        padded((degrees - degrees[first]) * scale), padded(to_next), padded(piece >= 0), noise
-    )
+class _Pieces:
+    """Many pieces, one after the other, with an entry per report in every array.
 
-    place = degrees[first] + states[slot][:, 0] / scale
-    north, east = states[slot][:, 1].T
-    alone = trusted.sum(axis=0)[piece] < 2
-    estimates = {
-        **{name: pieces[name].take(piece) for name in TRACK},
-        "micros": at,
-        "lat": lat,
-        "lon": lon,
-        "smooth_lat": place[:, 0],
-        "smooth_lon": place[:, 1],
-        "speed_kmh": pa.array(np.hypot(north, east) * 3.6, mask=alone),
-        "heading_deg": pa.array(np.degrees(np.arctan2(east, north)) % 360, mask=alone),
-        "is_outlier": ~trusted[slot],
-    }
-    return pa.record_batch(estimates).filter(own)
-
-
-def _robust_states(
-    places: np.ndarray, to_next: np.ndarray, present: np.ndarray, noise: NoiseModel
-) -> tuple[np.ndarray, np.ndarray]:
-    """The states, and which reports they rest on. Arrays are indexed by step, then by piece."""
-    trusted = present.copy()
-    manoeuvre = np.full(to_next.shape, noise.manoeuvre)
-    states, surprise = _kalman_smooth(places, to_next, trusted, manoeuvre, noise.gps_error_m)
-    for _ in range(_OUTLIER_PASSES):
-        # An outlier makes its neighbours look odd too, so each pass drops a piece's worst only.
-        has_outlier = surprise.max(axis=0) > noise.outlier_sigmas
-        suspect = np.flatnonzero(has_outlier & (trusted.sum(axis=0) > 1))
-        trusted[surprise[:, suspect].argmax(axis=0), suspect] = False
-        inputs = (values[:, suspect] for values in (places, to_next, trusted, manoeuvre))
-        states[:, suspect], surprise[:, suspect] = _kalman_smooth(*inputs, noise.gps_error_m)
-
-    # A bus that hardly moves hardly manoeuvres, and then its reports can be averaged much more.
-    moved = np.linalg.norm(np.roll(states[:, :, 0], -1, axis=0) - states[:, :, 0], axis=-1)
-    speed = np.maximum(moved - 4 * noise.gps_error_m, 0) / np.maximum(to_next, 1e-6)
-    manoeuvre *= np.clip(speed / noise.cruising_mps, 1e-5, 1)
-    return _kalman_smooth(places, to_next, trusted, manoeuvre, noise.gps_error_m)[0], trusted
-
-
-def _kalman_smooth(
-    places: np.ndarray,
-    to_next: np.ndarray,
-    trusted: np.ndarray,
-    manoeuvre: np.ndarray,
-    error_m: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Place and velocity at each step, and each report's standardised leave-one-out error.
-
-    The forward and backward recursions of Durbin and Koopman, "Time Series Analysis by State Space
-    Methods" (2012), chapter 4. North and east share their variances.
+    Places and velocities are complex: metres north of the piece's first report, plus i times east.
     """
-    steps, count = to_next.shape
-    zero, one = np.zeros(count), np.ones(count)
-    state = np.zeros((count, 2, 2))
-    variance = np.broadcast_to(_PRIOR_VARIANCE, (count, 2, 2))
-    forward = []
-    for dt, place, seen, freedom in zip(to_next, places, trusted, manoeuvre):
-        move = np.array([[one, dt], [zero, one]]).transpose(2, 0, 1)
-        drift = (freedom * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])).transpose(2, 0, 1)
-        innovation = place[:, None] - state[:, :1]
-        precision = seen[:, None, None] / (variance[:, :1, :1] + error_m**2)
-        gain = move @ variance[:, :, :1] * precision
-        kept = move - gain * [1, 0]
-        forward.append((state, variance, innovation, precision, gain, kept))
-        state = move @ state + gain * innovation
-        variance = move @ variance @ kept.swapaxes(1, 2) + drift
-
-    states, surprise = np.empty((steps, count, 2, 2)), np.empty((steps, count))
-    pull, spread = np.zeros((count, 2, 2)), np.zeros((count, 2, 2))
-    for step in reversed(range(steps)):
-        state, variance, innovation, precision, gain, kept = forward[step]
-        error = precision * innovation - gain.swapaxes(1, 2) @ pull
-        error_variance = precision + gain.swapaxes(1, 2) @ spread @ gain
-        squared = (error**2).sum(axis=(1, 2)) / np.maximum(error_variance[:, 0, 0], 1e-30)
-        surprise[step] = np.sqrt(squared) * trusted[step]
-        pull = kept.swapaxes(1, 2) @ pull + precision * innovation * [[1], [0]]
-        spread = kept.swapaxes(1, 2) @ spread @ kept + precision * [[1, 0], [0, 0]]
-        states[step] = state + variance @ pull
-    return states, surprise
+
+    def __init__(
+        self, step: np.ndarray, reported: np.ndarray, to_next: np.ndarray, noise: NoiseModel
+    ):
+        self.step, self.reported, self.to_next, self.noise = step, reported, to_next, noise
+        self.piece = np.cumsum(step == 0) - 1
+        self.trusted = np.ones(len(step), bool)
+        self.manoeuvre = np.full(len(step), noise.manoeuvre)
+        self.place, self.velocity = np.zeros((2, len(step)), complex)
+        # How many standard deviations a report lies from where all others put the bus.
+        self.surprise = np.zeros(len(step))
+
+    def has_company(self) -> np.ndarray:
+        """Whether a report's piece has more than one trusted report."""
+        return np.bincount(self.piece, self.trusted)[self.piece] > 1
+
+    def estimate(self) -> None:
+        """Fill in ``place`` and ``velocity``, and which reports are ``trusted``."""
+        by_step = np.lexsort((-np.bincount(self.piece)[self.piece], self.step))
+        self._smooth(by_step)
+        for _ in range(_OUTLIER_PASSES):
+            # An outlier makes its neighbours look odd too, so each pass drops a piece's worst only.
+            odd = np.flatnonzero((self.surprise > self.noise.outlier_sigmas) & self.has_company())
+            worst_first = odd[np.argsort(-self.surprise[odd], kind="stable")]
+            suspects, worst = np.unique(self.piece[worst_first], return_index=True)
+            self.trusted[worst_first[worst]] = False
+            self._smooth(by_step[np.isin(self.piece[by_step], suspects)])
+
+        # A bus that hardly moves hardly manoeuvres, and then its reports can be averaged much more.
+        moved = np.abs(np.roll(self.place, -1) - self.place) - 4 * self.noise.gps_error_m
+        speed = np.maximum(moved, 0) / np.maximum(self.to_next, 1e-6)
+        self.manoeuvre *= np.clip(speed / self.noise.cruising_mps, 1e-5, 1)
+        self._smooth(by_step)
+
+    def _smooth(self, rows: np.ndarray) -> None:
+        """Smooth the pieces of ``rows``, which go by step and then from the longest piece down.
+
+        The forward and backward recursions of Durbin and Koopman, "Time Series Analysis by State
+        Space Methods" (2012), chapter 4, in their notation: ``p`` is the state's variance, ``k``
+        the gain, and ``r`` and ``n`` are the weighted later innovations and their variance.
+        """
+        counts = np.bincount(self.step[rows], minlength=1)
+        x, v, r0, r1 = np.zeros((4, counts[0]), complex)
+        p01, n00, n01, n11 = np.zeros((4, counts[0]))
+        p00, p11 = p01 + _PRIOR_PLACE_VARIANCE, p01 + _PRIOR_VELOCITY_VARIANCE
+
+        forward = []
+        for start, end in pairwise([0, *np.cumsum(counts)]):
+            now = rows[start:end]
+            x, v, p00, p01, p11 = (values[: len(now)] for values in (x, v, p00, p01, p11))
+            dt, innovation = self.to_next[now], self.reported[now] - x
+            precision = self.trusted[now] / (p00 + self.noise.gps_error_m**2)
+            k0, k1 = (p00 + dt * p01) * precision, p01 * precision
+            forward.append((now, dt, x, v, p00, p01, p11, innovation, precision, k0, k1))
+            drift = self.manoeuvre[now] * dt
+            x, v = x + dt * v + k0 * innovation, v + k1 * innovation
+            p00, p01, p11 = (
+                (p00 + dt * p01) * (1 - k0) + (p01 + dt * p11 + drift * dt / 3) * dt,
+                p01 * (1 - k0) + (p11 + drift / 2) * dt,
+                p11 - p01 * k1 + drift,
+            )
+
+        carried = r0, r1, n00, n01, n11
+        for now, dt, x, v, p00, p01, p11, innovation, precision, k0, k1 in reversed(forward):
+            r0, r1, n00, n01, n11 = (values[: len(now)] for values in carried)
+            error = precision * innovation - k0 * r0 - k1 * r1
+            variance = precision + k0 * k0 * n00 + 2 * k0 * k1 * n01 + k1 * k1 * n11
+            r0[:], r1[:] = r0 + error, r1 + dt * r0
+            n00[:], n01[:], n11[:] = (
+                variance + n00 - 2 * (k0 * n00 + k1 * n01),
+                (1 - k0) * (dt * n00 + n01) - k1 * (dt * n01 + n11),
+                (dt * n00 + 2 * n01) * dt + n11,
+            )
+            self.place[now], self.velocity[now] = x + p00 * r0 + p01 * r1, v + p01 * r0 + p11 * r1
+            self.surprise[now] = np.abs(error) / np.sqrt(np.maximum(variance, 1e-30))
+        self.surprise *= self.trusted

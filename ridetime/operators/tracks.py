@@ -108,7 +108,7 @@ def speed_grid(
     time = time_of_week(wall_clock("prev_at", time_zone))
     mean_kmh = speed_kmh(F.sum("step_m"), F.sum(F.col("step_micros").cast("double")))
     return (
-        steps.where(speed_kmh("step_m", "step_micros") <= rules.max_speed_kmh)
+        steps.where(speed_kmh(F.col("step_m"), F.col("step_micros")) <= rules.max_speed_kmh)
         .withColumns(place | time)
         .groupBy(*place, *time)
         .agg(F.count("*").alias("segments"), mean_kmh.alias("mean_kmh"))

@@ -14,7 +14,7 @@ from ridetime.functions.geo import haversine_m
 from ridetime.functions.instants import elapsed_minutes, elapsed_seconds, ride_minutes, wall_clock
 from ridetime.functions.names import trip_label
 from ridetime.operators.cleaning import POINT_COLUMNS, one_route_at_a_time
-from ridetime.operators.geofence import beyond_rim_m, circle_of, label_zones, sightings
+from ridetime.operators.geofence import beyond_rim_m, label_zones, sightings
 from ridetime.operators.quantiles import integer_quantiles
 from ridetime.operators.sequences import OWN, SLICE, slices_with_margins, with_recent_previous
 from ridetime.schemas import TRACK
@@ -28,7 +28,7 @@ def ride_seconds() -> Column:
 def is_ride(rules: RideRules) -> Column:
     """Whether two sightings lie in different zones and a plausible time apart."""
     limits = int(rules.min_ride.total_seconds()), int(rules.max_ride.total_seconds())
-    return (F.col("origin") != F.col("destination")) & ride_seconds().between(*limits)
+    return F.expr("origin != destination") & ride_seconds().between(*limits)
 
 
 def find_rides(
@@ -105,11 +105,11 @@ def interpolate_trips(
     step_minutes = elapsed_minutes("prev_at", "position_at")
     inside_origin = F.when(
         F.col("prev_at") == F.col("departed_at"),
-        step_minutes * _share_inside(circle_of(zones, "origin"), before, after),
+        step_minutes * _share_inside(zones, "origin", before, after),
     )
     inside_destination = F.when(
         F.col("position_at") == F.col("arrived_at"),
-        step_minutes * _share_inside(circle_of(zones, "destination"), after, before),
+        step_minutes * _share_inside(zones, "destination", after, before),
     )
     whole = F.max(elapsed_minutes("departed_at", "arrived_at"))
     return (
@@ -199,9 +199,9 @@ def _steps(sliced: DataFrame, rules: RideRules, carry: Sequence[str] = ()) -> Da
     return _labelled(steps.where(is_ride(rules))).drop("sighting", "start", "end", "zone", OWN)
 
 
-def _share_inside(circle: Column, inside: tuple[str, str], neighbour: tuple[str, str]) -> Column:
-    """The part of the step from ``inside`` to ``neighbour`` that is spent within the rim."""
-    near = haversine_m(circle["lat"], circle["lon"], *inside)
-    far = haversine_m(circle["lat"], circle["lon"], *neighbour)
-    share = F.greatest(F.least((circle["radius_m"] - near) / (far - near), F.lit(1.0)), F.lit(0.0))
-    return F.when(far > near, share).otherwise(0.0)
+def _share_inside(
+    zones: Sequence[Zone], name: str, inside: tuple[str, str], neighbour: tuple[str, str]
+) -> Column:
+    """The part of the step from ``inside`` to ``neighbour`` that is spent in the named zone."""
+    near, far = (beyond_rim_m(zones, name, *point) for point in (inside, neighbour))
+    return F.when(far > near, F.least(-near / (far - near), F.lit(1.0))).otherwise(0.0)

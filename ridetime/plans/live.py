@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetime.plans.inputs import Inputs, scratch_table
-from ridetime.schemas import RAW_SNAPSHOT, SNAPSHOT_OUTLINE
 from ridetime.sources.scratch import new_folder
 from ridetime.streaming.health import LiveCollectorAlerts, LiveFeedHealth
 from ridetime.streaming.live import LiveTable
@@ -59,16 +58,14 @@ def stream_zone_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, polls, failures and reports of each feed per quarter of an hour."""
-    live = LiveFeedHealth(spark, scratch_table(spark, "feed_health"))
-    return _replay(live, folder, SNAPSHOT_OUTLINE)
+    return _replay(LiveFeedHealth(spark, scratch_table(spark, "feed_health")), folder)
 
 
 def stream_collector_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for collectors that fell silent, closed when they recover."""
-    live = LiveCollectorAlerts(spark, scratch_table(spark, "collector_alerts"))
-    return _replay(live, folder, SNAPSHOT_OUTLINE)
+    return _replay(LiveCollectorAlerts(spark, scratch_table(spark, "collector_alerts")), folder)
 
 
-def _replay(live: LiveTable, folder: str, schema: str = RAW_SNAPSHOT) -> DataFrame:
-    history = Inputs(live.spark, folder).table("raw_snapshots", schema)
+def _replay(live: LiveTable, folder: str) -> DataFrame:
+    history = Inputs(live.spark, folder).table("raw_snapshots", live.input_schema)
     return live.replay(history, new_folder(live.spark, "stream"))

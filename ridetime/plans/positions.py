@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetime.jobs import quarantine, silver, summaries
 from ridetime.operators import gap_filling, quality, smoothing, tracks
 from ridetime.plans.inputs import Inputs, scratch_table
+from ridetime.sources.scratch import stored_copy
 from ridetime.sources.tables import Table
 
 
@@ -74,7 +75,8 @@ def smooth_gps_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_gap_filling(spark: SparkSession, folder: str) -> DataFrame:
     """A position for each minute that a track missed, on the path that the line's buses take."""
-    return gap_filling.fill_gaps(smoothing.as_positions(smooth_gps_tracks(spark, folder)))
+    smoothed = smoothing.as_positions(smooth_gps_tracks(spark, folder))
+    return gap_filling.fill_gaps(stored_copy(smoothed, "smoothed"))
 
 
 def vehicle_assignments(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetime.models import hourly_quantiles, remaining_time, ride_time
 from ridetime.plans.inputs import Inputs, scratch_table
 from ridetime.schemas import POSITION_KEY, TRACK
-from ridetime.sources.scratch import cut_lineage
+from ridetime.sources.scratch import cut_lineage, stored_copy
 
 CUT_OFF = datetime(2019, 2, 18, 3, tzinfo=UTC)
 
@@ -34,7 +34,7 @@ def remaining_time_model(
 ) -> DataFrame:
     """Train and store the remaining-time model; returns its predictions along each later ride."""
     data, table = Inputs(spark, folder), scratch_table(spark, "remaining_time_model")
-    examples = cut_lineage(remaining_time.examples(data.points(), data.zones))
+    examples = stored_copy(remaining_time.examples(data.points(), data.zones), "examples")
     earlier, later = _split(examples, cut_off)
     remaining_time.train(earlier, data.zones, table)
     predicted = remaining_time.predict(later, data.zones, table)

@@ -11,9 +11,15 @@ POLL = (
 DOCUMENT = f"run_at string, source string, lines array<struct<{POLL}>>"
 
 RAW_SNAPSHOT = f"source_file string, collector string, landed_at timestamp, {DOCUMENT}"
+# Enough to clean reports: a snapshot without its signs, request times and feed clocks.
+SNAPSHOT_ESSENTIALS = RAW_SNAPSHOT.replace(
+    POLL,
+    "line string, direction int, code bigint, error string, "
+    f"response struct<vs array<struct<{REPORT}>>>",
+)
 # Enough to count reports. Spark can't prune a list within a list by itself, so readers that don't
 # look into the reports ask for just their smallest field.
-SNAPSHOT_OUTLINE = RAW_SNAPSHOT.replace(REPORT, "a boolean")
+SNAPSHOT_OUTLINE = SNAPSHOT_ESSENTIALS.replace(REPORT, "a boolean")
 ZONE = "zone string, lat double, lon double, radius_m double, priority int"
 
 BRONZE = (

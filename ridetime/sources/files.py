@@ -9,7 +9,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.functions.names import TEMP_FILE_SUFFIX
-from ridetime.operators.relations import flat_map
+from ridetime.operators.relations import dealt_out, flat_map
 from ridetime.sources.paths import SharedPath
 
 # Folders this far below the root (collector, then date) are dealt out to the tasks for listing.
@@ -55,7 +55,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     for level in range(_DEALT_LEVELS + 1):
         entries = flat_map(
-            _dealt_out(entries) if level else entries,
+            dealt_out(entries, "relative_path") if level else entries,
             expander(recursive=level == _DEALT_LEVELS),
             "relative_path string, size_bytes bigint",
         )
@@ -63,15 +63,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """``relative_path`` and ``content`` of the listed files. Works on a stream of paths too."""
+    """``relative_path`` and ``content`` of the listed files."""
+    return expand_files(paths, root, lambda *file: [file], "relative_path string, content binary")
+
+
+def expand_files(
+    paths: DataFrame, root: str, expand: Callable[[str, bytes], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``expand`` makes of each listed file's path and content. Works on streams."""
     store, base = _open_root(paths.sparkSession, root)
 
-    def read(path: str) -> Iterator[tuple]:
+    def read(path: str) -> Iterable[tuple]:
         with store.open_input_stream(_on_disk(base, path), compression=None) as stream:
-            yield path, stream.read()
+            return expand(path, stream.read())
 
-    dealt = _dealt_out(paths.select("relative_path"))
-    return flat_map(dealt, read, "relative_path string, content binary")
+    return _for_each_path(paths, read, schema)
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -99,7 +105,7 @@ def copy_files(paths: DataFrame, source_root: str, root: str) -> int:
             shutil.copyfileobj(original, stream)
         yield (path,)
 
-    return flat_map(_dealt_out(paths.select("relative_path")), copy, "path string").count()
+    return _for_each_path(paths, copy, "path string").count()
 
 
 @contextmanager
@@ -116,11 +122,10 @@ def _new_file(store: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     store.move(unfinished, path)
 
 
-def _dealt_out(paths: DataFrame) -> DataFrame:
-    """Spread paths over many tasks: their cost is in opening them, which their size hides."""
-    spark = paths.sparkSession
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return paths.repartition(max(wanted, spark.sparkContext.defaultParallelism), "relative_path")
+def _for_each_path(
+    paths: DataFrame, work: Callable[[str], Iterable[tuple]], schema: str
+) -> DataFrame:
+    return flat_map(dealt_out(paths.select("relative_path"), "relative_path"), work, schema)
 
 
 def _on_disk(base: str, relative_path: str) -> str:

@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from ridetime.operators.relations import MAX_BROADCAST_BYTES, total_bytes
 from ridetime.sources.paths import SharedPath
 
 
@@ -21,6 +23,20 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_copy(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`cut_lineage` for detail rows: as Parquet they are far smaller, and read by column."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """:func:`cut_lineage` for a side of many joins; marked for broadcast if it turns out to fit."""
+    size = Observation()
+    kept = cut_lineage(rows.observe(size, total_bytes().alias("bytes")))
+    return F.broadcast(kept) if size.get["bytes"] <= max_bytes else kept
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ridetime.functions.instants import HOUR, floor_div, period_number
+from ridetime.operators.relations import is_among
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.scratch import new_folder
 
@@ -117,7 +118,7 @@ class Table:
     def read_hours(self, hours: Collection[int]) -> DataFrame:
         """The rows of some values of ``utc_hour``."""
         in_dates = F.col(UTC_DATE).isin(dates_of(hours))
-        return self._read_where(in_dates & F.col(UTC_HOUR).isin(list(hours)))
+        return self._read_where(in_dates & is_among(UTC_HOUR, hours))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""
@@ -129,24 +130,30 @@ class Table:
         stored = self._with_time_columns(rows.select(*self.columns))
         return stored.hint("rebalance", self.layout.partition)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` and return their number."""
-        # An attempt id of its own keeps the commit from adopting the leftovers of a killed append.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbelow(2**31)}'"
-        return self._insert(f"INTO {self.name} WITH ({attempt})", rows)["rows"]
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._insert_into(self._in_order(rows))
+
+    def log(self, rows: DataFrame) -> list[int]:
+        """Add ``rows`` that arrive roughly in time order, with no shuffle; returns their hours."""
+        logged = Observation()
+        stored = self._with_time_columns(rows.select(*self.columns))
+        self._insert_into(stored.observe(logged, F.collect_set(UTC_HOUR).alias("hours")))
+        return sorted(logged.get["hours"])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Make ``rows`` the content of ``partitions`` (all by default) and return their number.
 
         Partitions for which there is no row end up empty. ``rows`` must not read this table.
         """
-        before = set(self.partitions())
-        dynamic = "'partitionOverwriteMode' = 'dynamic'"
-        written = self._insert(f"OVERWRITE {self.name} WITH ({dynamic})", rows)
+        before, written = set(self.partitions()), Observation()
+        filled = F.collect_set(self.layout.partition).cast("array<string>").alias("partitions")
+        observed = self._in_order(rows).observe(written, F.count("*").alias("rows"), filled)
+        self._insert("OVERWRITE", "'partitionOverwriteMode' = 'dynamic'", observed)
         concerned = before if partitions is None else before & set(partitions)
-        for value in sorted(concerned - set(written["partitions"])):
+        for value in sorted(concerned - set(written.get["partitions"])):
             self._empty(value)
-        return written["rows"]
+        return written.get["rows"]
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """:meth:`replace` for ``rows`` that are derived from the very partitions they replace.
@@ -194,20 +201,18 @@ class Table:
         undated = F.lit(UNDATED).cast("date")
         return rows.withColumns({UTC_HOUR: hour, UTC_DATE: F.coalesce(date, undated)})
 
-    def _insert(self, clause: str, rows: DataFrame) -> dict:
+    def _in_order(self, rows: DataFrame) -> DataFrame:
         order = [UTC_DATE, UTC_HOUR] if self.layout.timed_by else [self.layout.partition]
-        written = Observation()
-        observed = (
-            self.laid_out(rows)
-            .sortWithinPartitions(*order)
-            .observe(
-                written,
-                F.count("*").alias("rows"),
-                F.collect_set(self.layout.partition).cast("array<string>").alias("partitions"),
-            )
-        )
-        rows.sparkSession.sql(f"INSERT {clause} BY NAME SELECT * FROM {{rows}}", rows=observed)
-        return written.get
+        return self.laid_out(rows).sortWithinPartitions(*order)
+
+    def _insert_into(self, stored: DataFrame) -> None:
+        # An attempt id of its own keeps the commit from adopting the leftovers of a killed append.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbelow(2**31)}'"
+        self._insert("INTO", attempt, stored)
+
+    def _insert(self, mode: str, option: str, stored: DataFrame) -> None:
+        statement = f"INSERT {mode} {self.name} WITH ({option}) BY NAME SELECT * FROM {{stored}}"
+        stored.sparkSession.sql(statement, stored=stored)
 
     def _empty(self, value: str) -> None:
         partition = f"PARTITION ({self.layout.partition} = :value)"

@@ -13,6 +13,8 @@ from ridetime.functions.instants import (
     period_number,
 )
 from ridetime.operators.monitoring import health_columns, timed_runs
+from ridetime.operators.relations import cached
+from ridetime.schemas import SNAPSHOT_OUTLINE
 from ridetime.sources.tables import UNDATED, Layout, dates_of
 from ridetime.streaming.live import LiveTable
 from ridetime.streaming.merges import touched_hours, upsert
@@ -38,6 +40,7 @@ class LiveFeedHealth(LiveTable):
         "vehicles bigint, failed_runs bigint",
         timed_by="window_start",
     )
+    input_schema = SNAPSHOT_OUTLINE
     output_mode = "update"
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ class LiveFeedHealth(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        upsert(self.table, batch, ["source", "window_start"])
+        with cached(batch):
+            upsert(self.table, batch, ["source", "window_start"])
 
 
 class LiveCollectorAlerts(LiveTable):
@@ -69,6 +73,7 @@ class LiveCollectorAlerts(LiveTable):
         "collector string, last_ok_at timestamp, recovered_at timestamp",
         timed_by="recovered_at",
     )
+    input_schema = SNAPSHOT_OUTLINE
 
     def __init__(self, spark: SparkSession, name: str, silence: timedelta = timedelta(minutes=5)):
         super().__init__(spark, name)
@@ -81,27 +86,28 @@ class LiveCollectorAlerts(LiveTable):
         runs = timed_runs(snapshots).select("collector", "run_at", *health_columns())
         return runs.select("collector", "all_failed", "run_at")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        # Runs within one period of the silence's length can't have a silence between them.
+    def apply(self, batch: DataFrame) -> None:
+        with cached(self._short_spells(batch)) as arrived:
+            if not (hours := touched_hours(arrived, "first_at")):
+                return
+            # A spell is filed by the start of the next, so only those from here on can change.
+            since = dates_of(hours)[0]
+            dates = self.spells.partitions(since)
+            stored = self.spells.read(dates).drop("next_at")
+            self.spells.rewrite(self._unite(stored.unionByName(arrived)), dates)
+
+        alerts = self._alerts(self.spells.partitions(since))
+        self.table.replace(alerts, self.table.partitions(since))
+
+    def _short_spells(self, runs: DataFrame) -> DataFrame:
+        """Runs within one period of the silence's length can't have a silence between them."""
         return (
-            batch.withColumn("period", period_number("run_at", self.silence))
+            runs.withColumn("period", period_number("run_at", self.silence))
             .groupBy("collector", "all_failed", "period")
             .agg(F.min("run_at").alias("first_at"), F.max("run_at").alias("last_at"))
             .drop("period")
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        if not (hours := touched_hours(batch, "first_at")):
-            return
-        # A spell is filed by the start of the next, so only those filed from here on can change.
-        since = dates_of(hours)[0]
-        dates = self.spells.partitions(since)
-        stored = self.spells.read(dates).drop("next_at")
-        self.spells.rewrite(self._unite(stored.unionByName(batch)), dates)
-
-        alerts = self._alerts(self.spells.partitions(since))
-        self.table.replace(alerts, self.table.partitions(since))
-
     def _unite(self, spells: DataFrame) -> DataFrame:
         """Unite overlapping and close spells. A collector has two per period at most."""
         kind = ["collector", "all_failed"]

@@ -1,5 +1,6 @@
 """The stream of snapshots, and the frame that all live tables share."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from ridetime.operators.cleaning import parse_runs
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
 
+_MIN_SNAPSHOTS_PER_FILE = 2500
+
 
 def snapshot_stream(
     spark: SparkSession,
@@ -36,10 +39,14 @@ def bronze_stream(spark: SparkSession, table: str, max_batch_bytes: int | None =
 def stage_history(raw: DataFrame, folder: SharedPath, batches: int) -> list[SharedPath]:
     """Cut stored snapshots into equal spans of ``landed_at``; returns their folders in order."""
     landed = F.unix_micros("landed_at")
-    first, last = (bound or 0 for bound in raw.agg(F.min(landed), F.max(landed)).first())
+    bounds = raw.agg(F.min(landed), F.max(landed), F.count("*")).first()
+    first, last, count = (value or 0 for value in bounds)
     number = floor_div(landed - first, (last - first) // batches + 1)
     numbered = raw.withColumn("batch", F.format_string("%06d", number))
-    numbered.write.partitionBy("batch").parquet(str(folder))
+    # A history in landing order gives each batch to few writers, but all cores are to read it.
+    per_file = math.ceil(count / batches / raw.sparkSession.sparkContext.defaultParallelism)
+    writer = numbered.write.option("maxRecordsPerFile", max(per_file, _MIN_SNAPSHOTS_PER_FILE))
+    writer.partitionBy("batch").parquet(str(folder))
     return [child for child in folder.children() if child.name.startswith("batch=")]
 
 
@@ -50,6 +57,8 @@ class LiveTable(ABC):
     """
 
     layout: Layout
+    # The part of a snapshot that the table needs.
+    input_schema: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, name: str):
@@ -63,30 +72,22 @@ class LiveTable(ABC):
     def changes(self, snapshots: DataFrame) -> DataFrame:
         """The part of the work that runs in the stream's own plan."""
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """One batch of :meth:`changes`, cut down to what :meth:`apply` needs of it."""
-        return batch
-
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the table up to date with one condensed batch. Must be idempotent."""
+        """Bring the table up to date with one batch of :meth:`changes`. Must be idempotent."""
 
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self.table.read()
 
     def merge(self, batch: DataFrame) -> None:
-        """Fold one batch of :meth:`changes` into the table."""
+        """:meth:`apply` a batch, having first finished whatever the last one left half done."""
         if self._interrupted:
             for table in self._tables:
                 table.recover()
-        condensed = self.condense(batch).persist()
-        try:
-            self._interrupted = True
-            self.apply(condensed)
-            self._interrupted = False
-        finally:
-            condensed.unpersist()
+        self._interrupted = True
+        self.apply(batch)
+        self._interrupted = False
 
     def start(
         self, snapshots: DataFrame, checkpoint: str, every: str | None = None

@@ -19,10 +19,10 @@ def widened(hours: Iterable[int], before: int = 0, after: int = 0) -> list[int]:
     return sorted({hour + offset for hour in hours for offset in range(-before, after + 1)})
 
 
-def insert_new(table: Table, rows: DataFrame, key: Sequence[str], hours: Collection[int]) -> int:
+def insert_new(table: Table, rows: DataFrame, key: Sequence[str], hours: Collection[int]) -> None:
     """Append the ``rows`` whose key the table lacks. They are unique and lie in ``hours``."""
     stored = table.read_hours(hours).select(*key)
-    return table.append(join_nulls_equal(rows, stored, key, "left_anti"))
+    table.append(join_nulls_equal(rows, stored, key, "left_anti"))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ridetime.config import CleaningRules
 from ridetime.jobs.silver import POSITIONS
 from ridetime.operators.cleaning import COPY_ORDER, deduplicate, valid_reports
-from ridetime.operators.relations import join_nulls_equal
-from ridetime.schemas import POSITION_KEY
-from ridetime.sources.tables import Layout
+from ridetime.operators.relations import cached, join_nulls_equal
+from ridetime.schemas import POSITION_KEY, SNAPSHOT_ESSENTIALS
+from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.live import LiveTable
 from ridetime.streaming.merges import insert_new, touched_hours, upsert
 
@@ -16,6 +16,8 @@ from ridetime.streaming.merges import insert_new, touched_hours, upsert
 class ReportFollower(LiveTable):
     """A live table that is fed with the valid vehicle reports of the stream."""
 
+    input_schema = SNAPSHOT_ESSENTIALS
+
     def __init__(self, spark: SparkSession, name: str, cleaning: CleaningRules = CleaningRules()):
         super().__init__(spark, name)
         self.cleaning = cleaning
@@ -29,34 +31,31 @@ class AppendedPositions(ReportFollower):
 
     layout = POSITIONS
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return deduplicate(batch)
-
     def apply(self, batch: DataFrame) -> None:
-        if hours := touched_hours(batch, "position_at"):
-            insert_new(self.table, batch, POSITION_KEY, hours)
+        with cached(deduplicate(batch)) as positions:
+            if hours := touched_hours(positions, "position_at"):
+                self.store(positions, hours)
 
+    def store(self, positions: DataFrame, hours: list[int]) -> None:
+        """Take in the unique positions of a batch, which lie in ``hours``."""
+        insert_new(self.table, positions, POSITION_KEY, hours)
 
-class MergedPositions(ReportFollower):
+
+class MergedPositions(AppendedPositions):
     """The silver table, equal after every batch to a full rebuild from all that has arrived.
 
     New positions are appended. Only a better copy of a stored one, as a late file may bring, makes
     a date be written again.
     """
 
-    layout = POSITIONS
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return deduplicate(batch)
-
-    def apply(self, batch: DataFrame) -> None:
-        if not (hours := touched_hours(batch, "position_at")):
-            return
-        precedence = F.struct(*COPY_ORDER)
-        stored = self.table.read_hours(hours).select(*POSITION_KEY, precedence.alias("stored"))
-        better = join_nulls_equal(batch, stored, POSITION_KEY).where(precedence < F.col("stored"))
-        upsert(self.table, better.drop("stored"), POSITION_KEY)
-        insert_new(self.table, batch, POSITION_KEY, hours)
+    def store(self, positions: DataFrame, hours: list[int]) -> None:
+        if self.table.partitions(since=dates_of(hours)[0]):
+            rank = F.struct(*COPY_ORDER)
+            stored = self.table.read_hours(hours).select(*POSITION_KEY, rank.alias("stored"))
+            is_better = rank < F.col("stored")
+            better = join_nulls_equal(positions, stored, POSITION_KEY, "inner", is_better)
+            upsert(self.table, better.drop("stored"), POSITION_KEY)
+        super().store(positions, hours)
 
 
 class LatestPositions(ReportFollower):
@@ -90,7 +89,8 @@ class LatestPositions(ReportFollower):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        upsert(self.table, batch, ["vehicle"])
+        with cached(batch):
+            upsert(self.table, batch, ["vehicle"])
 
     def read(self) -> DataFrame:
         return super().read().drop("shard")

@@ -1,7 +1,9 @@
 """Live tables of trips and of the statistics that follow from them."""
 
 import math
+from abc import abstractmethod
 from collections.abc import Sequence
+from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +22,20 @@ from ridetime.functions.instants import (
     wall_clock,
 )
 from ridetime.jobs.gold import STATS, TRIPS
-from ridetime.operators.cleaning import deduplicate
+from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
-from ridetime.operators.relations import join_nulls_equal
+from ridetime.operators.relations import broadcast_if_small, cached, is_among, join_nulls_equal
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.tables import Layout, dates_of
-from ridetime.streaming.merges import touched_hours, widened
+from ridetime.streaming.merges import widened
 from ridetime.streaming.positions import ReportFollower
 
 REPORT_LOG = Layout(
-    "Working table: every valid report so far, copies included.",
+    "Working table: every valid report so far, copies included, by the batch that delivered it.",
     "line string, direction int, vehicle string, position_at timestamp, "
-    "lat double, lon double, run_at timestamp",
+    "lat double, lon double, run_at timestamp, delivery bigint",
     timed_by="position_at",
 )
 DAILY_HISTOGRAMS = Layout(
@@ -48,8 +50,6 @@ SLIDING_WINDOWS = Layout(
     timed_by="window_start",
 )
 
-_TRACK_HOUR = (*TRACK, "hour")
-
 
 class ZoneFollower(ReportFollower):
     """A live table derived from zone sightings, which late files may revise.
@@ -73,14 +73,24 @@ class ZoneFollower(ReportFollower):
         self.reports = self._open(f"{name}_reports", REPORT_LOG)
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
-        return super().changes(snapshots).select(*self.reports.columns)
+        return super().changes(snapshots).select(*POINT_COLUMNS, "run_at")
+
+    def apply(self, batch: DataFrame) -> None:
+        # A backlog can be of any size, so it is read back from the log instead of being cached.
+        delivery = F.lit(randbits(63))
+        if hours := self.reports.log(batch.withColumn("delivery", delivery)):
+            self.revise(self.reports.read_hours(hours).where(F.col("delivery") == delivery), hours)
+
+    @abstractmethod
+    def revise(self, arrived: DataFrame, hours: list[int]) -> None:
+        """Derive again what the reports that just ``arrived``, in ``hours``, may have changed."""
 
 
 class LiveTrips(ZoneFollower):
     """The trips table, with rides added, corrected and withdrawn as their positions arrive.
 
     A position can only change trips of its own track that departed at most one ride's length
-    before it. Those hours of those tracks are derived again, and everything else stays.
+    before it. That stretch of each track is derived again, and everything else stays.
     """
 
     layout = TRIPS
@@ -90,28 +100,30 @@ class LiveTrips(ZoneFollower):
         """How many hours on the clock the two ends of a ride can be apart."""
         return math.ceil(self.riding.max_ride / HOUR)
 
-    def apply(self, batch: DataFrame) -> None:
-        if not (hours := touched_hours(batch, "position_at")):
-            return
-        self.reports.append(batch)
-
-        reach = self.reach_hours
-        changed = _with_hour(batch, "position_at").select(*_TRACK_HOUR).distinct()
-        logged = self.reports.read_hours(widened(hours, reach, reach))
-        needed = _around(changed, reach, reach)
-        context = _in_track_hours(logged, "position_at", needed, "left_semi")
-        derived = find_trips(deduplicate(context), self.zones, self.riding)
-
-        departures = widened(hours, before=reach)
-        revised, dates = _around(changed, reach, 0), dates_of(departures)
-        fresh = _in_track_hours(derived, "departed_at", revised, "left_semi")
-        unaffected = _in_track_hours(self.table.read(dates), "departed_at", revised, "left_anti")
-        self.table.rewrite(unaffected.unionByName(fresh), dates)
+    def revise(self, arrived: DataFrame, hours: list[int]) -> None:
+        departures = widened(hours, before=self.reach_hours)
+        dates = dates_of(departures)
+        logged = self.reports.read_hours(widened(departures, after=self.reach_hours))
+        stretches = arrived.groupBy(*TRACK).agg(
+            shift(F.min("position_at"), -self.riding.reach).alias("since"),
+            F.max("position_at").alias("until"),
+        )
+        with cached(stretches):
+            stretches = broadcast_if_small(stretches)
+            fresh = _mark_revised(self._derive(logged, stretches), stretches, departures)
+            stored = _mark_revised(self.table.read(dates), stretches, departures)
+            trips = stored.where("NOT revised").unionByName(fresh.where("revised"))
+            self.table.rewrite(trips, dates)
         self.trips_changed(departures)
 
     def trips_changed(self, departure_hours: list[int]) -> None:
         """Called after each batch with the hours of departure whose trips may have changed."""
 
+    def _derive(self, logged: DataFrame, stretches: DataFrame) -> DataFrame:
+        needed = F.col("position_at").between(F.col("since"), shift("until", self.riding.reach))
+        context = join_nulls_equal(logged, stretches, TRACK, "left_semi", needed)
+        return find_trips(deduplicate(context), self.zones, self.riding)
+
 
 class LiveTripStats(LiveTrips):
     """:class:`LiveTrips` with the ride-time statistics beside it, in ``<name>_stats``.
@@ -169,14 +181,12 @@ class LiveRideTimes(LiveTrips):
         return self.windows.read()
 
 
-def _with_hour(rows: DataFrame, at: str) -> DataFrame:
-    return rows.withColumn("hour", period_number(at, HOUR))
-
-
-def _around(track_hours: DataFrame, before: int, after: int) -> DataFrame:
-    hour = F.col("hour")
-    return track_hours.withColumn("hour", F.explode(F.sequence(hour - before, hour + after)))
-
-
-def _in_track_hours(rows: DataFrame, at: str, track_hours: DataFrame, how: str) -> DataFrame:
-    return join_nulls_equal(_with_hour(rows, at), track_hours, _TRACK_HOUR, how).drop("hour")
+def _mark_revised(trips: DataFrame, stretches: DataFrame, hours: list[int]) -> DataFrame:
+    """Add ``revised``: whether a trip departed in one of ``hours`` and in its track's stretch."""
+    in_stretch = F.col("departed_at").between(F.col("since"), F.col("until"))
+    revised = (in_stretch & is_among("hour", hours)).eqNullSafe(True)
+    return (
+        join_nulls_equal(trips, stretches, TRACK, "left")
+        .withColumn("hour", period_number("departed_at", HOUR))
+        .select(*trips.columns, revised.alias("revised"))
+    )

@@ -9,6 +9,7 @@ from ridetime.config import CleaningRules
 from ridetime.functions.instants import HOUR, QUARTER_HOUR, floor_to, period_number
 from ridetime.operators.cleaning import deduplicate, identified
 from ridetime.operators.geofence import containing_zones, sightings
+from ridetime.operators.relations import cached, is_among
 from ridetime.operators.sequences import event_sessions, sessions
 from ridetime.schemas import TRACK
 from ridetime.sources.tables import Layout, dates_of
@@ -41,18 +42,14 @@ class LiveVisits(ZoneFollower):
         timed_by="left_at",
     )
 
-    def apply(self, batch: DataFrame) -> None:
-        if not (hours := touched_hours(batch, "position_at")):
-            return
-        self.reports.append(batch)
-
+    def revise(self, arrived: DataFrame, hours: list[int]) -> None:
         # A visit that ended more than the visit gap before the batch's first hour is final.
         since = hours[0] - math.ceil(self.riding.visit_gap / HOUR)
         dates = self.table.partitions(since=dates_of([since])[0])
         stored, is_final = self.table.read(dates), period_number("left_at", HOUR) < since
 
         old_parts = stored.where(~is_final).select(*TRACK, "zone", F.inline("parts"))
-        parts = old_parts.where(~F.col("hour").isin(hours)).unionByName(self._derive_parts(hours))
+        parts = old_parts.where(~is_among("hour", hours)).unionByName(self._derive_parts(hours))
         self.table.rewrite(stored.where(is_final).unionByName(self._join_up(parts)), dates)
 
     def read(self) -> DataFrame:
@@ -102,13 +99,11 @@ class LiveZoneTraffic(ReportFollower):
         window_start = floor_to("position_at", QUARTER_HOUR)
         return inside.select("zone", window_start.alias("window_start"), "vehicle")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
-
     def apply(self, batch: DataFrame) -> None:
-        if not (hours := touched_hours(batch, "window_start")):
-            return
-        insert_new(self.presence, batch, self.presence.columns, hours)
+        with cached(batch.distinct()) as arrived:
+            if not (hours := touched_hours(arrived, "window_start")):
+                return
+            insert_new(self.presence, arrived, self.presence.columns, hours)
         dates = dates_of(hours)
         present = self.presence.read(dates).groupBy("zone", "window_start")
         self.table.replace(present.agg(F.count("*").alias("vehicles")), dates)

@@ -39,14 +39,14 @@ def test_iso_times_are_read_with_their_offset_and_else_as_utc(evaluate):
         "2019-02-05T12:00:00.0000019Z": at(0.000001),
         "2019-02-05": at(-12 * 3600),
     }
-    assert evaluate(instants.parse_instant(F.col("x")), "string", expected) == expected
+    assert evaluate(instants.parse_instant("x"), "string", expected) == expected
 
 
 def test_anything_else_is_no_time(evaluate):
     junk = [None, "", "n/a", "now", "2019", "12:30:00", "1549368000", "2019-02-30T12:00:00Z"]
     junk += ["2019-02-05T25:00:00Z", "2019-02-05T12:00:00 PST", "2019-02-05T12:00:00Zx"]
     junk += ["2019-2-5T12:00:00.0Z", " 019-02-05T12:00:00Z", "2019-02-05T12:00:0 Z"]
-    assert evaluate(instants.parse_instant(F.col("x")), "string", junk) == dict.fromkeys(junk)
+    assert evaluate(instants.parse_instant("x"), "string", junk) == dict.fromkeys(junk)
 
 
 def test_instants_are_written_as_python_writes_them(evaluate):
