@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 import ridetime
 from ridetime.cli.commands import COMMANDS
 from ridetime.cli.options import add_options
+from ridetime.config import SESSION_SETTINGS
 from ridetime.sources.tables import open_database
 
 
@@ -17,7 +18,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("ridetime").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"ridetime {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ridetime {args.command}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     for name, location in args.attach:
         open_database(spark, name, location)
     COMMANDS[args.command].run(spark, args)

@@ -2,13 +2,21 @@
 
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetime.cli.options import CLEANING, RIDING, ZONES, cleaning_from, riding_from, zones_from
+from ridetime.cli.options import (
+    CLEANING,
+    RIDING,
+    ZONES,
+    cleaning_from,
+    instant_from,
+    riding_from,
+    zones_from,
+)
+from ridetime.functions.instants import HOUR, wall_clock
 from ridetime.jobs import (
     bronze,
     code_history,
@@ -24,6 +32,7 @@ from ridetime.jobs import (
 )
 from ridetime.models import remaining_time, ride_time
 from ridetime.operators.lookups import typical_ride_lookup
+from ridetime.operators.relations import literal_rows
 from ridetime.plans.catalog import named_queries
 from ridetime.plans.inputs import Inputs
 from ridetime.schemas import INPUT_TABLES
@@ -90,7 +99,7 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "daily",
-    *("--bucket", "--prefix", "--root", "--database", "--last-task"),
+    *("--bucket", "--prefix", "--root", "--database", "--last-task", "--incremental"),
     *ZONES,
     *CLEANING,
     *RIDING,
@@ -99,15 +108,15 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     """Run sync, bronze, silver and gold in order."""
     storage, zones = daily.Storage(args.root, args.database), zones_from(spark, args)
     rules = cleaning_from(args), riding_from(args)
-    daily.refresh(spark, args.bucket, storage, zones, args.prefix, *rules, args.last_task)
+    how = {"last_task": args.last_task, "incremental": args.incremental}
+    daily.refresh(spark, args.bucket, storage, zones, args.prefix, *rules, **how)
 
 
 @_command("how-long", "trip", "--stats", "--at", "--time-zone")
 def _how_long(spark: SparkSession, args: Namespace) -> None:
     """Say how long a ride takes, typically and on a bad day."""
-    at = args.at or datetime.now(UTC)
-    asked_at = at.replace(tzinfo=at.tzinfo or ZoneInfo(args.time_zone))
-    request = spark.createDataFrame([(1, asked_at, args.trip)], INPUT_TABLES["ride_requests"])
+    asked_at = instant_from(args)
+    request = literal_rows(spark, [(1, asked_at, args.trip)], INPUT_TABLES["ride_requests"])
     stats = Table.existing(spark, args.stats, gold.STATS).read()
     typical_ride_lookup(request, stats, args.time_zone).drop("request_id").show()
 
@@ -179,6 +188,29 @@ def _train_remaining_time(spark: SparkSession, args: Namespace) -> None:
     remaining_time.train(examples, zones, args.table, rules)
 
 
+@_command(
+    "predict-ride-time", "trip", "--line", "--direction", "--at", "--model", "--trips", *RIDING
+)
+def _predict_ride_time(spark: SparkSession, args: Namespace) -> None:
+    """Predict how long a ride will take, given the rides that have just ended."""
+    at, rules = instant_from(args), riding_from(args)
+    schema = "trip string, line string, direction int, departed_at timestamp"
+    departure = literal_rows(spark, [(args.trip, args.line, args.direction, at)], schema)
+    departure = departure.withColumn("departed_local", wall_clock("departed_at", rules.time_zone))
+    hours = _hours(at - ride_time.MEMORY - rules.reach, at)
+    recent = Table.existing(spark, args.trips, gold.TRIPS).read_hours(hours)
+    ride_time.predict(departure, recent, args.model, rules).drop("departed_at").show()
+
+
+@_command("arrivals", "--silver", "--model", "--at", "--output", *ZONES, *RIDING)
+def _arrivals(spark: SparkSession, args: Namespace) -> None:
+    """List the buses that are on their way, and when each is expected to arrive."""
+    now, zones, rules = instant_from(args), zones_from(spark, args), riding_from(args)
+    hours = _hours(now - rules.reach - HOUR, now)
+    recent = Table.existing(spark, args.silver, silver.POSITIONS).read_hours(hours)
+    _deliver(remaining_time.expected_arrivals(recent, now, zones, args.model, rules), args)
+
+
 @_command(
     "follow",
     *("kind", "--snapshots", "--checkpoint", "--table", "--every", "--max-batch-bytes"),
@@ -212,6 +244,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _hours(start: datetime, end: datetime) -> range:
+    return range(int(start.timestamp() // 3600), int(end.timestamp() // 3600) + 1)
+
+
 def _bronze_table(spark: SparkSession, args: Namespace) -> Table:
     return Table.existing(spark, args.bronze, bronze.SNAPSHOTS)
 

@@ -2,7 +2,8 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,9 @@ _OPTIONS = {
     "--spikes": {"help": "table for the removed positions"},
     "--trips": {"help": "table of trips"},
     "--stats": {"help": "table of ride-time statistics"},
+    "--model": {"help": "table of a trained model"},
+    "--line": {"help": "public name of the line", "default": None},
+    "--direction": {"help": "direction on the bus's sign", "type": int, "default": None},
     "--zones": {
         "help": "table, .json or .parquet file of zones, one of which is 'home'",
         "default": "geo_zones",
@@ -55,6 +59,11 @@ _OPTIONS = {
     "--first": {"help": "first UTC date", "type": date.fromisoformat},
     "--last": {"help": "last UTC date, inclusive", "type": date.fromisoformat},
     "--last-task": {"choices": daily.TASKS, "default": daily.TASKS[-1]},
+    "--incremental": {
+        "help": "merge new snapshots into silver and gold in place of rebuilding them",
+        "action": "store_true",
+        "default": False,
+    },
     "--watch-list": {
         "help": "use this feed's JSON watch-list in place of the table watched_routes",
         "nargs": 2,
@@ -65,7 +74,7 @@ _OPTIONS = {
     "--every": {"help": "keep running, with a batch every so often ('1 minute')", "default": None},
     "--max-batch-bytes": {"help": "cut a backlog into batches", "type": int, "default": None},
     "--at": {
-        "help": "time of departure, local unless it has an offset; by default now",
+        "help": "time to ask about, local unless it has an offset; by default now",
         "type": datetime.fromisoformat,
         "default": None,
     },
@@ -96,6 +105,12 @@ def zones_from(spark: SparkSession, args: Namespace) -> list[Zone]:
     return ride_zones(read_zones(spark, args.zones), park)
 
 
+def instant_from(args: Namespace) -> datetime:
+    """The time that ``--at`` and ``--time-zone`` give."""
+    at = args.at or datetime.now(UTC)
+    return at.replace(tzinfo=at.tzinfo or ZoneInfo(args.time_zone)).astimezone(UTC)
+
+
 def cleaning_from(args: Namespace) -> CleaningRules:
     """The rules that the options ``CLEANING`` give."""
     return CleaningRules(

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from ridetime.config import RAW_PREFIX, CleaningRules, RideRules, Zone
 from ridetime.jobs import bronze, gold, silver, sync
 from ridetime.sources.lease import exclusive_run
 from ridetime.sources.tables import Table, open_database
+from ridetime.streaming.live import LiveTable, bronze_stream
+from ridetime.streaming.positions import MergedPositions
+from ridetime.streaming.trips import LiveTripStats
 
 TASKS = ("sync", "bronze", "silver", "gold")
 
@@ -24,9 +27,8 @@ class Storage:
     def landing(self) -> str:
         return f"{self.root}/landing"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/bronze"
+    def checkpoint(self, task: str) -> str:
+        return f"{self.root}/checkpoints/{task}"
 
     @property
     def claims(self) -> str:
@@ -58,24 +60,42 @@ def refresh(
     cleaning: CleaningRules = CleaningRules(),
     riding: RideRules = RideRules(),
     last_task: str = TASKS[-1],
+    incremental: bool = False,
 ) -> dict[str, object]:
     """Run the tasks in order, up to ``last_task``, and return what each reports.
 
     A task that fails ends the run. Tasks share nothing but what they store, so the next run simply
     starts from the top: it copies and loads only what is new, and rebuilds the rest.
+
+    An ``incremental`` run rebuilds nothing. Silver and gold take in the bronze rows that they
+    haven't seen and report their sizes. The tables come out the same, as long as zones and rules
+    stay as they are.
     """
 
-    def build_silver() -> silver.SilverReport:
+    def load_bronze() -> int:
+        return bronze.ingest(spark, storage.landing, storage.checkpoint("bronze"), storage.bronze)
+
+    def catch_up(task: str, live: LiveTable) -> int:
+        snapshots = bronze_stream(spark, storage.bronze)
+        live.start(snapshots, storage.checkpoint(task)).awaitTermination()
+        return live.read().count()
+
+    def build_silver() -> silver.SilverReport | int:
+        if incremental:
+            return catch_up("silver", MergedPositions(spark, storage.silver, cleaning))
         snapshots = Table.existing(spark, storage.bronze, bronze.SNAPSHOTS).read()
         return silver.rebuild(snapshots, storage.silver, cleaning)
 
-    def build_gold() -> list:
+    def build_gold() -> list[Row] | int:
+        if incremental:
+            trips = LiveTripStats(spark, storage.trips, zones, cleaning, riding, storage.stats)
+            return catch_up("gold", trips)
         gold.rebuild_trips(spark, storage.silver, storage.trips, zones, riding)
         return gold.rebuild_stats(spark, storage.trips, storage.stats)
 
     tasks = {
         "sync": lambda: sync.mirror(spark, bucket, storage.landing, prefix),
-        "bronze": lambda: bronze.ingest(spark, storage.landing, storage.checkpoint, storage.bronze),
+        "bronze": load_bronze,
         "silver": build_silver,
         "gold": build_gold,
     }

@@ -4,6 +4,7 @@ The distance still to go says most, and the pace of the ride so far most of the
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from ridetime.config import RideRules, Zone
 from ridetime.functions.instants import MINUTE, elapsed_minutes, time_of_week, wall_clock
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
-from ridetime.operators.cleaning import POINT_COLUMNS
+from ridetime.operators.cleaning import POINT_COLUMNS, identified
 from ridetime.operators.geofence import beyond_rim_m
-from ridetime.operators.trips import ride_steps
-from ridetime.schemas import BUCKET
+from ridetime.operators.trips import ride_steps, unfinished_rides
+from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.scratch import stored_copy
 from ridetime.sources.tables import Layout, Table
 
@@ -70,6 +71,28 @@ def predict(
     return expected.select(*buses.columns, minutes.alias("predicted_minutes"))
 
 
+def expected_arrivals(
+    positions: DataFrame,
+    now: datetime,
+    zones: Sequence[Zone],
+    table: str,
+    rules: RideRules = RideRules(),
+    max_silence: timedelta = timedelta(minutes=5),
+) -> DataFrame:
+    """The buses that were on their way at ``now``, and when the model expects each to arrive."""
+    at = F.col("position_at")
+    recent = identified(positions).where(at.between(now - max_silence - rules.reach, now))
+    under_way = unfinished_rides(recent, zones, rules).where(at >= now - max_silence)
+    to_go = F.rint(F.col("predicted_minutes") * 60).cast("bigint")
+    return predict(under_way, zones, table, rules).select(
+        "trip",
+        *TRACK,
+        "departed_at",
+        at.alias("last_seen_at"),
+        F.timestamp_seconds(F.unix_seconds(at) + to_go).alias("expected_at"),
+    )
+
+
 def _with_features(buses: DataFrame, zones: Sequence[Zone], rules: RideRules) -> DataFrame:
     minutes_so_far = elapsed_minutes("departed_at", "position_at") + _HEAD_START_MINUTES
     pace = minutes_so_far / (beyond_rim_m(zones, "origin") + _HEAD_START_M)

@@ -13,6 +13,7 @@ from ridetime.config import RideRules
 from ridetime.functions.instants import HOUR, MINUTE
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
 from ridetime.operators.lookups import with_recent_arrivals
+from ridetime.operators.relations import literal_rows
 from ridetime.operators.ride_stats import with_calendar
 from ridetime.schemas import BUCKET
 from ridetime.sources.scratch import cut_lineage
@@ -35,6 +36,8 @@ WEIGHTS = Layout(
 
 # For each condition: what a finished ride must share with the departing one, and how recent it is.
 _CONDITIONS = {"trip_delay": ("trip", HOUR), "line_delay": ("line", 3 * HOUR)}
+# How long before a departure a ride can have arrived and still bear on its prediction.
+MEMORY = max(window for _, window in _CONDITIONS.values())
 # In log units; anything beyond is a false ride rather than traffic.
 _MAX_DELAY = 400
 # A few rides are weak evidence, so their delay is averaged with this many on time.
@@ -53,7 +56,7 @@ def train(trips: DataFrame, table: str) -> None:
         rides = _with_delay(trips, effects)
         weights = _fit_weights(_with_conditions(rides, rides))
     effects.store(Table.open(spark, table, EFFECTS))
-    rows = spark.createDataFrame(list(zip(_CONDITIONS, weights)), WEIGHTS.columns)
+    rows = literal_rows(spark, zip(_CONDITIONS, weights), WEIGHTS.columns)
     Table.open(spark, f"{table}_weights", WEIGHTS).replace(rows)
 
 

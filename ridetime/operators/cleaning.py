@@ -124,6 +124,11 @@ def track_points(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -
     return deduplicate(reports).drop("run_at")
 
 
+def position_keys(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The track and time of :func:`clean_positions`. No copy has to win, so nothing is sorted."""
+    return valid_reports(snapshots, rules).selectExpr(*POSITION_KEY).distinct()
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """Rows with a vehicle id. The others mix many buses into one track."""
     return rows.where("vehicle IS NOT NULL")

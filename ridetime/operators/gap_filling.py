@@ -1,14 +1,14 @@
 """Positions for the minutes that a track missed, on the path that the buses of its route take.
 
 A route's path is learnt as *waypoints*: the mean position in each small map cell that several of
-its buses were seen in. A gap is divided into short *stretches*, and crossed through the waypoint of
-each stretch that takes the least detour. Candidates come from an equi-join on route and on the map
-tiles along the gap, so its length bounds their number.
+its buses were seen in. A gap is divided into short *stretches*, and crossed through the waypoint
+that fits each stretch best. Candidates come from an equi-join on route and on the map tiles along
+the gap, so its length bounds their number.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.config import MotionRules
@@ -25,9 +25,12 @@ _ROUTE = ("line", "direction")
 _CELLS_PER_DEGREE = 1000
 _TILES_PER_DEGREE = 100
 _TILES_PER_ROW = 360 * _TILES_PER_DEGREE
+_NO_TILE = 2**62
 # The tiles of a gap are those around points this far apart on the straight line across it.
 _PROBE_SPACING_M = 500
 _STRETCH_M = 150
+# A metre of detour counts as much against a waypoint as lying this many metres too early or late.
+_DETOUR_PENALTY = 0.25
 
 
 def fill_gaps(
@@ -48,17 +51,19 @@ def fill_gaps(
 
     minute_at = period_start(F.col("minute"), MINUTE)
     at = shift(minute_at, MINUTE / 2)
+    covered_mm = F.floor(F.col("gap_mm") * (elapsed_micros("prev_at", at) / F.col("step_micros")))
     return (
-        _with_legs(dealt_out(gaps, *POSITION_KEY), route_waypoints(positions), rules)
+        _legs(dealt_out(gaps, *POSITION_KEY), route_waypoints(positions), rules)
         .withColumn("minute", F.explode(F.sequence(first_missed, last_missed)))
-        .withColumn("place", _walk(elapsed_micros("prev_at", at) / F.col("step_micros")))
+        .withColumn("share", (covered_mm - F.col("start_mm")) / F.col("leg_mm"))
+        .where("share >= 0 AND share < 1")
         .select(
             *TRACK,
             minute_at.alias("minute_at"),
             at.alias("position_at"),
-            "place.lat",
-            "place.lon",
-            "method",
+            F.expr("from_lat + share * (to_lat - from_lat) AS lat"),
+            F.expr("from_lon + share * (to_lon - from_lon) AS lon"),
+            F.expr("if(leg_mm < gap_mm, 'route', 'straight') AS method"),
             F.col("prev_at").alias("gap_start"),
             F.col("position_at").alias("gap_end"),
         )
@@ -81,45 +86,49 @@ def route_waypoints(positions: DataFrame) -> DataFrame:
     )
 
 
-def _with_legs(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
-    """Add ``method`` and ``legs``: the way across each gap, from waypoint to waypoint."""
+def _legs(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
+    """The way across each gap, a row per leg: its ends, its length and where on the way it starts.
 
-    def leg(start: Column, end: Column) -> Column:
-        north, east = ((end[axis] - start[axis]).alias(axis) for axis in ("lat", "lon"))
-        metres = METRES_PER_DEGREE * F.hypot(north, east * F.cos(F.radians(start["lat"])))
-        return F.struct(metres.alias("metres"), north, east)
-
-    best = F.struct(*[F.min_by(f"way_{axis}", "by_way_m").alias(axis) for axis in ("lat", "lon")])
-    found = F.when(F.col("stretch").isNotNull(), F.struct("stretch", "best"))
-    start = F.array(F.struct(F.col("prev_lat").alias("lat"), F.col("prev_lon").alias("lon")))
-    end = F.array(F.struct("lat", "lon"))
+    Lengths are whole millimetres and never 0, so every point of the way lies on exactly one leg.
+    """
+    axes = ("lat", "lon")
+    in_order = Window.partitionBy("position_at", *TRACK).orderBy(F.asc_nulls_last("stretch"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = [F.coalesce(F.min_by(f"way_{c}", "misfit"), c).alias(f"to_{c}") for c in axes]
+    starts = {f"from_{c}": F.coalesce(F.lag(f"to_{c}").over(in_order), f"prev_{c}") for c in axes}
+    leg_mm = F.floor(nearby_m("from_lat", "from_lon", "to_lat", "to_lon") * 1000) + 1
     return (
         _candidates(gaps, waypoints, rules)
-        .groupBy(*gaps.columns, "stretch")
-        .agg(best.alias("best"))
-        .groupBy("position_at", *gaps.drop("position_at").columns)
-        .agg(F.sort_array(F.collect_list(found))["best"].alias("via"))
-        .withColumn("method", F.when(F.size("via") > 0, "route").otherwise("straight"))
-        .withColumn("legs", F.zip_with(F.concat(start, "via"), F.concat("via", end), leg))
+        .groupBy(*gaps.drop("step_m").columns, "stretch")
+        .agg(*ends)
+        .withColumns(starts)
+        .withColumn("leg_mm", leg_mm)
+        .withColumn("start_mm", F.sum("leg_mm").over(so_far) - F.col("leg_mm"))
+        .withColumn("gap_mm", F.sum("leg_mm").over(whole))
     )
 
 
 def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
-    """Each gap with the waypoints between its ends that can be passed in time, or with nulls.
+    """Each gap with the waypoints between its ends that can be passed in time.
 
-    ``by_way_m`` is the length of the gap through the waypoint, which lies in its ``stretch``.
+    A waypoint's ``misfit`` grows with its detour and its distance from the middle of its
+    ``stretch``. Every gap also has a row without a waypoint, which stands for its end.
     """
     before = nearby_m("prev_lat", "prev_lon", "way_lat", "way_lon")
     after = nearby_m("lat", "lon", "way_lat", "way_lon")
     is_between = F.greatest(before, after) < F.col("step_m")
     is_drivable = speed_kmh(before + after, F.col("step_micros")) <= rules.max_speed_kmh
     progress_m = F.col("step_m") * before / (before + after)
+    off_middle_m = F.abs(F.col("progress_m") - (F.col("stretch") + 0.5) * _STRETCH_M)
 
     filed = lookup_table(waypoints.withColumn("tile", _tile(F.col("way_lat"), F.col("way_lon"))))
-    crossing = gaps.withColumn("tile", F.explode(_tiles_along_gap()))
+    crossing = gaps.withColumn("tile", F.explode(F.array_append(_tiles_along_gap(), _NO_TILE)))
     joined = join_nulls_equal(crossing, filed, [*_ROUTE, "tile"], "left", is_between, is_drivable)
-    return joined.withColumns(
-        {"by_way_m": before + after, "stretch": F.floor(progress_m / _STRETCH_M)}
+    return (
+        joined.withColumns({"progress_m": progress_m, "detour_m": before + after - F.col("step_m")})
+        .withColumn("stretch", F.floor(F.col("progress_m") / _STRETCH_M))
+        .withColumn("misfit", off_middle_m + _DETOUR_PENALTY * F.col("detour_m"))
     )
 
 
@@ -140,17 +149,3 @@ def _tiles_along_gap() -> Column:
 
     tiles = F.array_distinct(F.transform(F.sequence(F.lit(0), probes), passed))
     return F.array_distinct(F.flatten(F.transform(tiles, around)))
-
-
-def _walk(share: Column) -> Column:
-    """``lat`` and ``lon`` after following a gap's ``legs`` for a share of their length."""
-
-    def advance(here: Column, leg: Column) -> Column:
-        covered = F.least(here["to_go"], leg["metres"])
-        part = F.coalesce(F.try_divide(covered, leg["metres"]), F.lit(0))
-        moved = [(here[axis] + part * leg[axis]).alias(axis) for axis in ("lat", "lon")]
-        return F.struct(*moved, (here["to_go"] - covered).alias("to_go"))
-
-    to_go = share * F.aggregate("legs.metres", F.lit(0.0), lambda total, metres: total + metres)
-    start = F.struct(*[F.col(f"prev_{c}").alias(c) for c in ("lat", "lon")], to_go.alias("to_go"))
-    return F.aggregate("legs", start, advance)

@@ -10,9 +10,9 @@ from ridetime.functions.instants import elapsed_micros, elapsed_seconds, micros,
 from ridetime.operators.cleaning import (
     drop_failed_polls,
     explode_reports,
+    position_keys,
     rejection_reason,
     report_age_micros,
-    valid_reports,
 )
 from ridetime.operators.quantiles import integer_quantiles
 from ridetime.operators.relations import join_nulls_equal
@@ -30,7 +30,7 @@ def raw_counts(snapshots: DataFrame) -> DataFrame:
 
 def cleaning_yield(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """:func:`raw_counts` and the number of ``silver_positions`` that survive cleaning."""
-    kept = valid_reports(snapshots, rules).select(*POSITION_KEY).distinct().agg(F.count("*"))
+    kept = position_keys(snapshots, rules).agg(F.count("*"))
     return raw_counts(snapshots).select("*", kept.scalar().alias("silver_positions"))
 
 

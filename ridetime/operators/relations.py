@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -96,6 +96,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few given rows. They go over Arrow, as a plain list would start a Python task per core."""
+    target = to_arrow_schema(DataType.fromDDL(schema))
+    named = [dict(zip(target.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, target), schema)
+
+
 def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row by the tuples that ``expand(*row)`` yields, over Arrow.
 

@@ -89,6 +89,44 @@ def confidence_limits(trips: DataFrame, pcts: Sequence[int] = (50, 90)) -> DataF
     )
 
 
+def adjust_for_unfinished(
+    trips: DataFrame, unfinished: DataFrame, pcts: Sequence[int] = (50, 90)
+) -> DataFrame:
+    """Each trip's percentiles beside those that also take the ``unfinished`` rides into account.
+
+    A long ride is more likely to be cut off by a pause in collection, so finished rides alone look
+    too fast. An unfinished ride says that it took longer than its ``minutes_seen``, and the
+    Kaplan-Meier estimator uses just that. An adjusted percentile is null if too few rides finished.
+    """
+    ends = trips.selectExpr("trip", "ride_minutes", "true AS arrived").unionByName(
+        unfinished.selectExpr("trip", "minutes_seen AS ride_minutes", "false AS arrived")
+    )
+    histogram = ends.groupBy("trip", "ride_minutes").agg(
+        F.count_if("arrived").alias("trips"), F.count("*").alias("ended")
+    )
+    by_trip = Window.partitionBy("trip")
+    under_way = F.sum("ended").over(by_trip.orderBy(F.desc("ride_minutes")))
+    # Rounded, so that a product which is exactly a half counts as one.
+    still_riding = F.round(F.product("going_on").over(by_trip.orderBy("ride_minutes")) * 100, 9)
+
+    def percentiles(pct: int) -> list[Column]:
+        adjusted = F.min(F.when(F.col("still_riding") <= 100 - pct, F.col("ride_minutes")))
+        plain = value_at_rank("ride_minutes", quantile_rank(pct))
+        return [plain.alias(f"p{pct}_minutes"), adjusted.alias(f"adjusted_p{pct}_minutes")]
+
+    return (
+        with_ranks(histogram, ["trip"], "ride_minutes", "trips")
+        .withColumn("going_on", 1 - F.col("trips") / under_way)
+        .withColumn("still_riding", still_riding)
+        .groupBy("trip")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum(F.col("ended") - F.col("trips")).alias("unfinished"),
+            *[column for pct in pcts for column in percentiles(pct)],
+        )
+    )
+
+
 def line_ranking(trips: DataFrame) -> DataFrame:
     """Each line's ride times beside the median of all lines, ranked from the fastest.
 

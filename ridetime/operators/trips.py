@@ -6,7 +6,7 @@ found from the sightings directly, in one pass and without building visits.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetime.config import RideRules, Zone
@@ -81,6 +81,41 @@ def lost_rides(seen: DataFrame, rules: RideRules = RideRules()) -> DataFrame:
     )
 
 
+def unfinished_rides(
+    positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
+) -> DataFrame:
+    """The last position of each bus that set out for the other of two zones and wasn't seen again.
+
+    It lies outside the zones and nearer to the ``destination`` than the departure did, and the
+    track has nothing after it for as long as the ride could have lasted. Among the latest positions
+    these are the buses under way. ``minutes_seen`` is rounded like the minutes of a ride.
+    """
+    order = _track_order()
+    sighting = F.when(F.col("zone").isNotNull(), F.struct("zone", "position_at", "lat", "lon", OWN))
+    others = [F.when(F.col("origin") != zone.name, zone.name) for zone in zones]
+    seconds, limit = elapsed_seconds("departed_at", "position_at"), rules.max_ride.total_seconds()
+    goes_on = (elapsed_seconds("departed_at", "next_at") <= limit).eqNullSafe(True)
+    is_last = (seconds <= limit) & ~goes_on
+    left_m = beyond_rim_m(zones, "destination")
+    return (
+        _sliced_for_rides(positions, zones, rules)
+        .withColumn("start", F.last(sighting, ignorenulls=True).over(order))
+        .withColumn("next_at", F.lead("position_at").over(order))
+        .where(f"zone IS NULL AND start.{OWN}")
+        .withColumns({"origin": F.col("start.zone"), "departed_at": F.col("start.position_at")})
+        .withColumn("destination", F.coalesce(*others))
+        .where(is_last & (left_m < beyond_rim_m(zones, "destination", "start.lat", "start.lon")))
+        .select(
+            trip_label("origin", "destination").alias("trip"),
+            *POINT_COLUMNS,
+            "origin",
+            "destination",
+            "departed_at",
+            ride_minutes(seconds).alias("minutes_seen"),
+        )
+    )
+
+
 def ride_steps(
     positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
 ) -> DataFrame:
@@ -177,8 +212,12 @@ def _sliced_for_rides(positions: DataFrame, zones: Sequence[Zone], rules: RideRu
     return slices_with_margins(labelled, "position_at", after=rules.reach)
 
 
+def _track_order() -> WindowSpec:
+    return Window.partitionBy("vehicle", SLICE, "line", "direction").orderBy("position_at")
+
+
 def _steps(sliced: DataFrame, rules: RideRules, carry: Sequence[str] = ()) -> DataFrame:
-    order = Window.partitionBy("vehicle", SLICE, "line", "direction").orderBy("position_at")
+    order = _track_order()
     sighting = F.when(F.col("zone").isNotNull(), F.struct("zone", "position_at", OWN))
     linked = sliced.withColumn("sighting", sighting).withColumns(
         {

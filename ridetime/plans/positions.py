@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetime.jobs import quarantine, silver, summaries
-from ridetime.operators import gap_filling, quality, smoothing, tracks
+from ridetime.operators import cleaning, gap_filling, quality, smoothing, tracks
 from ridetime.plans.inputs import Inputs, scratch_table
 from ridetime.sources.scratch import stored_copy
 from ridetime.sources.tables import Table
@@ -97,5 +97,6 @@ def speed_grid(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_vehicles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily sketches of each line's buses; returns the estimates merged from them."""
     table = scratch_table(spark, "fleet_summaries")
-    summaries.store_fleet_summaries(Inputs(spark, folder).points(), table)
+    positions = cleaning.position_keys(Inputs(spark, folder).snapshots())
+    summaries.store_fleet_summaries(positions, table)
     return summaries.distinct_vehicles(spark, table)

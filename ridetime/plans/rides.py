@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetime.jobs import gold, silver, summaries
 from ridetime.operators import lookups, ride_stats, sensitivity, trips
 from ridetime.plans.inputs import Inputs, scratch_table
+from ridetime.schemas import TRACK
 from ridetime.sources.tables import Table, scratch_database
 
 
@@ -53,6 +54,23 @@ def lost_rides(spark: SparkSession, folder: str) -> DataFrame:
     return trips.lost_rides(Inputs(spark, folder).sightings())
 
 
+def unfinished_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides that were under way when their track fell silent, and for how long they were seen."""
+    data = Inputs(spark, folder)
+    last_seen = trips.unfinished_rides(data.points(), data.zones)
+    return last_seen.selectExpr(
+        "trip", *TRACK, "departed_at", "position_at AS last_seen_at", "minutes_seen"
+    )
+
+
+def unfinished_ride_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How much longer rides take than the finished ones alone suggest."""
+    data = Inputs(spark, folder)
+    points = data.points()
+    finished = trips.find_trips(points, data.zones)
+    return ride_stats.adjust_for_unfinished(finished, trips.unfinished_rides(points, data.zones))
+
+
 def zone_radius_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the rides depend on the size of the zones."""
     data = Inputs(spark, folder)

@@ -36,6 +36,13 @@ class SharedPath:
         paths = sorted(entry.getPath().toString() for entry in entries)
         return [SharedPath(self._spark, path) for path in paths]
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number of files below this folder and their total size; zeros if there is none."""
+        if not self.exists():
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def age_seconds(self) -> float:
         return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
 

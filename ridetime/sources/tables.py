@@ -30,6 +30,8 @@ UTC_DATE = "utc_date"
 # Rows whose time is null, such as periods that are still open, are filed under this date.
 UNDATED = "9999-12-31"
 
+_SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -169,6 +171,17 @@ class Table:
         (entry / "ready").remove()
         entry.remove()
 
+    def compact(self, partitions: Iterable[str], max_small_files: int = 100) -> list[str]:
+        """Write those of ``partitions`` again that are made of many small files; returns them."""
+
+        def is_fragmented(value: str) -> bool:
+            files, size = (self._location / f"{self.layout.partition}={value}").files_and_bytes()
+            return files > max_small_files and size < files * _SMALL_FILE_BYTES
+
+        if fragmented := list(filter(is_fragmented, partitions)):
+            self.rewrite(self.read(fragmented), fragmented)
+        return fragmented
+
     def recover(self) -> None:
         """Show what an interrupted write has stored, and finish an interrupted :meth:`rewrite`."""
         self._register_partitions()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ridetime.functions.instants import HOUR, period_number
 from ridetime.operators.relations import join_nulls_equal
-from ridetime.sources.tables import Table
+from ridetime.sources.tables import Table, dates_of
 
 
 def touched_hours(rows: DataFrame, at: str) -> list[int]:
@@ -23,6 +23,16 @@ def insert_new(table: Table, rows: DataFrame, key: Sequence[str], hours: Collect
     """Append the ``rows`` whose key the table lacks. They are unique and lie in ``hours``."""
     stored = table.read_hours(hours).select(*key)
     table.append(join_nulls_equal(rows, stored, key, "left_anti"))
+    compact_past_dates(table, hours)
+
+
+def compact_past_dates(table: Table, hours: Collection[int]) -> None:
+    """Merge the small files that batches leave behind, once a date has stopped filling up.
+
+    That is the date before the latest of a batch's ``hours``, and any that late files added to.
+    """
+    *past, _latest = dates_of([*hours, max(hours) - 24])
+    table.compact(past)
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

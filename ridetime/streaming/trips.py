@@ -3,24 +3,15 @@
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
-from secrets import randbits
+from datetime import datetime
+from uuid import uuid4
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules, RideRules, Zone
-from ridetime.functions.instants import (
-    DAY,
-    HOUR,
-    MINUTE,
-    floor_to,
-    period_number,
-    period_start,
-    shift,
-    time_of_week,
-    utc_date,
-    wall_clock,
-)
+from ridetime.functions.instants import DAY, HOUR, floor_to, period_number, shift, utc_date
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
@@ -29,13 +20,13 @@ from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.tables import Layout, dates_of
-from ridetime.streaming.merges import widened
+from ridetime.streaming.merges import compact_past_dates, widened
 from ridetime.streaming.positions import ReportFollower
 
 REPORT_LOG = Layout(
     "Working table: every valid report so far, copies included, by the batch that delivered it.",
     "line string, direction int, vehicle string, position_at timestamp, "
-    "lat double, lon double, run_at timestamp, delivery bigint",
+    "lat double, lon double, run_at timestamp, delivery string",
     timed_by="position_at",
 )
 DAILY_HISTOGRAMS = Layout(
@@ -77,9 +68,10 @@ class ZoneFollower(ReportFollower):
 
     def apply(self, batch: DataFrame) -> None:
         # A backlog can be of any size, so it is read back from the log instead of being cached.
-        delivery = F.lit(randbits(63))
+        delivery = F.lit(uuid4().hex[:8])
         if hours := self.reports.log(batch.withColumn("delivery", delivery)):
             self.revise(self.reports.read_hours(hours).where(F.col("delivery") == delivery), hours)
+            compact_past_dates(self.reports, hours)
 
     @abstractmethod
     def revise(self, arrived: DataFrame, hours: list[int]) -> None:
@@ -126,39 +118,39 @@ class LiveTrips(ZoneFollower):
 
 
 class LiveTripStats(LiveTrips):
-    """:class:`LiveTrips` with the ride-time statistics beside it, in ``<name>_stats``.
+    """:class:`LiveTrips` with the ride-time statistics beside it, by default in ``<name>_stats``.
 
     Percentiles are merged from daily histograms, so old trips are never read again.
     """
 
-    def _open_working_tables(self, name: str) -> None:
-        super()._open_working_tables(name)
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        zones: Sequence[Zone],
+        cleaning: CleaningRules = CleaningRules(),
+        riding: RideRules = RideRules(),
+        stats: str | None = None,
+    ):
+        super().__init__(spark, name, zones, cleaning, riding)
         self.histograms = self._open(f"{name}_histograms", DAILY_HISTOGRAMS)
-        self.stats = self._open(f"{name}_stats", STATS)
+        self.stats = self._open(stats or f"{name}_stats", STATS)
 
     def trips_changed(self, departure_hours: list[int]) -> None:
         dates = dates_of(departure_hours)
         rides, day = with_calendar(self.table.read(dates)), floor_to("departed_at", DAY)
         self.histograms.replace(ride_histogram(rides, [day.alias("day"), *BUCKET]), dates)
 
-        # Two day types of 24 hours each: 48 rows at most.
-        affected = F.broadcast(self._times_of_week(departure_hours))
-        histograms = self.histograms.read().join(affected, affected.columns, "left_semi")
-        unaffected = self.stats.read().join(affected, affected.columns, "left_anti")
-        fresh = merged_quantiles(histograms, BUCKET, [50, 90])
+        affected = is_among("hour_local", self._local_hours(departure_hours))
+        fresh = merged_quantiles(self.histograms.read().where(affected), BUCKET, [50, 90])
+        unaffected = self.stats.read().where(~affected)
         self.stats.rewrite(unaffected.unionByName(fresh), self.stats.partitions())
 
-    def _times_of_week(self, hours: list[int]) -> DataFrame:
-        """The local hours that the UTC ``hours`` overlap; some zones are off by half an hour."""
-        start = period_start(F.col("hour"), HOUR)
-        return (
-            self.spark.range(1, numPartitions=1)
-            .select(F.explode(F.lit(hours)).alias("hour"))
-            .select(F.explode(F.array(start, shift(start, HOUR - MINUTE))).alias("at"))
-            .withColumns(time_of_week(wall_clock("at", self.riding.time_zone)))
-            .drop("at")
-            .distinct()
-        )
+    def _local_hours(self, hours: list[int]) -> set[int]:
+        """The hours of the day that the UTC ``hours`` overlap; some zones are off by a fraction."""
+        local = ZoneInfo(self.riding.time_zone)
+        seconds = (hour * 3600 + second for hour in hours for second in (0, 3599))
+        return {datetime.fromtimestamp(second, local).hour for second in seconds}
 
 
 class LiveRideTimes(LiveTrips):

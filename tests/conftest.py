@@ -5,23 +5,31 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ridetime.config import SESSION_SETTINGS
 from ridetime.sources.tables import open_database
 
-# Speeds up the first use of the heap, most of all on virtual machines.
-_HUGE_PAGES = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+# The tests plan a great deal and compute little, so quick compilation beats thorough compilation.
+# Huge pages speed up the first use of the heap, most of all on virtual machines.
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms3g -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task is tried once more, as on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _HUGE_PAGES)
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
+        # Lets the sessions of the many short streams share their generated classes.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Neither UTC nor the buses' zone, and off by part of an hour: nothing may depend on it.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -1,9 +1,12 @@
-"""Stopping a job at a chosen step, as a crash would."""
+"""Stopping a job at a chosen step, as a crash would, and losing tasks, as a cluster does."""
 
 import itertools
 from contextlib import AbstractContextManager
 from unittest import mock
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 
 class Stopped(RuntimeError):
     """A made-up crash."""
@@ -19,3 +22,14 @@ def stop_at(owner: object, name: str, call: int = 1) -> AbstractContextManager:
         return original(*args, **kwargs)
 
     return mock.patch.object(owner, name, stop_or_run)
+
+
+def losing_tasks(rows: DataFrame) -> DataFrame:
+    """``rows``, from tasks whose first attempt fails after it has handed all of them on."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)

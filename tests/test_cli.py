@@ -11,7 +11,7 @@ from ridetime.jobs.daily import Storage
 from ridetime.jobs.gold import TRIPS
 from ridetime.jobs.reports import REPORTS, run_report
 from ridetime.jobs.silver import POSITIONS
-from tests.builders import HOME, gzipped, raw_snapshots, read_tree, records, sighted, write_tree
+from tests.builders import HOME, at, gzipped, raw_snapshots, read_tree, records, sighted, write_tree
 
 
 @pytest.fixture
@@ -58,7 +58,7 @@ def test_reports_run_over_the_tables_of_the_daily_job(spark, database, run, one_
         assert run_report(spark, name, tables[layout]).columns
 
 
-def test_the_layers_can_be_built_one_by_one(spark, database, run, one_ride):
+def test_the_layers_can_be_built_one_by_one(spark, database, run, one_ride, tmp_path):
     run("sync --bucket {tmp}/bucket --landing {tmp}/landing")
     run("bronze --landing {tmp}/landing --checkpoint {tmp}/loaded --table {db}.bronze")
     run("silver --bronze {db}.bronze --table {db}.silver --max-age-minutes 0.1")
@@ -81,6 +81,14 @@ def test_the_layers_can_be_built_one_by_one(spark, database, run, one_ride):
         run(f"{line} --table {{db}}.{table}")
         assert not spark.table(f"{database}.{table}").isEmpty()
 
+    ask = "predict-ride-time home_to_park --model {db}.duration --trips {db}.trips"
+    assert "10.0|" in run(f"{ask} --line L1-10 --at 2019-02-05T12:30Z")
+    ask = "arrivals --model {db}.remaining --silver {db}.silver --zones {tmp}/zones.json"
+    run(ask + " --at 2019-02-05T12:11Z --output {tmp}/arrivals")
+    arrivals = spark.read.parquet(str(tmp_path / "arrivals"))
+    assert records(arrivals, "trip", "expected_at") == [("home_to_park", at(1200))]
+    assert "home_to_park" not in run(ask + " --at 2019-02-05T12:21Z")
+
 
 def test_a_live_table_follows_bronze(spark, database, run, one_ride, tmp_path):
     def minutes_after(files: dict[str, bytes]) -> list[float]:

@@ -149,6 +149,27 @@ def test_the_daily_refresh_survives_a_stop_and_absorbs_late_files(spark, databas
         refresh({})
 
 
+def test_an_incremental_refresh_ends_with_the_tables_of_a_rebuild(spark, database, tmp_path):
+    merged, rebuilt = (daily.Storage(str(tmp_path / n), f"{database}_{n}") for n in ("a", "b"))
+    bucket = str(tmp_path / "bucket")
+    earlier_copy = document(at(1200), poll(report(at(1200), "O")))
+    deliveries = [
+        gzipped(sighted(0, "H"), sighted(1200, "P"), sighted(1500, "P")),
+        gzipped(sighted(86_400, "P"), sighted(87_000, "H")),
+        gzipped(sighted(300, "H"), earlier_copy),
+    ]
+    for day, content in enumerate(deliveries):
+        write_tree(tmp_path / "bucket/raw/positions", {f"c/{day}.json.gz": content} | BROKEN_FILES)
+        reports = daily.refresh(spark, bucket, merged, ZONES, incremental=day > 0)
+    daily.refresh(spark, bucket, rebuilt, ZONES)
+
+    assert (reports["silver"], reports["gold"]) == (6, 2)
+    layouts = {"silver": silver.POSITIONS, "trips": gold.TRIPS, "stats": gold.STATS}
+    for name, layout in layouts.items():
+        expected = _stored(spark, getattr(rebuilt, name), layout)
+        assert _stored(spark, getattr(merged, name), layout) == expected
+
+
 def test_broken_files_are_quarantined_with_their_bytes(spark, database):
     files = BROKEN_FILES | {"good.json.gz": gzipped(sighted(0, "H")), "notes.txt": b""}
     objects = [(f"raw/positions/{path}", NOON, content) for path, content in files.items()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridetime.operators import geofence, tracks, trips, visits
 from ridetime.operators.relations import broadcast_if_small
 from ridetime.plans.catalog import named_queries
+from ridetime.sources.scratch import lookup_table
 from tests.builders import PLACES, ZONES
 
 # The queries over raw snapshots that are a single plan, with nothing stored on the way.
@@ -21,6 +22,7 @@ SINGLE_PLANS = """
     route_outages run_duration_report run_health slowest_rides smooth_gps_tracks snapshot_polls
     speed_grid trip_evidence trip_summary valid_reports vehicle_assignments vehicle_clock_offsets
     vehicle_minute_positions visit_pair_outcomes visit_sightings weekly_ride_shifts
+    unfinished_ride_bias unfinished_rides
     zone_dwell_stats zone_pair_ride_stats zone_radius_sensitivity zone_sightings zone_visits
 """.split()
 
@@ -80,10 +82,11 @@ def test_only_the_needed_nested_fields_are_read(plan, name, unread):
     assert [field for field in unread if field in schema] == []
 
 
-def test_a_side_is_broadcast_only_if_it_measures_small(planner, plan):
+@pytest.mark.parametrize("measured", [broadcast_if_small, lookup_table])
+def test_a_side_is_broadcast_only_if_it_measures_small(planner, plan, measured):
     large, side = planner.range(10_000), planner.range(100)
-    assert "BroadcastExchange" in plan(large.join(broadcast_if_small(side), "id"))
-    assert "BroadcastExchange" not in plan(large.join(broadcast_if_small(side, 100), "id"))
+    assert "BroadcastExchange" in plan(large.join(measured(side), "id"))
+    assert "BroadcastExchange" not in plan(large.join(measured(side, 100), "id"))
 
 
 @pytest.mark.parametrize(

@@ -80,6 +80,21 @@ def test_an_interrupted_rewrite_is_finished_once_by_the_next_writer(spark, table
     assert records(reopened.read(), "name") == ["TODAY", "later", "tomorrow"]
 
 
+def test_logging_tells_the_hours_that_got_rows(spark, table):
+    hour = int(NOON.timestamp()) // 3600
+    assert table.log(frame(spark, [TODAY, TODAY, TOMORROW], EVENTS.columns)) == [hour, hour + 24]
+    assert table.log(frame(spark, [], EVENTS.columns)) == []
+    assert table.read().count() == 5
+
+
+def test_only_a_partition_of_many_small_files_is_compacted(spark, table):
+    table.log(frame(spark, [TODAY] * 8, EVENTS.columns).repartition(8))
+    dates = ["2019-02-04", "2019-02-05", "2019-02-06"]
+    assert table.compact(dates, max_small_files=1) == ["2019-02-05"]
+    assert records(table.read()) == [TODAY] * 9 + [TOMORROW]
+    assert table.compact(dates, max_small_files=1) == []
+
+
 def test_a_session_without_the_catalog_finds_the_table_again(spark, database, table):
     location = spark.catalog.getDatabase(database).locationUri
     unknown = open_database(spark, f"{database}_again", location)

@@ -1,13 +1,16 @@
 """Live tables after every batch: late files, repeated files and stops."""
 
+import random
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridetime.operators.cleaning import clean_positions, parse_runs
+from ridetime.operators.geofence import sightings
 from ridetime.operators.ride_stats import ride_time_stats
 from ridetime.operators.trips import find_trips
+from ridetime.operators.visits import collapse_visits
 from ridetime.sources.tables import Table
 from ridetime.streaming.health import LiveCollectorAlerts, LiveFeedHealth
 from ridetime.streaming.live import LiveTable, snapshot_stream
@@ -28,6 +31,7 @@ from tests.builders import (
     records,
     report,
     sighted,
+    snapshots,
 )
 from tests.compare import assert_same_rows
 from tests.faults import Stopped, stop_at
@@ -132,6 +136,24 @@ def test_an_alert_is_opened_closed_split_and_withdrawn(spark, name, deliver):
     assert alerts_after(5, 15) == []
 
 
+def test_a_batch_without_a_valid_report_changes_nothing(spark, name, deliver):
+    live = LiveTripStats(spark, name, ZONES)
+    deliver(live, sighted(0, "H"), sighted(600, "P"))
+    assert records(deliver(live, sighted(300, "H", py=0.0)), "ride_minutes") == [10.0]
+
+
+def test_the_small_files_of_a_date_are_merged_once_it_is_over(spark, name, deliver, tmp_path):
+    live, day = LiveTrips(spark, name, ZONES), tmp_path / "tables/live_reports/utc_date=2019-02-05"
+    deliver(live, sighted(MIDNIGHT - 300, "H"))
+    (logged,) = day.glob("*.parquet")
+    for n in range(100):
+        (day / f"copy-{n}.parquet").write_bytes(logged.read_bytes())
+
+    assert records(deliver(live, sighted(MIDNIGHT + 300, "P")), "ride_minutes") == [10.0]
+    assert len(list(day.glob("*.parquet"))) == 1
+    assert live.reports.read().count() == 102
+
+
 def test_a_backlog_can_be_cut_into_batches(spark, name, tmp_path):
     inbox = str(tmp_path / "inbox")
     for second in (0, 60, 900):
@@ -210,3 +232,21 @@ def test_live_statistics_equal_a_rebuild_however_the_history_is_cut(spark, name,
     rebuilt = find_trips(clean_positions(parse_runs(raw)), ZONES)
     assert_same_rows(live.replay(raw, str(tmp_path / "stream"), batches=6), rebuilt)
     assert_same_rows(live.stats.read(), ride_time_stats(rebuilt))
+
+
+def test_trips_and_visits_equal_a_rebuild_after_each_batch_in_any_order(spark, name):
+    rng, second, runs = random.Random(4), 0, []
+    for _ in range(150):
+        second += rng.choice(awkward.GAPS)
+        runs.append(sighted(second, rng.choice("HPO"), p=rng.choice(["bus", None])))
+        runs.append(_earlier_copy(second, rng.choice("HPO")))
+    rng.shuffle(runs)
+
+    trips, visits = LiveTrips(spark, name, ZONES), LiveVisits(spark, f"{name}_visits", ZONES)
+    for start, end in [(0, 200), (200, 203), (203, 215), (215, 300)]:
+        for live in (trips, visits):
+            live.merge(live.changes(snapshots(spark, *runs[start:end])))
+        positions = clean_positions(snapshots(spark, *runs[:end]))
+        assert_same_rows(trips.read(), find_trips(positions, ZONES))
+        rebuilt = collapse_visits(sightings(positions, ZONES))
+        assert_same_rows(visits.read().select(rebuilt.columns), rebuilt)

@@ -16,6 +16,7 @@ from ridetime.plans.inputs import Inputs
 from ridetime.schemas import TRACK
 from tests.brute_force import distance_m
 from tests.builders import NOON, POINT, at, frame, records, tracks
+from tests.compare import assert_same_rows
 
 SPEED = 5.0
 
@@ -71,6 +72,17 @@ def test_smoothing_puts_an_outlier_back_on_its_track(spark):
     assert max(_errors(smoothed, SPEED, "smooth_lat", "smooth_lon")) < 40
 
 
+def test_estimates_do_not_depend_on_how_a_task_gets_its_rows(spark, monkeypatch):
+    rows = [row for vehicle in ("a", "b", None) for row in _noisy_track(vehicle, SPEED, 500)]
+    at_once = smoothing.smooth_tracks(frame(spark, rows, POINT)).toArrow()
+
+    piecemeal = spark.newSession()
+    piecemeal.conf.set("spark.sql.shuffle.partitions", "1")
+    piecemeal.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    monkeypatch.setattr(smoothing, "_ROWS_AT_ONCE", 150)
+    assert_same_rows(smoothing.smooth_tracks(frame(piecemeal, rows, POINT)), at_once)
+
+
 def test_positions_without_a_neighbour_or_vehicle_stay_where_they_are(spark):
     rows = _noisy_track(None, SPEED, 5) + _noisy_track("lone", SPEED, 1)
     smoothed = smoothing.smooth_tracks(frame(spark, rows, POINT))

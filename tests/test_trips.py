@@ -1,5 +1,6 @@
 """Visits, trips and their statistics, on tracks that are written out by hand."""
 
+import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -87,6 +88,34 @@ def test_a_change_of_sign_loses_the_ride_and_is_reported(spark):
     assert records(lost, "ride_minutes", "from_direction", "to_direction") == [(10.0, 1, None)]
 
 
+def test_a_ride_is_unfinished_if_its_track_ends_on_the_way(spark):
+    unfinished = {"H0 O300 O603": 10.1, "H0 O600 P7201": 10.0, "H0 P600 O900 O7801": 5.0}
+    others = ["H0", "O0 O60", "H0 O300 H600", "H0 O600 P7200.9", "H0 O7201"]
+    found = trips.unfinished_rides(tracks(spark, *unfinished, *others), ZONES)
+    assert dict(records(found, "vehicle", "minutes_seen")) == unfinished
+
+
+def test_a_bus_that_heads_away_from_the_other_zone_is_on_no_ride(spark):
+    southwards = [("L", 1, "bus", at(60 * n), HOME.lat - n / 100, HOME.lon) for n in range(4)]
+    assert trips.unfinished_rides(frame(spark, southwards, POINT), ZONES).isEmpty()
+    assert trips.unfinished_rides(tracks(spark, "P0 O300"), [PARK]).isEmpty()
+
+
+def test_counting_unfinished_rides_recovers_the_true_percentiles(spark):
+    rng = random.Random(3)
+    # Rides take 10 to 60 minutes, and collection stops at a time that has nothing to do with them.
+    watched = [(rng.randrange(100, 600) / 10, rng.randrange(800) / 10) for _ in range(6000)]
+    finished = rides(spark, *[(NOON, minutes) for minutes, stop in watched if minutes <= stop])
+    cut_off = [("home_to_park", stop) for minutes, stop in watched if minutes > stop]
+    unfinished = frame(spark, cut_off, "trip string, minutes_seen double")
+
+    stats = ride_stats.adjust_for_unfinished(finished, unfinished).first()
+    assert stats.trips + stats.unfinished == len(watched)
+    assert stats.p50_minutes < 31
+    assert stats.adjusted_p50_minutes == pytest.approx(35, abs=1)
+    assert stats.adjusted_p90_minutes == pytest.approx(55, abs=1)
+
+
 def test_evidence_shows_a_bus_that_worked_another_route_meanwhile(spark):
     steps = [("A", 0, "H"), ("B", 0, "O"), ("B", 100, "O"), ("A", 200, "O"), ("A", 900, "P")]
     rows = [(line, 1, bus, at(s), *PLACES[p]) for line, s, p in steps for bus in ("bus", None)]
