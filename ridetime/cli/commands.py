@@ -72,16 +72,16 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
     report.health.groupBy("all_failed").count().show()
 
 
-@_command("sync", "--bucket", "--landing", "--prefix")
+@_command("sync", "--bucket", "--landing", "--prefix", "--since")
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Copy new raw files from the bucket into the landing folder."""
-    sync.mirror(spark, args.bucket, args.landing, args.prefix)
+    sync.mirror(spark, args.bucket, args.landing, args.prefix, since=args.since)
 
 
-@_command("bronze", "--landing", "--checkpoint", "--table")
+@_command("bronze", "--landing", "--checkpoint", "--table", "--since")
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Load the landed files that are new into the bronze table."""
-    bronze.ingest(spark, args.landing, args.checkpoint, args.table)
+    bronze.ingest(spark, args.landing, args.checkpoint, args.table, args.since)
 
 
 @_command("silver", "--bronze", "--table", *CLEANING)
@@ -99,7 +99,7 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "daily",
-    *("--bucket", "--prefix", "--root", "--database", "--last-task", "--incremental"),
+    *("--bucket", "--prefix", "--root", "--database", "--last-task", "--incremental", "--since"),
     *ZONES,
     *CLEANING,
     *RIDING,
@@ -108,7 +108,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     """Run sync, bronze, silver and gold in order."""
     storage, zones = daily.Storage(args.root, args.database), zones_from(spark, args)
     rules = cleaning_from(args), riding_from(args)
-    how = {"last_task": args.last_task, "incremental": args.incremental}
+    how = {"last_task": args.last_task, "incremental": args.incremental, "since": args.since}
     daily.refresh(spark, args.bucket, storage, zones, args.prefix, *rules, **how)
 
 
@@ -225,10 +225,11 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _live_table(spark, args).start(snapshots, args.checkpoint, args.every).awaitTermination()
 
 
-@_command("report", "report", "--over", "--output")
+@_command("report", "report", "--over", "--output", *ZONES, *RIDING)
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a stored table."""
-    _deliver(reports.run_report(spark, args.report, args.over), args)
+    zones = zones_from(spark, args) if args.report in reports.ZONE_REPORTS else ()
+    _deliver(reports.run_report(spark, args.report, args.over, zones, riding_from(args)), args)
 
 
 @_command("query", "query", "--inputs", "--output")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from ridetime.config import PARK, RAW_PREFIX, CleaningRules, RideRules, Zone
 from ridetime.functions.instants import MINUTE
 from ridetime.jobs import daily
-from ridetime.jobs.reports import REPORTS
+from ridetime.jobs.reports import REPORTS, ZONE_REPORTS
 from ridetime.plans.catalog import named_queries
 from ridetime.sources.settings import read_zones, ride_zones
 from ridetime.streaming.catalog import LIVE_TABLES
@@ -64,6 +64,11 @@ _OPTIONS = {
         "action": "store_true",
         "default": False,
     },
+    "--since": {
+        "help": "look for new raw files only in the folders of this UTC date and later ones",
+        "type": date.fromisoformat,
+        "default": None,
+    },
     "--watch-list": {
         "help": "use this feed's JSON watch-list in place of the table watched_routes",
         "nargs": 2,
@@ -78,10 +83,14 @@ _OPTIONS = {
         "type": datetime.fromisoformat,
         "default": None,
     },
-    "--over": {"help": "bronze, silver or trips table, as the report needs"},
+    "--over": {"help": "bronze, silver, trips or summaries table, as the report needs"},
     "--output": {"help": "new folder for the result as Parquet; else it is shown", "default": None},
     "kind": {"choices": LIVE_TABLES},
-    "report": {"help": "one of %(choices)s", "choices": REPORTS, "metavar": "REPORT"},
+    "report": {
+        "help": "one of %(choices)s",
+        "choices": [*REPORTS, *ZONE_REPORTS],
+        "metavar": "REPORT",
+    },
     "trip": {"help": "home_to_park or park_to_home"},
     "query": {"help": "one of %(choices)s", "choices": named_queries(), "metavar": "QUERY"},
 }

@@ -7,6 +7,8 @@ from ridetime.functions.instants import wall_clock
 
 RAW_FILE_SUFFIX = ".json.gz"
 TEMP_FILE_SUFFIX = ".tmp"
+# Finds the UTC date under which a raw file is filed, in its relative path.
+DATE_FOLDER = r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
 def trip_label(origin: Column | str, destination: Column | str) -> Column:

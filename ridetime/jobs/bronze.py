@@ -7,11 +7,13 @@ entry per raw file, of which there is one per collector and minute.
 
 import logging
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridetime import schemas
-from ridetime.operators.manifests import pending_files
+from ridetime.operators.manifests import filed_since, pending_files
 from ridetime.operators.raw_files import TEXT_LINE, decode_snapshots, snapshot_files, unpack_lines
 from ridetime.sources.files import expand_files, list_files
 from ridetime.sources.paths import SharedPath
@@ -28,10 +30,15 @@ SNAPSHOTS = Layout(
 _MANIFEST = "relative_path string"
 
 
-def ingest(spark: SparkSession, landing: str, checkpoint: str, table: str) -> int:
-    """Work off the backlog, then stop; returns the number of rows that the table holds by then."""
+def ingest(
+    spark: SparkSession, landing: str, checkpoint: str, table: str, since: date | None = None
+) -> int:
+    """Work off the backlog, then stop; returns the number of rows that the table holds by then.
+
+    Given ``since``, new files in the folders of earlier dates are left for a run without it.
+    """
     manifest = SharedPath(spark, checkpoint) / "manifest"
-    _record_new_files(spark, landing, manifest)
+    _record_new_files(spark, landing, manifest, since)
 
     bronze = Table.open(spark, table, SNAPSHOTS)
     (
@@ -53,10 +60,24 @@ def stream_snapshots(spark: SparkSession, landing: str, manifest: str) -> DataFr
     return decode_snapshots(expand_files(paths, landing, unpack_lines, TEXT_LINE))
 
 
-def _record_new_files(spark: SparkSession, landing: str, manifest: SharedPath) -> None:
-    new = snapshot_files(list_files(spark, landing)).select("relative_path")
+def with_collector(snapshots: DataFrame) -> DataFrame:
+    """Bronze rows with their ``collector``: the folder above their file's date, else the top one.
+
+    A bucket with a single collector may start with the dates, and its name is then empty.
+    """
+    path = F.concat(F.lit("/"), "source_file")
+    above_date = F.substring_index(F.substring_index(path, "/dt=", 1), "/", -1)
+    top = F.substring_index("source_file", "/", 1)
+    collector = F.when(path.contains("/dt="), above_date).otherwise(top)
+    return snapshots.withColumn("collector", collector)
+
+
+def _record_new_files(
+    spark: SparkSession, landing: str, manifest: SharedPath, since: date | None
+) -> None:
+    new = snapshot_files(list_files(spark, landing, since)).select("relative_path")
     if manifest.exists():
         known = spark.read.schema(_MANIFEST).parquet(str(manifest), recursiveFileLookup=True)
-        new = pending_files(new, known)
+        new = pending_files(new, filed_since(known, since))
     # By hash, so that a repeated task which finds more files can't record one of them twice.
     new.hint("rebalance", "relative_path").write.parquet(str(manifest / uuid.uuid4().hex))

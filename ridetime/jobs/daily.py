@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Row, SparkSession
 
@@ -61,6 +62,7 @@ def refresh(
     riding: RideRules = RideRules(),
     last_task: str = TASKS[-1],
     incremental: bool = False,
+    since: date | None = None,
 ) -> dict[str, object]:
     """Run the tasks in order, up to ``last_task``, and return what each reports.
 
@@ -69,11 +71,12 @@ def refresh(
 
     An ``incremental`` run rebuilds nothing. Silver and gold take in the bronze rows that they
     haven't seen and report their sizes. The tables come out the same, as long as zones and rules
-    stay as they are.
+    stay as they are. ``since`` spares sync and bronze the listing of earlier dates' raw files.
     """
 
     def load_bronze() -> int:
-        return bronze.ingest(spark, storage.landing, storage.checkpoint("bronze"), storage.bronze)
+        checkpoint = storage.checkpoint("bronze")
+        return bronze.ingest(spark, storage.landing, checkpoint, storage.bronze, since)
 
     def catch_up(task: str, live: LiveTable) -> int:
         snapshots = bronze_stream(spark, storage.bronze)
@@ -94,7 +97,7 @@ def refresh(
         return gold.rebuild_stats(spark, storage.trips, storage.stats)
 
     tasks = {
-        "sync": lambda: sync.mirror(spark, bucket, storage.landing, prefix),
+        "sync": lambda: sync.mirror(spark, bucket, storage.landing, prefix, since=since),
         "bronze": load_bronze,
         "silver": build_silver,
         "gold": build_gold,

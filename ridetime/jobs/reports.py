@@ -1,17 +1,37 @@
 """Reports over one stored table, which spare the cleaning of all snapshots for every question."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetime.jobs.bronze import SNAPSHOTS
+from ridetime.config import RideRules, Zone
+from ridetime.jobs import summaries
+from ridetime.jobs.bronze import SNAPSHOTS, with_collector
 from ridetime.jobs.gold import TRIPS
 from ridetime.jobs.silver import POSITIONS
-from ridetime.operators import gap_filling, graphs, quality, ride_stats, smoothing, tracks
+from ridetime.operators import (
+    gap_filling,
+    graphs,
+    monitoring,
+    quality,
+    ride_stats,
+    sensitivity,
+    smoothing,
+    tracks,
+    trips,
+    visits,
+)
+from ridetime.operators.geofence import sightings
 from ridetime.sources.tables import Layout, Table
 
 # For each report: the kind of table that it reads, and the operator that computes it.
 REPORTS: dict[str, tuple[Layout, Callable[[DataFrame], DataFrame]]] = {
+    "run-health": (SNAPSHOTS, monitoring.run_health),
+    "run-durations": (SNAPSHOTS, monitoring.run_durations),
+    "poll-errors": (SNAPSHOTS, monitoring.poll_errors),
+    "route-outages": (SNAPSHOTS, monitoring.route_outages),
+    "collection-gaps": (SNAPSHOTS, monitoring.collection_gaps),
+    "collection-coverage": (SNAPSHOTS, monitoring.collection_coverage),
     "cleaning-yield": (SNAPSHOTS, quality.cleaning_yield),
     "position-quality": (SNAPSHOTS, quality.report_outcomes),
     "frozen-units": (SNAPSHOTS, quality.frozen_units),
@@ -34,10 +54,35 @@ REPORTS: dict[str, tuple[Layout, Callable[[DataFrame], DataFrame]]] = {
     "bad-days": (TRIPS, ride_stats.bad_days),
     "backtest": (TRIPS, ride_stats.backtest),
     "slowest-rides": (TRIPS, ride_stats.slowest_rides),
+    "weekly-quantiles": (summaries.RIDE_SUMMARIES, summaries.weekly_ride_quantiles),
+    "distinct-vehicles": (summaries.FLEET_SUMMARIES, summaries.distinct_vehicles),
+}
+
+# Reports over the silver table that also depend on the zones and on the rules of a ride.
+ZONE_REPORTS: dict[str, Callable[[DataFrame, Sequence[Zone], RideRules], DataFrame]] = {
+    "visits": lambda rows, zones, rules: visits.find_visits(sightings(rows, zones), rules),
+    "dwell-times": lambda rows, zones, rules: visits.dwell_stats(
+        visits.collapse_visits(sightings(rows, zones), rules), rules
+    ),
+    "interpolated-trips": trips.interpolate_trips,
+    "trip-evidence": trips.trip_evidence,
+    "progress-profile": trips.progress_profile,
+    "lost-rides": lambda rows, zones, rules: trips.lost_rides(sightings(rows, zones), rules),
+    "unfinished-rides": trips.unfinished_rides,
+    "zone-radii": lambda rows, zones, rules: sensitivity.by_zone_radius(rows, zones, rules=rules),
 }
 
 
-def run_report(spark: SparkSession, name: str, table: str) -> DataFrame:
-    """The report ``name`` over ``table``: a bronze, silver or trips table, as the report needs."""
+def run_report(
+    spark: SparkSession,
+    name: str,
+    table: str,
+    zones: Sequence[Zone] = (),
+    rules: RideRules = RideRules(),
+) -> DataFrame:
+    """The report ``name`` over ``table``. Only ``ZONE_REPORTS`` use ``zones`` and ``rules``."""
+    if name in ZONE_REPORTS:
+        return ZONE_REPORTS[name](Table.existing(spark, table, POSITIONS).read(), zones, rules)
     layout, compute = REPORTS[name]
-    return compute(Table.existing(spark, table, layout).read())
+    rows = Table.existing(spark, table, layout).read()
+    return compute(with_collector(rows) if layout is SNAPSHOTS else rows)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import LOCAL_TIME_ZONE
@@ -37,15 +37,12 @@ def store_ride_summaries(trips: DataFrame, table: str) -> int:
     return Table.open(trips.sparkSession, table, RIDE_SUMMARIES).replace(summaries, partitions=[])
 
 
-def weekly_ride_quantiles(
-    spark: SparkSession, table: str, pcts: Sequence[int] = (50, 90, 99)
-) -> DataFrame:
-    """Percentiles per trip and week (from Monday), all lines pooled, from the summaries alone."""
-    histograms = (
-        Table.existing(spark, table, RIDE_SUMMARIES)
-        .read()
-        .withColumn("week_start", week_start("local_date"))
-        .select("trip", "week_start", F.explode("rides").alias("ride_minutes", "trips"))
+def weekly_ride_quantiles(summaries: DataFrame, pcts: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles per trip and week (from Monday), all lines pooled, from ride summaries alone."""
+    histograms = summaries.select(
+        "trip",
+        week_start("local_date").alias("week_start"),
+        F.explode("rides").alias("ride_minutes", "trips"),
     )
     return merged_quantiles(histograms, ["trip", "week_start"], pcts)
 
@@ -65,14 +62,9 @@ def store_fleet_summaries(
     return stored.replace(summaries, partitions=[])
 
 
-def distinct_vehicles(spark: SparkSession, table: str) -> DataFrame:
-    """Distinct vehicles by line and date, by either, and overall, estimated from the sketches."""
-    return (
-        Table.existing(spark, table, FLEET_SUMMARIES)
-        .read()
-        .cube("line", "local_date")
-        .agg(
-            F.sum("positions").alias("positions"),
-            F.hll_sketch_estimate(F.hll_union_agg("vehicles")).alias("vehicles"),
-        )
+def distinct_vehicles(summaries: DataFrame) -> DataFrame:
+    """Distinct vehicles by line and date, by either, and overall, from fleet summaries alone."""
+    return summaries.cube("line", "local_date").agg(
+        F.sum("positions").alias("positions"),
+        F.hll_sketch_estimate(F.hll_union_agg("vehicles")).alias("vehicles"),
     )

@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import RAW_PREFIX
 from ridetime.functions.names import folder_prefix
-from ridetime.operators.manifests import bucket_manifest, locate_paths
+from ridetime.operators.manifests import bucket_manifest, filed_since, locate_paths
 from ridetime.operators.relations import broadcast_if_small, on_all_cores
 from ridetime.sources.files import copy_files, list_files, write_files
 from ridetime.sources.scratch import cut_lineage
@@ -34,17 +35,19 @@ def mirror(
     landing: str,
     prefix: str = RAW_PREFIX,
     inventory: DataFrame | None = None,
+    since: date | None = None,
 ) -> SyncReport:
     """Copy every object under ``prefix`` whose path is missing from ``landing``, byte for byte.
 
     Only paths are compared, so a run with nothing to copy reads no content. ``inventory`` lists
     files that count as landed although the folder doesn't hold them, such as those in cold storage.
+    Given ``since``, the folders of earlier dates are ignored on both sides.
     """
-    landed = list_files(spark, landing).select("relative_path")
+    landed = list_files(spark, landing, since).select("relative_path")
     if inventory is not None:
         landed = landed.unionByName(inventory.select("relative_path"))
     # Stored, so that a repeated task doesn't list the folder again while it is being filled.
-    paths = cut_lineage(locate_paths(_list_bucket(spark, bucket, prefix), landed))
+    paths = cut_lineage(locate_paths(_list_bucket(spark, bucket, prefix, since), landed))
 
     is_pending = ~F.col("has_landed")
     counts = paths.agg(F.count_if("at_source"), F.count_if("has_landed"), F.count_if(is_pending))
@@ -55,10 +58,10 @@ def mirror(
     return report
 
 
-def _list_bucket(spark: SparkSession, bucket: Bucket, prefix: str) -> DataFrame:
+def _list_bucket(spark: SparkSession, bucket: Bucket, prefix: str, since: date | None) -> DataFrame:
     if isinstance(bucket, str):
-        return list_files(spark, folder_prefix(bucket) + prefix)
-    return bucket_manifest(bucket, prefix)
+        return list_files(spark, folder_prefix(bucket) + prefix, since)
+    return filed_since(bucket_manifest(bucket, prefix), since)
 
 
 def _copy(paths: DataFrame, bucket: Bucket, prefix: str, landing: str) -> int:

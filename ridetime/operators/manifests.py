@@ -3,10 +3,12 @@
 A *manifest* has one row per file, with ``relative_path`` and ``size_bytes``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.functions.names import TEMP_FILE_SUFFIX, folder_prefix, relative_path
+from ridetime.functions.names import DATE_FOLDER, TEMP_FILE_SUFFIX, folder_prefix, relative_path
 
 
 def below(rows: DataFrame, path: str, folder: str) -> DataFrame:
@@ -21,6 +23,12 @@ def bucket_manifest(objects: DataFrame, prefix: str) -> DataFrame:
     return below(objects, "object_key", prefix).withColumn("size_bytes", size)
 
 
+def filed_since(files: DataFrame, since: date | None) -> DataFrame:
+    """The files that don't lie in the ``dt=`` folder of a date before ``since``."""
+    filed = F.regexp_extract("relative_path", DATE_FOLDER, 1)
+    return files.where((filed == "") | (filed >= str(since))) if since else files
+
+
 def pending_files(source: DataFrame, landed: DataFrame) -> DataFrame:
     """The source files that haven't landed, by path alone."""
     return source.join(landed.select("relative_path"), "relative_path", "left_anti")

@@ -99,4 +99,5 @@ def distinct_vehicles_approx(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_table(spark, "fleet_summaries")
     positions = cleaning.position_keys(Inputs(spark, folder).snapshots())
     summaries.store_fleet_summaries(positions, table)
-    return summaries.distinct_vehicles(spark, table)
+    stored = Table.existing(spark, table, summaries.FLEET_SUMMARIES)
+    return summaries.distinct_vehicles(stored.read())

@@ -144,7 +144,8 @@ def ride_quantile_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily summaries of the ride times; returns the weekly percentiles merged from them."""
     table = scratch_table(spark, "ride_summaries")
     summaries.store_ride_summaries(Inputs(spark, folder).trips(), table)
-    return summaries.weekly_ride_quantiles(spark, table)
+    stored = Table.existing(spark, table, summaries.RIDE_SUMMARIES)
+    return summaries.weekly_ride_quantiles(stored.read())
 
 
 def _store_trips(spark: SparkSession, folder: str) -> str:

@@ -11,13 +11,14 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.functions.names import TEMP_FILE_SUFFIX
+from ridetime.functions.names import DATE_FOLDER, TEMP_FILE_SUFFIX
 from ridetime.operators.relations import dealt_out, flat_map
 from ridetime.sources.paths import SharedPath
 
@@ -30,8 +31,11 @@ _UNSAFE_SEGMENT = re.compile(r"(?:^|(?<=/))(?=%*\.{0,2}(?:/|\Z))")
 _ESCAPED_SEGMENT = re.compile(r"(?:^|(?<=/))%(?=%*\.{0,2}(?:/|\Z))")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``relative_path`` and ``size_bytes`` of every file below ``root``, at any depth."""
+def list_files(spark: SparkSession, root: str, since: date | None = None) -> DataFrame:
+    """``relative_path`` and ``size_bytes`` of every file below ``root``, at any depth.
+
+    The ``dt=`` folders of dates before ``since`` are left out, and near the top not even opened.
+    """
     store, base = _open_root(spark, root)
     entries = spark.range(1, numPartitions=1).select(
         F.lit(base).alias("relative_path"), F.lit(None).cast("bigint").alias("size_bytes")
@@ -39,13 +43,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     if store.get_file_info(base).type == fs.FileType.NotFound:
         return entries.limit(0)
 
+    def is_wanted(info: fs.FileInfo) -> bool:
+        path = info.path[len(base) :] + ("" if info.is_file else "/")
+        dated = since and re.search(DATE_FOLDER, path)
+        return not dated or dated[1] >= str(since)
+
     def expander(recursive: bool):
         # Until it is listed, a folder travels as its full path, without a size.
         def expand(path: str, size: int | None) -> Iterator[tuple]:
             if size is not None:
                 yield path, size
                 return
-            for info in store.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            found = store.get_file_info(fs.FileSelector(path, recursive=recursive))
+            for info in filter(is_wanted, found):
                 if info.is_file:
                     yield _ESCAPED_SEGMENT.sub("", info.path[len(base) + 1 :]), info.size
                 elif info.type == fs.FileType.Directory and not recursive:

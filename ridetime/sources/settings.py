@@ -1,5 +1,6 @@
 """Zones and watch-lists, which are kept outside the code and loaded at run time."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from ridetime import schemas
 from ridetime.config import HOME, PARK, Zone
 
+log = logging.getLogger(__name__)
+
 
 def read_zones(spark: SparkSession, source: str) -> DataFrame:
     """Zone definitions from a file, told by its ending, or else from a table of that name.
 
-    ``.json`` holds one object, an array of them, or one per line; ``.parquet`` works too.
+    ``.json`` holds one zone, an array of them, one per line, or an object that has each zone under
+    its name. ``.parquet`` works too.
     """
     reader = spark.read.schema(schemas.ZONE)
     if source.endswith(".parquet"):
@@ -22,13 +26,17 @@ def read_zones(spark: SparkSession, source: str) -> DataFrame:
     # Only a file with an object on every line has no line that opens a value without closing it.
     lines = spark.read.text(source).where(F.trim("value") != "")
     spans_lines = not lines.where(F.try_parse_json("value").isNull()).isEmpty()
-    return reader.json(source, multiLine=spans_lines, mode="FAILFAST")
+    listed = reader.json(source, multiLine=spans_lines, mode="FAILFAST")
+    return _zones_by_name(spark, source) if listed.dropna("all").isEmpty() else listed
 
 
 def ride_zones(zones: DataFrame, park: Zone = PARK) -> list[Zone]:
     """The zones between which rides are measured, by precedence: home, if defined, and the park."""
     home = zones.where(F.col("zone") == HOME).select("lat", "lon", "radius_m").first()
+    if home is not None and None in tuple(home):
+        raise ValueError(f"The zone {HOME!r} needs lat, lon and radius_m.")
     if home is None or any(map(math.isnan, home)):
+        log.warning("There is no zone %r, so no ride can be found.", HOME)
         return [park]
     return [Zone(HOME, *home), park]
 
@@ -38,3 +46,14 @@ def read_watch_list(spark: SparkSession, path: str, source: str) -> DataFrame:
     schema = "lines array<struct<line string, direction int>>"
     document = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
     return document.select(F.lit(source).alias("source"), F.inline("lines"))
+
+
+def _zones_by_name(spark: SparkSession, path: str) -> DataFrame:
+    """The members of a JSON object that describe a circle; others, such as notes, are skipped."""
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.explode(F.from_json("value", "map<string, string>")))
+        .select(F.from_json("value", schemas.ZONE).withField("zone", F.col("key")).alias("member"))
+        .select("member.*")
+        .dropna(subset=["lat", "lon", "radius_m"])
+    )

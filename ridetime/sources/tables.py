@@ -30,7 +30,8 @@ UTC_DATE = "utc_date"
 # Rows whose time is null, such as periods that are still open, are filed under this date.
 UNDATED = "9999-12-31"
 
-_SMALL_FILE_BYTES = 16 * 1024 * 1024
+# Below this size, opening a file costs more than reading it.
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ridetime import schemas
 from ridetime.functions.instants import floor_div
-from ridetime.jobs.bronze import SNAPSHOTS
+from ridetime.jobs.bronze import SNAPSHOTS, with_collector
 from ridetime.operators.cleaning import parse_runs
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
@@ -30,10 +30,10 @@ def snapshot_stream(
 
 
 def bronze_stream(spark: SparkSession, table: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The snapshots that are loaded into a bronze table; a file's top folder is its collector."""
+    """The snapshots that are loaded into a bronze table, each with its ``collector``."""
     bronze = Table.existing(spark, table, SNAPSHOTS)
-    snapshots = _stream_reader(spark, max_batch_bytes).table(bronze.name).select(*bronze.columns)
-    return snapshots.withColumn("collector", F.substring_index("source_file", "/", 1))
+    snapshots = _stream_reader(spark, max_batch_bytes).table(bronze.name)
+    return with_collector(snapshots.select(*bronze.columns))
 
 
 def stage_history(raw: DataFrame, folder: SharedPath, batches: int) -> list[SharedPath]:

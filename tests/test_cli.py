@@ -9,9 +9,20 @@ from ridetime.cli.commands import COMMANDS
 from ridetime.jobs.bronze import SNAPSHOTS
 from ridetime.jobs.daily import Storage
 from ridetime.jobs.gold import TRIPS
-from ridetime.jobs.reports import REPORTS, run_report
+from ridetime.jobs.reports import REPORTS, ZONE_REPORTS, run_report
 from ridetime.jobs.silver import POSITIONS
-from tests.builders import HOME, at, gzipped, raw_snapshots, read_tree, records, sighted, write_tree
+from ridetime.jobs.summaries import FLEET_SUMMARIES, RIDE_SUMMARIES
+from tests.builders import (
+    HOME,
+    ZONES,
+    at,
+    gzipped,
+    raw_snapshots,
+    read_tree,
+    records,
+    sighted,
+    write_tree,
+)
 
 
 @pytest.fixture
@@ -51,11 +62,18 @@ def test_the_daily_job_answers_how_long_the_ride_takes(run, one_ride):
 def test_reports_run_over_the_tables_of_the_daily_job(spark, database, run, one_ride):
     run("daily --bucket {tmp}/bucket --root {tmp}/r --database {db} --zones {tmp}/zones.json")
     assert "|20.0" in run("report slowest-rides --over {db}.gold_trips")
+    assert "|c1 " in run("report collection-gaps --over {db}.bronze_snapshots")
+    assert "|park|" in run("report visits --over {db}.silver_positions --zones {tmp}/zones.json")
+    run("ride-summaries --trips {db}.gold_trips --table {db}.rides")
+    run("fleet-summaries --silver {db}.silver_positions --table {db}.fleet")
 
     stored = Storage("unused", database)
     tables = {SNAPSHOTS: stored.bronze, POSITIONS: stored.silver, TRIPS: stored.trips}
+    tables |= {RIDE_SUMMARIES: f"{database}.rides", FLEET_SUMMARIES: f"{database}.fleet"}
     for name, (layout, _) in REPORTS.items():
         assert run_report(spark, name, tables[layout]).columns
+    for name in ZONE_REPORTS:
+        assert run_report(spark, name, stored.silver, ZONES).columns
 
 
 def test_the_layers_can_be_built_one_by_one(spark, database, run, one_ride, tmp_path):

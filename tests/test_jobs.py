@@ -16,6 +16,7 @@ from tests.builders import (
     ZONES,
     at,
     document,
+    frame,
     gzipped,
     input_table,
     poll,
@@ -77,6 +78,29 @@ def test_bronze_loads_each_file_exactly_once(spark, database, tmp_path):
     assert None not in _stored(spark, table, bronze.SNAPSHOTS, "ingested_at")
 
 
+@pytest.mark.parametrize("as_table", [False, True], ids=["folder", "table"])
+def test_earlier_dates_can_be_left_for_a_later_run(spark, database, tmp_path, as_table):
+    folders = ["c/dt=2019-02-04", "backup/c/dt=2019-02-04", "dt=2019-02-05/hour=00", "undated"]
+    files = {f"raw/positions/{folder}/a.json.gz": gzipped(sighted(0, "H")) for folder in folders}
+    objects = input_table(spark, "bucket_objects", [(key, NOON, gz) for key, gz in files.items()])
+    bucket = objects if as_table else write_tree(tmp_path / "dt=2000-01-01", files)
+    storage = daily.Storage(str(tmp_path / "storage"), f"{database}_daily")
+
+    def load(since: date | None) -> tuple:
+        reports = daily.refresh(spark, bucket, storage, ZONES, last_task="bronze", since=since)
+        return tuple(reports.values())
+
+    assert load(NOON.date()) == (sync.SyncReport(seen=2, existing=0, copied=2), 2)
+    assert load(None) == (sync.SyncReport(seen=4, existing=2, copied=2), 4)
+    assert load(NOON.date()) == (sync.SyncReport(seen=2, existing=2, copied=0), 4)
+
+
+def test_the_collector_is_the_folder_above_the_date(spark):
+    expected = {"c1/dt=1/a": "c1", "backup/c1/dt=1/a": "c1", "dt=1/a": "", "c2/a": "c2"}
+    files = frame(spark, [(path,) for path in expected], "source_file string")
+    assert dict(records(bronze.with_collector(files))) == expected
+
+
 def test_a_silver_rebuild_leaves_nothing_of_the_old_table(spark, database):
     table = f"{database}.silver"
     silver.rebuild(snapshots(spark, sighted(-86_400, "H")), table)
@@ -206,5 +230,6 @@ def test_summaries_of_separate_days_merge_and_a_day_can_be_redone(spark, databas
     summaries.store_ride_summaries(rides(spark, (NOON, 10), (NOON, 20)), table)
     summaries.store_ride_summaries(rides(spark, (tomorrow, 99)), table)
     summaries.store_ride_summaries(rides(spark, (tomorrow, 30), (tomorrow, 40)), table)
-    weeks = summaries.weekly_ride_quantiles(spark, table)
+    stored = Table.existing(spark, table, summaries.RIDE_SUMMARIES)
+    weeks = summaries.weekly_ride_quantiles(stored.read())
     assert records(weeks) == [("home_to_park", date(2019, 2, 4), 4, 20.0, 40.0, 40.0)]

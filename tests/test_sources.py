@@ -140,6 +140,7 @@ def test_working_space_lies_in_the_folder_that_the_session_names(spark):
         json.dumps(HOME_ROW, indent=2),
         json.dumps([HOME_ROW | {"zone": "other"}, HOME_ROW], indent=2),
         json.dumps(HOME_ROW | {"zone": "other"}) + "\n\n" + json.dumps(HOME_ROW),
+        json.dumps({"note": "text", "home": HOME_ROW | {"zone": None, "name": "x"}}, indent=2),
     ],
 )
 def test_the_home_zone_is_loaded_from_json(spark, tmp_path, text):
@@ -152,6 +153,12 @@ def test_without_a_home_there_is_only_the_park(spark):
     assert ride_zones(read_zones(spark, "other_zones")) == [PARK]
 
 
+def test_an_incomplete_home_zone_is_refused(spark, tmp_path):
+    (tmp_path / "zones.json").write_text(json.dumps(HOME_ROW | {"radius_m": None}))
+    with pytest.raises(ValueError, match="radius_m"):
+        ride_zones(read_zones(spark, str(tmp_path / "zones.json")))
+
+
 def test_a_zone_does_not_show_its_centre():
     assert str(HOME.lat) not in repr(HOME)
 
