@@ -18,6 +18,7 @@ from ridetime.cli.options import (
 )
 from ridetime.functions.instants import HOUR, wall_clock
 from ridetime.jobs import (
+    audit,
     bronze,
     code_history,
     collect,
@@ -32,12 +33,12 @@ from ridetime.jobs import (
 )
 from ridetime.models import remaining_time, ride_time
 from ridetime.operators.lookups import typical_ride_lookup
-from ridetime.operators.relations import literal_rows
 from ridetime.plans.catalog import named_queries
 from ridetime.plans.inputs import Inputs
+from ridetime.relations import literal_rows
 from ridetime.schemas import INPUT_TABLES
 from ridetime.sources.settings import read_watch_list, read_zones
-from ridetime.sources.tables import Table
+from ridetime.sources.tables import Table, open_database
 from ridetime.streaming.catalog import LIVE_TABLES
 from ridetime.streaming.live import LiveTable, bronze_stream, snapshot_stream
 from ridetime.streaming.positions import ReportFollower
@@ -129,6 +130,25 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     silver.backfill(snapshots, args.table, args.first, args.last, rules)
 
 
+@_command("backfill-gold", "--silver", "--trips", "--stats", "--first", "--last", *ZONES, *RIDING)
+def _backfill_gold(spark: SparkSession, args: Namespace) -> None:
+    """Bring trips and statistics in line with a range of dates of the silver table."""
+    zones, rules = zones_from(spark, args), riding_from(args)
+    gold.backfill_trips(spark, args.silver, args.trips, args.first, args.last, zones, rules)
+    gold.rebuild_stats(spark, args.trips, args.stats)
+
+
+@_command("audit", "--root", "--database", "--first", "--last", *ZONES, *CLEANING, *RIDING)
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check a range of dates of the daily job's tables, and fail if any needs a backfill."""
+    storage, zones = daily.Storage(args.root, args.database), zones_from(spark, args)
+    open_database(spark, storage.database, storage.tables)
+    rules = cleaning_from(args), riding_from(args)
+    findings = audit.audit_tables(spark, storage, args.first, args.last, zones, *rules)
+    if wrong := sorted(findings.where("NOT agree").collect()):
+        raise SystemExit("\n".join(f"{row.table} is wrong for {row.partition}." for row in wrong))
+
+
 @_command("denoise", "--silver", "--table", "--spikes")
 def _denoise(spark: SparkSession, args: Namespace) -> None:
     """Store the clean positions without their GPS spikes."""

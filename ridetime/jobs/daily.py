@@ -35,6 +35,10 @@ class Storage:
     def claims(self) -> str:
         return f"{self.root}/claims"
 
+    @property
+    def tables(self) -> str:
+        return f"{self.root}/tables"
+
     @property
     def bronze(self) -> str:
         return f"{self.database}.bronze_snapshots"
@@ -104,5 +108,5 @@ def refresh(
     }
     wanted = TASKS[: TASKS.index(last_task) + 1]
     with exclusive_run(spark, storage.claims):
-        open_database(spark, storage.database, f"{storage.root}/tables")
+        open_database(spark, storage.database, storage.tables)
         return {name: tasks[name]() for name in wanted}

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ridetime import schemas
 from ridetime.config import RideRules, Zone
+from ridetime.functions.instants import utc_date
 from ridetime.jobs.silver import POSITIONS
 from ridetime.operators.ride_stats import ride_time_stats, trip_summary
 from ridetime.operators.trips import find_trips
-from ridetime.sources.tables import Layout, Table
+from ridetime.sources.tables import Layout, Table, dates_around
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,35 @@ def rebuild_trips(
     return count
 
 
+def backfill_trips(
+    spark: SparkSession,
+    silver: str,
+    trips: str,
+    first: date,
+    last: date,
+    zones: Sequence[Zone],
+    rules: RideRules = RideRules(),
+) -> int:
+    """Derive again the trips that positions of the UTC dates ``first`` to ``last`` can be part of.
+
+    These include rides that departed just before. Returns their number; other dates aren't touched.
+    """
+    dates = dates_around(first, last, before=rules.reach)
+    positions = Table.existing(spark, silver, POSITIONS)
+    derived = trips_between(positions, date.fromisoformat(dates[0]), last, zones, rules)
+    count = Table.open(spark, trips, TRIPS).replace(derived, dates)
+    log.info("Replaced %s to %s of %s by %d trips.", dates[0], last, trips, count)
+    return count
+
+
+def trips_between(
+    silver: Table, first: date, last: date, zones: Sequence[Zone], rules: RideRules
+) -> DataFrame:
+    """The trips that departed on the UTC dates ``first`` to ``last``, whenever they ended."""
+    positions = silver.read(dates_around(first, last, after=rules.reach))
+    return find_trips(positions, zones, rules).where(utc_date("departed_at").between(first, last))
+
+
 def rebuild_stats(spark: SparkSession, trips: str, stats: str) -> list[Row]:
     """Replace ``stats`` from the table ``trips``, and return each trip's count and median."""
     rides = Table.existing(spark, trips, TRIPS).read()

@@ -7,7 +7,7 @@ from ridetime.config import RAW_PREFIX, CleaningRules
 from ridetime.operators.manifests import bucket_manifest
 from ridetime.operators.quality import rejected_reports
 from ridetime.operators.raw_files import BROKEN, classify_files, mark_duplicates
-from ridetime.operators.relations import broadcast_if_small
+from ridetime.relations import broadcast_if_small
 from ridetime.sources.scratch import cut_lineage
 from ridetime.sources.tables import Layout, Table
 

@@ -1,7 +1,6 @@
 """Build and repair the silver table of clean positions."""
 
 import logging
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from ridetime import schemas
 from ridetime.config import CleaningRules, MotionRules
-from ridetime.functions.instants import DAY, utc_date
+from ridetime.functions.instants import utc_date
 from ridetime.operators.cleaning import clean_positions
 from ridetime.operators.quality import raw_counts
-from ridetime.operators.relations import broadcast_if_small, join_nulls_equal
 from ridetime.operators.tracks import find_spikes
-from ridetime.sources.tables import Layout, Table
+from ridetime.relations import broadcast_if_small, join_nulls_equal
+from ridetime.sources.tables import Layout, Table, dates_around
 
 log = logging.getLogger(__name__)
 
@@ -61,20 +60,24 @@ def backfill(
     The rows come from the snapshots, so what an earlier rule dropped can return. Runs just outside
     the range are read too, since they may report positions inside it. Other dates aren't touched.
     """
-    if first > last:
-        raise ValueError(f"The range from {first} to {last} is empty.")
-    nearby = snapshots.where(utc_date("run_at").isin(run_dates(first, last, rules)))
-    positions = clean_positions(nearby, rules).where(utc_date("position_at").between(first, last))
+    dates = dates_around(first, last)
     silver = Table.open(snapshots.sparkSession, table, POSITIONS)
-    kept = silver.replace(positions, _dates(first, last))
+    kept = silver.replace(positions_between(snapshots, first, last, rules), dates)
     log.info("Replaced %s to %s of %s by %d positions.", first, last, table, kept)
     return kept
 
 
+def positions_between(
+    snapshots: DataFrame, first: date, last: date, rules: CleaningRules
+) -> DataFrame:
+    """The clean positions of the UTC dates ``first`` to ``last``."""
+    nearby = snapshots.where(utc_date("run_at").isin(run_dates(first, last, rules)))
+    return clean_positions(nearby, rules).where(utc_date("position_at").between(first, last))
+
+
 def run_dates(first: date, last: date, rules: CleaningRules) -> list[str]:
     """The UTC dates of the runs that can validly report a position from ``first`` to ``last``."""
-    before, after = (math.ceil(limit / DAY) * DAY for limit in (rules.max_lead, rules.max_age))
-    return _dates(first - before, last + after)
+    return dates_around(first, last, rules.max_lead, rules.max_age)
 
 
 def remove_spikes(
@@ -91,7 +94,3 @@ def remove_spikes(
     denoised = join_nulls_equal(positions, unwanted, schemas.POSITION_KEY, "left_anti")
     Table.open(spark, table, DENOISED).replace(denoised)
     return spikes.read()
-
-
-def _dates(first: date, last: date) -> list[str]:
-    return [str(first + n * DAY) for n in range((last - first).days + 1)]

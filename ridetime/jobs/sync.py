@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridetime.config import RAW_PREFIX
 from ridetime.functions.names import folder_prefix
 from ridetime.operators.manifests import bucket_manifest, filed_since, locate_paths
-from ridetime.operators.relations import broadcast_if_small, on_all_cores
+from ridetime.relations import broadcast_if_small, on_all_cores
 from ridetime.sources.files import copy_files, list_files, write_files
 from ridetime.sources.scratch import cut_lineage
 

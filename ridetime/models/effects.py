@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.operators.relations import MAX_BROADCAST_BYTES, join_nulls_equal, total_bytes
+from ridetime.relations import MAX_BROADCAST_BYTES, join_nulls_equal, total_bytes
 from ridetime.sources.scratch import lookup_table
 from ridetime.sources.tables import Table
 

@@ -13,8 +13,8 @@ from ridetime.config import RideRules
 from ridetime.functions.instants import HOUR, MINUTE
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
 from ridetime.operators.lookups import with_recent_arrivals
-from ridetime.operators.relations import literal_rows
 from ridetime.operators.ride_stats import with_calendar
+from ridetime.relations import literal_rows
 from ridetime.schemas import BUCKET
 from ridetime.sources.scratch import cut_lineage
 from ridetime.sources.tables import Layout, Table

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules
 from ridetime.functions.instants import elapsed_micros, micros, parse_instant
-from ridetime.operators.relations import evaluated_once, first_per_group
+from ridetime.relations import evaluated_once, first_per_group
 from ridetime.schemas import POSITION_KEY, TRACK
 
 POSITION_COLUMNS = (

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ridetime import schemas
 from ridetime.functions.documents import count_entries, decode_object, trim_json
 from ridetime.functions.instants import format_instant
-from ridetime.operators.relations import (
+from ridetime.operators.routes import resolve_codes, with_edition
+from ridetime.relations import (
     broadcast_if_small,
     dealt_out,
     evaluated_once,
     first_per_group,
 )
-from ridetime.operators.routes import resolve_codes, with_edition
 
 INVALID_BODY = "JSONDecodeError: invalid body"
 
@@ -53,15 +53,14 @@ def assemble_snapshots(runs: DataFrame, polls: DataFrame) -> DataFrame:
     poll = F.struct(
         *_ROUTE_FIELDS, format_instant("requested_at").alias("requested_at"), "error", "response"
     )
-    decoded = _decode(dealt_out(polls, "run_id"))
-    nested = decoded.groupBy("run_id").agg(F.sort_array(F.collect_list(poll)).alias("lines"))
+    nested = _decode(polls).groupBy("run_id").agg(F.sort_array(F.collect_list(poll)).alias("lines"))
     return runs.join(nested, "run_id", "left").withColumn("lines", F.coalesce("lines", F.array()))
 
 
-def _decode(results: DataFrame) -> DataFrame:
+def _decode(polls: DataFrame) -> DataFrame:
     body = F.col("body")
     has_body = F.col("error").isNull() & (body != "") & (trim_json(body) != "null")
     response = F.when(has_body, decode_object(body, schemas.RESPONSE))
-    decoded = results.withColumn("response", evaluated_once(response))
+    decoded = dealt_out(polls, "run_id").withColumn("response", evaluated_once(response))
     error = F.when(has_body & F.col("response").isNull(), INVALID_BODY).otherwise(F.col("error"))
     return decoded.withColumn("error", error).drop("body")

@@ -15,8 +15,8 @@ from ridetime.config import MotionRules
 from ridetime.functions.geo import map_cell, nearby_m, speed_kmh
 from ridetime.functions.instants import MINUTE, elapsed_micros, period_number, period_start, shift
 from ridetime.operators.cleaning import identified
-from ridetime.operators.relations import dealt_out, join_nulls_equal
 from ridetime.operators.tracks import with_steps
+from ridetime.relations import dealt_out, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, TRACK
 from ridetime.sources.scratch import lookup_table
 

@@ -23,8 +23,8 @@ from ridetime.functions.instants import (
 )
 from ridetime.operators.cleaning import explode_polls
 from ridetime.operators.quantiles import integer_quantiles
-from ridetime.operators.relations import evaluated_once, join_nulls_equal
 from ridetime.operators.sequences import event_sessions, with_neighbours, with_running
+from ridetime.relations import evaluated_once, join_nulls_equal
 
 _MINUTES_PER_DAY = DAY // MINUTE
 

@@ -15,7 +15,7 @@ from ridetime.operators.cleaning import (
     report_age_micros,
 )
 from ridetime.operators.quantiles import integer_quantiles
-from ridetime.operators.relations import join_nulls_equal
+from ridetime.relations import join_nulls_equal
 from ridetime.schemas import POSITION_KEY, TRACK
 
 

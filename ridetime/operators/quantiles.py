@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.functions.instants import floor_div
-from ridetime.operators.relations import join_nulls_equal
+from ridetime.relations import join_nulls_equal
 
 _VALUES_PER_BAND = 4096
 

@@ -21,7 +21,7 @@ from ridetime.functions.documents import decode_object
 from ridetime.functions.instants import parse_instant
 from ridetime.functions.names import RAW_FILE_SUFFIX
 from ridetime.operators.cleaning import parse_runs
-from ridetime.operators.relations import evaluated_once, flat_map, join_nulls_equal, on_all_cores
+from ridetime.relations import evaluated_once, flat_map, join_nulls_equal, on_all_cores
 
 BROKEN = ("empty", "bad_gzip", "bad_json", "no_run_time")
 TEXT_LINE = "source_file string, text string"

@@ -23,8 +23,8 @@ from ridetime.operators.quantiles import (
     value_at_rank,
     with_ranks,
 )
-from ridetime.operators.relations import top_per_group
 from ridetime.operators.sequences import with_recent_previous
+from ridetime.relations import top_per_group
 from ridetime.schemas import BUCKET, TRACK
 
 _Z_95 = 1.96

@@ -11,7 +11,7 @@ from ridetime.functions.documents import count_entries
 from ridetime.functions.instants import DAY, period_number
 from ridetime.functions.names import split_line_name
 from ridetime.operators.cleaning import explode_polls
-from ridetime.operators.relations import broadcast_if_small
+from ridetime.relations import broadcast_if_small
 
 ROUTE = ("source", "line", "direction")
 CODED_ROUTE = ("line_number", "suffix", "direction", "code")

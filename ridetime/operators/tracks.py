@@ -16,8 +16,8 @@ from ridetime.functions.instants import (
     wall_clock,
 )
 from ridetime.operators.cleaning import POINT_COLUMNS, identified, one_route_at_a_time
-from ridetime.operators.relations import evaluated_once
 from ridetime.operators.sequences import event_sessions, with_neighbours, with_recent_previous
+from ridetime.relations import evaluated_once
 from ridetime.schemas import POSITION_KEY, TRACK
 
 _PREVIOUS = {"prev_at": "position_at", "prev_lat": "lat", "prev_lon": "lon"}

@@ -92,6 +92,7 @@ def unfinished_rides(
     """
     order = _track_order()
     sighting = F.when(F.col("zone").isNotNull(), F.struct("zone", "position_at", "lat", "lon", OWN))
+    start = F.expr("lag(sighting) IGNORE NULLS").over(order)
     others = [F.when(F.col("origin") != zone.name, zone.name) for zone in zones]
     seconds, limit = elapsed_seconds("departed_at", "position_at"), rules.max_ride.total_seconds()
     goes_on = (elapsed_seconds("departed_at", "next_at") <= limit).eqNullSafe(True)
@@ -99,8 +100,8 @@ def unfinished_rides(
     left_m = beyond_rim_m(zones, "destination")
     return (
         _sliced_for_rides(positions, zones, rules)
-        .withColumn("start", F.last(sighting, ignorenulls=True).over(order))
-        .withColumn("next_at", F.lead("position_at").over(order))
+        .withColumn("sighting", sighting)
+        .withColumns({"start": start, "next_at": F.lead("position_at").over(order)})
         .where(f"zone IS NULL AND start.{OWN}")
         .withColumns({"origin": F.col("start.zone"), "departed_at": F.col("start.position_at")})
         .withColumn("destination", F.coalesce(*others))

@@ -35,7 +35,9 @@ def sync_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the objects that haven't landed; returns the size and hash of each copy as stored."""
     data, landing = Inputs(spark, folder), new_folder(spark, "landing")
     sync.mirror(spark, data.table("bucket_objects"), landing, inventory=data.landed_files())
-    return read_files(list_files(spark, landing), landing).select(
+    # A lost task may have left a temporary file, which is no copy of anything.
+    copies = list_files(spark, landing).join(data.bucket_files(), "relative_path", "left_semi")
+    return read_files(copies, landing).select(
         "relative_path",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),

@@ -1,4 +1,4 @@
-"""Small relational building blocks that the other operators share."""
+"""Small relational building blocks that operators, sources and jobs share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridetime import schemas
 from ridetime.functions.documents import encode_document
 from ridetime.functions.names import RAW_FILE_SUFFIX, snapshot_stem
-from ridetime.operators.relations import flat_map, join_nulls_equal
+from ridetime.relations import flat_map, join_nulls_equal
 
 _SNAPSHOT_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{RAW_FILE_SUFFIX}"}
 # A gzip file can't be split among tasks, so a busy hour has to be several of them.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.functions.names import DATE_FOLDER, TEMP_FILE_SUFFIX
-from ridetime.operators.relations import dealt_out, flat_map
+from ridetime.relations import dealt_out, flat_map
 from ridetime.sources.paths import SharedPath
 
 # Folders this far below the root (collector, then date) are dealt out to the tasks for listing.

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.operators.relations import MAX_BROADCAST_BYTES, total_bytes
+from ridetime.relations import MAX_BROADCAST_BYTES, total_bytes
 from ridetime.sources.paths import SharedPath
 
 

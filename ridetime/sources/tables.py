@@ -8,11 +8,13 @@ rows stay readable until the new ones are complete.
 from __future__ import annotations
 
 import json
+import math
 import re
 import secrets
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ridetime.functions.instants import HOUR, floor_div, period_number
-from ridetime.operators.relations import is_among
+from ridetime.functions.instants import DAY, HOUR, floor_div, period_number
+from ridetime.relations import is_among
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.scratch import new_folder
 
@@ -30,6 +32,8 @@ UTC_DATE = "utc_date"
 # Rows whose time is null, such as periods that are still open, are filed under this date.
 UNDATED = "9999-12-31"
 
+# A date is written in blocks of hours, so that a write of a few dates still has many tasks.
+_HOURS_PER_BLOCK = 6
 # Below this size, opening a file costs more than reading it.
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
@@ -76,6 +80,16 @@ def dates_of(hours: Iterable[int]) -> list[str]:
     return [str(np.datetime64(day, "D")) for day in sorted({hour // 24 for hour in hours})]
 
 
+def dates_around(
+    first: date, last: date, before: timedelta = timedelta(), after: timedelta = timedelta()
+) -> list[str]:
+    """The partitions from ``first`` to ``last``, and those within ``before`` or ``after`` them."""
+    if first > last:
+        raise ValueError(f"The range from {first} to {last} is empty.")
+    days = range(-math.ceil(before / DAY), (last - first).days + math.ceil(after / DAY) + 1)
+    return [str(first + day * DAY) for day in days]
+
+
 class Table:
     """A stored table. Its one writer uses :meth:`open`, and readers use :meth:`existing`."""
 
@@ -131,7 +145,10 @@ class Table:
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the stored columns, grouped by partition into tasks of even size."""
         stored = self._with_time_columns(rows.select(*self.columns))
-        return stored.hint("rebalance", self.layout.partition)
+        if not self.layout.timed_by:
+            return stored.hint("rebalance", self.layout.partition)
+        in_blocks = stored.withColumn("_block", F.expr(f"{UTC_HOUR} div {_HOURS_PER_BLOCK}"))
+        return in_blocks.hint("rebalance", "_block").drop("_block")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -211,9 +228,9 @@ class Table:
         if not self.layout.timed_by:
             return rows
         hour = period_number(self.layout.timed_by, HOUR)
-        date = F.date_from_unix_date(floor_div(hour, 24).cast("int"))
+        dated = F.date_from_unix_date(floor_div(hour, 24).cast("int"))
         undated = F.lit(UNDATED).cast("date")
-        return rows.withColumns({UTC_HOUR: hour, UTC_DATE: F.coalesce(date, undated)})
+        return rows.withColumns({UTC_HOUR: hour, UTC_DATE: F.coalesce(dated, undated)})
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         order = [UTC_DATE, UTC_HOUR] if self.layout.timed_by else [self.layout.partition]

@@ -13,7 +13,7 @@ from ridetime.functions.instants import (
     period_number,
 )
 from ridetime.operators.monitoring import health_columns, timed_runs
-from ridetime.operators.relations import cached
+from ridetime.relations import cached
 from ridetime.schemas import SNAPSHOT_OUTLINE
 from ridetime.sources.tables import UNDATED, Layout, dates_of
 from ridetime.streaming.live import LiveTable
@@ -79,6 +79,9 @@ class LiveCollectorAlerts(LiveTable):
         super().__init__(spark, name)
         self.silence = silence
 
+    def settings(self) -> tuple:
+        return (self.silence,)
+
     def _open_working_tables(self, name: str) -> None:
         self.spells = self._open(f"{name}_spells", SPELLS)
 

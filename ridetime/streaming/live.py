@@ -1,5 +1,6 @@
 """The stream of snapshots, and the frame that all live tables share."""
 
+import hashlib
 import math
 from abc import ABC, abstractmethod
 
@@ -18,6 +19,10 @@ from ridetime.sources.tables import Layout, Table
 _MIN_SNAPSHOTS_PER_FILE = 2500
 
 
+class SettingsChanged(RuntimeError):
+    """A live table was to be continued under other zones or rules than it was begun with."""
+
+
 def snapshot_stream(
     spark: SparkSession,
     inbox: str,
@@ -76,6 +81,10 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring the table up to date with one batch of :meth:`changes`. Must be idempotent."""
 
+    def settings(self) -> tuple:
+        """The values that the table's rows depend on, besides the snapshots."""
+        return ()
+
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self.table.read()
@@ -93,6 +102,7 @@ class LiveTable(ABC):
         self, snapshots: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow ``snapshots`` at intervals such as ``"1 minute"``, or else clear the backlog."""
+        self._hold_to_settings(SharedPath(self.spark, checkpoint) / "settings")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(snapshots)
@@ -116,6 +126,13 @@ class LiveTable(ABC):
             self.start(snapshots, str(checkpoint)).awaitTermination()
         return self.read()
 
+    def _hold_to_settings(self, folder: SharedPath) -> None:
+        """Note the settings by their digest, as zones may be private, and refuse any others."""
+        digest = hashlib.sha256(repr(self.settings()).encode()).hexdigest()
+        if any(noted.name != digest for noted in folder.children()):
+            raise SettingsChanged(f"{self.table.name} was begun under other zones or rules.")
+        (folder / digest).write_text("", overwrite=True)
+
     def _open_working_tables(self, name: str) -> None:
         """Open the further tables that this kind of live table keeps."""
 

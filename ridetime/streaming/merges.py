@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from ridetime.functions.instants import HOUR, period_number
-from ridetime.operators.relations import join_nulls_equal
+from ridetime.relations import join_nulls_equal
 from ridetime.sources.tables import Table, dates_of
 
 

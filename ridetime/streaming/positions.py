@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridetime.config import CleaningRules
 from ridetime.jobs.silver import POSITIONS
 from ridetime.operators.cleaning import COPY_ORDER, deduplicate, valid_reports
-from ridetime.operators.relations import cached, join_nulls_equal
+from ridetime.relations import cached, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, SNAPSHOT_ESSENTIALS
 from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.live import LiveTable
@@ -22,6 +22,9 @@ class ReportFollower(LiveTable):
         super().__init__(spark, name)
         self.cleaning = cleaning
 
+    def settings(self) -> tuple:
+        return (self.cleaning,)
+
     def changes(self, snapshots: DataFrame) -> DataFrame:
         return valid_reports(snapshots, self.cleaning)
 

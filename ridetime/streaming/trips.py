@@ -15,9 +15,9 @@ from ridetime.functions.instants import DAY, HOUR, floor_to, period_number, shif
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
-from ridetime.operators.relations import broadcast_if_small, cached, is_among, join_nulls_equal
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
+from ridetime.relations import broadcast_if_small, cached, is_among, join_nulls_equal
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.merges import compact_past_dates, widened
@@ -60,6 +60,10 @@ class ZoneFollower(ReportFollower):
         super().__init__(spark, name, cleaning)
         self.zones, self.riding = zones, riding
 
+    def settings(self) -> tuple:
+        circles = [(zone.name, zone.lat, zone.lon, float(zone.radius_m)) for zone in self.zones]
+        return *super().settings(), circles, self.riding
+
     def _open_working_tables(self, name: str) -> None:
         self.reports = self._open(f"{name}_reports", REPORT_LOG)
 

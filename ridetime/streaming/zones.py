@@ -9,8 +9,8 @@ from ridetime.config import CleaningRules
 from ridetime.functions.instants import HOUR, QUARTER_HOUR, floor_to, period_number
 from ridetime.operators.cleaning import deduplicate, identified
 from ridetime.operators.geofence import containing_zones, sightings
-from ridetime.operators.relations import cached, is_among
 from ridetime.operators.sequences import event_sessions, sessions
+from ridetime.relations import cached, is_among
 from ridetime.schemas import TRACK
 from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.merges import insert_new, touched_hours

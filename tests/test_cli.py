@@ -16,10 +16,13 @@ from tests.builders import (
     HOME,
     ZONES,
     at,
+    document,
     gzipped,
+    poll,
     raw_snapshots,
     read_tree,
     records,
+    report,
     sighted,
     write_tree,
 )
@@ -108,6 +111,29 @@ def test_the_layers_can_be_built_one_by_one(spark, database, run, one_ride, tmp_
     assert "home_to_park" not in run(ask + " --at 2019-02-05T12:21Z")
 
 
+def test_backfills_repair_what_the_audit_finds(spark, database, run, one_ride, tmp_path):
+    # A ride across midnight, whose first position in the park was reported six minutes late.
+    late = document(at(43_260 + 360), poll(report(at(43_260), "P")))
+    night = gzipped(sighted(42_600, "H"), late, sighted(43_800, "P"))
+    write_tree(tmp_path / "bucket/raw/positions", {"c1/night.json.gz": night})
+    storage = "--root {tmp}/r --database {db} --zones {tmp}/zones.json"
+    run(f"daily --bucket {{tmp}}/bucket {storage}")
+    audit = f"audit {storage} --first 2019-02-05 --last 2019-02-06"
+    run(audit)
+
+    laxer, one_date = "--max-age-minutes 10", "--first 2019-02-06 --last 2019-02-06"
+    with pytest.raises(SystemExit, match=r"^\w+\.silver_positions is wrong for 2019-02-06.$"):
+        run(f"{audit} {laxer}")
+    tables = "--bronze {db}.bronze_snapshots --table {db}.silver_positions"
+    run(f"backfill {tables} {one_date} {laxer}")
+    with pytest.raises(SystemExit, match=r"^\w+\.gold_trips is wrong for 2019-02-05.$"):
+        run(f"{audit} {laxer}")
+    tables = "--silver {db}.silver_positions --trips {db}.gold_trips --zones {tmp}/zones.json"
+    run(f"backfill-gold {tables} --stats {{db}}.gold_ride_time_stats {one_date}")
+    run(f"{audit} {laxer}")
+    assert records(spark.table(f"{database}.gold_trips"), "ride_minutes") == [11.0, 20.0]
+
+
 def test_a_live_table_follows_bronze(spark, database, run, one_ride, tmp_path):
     def minutes_after(files: dict[str, bytes]) -> list[float]:
         write_tree(tmp_path / "bucket", files)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridetime.operators.relations import dealt_out
+from ridetime.relations import dealt_out
 from ridetime.sources.files import list_files, read_files, write_files
 from ridetime.sources.scratch import cut_lineage, lookup_table, stored_copy
 from ridetime.sources.tables import Layout, Table

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.operators import geofence, tracks, trips, visits
-from ridetime.operators.relations import broadcast_if_small
 from ridetime.plans.catalog import named_queries
+from ridetime.relations import broadcast_if_small
 from ridetime.sources.scratch import lookup_table
 from tests.builders import PLACES, ZONES
 

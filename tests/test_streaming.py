@@ -1,6 +1,7 @@
 """Live tables after every batch: late files, repeated files and stops."""
 
 import random
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -13,7 +14,7 @@ from ridetime.operators.trips import find_trips
 from ridetime.operators.visits import collapse_visits
 from ridetime.sources.tables import Table
 from ridetime.streaming.health import LiveCollectorAlerts, LiveFeedHealth
-from ridetime.streaming.live import LiveTable, snapshot_stream
+from ridetime.streaming.live import LiveTable, SettingsChanged, snapshot_stream
 from ridetime.streaming.positions import AppendedPositions, LatestPositions, MergedPositions
 from ridetime.streaming.trips import LiveRideTimes, LiveTrips, LiveTripStats
 from ridetime.streaming.zones import LiveVisits, LiveZoneTraffic
@@ -142,6 +143,14 @@ def test_a_batch_without_a_valid_report_changes_nothing(spark, name, deliver):
     assert records(deliver(live, sighted(300, "H", py=0.0)), "ride_minutes") == [10.0]
 
 
+def test_a_live_table_is_not_continued_with_other_zones(spark, name, deliver):
+    deliver(LiveTrips(spark, name, ZONES), sighted(0, "H"))
+    home, park = ZONES
+    with pytest.raises(SettingsChanged):
+        deliver(LiveTrips(spark, name, [replace(home, lat=-23.7), park]), sighted(600, "P"))
+    assert records(deliver(LiveTrips(spark, name, ZONES)), "ride_minutes") == [10.0]
+
+
 def test_the_small_files_of_a_date_are_merged_once_it_is_over(spark, name, deliver, tmp_path):
     live, day = LiveTrips(spark, name, ZONES), tmp_path / "tables/live_reports/utc_date=2019-02-05"
     deliver(live, sighted(MIDNIGHT - 300, "H"))
