@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules, RideRules, Zone
+from ridetime.functions.fingerprints import fingerprint
 from ridetime.functions.instants import utc_date
 from ridetime.jobs import bronze, gold, silver
 from ridetime.jobs.daily import Storage
@@ -49,11 +50,9 @@ def audit_tables(
 
 
 def _compare(table: Table, expected: DataFrame, partitions: list[str] | None = None) -> DataFrame:
-    """The two sides are compared by their counts and sums of row hashes, so no row is shuffled."""
     layout = table.layout
     partition = utc_date(layout.timed_by) if layout.timed_by else F.col(layout.partition)
-    # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20, 0)")
+    row_hash = fingerprint(layout.columns)
     sides = (
         rows.select(partition.cast("string").alias("partition"), row_hash.alias(name))
         for name, rows in {"stored": table.read(partitions), "expected": expected}.items()

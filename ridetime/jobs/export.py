@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.functions.documents import count_entries, count_reports, encode_document
+from ridetime import schemas
+from ridetime.functions.documents import count_entries, count_reports
+from ridetime.functions.fingerprints import fingerprint
 from ridetime.functions.instants import parse_instant, utc_date, wall_clock
 from ridetime.sources.archive import read_archive, write_archive
 from ridetime.sources.scratch import cut_lineage
@@ -53,5 +55,5 @@ def _folder_totals(documents: DataFrame) -> DataFrame:
         F.sum(count_entries("lines")).alias("polls"),
         F.sum(count_entries(F.array_compact("lines.error"))).alias("errors"),
         F.sum(count_reports()).alias("reports"),
-        F.sum(F.xxhash64(encode_document()).cast("decimal(38, 0)")).alias("fingerprint"),
+        F.sum(fingerprint(schemas.DOCUMENT)).alias("fingerprint"),
     )

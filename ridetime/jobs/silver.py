@@ -1,7 +1,7 @@
 """Build and repair the silver table of clean positions."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,12 @@ from ridetime.sources.tables import Layout, Table, dates_around
 log = logging.getLogger(__name__)
 
 POSITIONS = Layout(
-    "Valid vehicle positions, one row per track and time.", schemas.POSITION, timed_by="position_at"
+    "Valid vehicle positions, one row per track and time.",
+    schemas.POSITION,
+    timed_by="position_at",
+    block_hours=6,
 )
-DENOISED = Layout("Clean positions without GPS spikes.", schemas.POSITION, timed_by="position_at")
+DENOISED = replace(POSITIONS, comment="Clean positions without GPS spikes.")
 SPIKES = Layout(
     "Positions too far from both their neighbours to be true.",
     "line string, direction int, vehicle string, position_at timestamp, lat double, lon double, "

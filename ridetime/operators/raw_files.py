@@ -134,7 +134,10 @@ def schema_drift(files: DataFrame) -> DataFrame:
         counts = Counter()
         for text in _text_lines(content) if _is_complete_gzip(content) else ():
             counts.update(_members(_decode_strictly(text), "snapshot"))
-        yield from ((*member, count, modified_micros) for member, count in counts.items())
+        for (level, field, json_type), count in counts.items():
+            # JSON can spell half a surrogate pair, which no string column can hold.
+            name = field.encode(errors="backslashreplace").decode()
+            yield level, name, json_type, count, modified_micros
 
     packed = snapshot_files(files).select(F.unix_micros("modified_at").alias("modified"), "content")
     per_file = flat_map(

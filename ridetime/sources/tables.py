@@ -32,8 +32,6 @@ UTC_DATE = "utc_date"
 # Rows whose time is null, such as periods that are still open, are filed under this date.
 UNDATED = "9999-12-31"
 
-# A date is written in blocks of hours, so that a write of a few dates still has many tasks.
-_HOURS_PER_BLOCK = 6
 # Below this size, opening a file costs more than reading it.
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
@@ -44,13 +42,15 @@ class Layout:
 
     ``timed_by`` names a timestamp column. The table then has two more columns: ``utc_date``, its
     partition, and ``utc_hour`` (hours since 1970), by which rows are sorted and can be skipped.
-    ``split_by`` names a non-null column with few values.
+    ``split_by`` names a non-null column with few values. A large table writes each date in
+    several blocks of ``block_hours``, so that a write of a few dates still has many tasks.
     """
 
     comment: str
     columns: str
     timed_by: str | None = None
     split_by: str | None = None
+    block_hours: int = 24
 
     @property
     def partition(self) -> str:
@@ -147,8 +147,8 @@ class Table:
         stored = self._with_time_columns(rows.select(*self.columns))
         if not self.layout.timed_by:
             return stored.hint("rebalance", self.layout.partition)
-        in_blocks = stored.withColumn("_block", F.expr(f"{UTC_HOUR} div {_HOURS_PER_BLOCK}"))
-        return in_blocks.hint("rebalance", "_block").drop("_block")
+        block = F.expr(f"{UTC_HOUR} div {self.layout.block_hours:d}")
+        return stored.withColumn("_block", block).hint("rebalance", "_block").drop("_block")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""

@@ -3,21 +3,28 @@
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import datetime
 from uuid import uuid4
-from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules, RideRules, Zone
-from ridetime.functions.instants import DAY, HOUR, floor_to, period_number, shift, utc_date
+from ridetime.functions.instants import (
+    DAY,
+    HOUR,
+    floor_to,
+    period_number,
+    shift,
+    time_of_week,
+    utc_date,
+    wall_clock,
+)
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
-from ridetime.relations import broadcast_if_small, cached, is_among, join_nulls_equal
+from ridetime.relations import broadcast_if_small, cached, is_among, join_nulls_equal, literal_rows
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.merges import compact_past_dates, widened
@@ -145,16 +152,18 @@ class LiveTripStats(LiveTrips):
         rides, day = with_calendar(self.table.read(dates)), floor_to("departed_at", DAY)
         self.histograms.replace(ride_histogram(rides, [day.alias("day"), *BUCKET]), dates)
 
-        affected = is_among("hour_local", self._local_hours(departure_hours))
+        affected = self._overlaps(departure_hours)
         fresh = merged_quantiles(self.histograms.read().where(affected), BUCKET, [50, 90])
         unaffected = self.stats.read().where(~affected)
         self.stats.rewrite(unaffected.unionByName(fresh), self.stats.partitions())
 
-    def _local_hours(self, hours: list[int]) -> set[int]:
-        """The hours of the day that the UTC ``hours`` overlap; some zones are off by a fraction."""
-        local = ZoneInfo(self.riding.time_zone)
-        seconds = (hour * 3600 + second for hour in hours for second in (0, 3599))
-        return {datetime.fromtimestamp(second, local).hour for second in seconds}
+    def _overlaps(self, hours: list[int]) -> Column:
+        """Whether a bucket overlaps one of the UTC ``hours``; some zones are off by a fraction."""
+        ends = [(hour * 3600 + second,) for hour in hours for second in (0, 3599)]
+        local = wall_clock(F.timestamp_seconds("second"), self.riding.time_zone)
+        times = literal_rows(self.spark, ends, "second bigint").withColumns(time_of_week(local))
+        bucket = F.concat_ws(" ", "day_type", "hour_local")
+        return bucket.isin({name for (name,) in times.select(bucket).collect()})
 
 
 class LiveRideTimes(LiveTrips):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridetime import schemas
 from ridetime.config import LOCAL_TIME_ZONE
 from ridetime.functions import documents, geo, instants, names
+from ridetime.functions.fingerprints import fingerprint
 from tests.builders import NOON, at, frame
 
 
@@ -138,3 +139,11 @@ def test_decoding_holds_to_the_declared_fields(evaluate):
     entry = {"p": "12", "a": None, "ta": None, "py": -23.0, "px": None}
     decoded = evaluate(documents.decode_object(F.col("x"), schemas.RESPONSE), "string", [text])
     assert decoded[text] == {"hr": None, "vs": [entry, None]}
+
+
+def test_fingerprints_differ_where_only_nulls_or_the_ends_of_lists_do(spark):
+    schema = "x array<struct<a array<int>, b array<int>>>"
+    lists = [None, [], [None], [1], [1, None], [None, 1], [1, 1]]
+    values = [None, [], [None], *[[{"a": a, "b": b}] for a in lists for b in lists]]
+    rows = frame(spark, [(value,) for value in values * 2], schema)
+    assert rows.select(fingerprint(schema)).distinct().count() == len(values)

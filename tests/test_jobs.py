@@ -9,6 +9,7 @@ import pytest
 from ridetime.config import CleaningRules
 from ridetime.jobs import bronze, daily, export, gold, quarantine, silver, summaries, sync
 from ridetime.operators.cleaning import clean_positions
+from ridetime.operators.raw_files import schema_drift
 from ridetime.sources.lease import AlreadyRunning, exclusive_run
 from ridetime.sources.tables import Table
 from tests.builders import (
@@ -204,6 +205,14 @@ def test_broken_files_are_quarantined_with_their_bytes(spark, database):
     assert dict(kept) == BROKEN_FILES
 
 
+def test_a_field_name_that_is_no_text_does_not_stop_the_drift_report(spark):
+    # Deliberately corrupt text, made up for this test.
+    files = [("a.json.gz", NOON, gzipped(r'{"\ud800": 1, "source": 2}'))]
+    schema = "relative_path string, modified_at timestamp, content binary"
+    drift = schema_drift(frame(spark, files, schema))
+    assert records(drift, "field", "status") == [(r"\ud800", "undeclared"), ("source", "retyped")]
+
+
 def test_the_archive_keeps_every_value_and_notices_a_change(spark, tmp_path):
     run = document("2019-02-05T01:00:00-03:00", poll(sign_main="Sé", response=None))
     unreadable = document(None, source=None, lines=None)
