@@ -1,7 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 from ridetime.relations import MAX_BROADCAST_BYTES, total_bytes
 from ridetime.sources.paths import SharedPath
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that nothing has used yet and every executor can reach."""
@@ -16,7 +21,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors."""
+    """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes the files once no plan
+    refers to them.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_root(rows.sparkSession))
@@ -25,9 +34,31 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def stored_copy(rows: DataFrame, label: str) -> DataFrame:
     """:func:`cut_lineage` for detail rows: as Parquet they are far smaller, and read by column."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def working_copies(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`stored_copy`, whose copies are removed when the block ends.
+
+    The shuffle files behind a copy go as soon as it is written, so a job of many steps needs the
+    disk space of its largest step, not of all together.
+    """
+    folder = SharedPath(spark, new_folder(spark, label))
+
+    def store(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            return _written(rows, str(folder / uuid.uuid4().hex))
+        finally:
+            if before == "false":
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
 
 
 def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -37,12 +68,13 @@ def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
     return F.broadcast(kept) if size.get["bytes"] <= max_bytes else kept
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridetime-"))
-    return context.getCheckpointDir()
+    # The warehouse is the one other place that every session shares with its executors.
+    return root or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
