@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridetime.relations import let
+
 # Spark accepts single quotes and NaN by default; JSON doesn't.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
@@ -14,23 +16,20 @@ def trim_json(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON object and nothing else.
-
-    ``from_json`` stops reading at the end of the first value, so the text is parsed as the first
-    of two array elements. The second holds a seal, which is reached only if nothing intervenes.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    seals = F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT)["_seal"]
-    return seals.eqNullSafe(F.array(F.lit(None), seal)) & trim_json(text).endswith("}")
+    """Whether ``text`` is one complete JSON object and nothing else."""
+    return _flawless(text, "_seal string").isNotNull()
 
 
 def decode_object(text: Column, schema: str) -> Column:
     """A JSON object under a fixed schema; null for any other text, cut objects included.
 
     Undeclared fields are dropped, absent ones are null, and a number in a text field becomes text.
+    A text is parsed once, unless it is broken or has a value of another type, which becomes null.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    return F.coalesce(
+        let(_flawless(text, f"{schema}, _seal string"), lambda found: found.dropFields("_seal")),
+        F.when(is_json_object(text), F.from_json(text, schema, _STRICT)),
+    )
 
 
 def encode_document() -> Column:
@@ -61,3 +60,22 @@ def is_failure(error: Column) -> Column:
     Cleaning is stricter, and distrusts a poll with an empty error too.
     """
     return error.isNotNull() & (error != "")
+
+
+def _flawless(text: Column, schema: str) -> Column:
+    """The object that ``text`` is, if it parses under ``schema`` without any error; else null.
+
+    ``from_json`` stops reading at the end of the first value. So the text is parsed between two
+    seals, which it can't forge, and which end up on either side of it only if it is one value.
+    """
+    mark = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    options = _STRICT | {"columnNameOfCorruptRecord": "flaw"}
+
+    def middle(parsed: Column) -> Column:
+        before, found, after = (F.get(parsed["items"], at) for at in range(3))
+        is_sealed = (F.size(parsed["items"]) == 3) & (before["_seal"] == after["_seal"])
+        return F.when(parsed["flaw"].isNull() & is_sealed, found)
+
+    return let(F.from_json(wrapped, f"items array<struct<{schema}>>, flaw string", options), middle)

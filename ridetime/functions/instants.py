@@ -27,6 +27,14 @@ _ISO_SHAPES = {
     _TO_MINUTE: "concat({}, ':00Z')",
     _DATE: "concat({}, 'T00:00:00Z')",
 }
+# Rarer shapes: no separators, a decimal comma, or hours alone. Each step rewrites the one before.
+_RARE_TIME = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+_RARE_SHAPE = rf"(\d{{4}})-?(\d\d)-?(\d\d)(?:[T ]{_RARE_TIME}({_OFFSET})?)?"
+_RARE_STEPS = {
+    _RARE_SHAPE: "$1-$2-$3T$4:$5:$6.$7\\0$8",
+    r"(?<=[T:])(?=[:.])": "00",
+    r"(\.\d+)\z": "$1Z",
+}
 
 
 def parse_instant(text: str) -> Column:
@@ -152,6 +160,10 @@ def _parsed(text: str) -> str:
         rf"WHEN {text} RLIKE r'^{shape}\z' THEN {completed.format(text)}"
         for shape, completed in _ISO_SHAPES.items()
     )
+    rewritten = text
+    for pattern, replacement in _RARE_STEPS.items():
+        rewritten = f"regexp_replace({rewritten}, r'{pattern}', r'{replacement}')"
+    cases += rf" WHEN {text} RLIKE r'^{_RARE_SHAPE}\z' THEN {rewritten}"
     return f"try_cast(CASE {cases} END AS timestamp_ltz)"
 
 

@@ -22,6 +22,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def is_among(name: str, numbers: Iterable[int]) -> Column:
     """``isin`` for a long list of integers, which that method would send to the JVM one by one."""
     listed = ", ".join(f"{number:d}L" for number in numbers)

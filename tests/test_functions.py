@@ -39,6 +39,12 @@ def test_iso_times_are_read_with_their_offset_and_else_as_utc(evaluate):
         "2019-02-05T12:00:00.25+00:00": at(0.25),
         "2019-02-05T12:00:00.0000019Z": at(0.000001),
         "2019-02-05": at(-12 * 3600),
+        "20190205": at(-12 * 3600),
+        "20190205T120000Z": NOON,
+        "20190205T0900-0300": NOON,
+        "2019-02-05T12:00:00,25Z": at(0.25),
+        "2019-02-05T12": NOON,
+        "2019-02-05T13+01:00": NOON,
     }
     assert evaluate(instants.parse_instant("x"), "string", expected) == expected
 
@@ -126,12 +132,20 @@ def test_a_run_is_keyed_by_its_utc_second(evaluate):
 
 
 def test_only_one_complete_object_is_a_json_object(evaluate):
-    good = ["{}", ' {"a": [1, {"b": "}"}]}\r\n', '{"a": 1, "a": 2}']
+    good = ["{}", ' {"a": [1, {"b": "}"}]}\r\n', '{"a": 1, "a": 2}', '{"_seal": [1]}']
     # Deliberately corrupt text, made up for this test.
     bad = [None, "", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}']
-    bad += ["{},{}] {}", '{"a": 1,}']
+    bad += ["{},{}] {}", '{"a": 1,}', '{}],"items":[{}', '{},{}]}', '{"vs": [{"py": NaN}]}']
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert evaluate(documents.is_json_object(F.col("x")), "string", expected) == expected
+    decoded = documents.decode_object(F.col("x"), schemas.RESPONSE)
+    assert evaluate(decoded.isNotNull(), "string", expected) == expected
+
+
+def test_an_odd_member_does_not_cost_the_others(evaluate):
+    texts = ['{"_seal": 1, "hr": "1"}', '{"vs": 7, "hr": "1"}', '{"flaw": "x", "hr": 1}']
+    decoded = evaluate(documents.decode_object(F.col("x"), schemas.RESPONSE), "string", texts)
+    assert decoded == dict.fromkeys(texts, {"hr": "1", "vs": None})
 
 
 def test_decoding_holds_to_the_declared_fields(evaluate):
