@@ -52,6 +52,8 @@ class MotionRules:
     max_step: timedelta = timedelta(minutes=5)
     # A bus that moved no further than this stood still; the rest is GPS jitter.
     standing_m: float = 30.0
+    # No route is slower than this from end to end, stops included.
+    min_route_kmh: float = 10.0
 
 
 @dataclass(frozen=True)

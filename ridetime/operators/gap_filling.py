@@ -6,19 +6,25 @@ that fits each stretch best. Candidates come from an equi-join on route and on t
 the gap, so its length bounds their number.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.config import MotionRules
-from ridetime.functions.geo import map_cell, nearby_m, speed_kmh
-from ridetime.functions.instants import MINUTE, elapsed_micros, period_number, period_start, shift
-from ridetime.operators.cleaning import identified
-from ridetime.operators.tracks import with_steps
+from ridetime.functions.geo import cartesian_m, haversine_m, map_cell, nearby_m, speed_kmh
+from ridetime.functions.instants import (
+    MINUTE,
+    elapsed_micros,
+    micros,
+    period_number,
+    period_start,
+    shift,
+)
+from ridetime.operators.cleaning import POINT_COLUMNS, identified
+from ridetime.operators.sequences import with_neighbours
+from ridetime.operators.tracks import PREVIOUS
 from ridetime.relations import dealt_out, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, TRACK
-from ridetime.sources.scratch import lookup_table
+from ridetime.sources.scratch import cut_lineage, lookup_table, working_copies
 
 _ROUTE = ("line", "direction")
 # Cells are about 110 m wide and tiles 1.1 km, so a tile has at most 100 waypoints of a route.
@@ -33,28 +39,23 @@ _STRETCH_M = 150
 _DETOUR_PENALTY = 0.25
 
 
-def fill_gaps(
-    positions: DataFrame,
-    max_gap: timedelta = timedelta(minutes=15),
-    rules: MotionRules = MotionRules(),
-) -> DataFrame:
-    """One row for the middle of each minute without a position, within gaps of up to ``max_gap``.
+def fill_gaps(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataFrame:
+    """A row for the middle of each minute that a track missed, or one for a gap that stays open.
 
-    After a longer silence the bus is taken to have left the route. ``method`` is ``route``, or
-    ``straight`` where no waypoint can be passed in the time. The bus keeps an even speed from
-    ``gap_start`` to ``gap_end``. Tracks without a vehicle id aren't filled. ``positions`` are
-    read twice.
+    ``method`` is ``route``, or ``straight`` where no waypoint can be passed in the time; the bus
+    keeps an even speed from ``gap_start`` to ``gap_end``. An ``unfilled`` gap has no place but a
+    ``reason`` (see :func:`find_gaps`), and stands for all its ``minutes`` from ``minute_at`` on.
+    ``positions`` are read three times.
     """
-    first_missed = period_number("prev_at", MINUTE) + 1
-    last_missed = period_number("position_at", MINUTE) - 1
-    gaps = with_steps(positions, max_gap).where(first_missed <= last_missed)
-
+    gaps = find_gaps(positions, rules)
+    fillable = dealt_out(gaps.where("reason IS NULL"), *POSITION_KEY)
     minute_at = period_start(F.col("minute"), MINUTE)
     at = shift(minute_at, MINUTE / 2)
     covered_mm = F.floor(F.col("gap_mm") * (elapsed_micros("prev_at", at) / F.col("step_micros")))
-    return (
-        _legs(dealt_out(gaps, *POSITION_KEY), route_waypoints(positions), rules)
-        .withColumn("minute", F.explode(F.sequence(first_missed, last_missed)))
+    ends = F.col("prev_at").alias("gap_start"), F.col("position_at").alias("gap_end")
+    filled = (
+        _legs(fillable, route_waypoints(positions), rules)
+        .withColumn("minute", F.explode(F.sequence("first_missed", "last_missed")))
         .withColumn("share", (covered_mm - F.col("start_mm")) / F.col("leg_mm"))
         .where("share >= 0 AND share < 1")
         .select(
@@ -64,10 +65,51 @@ def fill_gaps(
             F.expr("from_lat + share * (to_lat - from_lat) AS lat"),
             F.expr("from_lon + share * (to_lon - from_lon) AS lon"),
             F.expr("if(leg_mm < gap_mm, 'route', 'straight') AS method"),
-            F.col("prev_at").alias("gap_start"),
-            F.col("position_at").alias("gap_end"),
+            *ends,
+            F.lit(1).alias("minutes"),
         )
     )
+    unfilled = gaps.where("reason IS NOT NULL").select(
+        *TRACK,
+        period_start(F.col("first_missed"), MINUTE).alias("minute_at"),
+        F.lit("unfilled").alias("method"),
+        *ends,
+        F.expr("last_missed - first_missed + 1 AS minutes"),
+        "reason",
+    )
+    return filled.unionByName(unfilled, allowMissingColumns=True)
+
+
+def find_gaps(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataFrame:
+    """Every step of a track that skips a minute, with the ``reason``, if any, not to fill it.
+
+    * ``no_vehicle_id``: the track mixes several buses.
+    * ``other_route``: the bus was meanwhile seen under another line or direction.
+    * ``break_in_service``: at the pace of the route's buses, there was time to cross the gap and
+      drive the whole route besides. So the bus paused or made further rounds, who knows where.
+    """
+    steps = with_neighbours(positions.select(*POINT_COLUMNS), TRACK, "position_at", PREVIOUS)
+    measures = {
+        "step_m": haversine_m("prev_lat", "prev_lon", "lat", "lon"),
+        "step_micros": elapsed_micros("prev_at", "position_at"),
+        "first_missed": period_number("prev_at", MINUTE) + 1,
+        "last_missed": period_number("position_at", MINUTE) - 1,
+    }
+    moments = identified(positions).select("vehicle", "position_at").distinct()
+    on_any_route = with_neighbours(moments, ["vehicle"], "position_at", {"seen_at": "position_at"})
+    silence = F.greatest(F.col("step_micros") - micros(rules.max_step), F.lit(1))
+    had_time = speed_kmh(F.col("step_m") + F.col("route_m"), silence) < F.col("route_kmh")
+    reason = (
+        F.when(F.isnull("vehicle"), "no_vehicle_id")
+        .when(F.col("seen_at") > F.col("prev_at"), "other_route")
+        .when(had_time & (silence > 1), "break_in_service")
+    )
+    with working_copies(positions.sparkSession, "steps") as store:
+        steps = store(steps.withColumns(measures))
+        gaps = steps.where("first_missed <= last_missed")
+        gaps = gaps.join(on_any_route, moments.columns, "left")
+        paced = join_nulls_equal(gaps, lookup_table(_route_paces(steps, rules)), _ROUTE, "left")
+        return cut_lineage(paced.select(*steps.columns, reason.alias("reason")))
 
 
 def route_waypoints(positions: DataFrame) -> DataFrame:
@@ -86,6 +128,19 @@ def route_waypoints(positions: DataFrame) -> DataFrame:
     )
 
 
+def _route_paces(steps: DataFrame, rules: MotionRules) -> DataFrame:
+    """Each route's mean speed, and the length of a line that is as spread out as its positions."""
+    metres, time = F.col("step_m"), F.col("step_micros").cast("double")
+    is_driven = (time <= micros(rules.max_step)) & (speed_kmh(metres, time) <= rules.max_speed_kmh)
+    mean_kmh = speed_kmh(F.sum(F.when(is_driven, metres)), F.sum(F.when(is_driven, time)))
+    variance = sum(map(F.var_pop, cartesian_m("lat", "lon").values()))
+    by_route = identified(steps).groupBy(*_ROUTE)
+    return by_route.agg(
+        F.greatest(mean_kmh, F.lit(rules.min_route_kmh)).alias("route_kmh"),
+        F.sqrt(12 * variance).alias("route_m"),
+    )
+
+
 def _legs(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> DataFrame:
     """The way across each gap, a row per leg: its ends, its length and where on the way it starts.
 

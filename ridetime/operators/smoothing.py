@@ -1,8 +1,8 @@
 """The true place and speed of a bus, estimated from its noisy and irregular reports.
 
 Spark cuts the tracks into time slices that overlap, and sorts them. Each task streams through its
-rows, splits them into *pieces* of bounded length without a long silence, and runs a
-constant-velocity Kalman smoother over many pieces at once, as arrays.
+rows, splits each slice into *pieces* without a long silence, and runs a constant-velocity Kalman
+smoother over many pieces at once, as arrays.
 """
 
 from collections.abc import Iterator
@@ -20,9 +20,7 @@ from ridetime.functions.instants import micros
 from ridetime.operators.sequences import OWN, SLICE, slices_with_margins
 from ridetime.schemas import POSITION_KEY, TRACK
 
-_PIECE_ROWS = 128
 _ROWS_AT_ONCE = 100_000
-_OUTLIER_PASSES = 3
 # What is assumed before a piece's first report: anywhere within 100 km, at up to about 10 m/s.
 _PRIOR_PLACE_VARIANCE, _PRIOR_VELOCITY_VARIANCE = 1e10, 100.0
 
@@ -85,7 +83,8 @@ def _whole_pieces(
             rows = pa.Table.from_batches(waiting)
             step = _steps(rows, max_step)
             last_start = len(rows) - 1 - step[-1]
-            yield rows.slice(0, last_start), step[:last_start]
+            if last_start:
+                yield rows.slice(0, last_start), step[:last_start]
             waiting = rows.slice(last_start).to_batches()
     if waiting:
         rows = pa.Table.from_batches(waiting)
@@ -101,7 +100,7 @@ def _steps(rows: pa.Table, max_step: int) -> np.ndarray:
         goes_on &= np.diff(codes.to_numpy()) == 0
     row = np.arange(len(rows))
     last_break = np.maximum.accumulate(np.where(np.append(False, goes_on), 0, row))
-    return (row - last_break) % _PIECE_ROWS
+    return row - last_break
 
 
 def _estimates(rows: pa.Table, step: np.ndarray, noise: NoiseModel) -> pa.Table:
@@ -150,10 +149,11 @@ class _Pieces:
         """Fill in ``place`` and ``velocity``, and which reports are ``trusted``."""
         by_step = np.lexsort((-np.bincount(self.piece)[self.piece], self.step))
         self._smooth(by_step)
-        for _ in range(_OUTLIER_PASSES):
+        limit = self.noise.outlier_sigmas
+        while len(odd := np.flatnonzero((self.surprise > limit) & self.has_company())):
             # An outlier makes its neighbours look odd too, so each pass drops a piece's worst only.
-            odd = np.flatnonzero((self.surprise > self.noise.outlier_sigmas) & self.has_company())
-            worst_first = odd[np.argsort(-self.surprise[odd], kind="stable")]
+            badness = self.surprise[odd] * self._remoteness(odd)
+            worst_first = odd[np.argsort(-badness, kind="stable")]
             suspects, worst = np.unique(self.piece[worst_first], return_index=True)
             self.trusted[worst_first[worst]] = False
             self._smooth(by_step[np.isin(self.piece[by_step], suspects)])
@@ -164,6 +164,17 @@ class _Pieces:
         self.manoeuvre *= np.clip(speed / self.noise.cruising_mps, 1e-5, 1)
         self._smooth(by_step)
 
+    def _remoteness(self, rows: np.ndarray) -> np.ndarray:
+        """The median distance to the nearest reports of the piece.
+
+        A sound report between two outliers is more surprising than they are, but far less remote.
+        """
+        wanted = rows[:, None] + [-3, -2, -1, 1, 2, 3]
+        near = wanted.clip(0, len(self.step) - 1)
+        counts = (near == wanted) & (self.piece[near] == self.piece[rows, None])
+        distances = np.abs(self.reported[near] - self.reported[rows, None])
+        return np.nanmedian(np.where(counts, distances, np.nan), axis=1) + self.noise.gps_error_m
+
     def _smooth(self, rows: np.ndarray) -> None:
         """Smooth the pieces of ``rows``, which go by step and then from the longest piece down.
 

@@ -20,7 +20,7 @@ from ridetime.operators.sequences import event_sessions, with_neighbours, with_r
 from ridetime.relations import evaluated_once
 from ridetime.schemas import POSITION_KEY, TRACK
 
-_PREVIOUS = {"prev_at": "position_at", "prev_lat": "lat", "prev_lon": "lon"}
+PREVIOUS = {"prev_at": "position_at", "prev_lat": "lat", "prev_lon": "lon"}
 _FOLLOWING = {"next_at": "position_at", "next_lat": "lat", "next_lon": "lon"}
 
 
@@ -30,7 +30,7 @@ def with_steps(positions: DataFrame, max_step: timedelta) -> DataFrame:
     These are null where the track's previous position is more than ``max_step`` earlier.
     """
     points = identified(positions).select(*POINT_COLUMNS)
-    linked = with_recent_previous(points, TRACK, "position_at", max_step, _PREVIOUS)
+    linked = with_recent_previous(points, TRACK, "position_at", max_step, PREVIOUS)
     return linked.select(
         "*",
         evaluated_once(haversine_m("prev_lat", "prev_lon", "lat", "lon")).alias("step_m"),
@@ -64,7 +64,7 @@ def find_spikes(positions: DataFrame, rules: MotionRules = MotionRules()) -> Dat
     }
     fast_in, fast_out = (F.col(name) > rules.max_speed_kmh for name in speeds)
     points = identified(positions).select(*POINT_COLUMNS)
-    linked = with_neighbours(points, TRACK, "position_at", _PREVIOUS, _FOLLOWING)
+    linked = with_neighbours(points, TRACK, "position_at", PREVIOUS, _FOLLOWING)
     return linked.withColumns(speeds).where(fast_in & fast_out).select(*POINT_COLUMNS, *speeds)
 
 

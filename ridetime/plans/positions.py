@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetime.jobs import quarantine, silver, summaries
 from ridetime.operators import cleaning, gap_filling, quality, smoothing, tracks
 from ridetime.plans.inputs import Inputs, scratch_table
-from ridetime.sources.scratch import stored_copy
+from ridetime.sources.scratch import working_copies
 from ridetime.sources.tables import Table
 
 
@@ -65,7 +65,9 @@ def vehicle_minute_positions(spark: SparkSession, folder: str) -> DataFrame:
 def gps_spike_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Store the positions without their GPS spikes; returns the spikes."""
     table = scratch_table(spark, "denoised_positions")
-    return silver.remove_spikes(Inputs(spark, folder).positions(), table, f"{table}_spikes")
+    with working_copies(spark, "positions") as store:
+        positions = store(Inputs(spark, folder).positions())
+        return silver.remove_spikes(positions, table, f"{table}_spikes")
 
 
 def smooth_gps_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +76,10 @@ def smooth_gps_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_gap_filling(spark: SparkSession, folder: str) -> DataFrame:
-    """A position for each minute that a track missed, on the path that the line's buses take."""
+    """A position on the line's path for each minute that a track missed, or why there is none."""
     smoothed = smoothing.as_positions(smooth_gps_tracks(spark, folder))
-    return gap_filling.fill_gaps(stored_copy(smoothed, "smoothed"))
+    with working_copies(spark, "smoothed") as store:
+        return gap_filling.fill_gaps(store(smoothed))
 
 
 def vehicle_assignments(spark: SparkSession, folder: str) -> DataFrame:

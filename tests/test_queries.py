@@ -125,16 +125,21 @@ def test_smoothing_keeps_every_position(result, folder):
     assert all(-24.2 < lat < -23.2 for lat in smoothed["smooth_lat"].to_pylist())
 
 
-def test_gap_filling_supplies_exactly_the_missed_minutes(result, folder):
+def test_gap_filling_supplies_or_explains_exactly_the_missed_minutes(result, folder):
     missed = run_sql(
         folder,
-        f"""SELECT line, direction, vehicle, to_timestamp(60 * unnest(range(
-            epoch_us(prev_at) // 60000000 + 1, epoch_us(position_at) // 60000000))) AS minute_at
-        FROM ({statement("track_steps")}) WHERE vehicle IS NOT NULL AND step_s <= 900""",
+        f"""SELECT line, direction, vehicle, position_at AS gap_end,
+            to_timestamp(60 * (epoch_us(prev_at) // 60000000 + 1)) AS minute_at_min,
+            epoch_us(position_at) // 60000000 - epoch_us(prev_at) // 60000000 - 1 AS minutes_sum
+        FROM ({statement("track_steps")}) WHERE minutes_sum > 0""",
     )
-    filled = result("route_gap_filling")
-    assert_same_rows(filled.select(missed.column_names), missed)
-    assert all(-24.2 < lat < -23.2 for lat in filled["lat"].to_pylist())
+    found = result("route_gap_filling")
+    gaps = found.group_by(missed.column_names[:4])
+    assert_same_rows(gaps.aggregate([("minute_at", "min"), ("minutes", "sum")]), missed)
+    assert len(found.group_by(found.column_names[:4]).aggregate([])) == len(found)
+    for row in found.to_pylist():
+        assert row["gap_start"] < row["minute_at"] < row["gap_end"]
+        assert row["lat"] is None if row["reason"] else -24.2 < row["lat"] < -23.2
 
 
 def test_ride_time_model_predicts_every_later_ride(result, folder):

@@ -72,6 +72,30 @@ def test_smoothing_puts_an_outlier_back_on_its_track(spark):
     assert max(_errors(smoothed, SPEED, "smooth_lat", "smooth_lon")) < 40
 
 
+def _with_spikes(rows: list[tuple], spikes: list[int]) -> list[tuple]:
+    return [(*row[:5], _place(0, 5000)[1]) if n in spikes else row for n, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize("spikes", [[5, 14, 23, 32, 41], [0, 9, 11, 20, 21, 30, 36, 47]])
+def test_smoothing_puts_back_every_one_of_many_outliers(spark, spikes):
+    rows = _with_spikes(_noisy_track("bus", SPEED, 48), spikes)
+    smoothed = smoothing.smooth_tracks(frame(spark, rows, POINT))
+    assert records(smoothed.where("is_outlier"), "position_at") == [rows[n][3] for n in spikes]
+    assert max(_errors(smoothed, SPEED, "smooth_lat", "smooth_lon")) < 60
+
+
+def test_a_spike_is_corrected_at_any_row_of_a_dense_track(spark):
+    def track(spike: int) -> list[tuple]:
+        steady = [("L", 1, str(spike), at(10 * n), *_place(10 * n * SPEED)) for n in range(400)]
+        return _with_spikes(steady, [spike])
+
+    rows = [row for spike in range(400) for row in track(spike)]
+    flagged = smoothing.smooth_tracks(frame(spark, rows, POINT)).where("is_outlier").checkpoint()
+    assert records(flagged, "position_at", "vehicle") == [(at(10 * n), str(n)) for n in range(400)]
+    assert max(_errors(flagged, SPEED, "smooth_lat", "smooth_lon")) < 5
+    assert records(flagged, "speed_kmh") == [pytest.approx(SPEED * 3.6, abs=1)] * 400
+
+
 def test_estimates_do_not_depend_on_how_a_task_gets_its_rows(spark, monkeypatch):
     rows = [row for vehicle in ("a", "b", None) for row in _noisy_track(vehicle, SPEED, 500)]
     at_once = smoothing.smooth_tracks(frame(spark, rows, POINT)).toArrow()
@@ -99,9 +123,9 @@ def test_gaps_are_filled_along_the_path_of_the_same_route(spark):
     silent = [
         (line, 1, vehicle, at(s), *_on_corner_route(s))
         for line, vehicle in (("L", "silent"), ("other line", "silent"), ("L", None))
-        for s in (270, 990, 5000)
+        for s in (270, 990)
     ]
-    filled = fill_gaps(frame(spark, others + silent, POINT))
+    filled = fill_gaps(frame(spark, others + silent, POINT)).where("vehicle IS NOT NULL")
 
     errors = {"route": [], "straight": []}
     rows = records(filled, "line", "method", "position_at", "lat", "lon")
@@ -112,6 +136,22 @@ def test_gaps_are_filled_along_the_path_of_the_same_route(spark):
     assert max(errors["route"]) < 100 < 1000 < max(errors["straight"])
 
 
+def test_a_long_hole_in_a_ride_is_filled_and_any_other_gap_is_explained(spark):
+    def seen(vehicle: str | None, *seconds: int, line: str = "L") -> list[tuple]:
+        return [(line, 1, vehicle, at(s), *_on_corner_route(s % 30_000)) for s in seconds]
+
+    rows = seen("steady", *range(0, 3000, 30)) + seen("hole", 300, 1560)
+    rows += seen("night", 2900, 30_000)
+    rows += seen("away", 0, 900) + seen("away", 400, line="M") + seen(None, 0, 120)
+    gaps = fill_gaps(frame(spark, rows, POINT)).groupBy("vehicle", "reason")
+    assert records(gaps.agg(F.sum("minutes").alias("missed"), F.count("lat").alias("filled"))) == [
+        (None, "no_vehicle_id", 1, 0),
+        ("away", "other_route", 14, 0),
+        ("hole", None, 20, 20),
+        ("night", "break_in_service", 451, 0),
+    ]
+
+
 def test_gap_filling_beats_the_straight_line_on_held_out_positions(spark, data_root):
     points = Inputs(spark, str(data_root / "sf0.01")).points()
     positions = smoothing.as_positions(smoothing.smooth_tracks(points)).checkpoint()
