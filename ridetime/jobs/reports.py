@@ -12,6 +12,7 @@ from ridetime.jobs.silver import POSITIONS
 from ridetime.operators import (
     gap_filling,
     graphs,
+    headways,
     monitoring,
     quality,
     ride_stats,
@@ -19,6 +20,7 @@ from ridetime.operators import (
     smoothing,
     tracks,
     trips,
+    unfinished,
     visits,
 )
 from ridetime.operators.geofence import sightings
@@ -50,7 +52,7 @@ REPORTS: dict[str, tuple[Layout, Callable[[DataFrame], DataFrame]]] = {
     "line-ranking": (TRIPS, ride_stats.line_ranking),
     "trend": (TRIPS, ride_stats.daily_trend),
     "weekly-shifts": (TRIPS, ride_stats.weekly_shifts),
-    "headways": (TRIPS, ride_stats.departure_headways),
+    "headways": (TRIPS, headways.departure_headways),
     "bad-days": (TRIPS, ride_stats.bad_days),
     "backtest": (TRIPS, ride_stats.backtest),
     "slowest-rides": (TRIPS, ride_stats.slowest_rides),
@@ -68,7 +70,7 @@ ZONE_REPORTS: dict[str, Callable[[DataFrame, Sequence[Zone], RideRules], DataFra
     "trip-evidence": trips.trip_evidence,
     "progress-profile": trips.progress_profile,
     "lost-rides": lambda rows, zones, rules: trips.lost_rides(sightings(rows, zones), rules),
-    "unfinished-rides": trips.unfinished_rides,
+    "unfinished-rides": unfinished.unfinished_rides,
     "zone-radii": lambda rows, zones, rules: sensitivity.by_zone_radius(rows, zones, rules=rules),
 }
 

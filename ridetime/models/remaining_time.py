@@ -14,7 +14,8 @@ from ridetime.functions.instants import MINUTE, elapsed_minutes, time_of_week, w
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
 from ridetime.operators.cleaning import POINT_COLUMNS, identified
 from ridetime.operators.geofence import beyond_rim_m
-from ridetime.operators.trips import ride_steps, unfinished_rides
+from ridetime.operators.trips import ride_steps
+from ridetime.operators.unfinished import unfinished_rides
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.scratch import stored_copy
 from ridetime.sources.tables import Layout, Table
@@ -82,7 +83,8 @@ def expected_arrivals(
     """The buses that were on their way at ``now``, and when the model expects each to arrive."""
     at = F.col("position_at")
     recent = identified(positions).where(at.between(now - max_silence - rules.reach, now))
-    under_way = unfinished_rides(recent, zones, rules).where(at >= now - max_silence)
+    is_current = (at >= now - max_silence) & (F.col("outcome") != "changed_sign")
+    under_way = unfinished_rides(recent, zones, rules).where(is_current)
     to_go = F.rint(F.col("predicted_minutes") * 60).cast("bigint")
     return predict(under_way, zones, table, rules).select(
         "trip",

@@ -1,20 +1,11 @@
 """Statistics over trips: the published ride times, and reports on how far to trust them."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetime.functions.instants import (
-    HOUR,
-    MINUTE,
-    QUARTER_HOUR,
-    elapsed_seconds,
-    tenths,
-    time_of_week,
-    week_start,
-)
+from ridetime.functions.instants import HOUR, QUARTER_HOUR, tenths, time_of_week, week_start
 from ridetime.operators.quantiles import (
     histogram_quantiles,
     minutes_quantiles,
@@ -23,7 +14,6 @@ from ridetime.operators.quantiles import (
     value_at_rank,
     with_ranks,
 )
-from ridetime.operators.sequences import with_recent_previous
 from ridetime.relations import top_per_group
 from ridetime.schemas import BUCKET, TRACK
 
@@ -89,44 +79,6 @@ def confidence_limits(trips: DataFrame, pcts: Sequence[int] = (50, 90)) -> DataF
     )
 
 
-def adjust_for_unfinished(
-    trips: DataFrame, unfinished: DataFrame, pcts: Sequence[int] = (50, 90)
-) -> DataFrame:
-    """Each trip's percentiles beside those that also take the ``unfinished`` rides into account.
-
-    A long ride is more likely to be cut off by a pause in collection, so finished rides alone look
-    too fast. An unfinished ride says that it took longer than its ``minutes_seen``, and the
-    Kaplan-Meier estimator uses just that. An adjusted percentile is null if too few rides finished.
-    """
-    ends = trips.selectExpr("trip", "ride_minutes", "true AS arrived").unionByName(
-        unfinished.selectExpr("trip", "minutes_seen AS ride_minutes", "false AS arrived")
-    )
-    histogram = ends.groupBy("trip", "ride_minutes").agg(
-        F.count_if("arrived").alias("trips"), F.count("*").alias("ended")
-    )
-    by_trip = Window.partitionBy("trip")
-    under_way = F.sum("ended").over(by_trip.orderBy(F.desc("ride_minutes")))
-    # Rounded, so that a product which is exactly a half counts as one.
-    still_riding = F.round(F.product("going_on").over(by_trip.orderBy("ride_minutes")) * 100, 9)
-
-    def percentiles(pct: int) -> list[Column]:
-        adjusted = F.min(F.when(F.col("still_riding") <= 100 - pct, F.col("ride_minutes")))
-        plain = value_at_rank("ride_minutes", quantile_rank(pct))
-        return [plain.alias(f"p{pct}_minutes"), adjusted.alias(f"adjusted_p{pct}_minutes")]
-
-    return (
-        with_ranks(histogram, ["trip"], "ride_minutes", "trips")
-        .withColumn("going_on", 1 - F.col("trips") / under_way)
-        .withColumn("still_riding", still_riding)
-        .groupBy("trip")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum(F.col("ended") - F.col("trips")).alias("unfinished"),
-            *[column for pct in pcts for column in percentiles(pct)],
-        )
-    )
-
-
 def line_ranking(trips: DataFrame) -> DataFrame:
     """Each line's ride times beside the median of all lines, ranked from the fastest.
 
@@ -182,8 +134,8 @@ def weekly_shifts(trips: DataFrame) -> DataFrame:
     """Whether each line's rides became ``slower`` or ``faster`` than in the week before.
 
     ``slower_chance`` is the chance that a ride of the week took longer than one of the week before,
-    a tie counting half. The Mann-Whitney test at 95% decides if that is more than chance. Both are
-    read off the two weeks' histograms, so no two rides are ever paired.
+    a tie counting half. The Mann-Whitney test at 95%, corrected for ties, decides if that is more
+    than chance. Both are read off the two weeks' histograms, so no two rides are ever paired.
     """
     week = ["trip", "line", "week_start"]
     dated = with_calendar(trips).withColumn("week_start", week_start("local_date"))
@@ -200,6 +152,9 @@ def weekly_shifts(trips: DataFrame) -> DataFrame:
     )
     outlasted = F.col("last_rank") - F.col("before") / 2
     n, m, z = F.col("trips").cast("double"), F.col("previous_trips"), F.col("z_score")
+    tied = (F.col("now") + F.col("before")).cast("double")
+    variance = (n + m + 1 - F.col("ties") / ((n + m) * (n + m - 1))) / (12 * n * m)
+    z_score = F.when(variance > 0, (F.col("slower_chance") - 0.5) / F.sqrt(variance)).otherwise(0.0)
     shift = F.when(z > _Z_95, "slower").when(z < -_Z_95, "faster").otherwise("none")
     return (
         with_ranks(side_by_side, week, "ride_minutes", "before")
@@ -208,12 +163,13 @@ def weekly_shifts(trips: DataFrame) -> DataFrame:
             F.sum("now").alias("trips"),
             F.sum("before").alias("previous_trips"),
             F.sum(F.col("now") * outlasted).alias("slower_pairs"),
+            F.sum(tied**3 - tied).alias("ties"),
         )
         .where(n * m > 0)
         .withColumn("slower_chance", F.col("slower_pairs") / (n * m))
-        .withColumn("z_score", (F.col("slower_chance") - 0.5) * F.sqrt(12 * n * m / (n + m + 1)))
+        .withColumn("z_score", z_score)
         .withColumn("shift", shift)
-        .drop("slower_pairs")
+        .drop("slower_pairs", "ties")
     )
 
 
@@ -291,33 +247,6 @@ def slowest_rides(trips: DataFrame, count: int = 10) -> DataFrame:
     return slowest.select("trip", "local_date", "place", *TRACK, "departed_at", "ride_minutes")
 
 
-def departure_headways(
-    trips: DataFrame, max_headway: timedelta = HOUR, bunched_within: timedelta = 2 * MINUTE
-) -> DataFrame:
-    """How evenly each line's buses leave for the other zone, by day type.
-
-    A headway is the whole seconds between neighbouring times of departure; one longer than
-    ``max_headway`` is a pause in service or collection and doesn't count. ``wait_minutes`` is the
-    mean wait of a rider who comes at random: half the mean headway, and more if buses bunch.
-    """
-    route = ["trip", "line"]
-    departures = with_calendar(trips).select(*route, "day_type", "departed_at").distinct()
-    previous = {"prev_at": "departed_at"}
-    seconds = elapsed_seconds("prev_at", "departed_at")
-    is_bunched = seconds < bunched_within.total_seconds()
-    return (
-        with_recent_previous(departures, route, "departed_at", max_headway, previous)
-        .where(F.col("prev_at").isNotNull())
-        .groupBy(*route, "day_type")
-        .agg(
-            F.count("*").alias("headways"),
-            (F.sum(seconds) / F.count("*") / 60).alias("mean_minutes"),
-            (F.try_divide(F.sum(seconds * seconds), F.sum(seconds)) / 120).alias("wait_minutes"),
-            (F.count_if(is_bunched) / F.count("*")).alias("bunched_share"),
-        )
-    )
-
-
 def sliding_ride_times(trips: DataFrame) -> DataFrame:
     """Ride times by arrival, over one-hour windows that start every quarter of an hour."""
     length, step = (f"{span.total_seconds():.0f} seconds" for span in (HOUR, QUARTER_HOUR))

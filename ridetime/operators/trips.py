@@ -81,42 +81,6 @@ def lost_rides(seen: DataFrame, rules: RideRules = RideRules()) -> DataFrame:
     )
 
 
-def unfinished_rides(
-    positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
-) -> DataFrame:
-    """The last position of each bus that set out for the other of two zones and wasn't seen again.
-
-    It lies outside the zones and nearer to the ``destination`` than the departure did, and the
-    track has nothing after it for as long as the ride could have lasted. Among the latest positions
-    these are the buses under way. ``minutes_seen`` is rounded like the minutes of a ride.
-    """
-    order = _track_order()
-    sighting = F.when(F.col("zone").isNotNull(), F.struct("zone", "position_at", "lat", "lon", OWN))
-    start = F.expr("lag(sighting) IGNORE NULLS").over(order)
-    others = [F.when(F.col("origin") != zone.name, zone.name) for zone in zones]
-    seconds, limit = elapsed_seconds("departed_at", "position_at"), rules.max_ride.total_seconds()
-    goes_on = (elapsed_seconds("departed_at", "next_at") <= limit).eqNullSafe(True)
-    is_last = (seconds <= limit) & ~goes_on
-    left_m = beyond_rim_m(zones, "destination")
-    return (
-        _sliced_for_rides(positions, zones, rules)
-        .withColumn("sighting", sighting)
-        .withColumns({"start": start, "next_at": F.lead("position_at").over(order)})
-        .where(f"zone IS NULL AND start.{OWN}")
-        .withColumns({"origin": F.col("start.zone"), "departed_at": F.col("start.position_at")})
-        .withColumn("destination", F.coalesce(*others))
-        .where(is_last & (left_m < beyond_rim_m(zones, "destination", "start.lat", "start.lon")))
-        .select(
-            trip_label("origin", "destination").alias("trip"),
-            *POINT_COLUMNS,
-            "origin",
-            "destination",
-            "departed_at",
-            ride_minutes(seconds).alias("minutes_seen"),
-        )
-    )
-
-
 def ride_steps(
     positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
 ) -> DataFrame:
@@ -160,9 +124,7 @@ def trip_evidence(
     positions: DataFrame, zones: Sequence[Zone], rules: RideRules = RideRules()
 ) -> DataFrame:
     """How well each trip is observed, and how often its bus was meanwhile seen on another route."""
-    # Positions without a vehicle id aren't one bus, so their slices are kept apart by route.
-    apart = F.when(F.col("vehicle").isNull(), F.struct("line", "direction"))
-    sliced = _sliced_for_rides(positions, zones, rules).withColumn(SLICE, F.struct(SLICE, apart))
+    sliced = sliced_by_vehicle(_sliced_for_rides(positions, zones, rules))
     # Counting a vehicle's positions as time passes turns "how many in between" into a difference.
     by_vehicle = Window.partitionBy("vehicle", SLICE).orderBy("position_at")
     counted = sliced.withColumns(
@@ -201,6 +163,12 @@ def progress_profile(
     return integer_quantiles(stretches, ["trip", "km_left"], "seconds", pcts, "rides")
 
 
+def sliced_by_vehicle(sliced: DataFrame) -> DataFrame:
+    """Positions without a vehicle id aren't one bus, so keep their slices apart by route."""
+    apart = F.when(F.col("vehicle").isNull(), F.struct("line", "direction"))
+    return sliced.withColumn(SLICE, F.struct(SLICE, apart))
+
+
 def _labelled(rides: DataFrame) -> DataFrame:
     return rides.withColumns(
         {"trip": trip_label("origin", "destination"), "ride_minutes": ride_minutes(ride_seconds())}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetime.jobs import gold, silver, summaries
-from ridetime.operators import lookups, ride_stats, sensitivity, trips
+from ridetime.operators import headways, lookups, ride_stats, sensitivity, trips, unfinished
 from ridetime.plans.inputs import Inputs, scratch_table
 from ridetime.schemas import TRACK
 from ridetime.sources.tables import Table, scratch_database
@@ -55,20 +55,17 @@ def lost_rides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unfinished_rides(spark: SparkSession, folder: str) -> DataFrame:
-    """Rides that were under way when their track fell silent, and for how long they were seen."""
+    """Departures whose track ends on the way: for how long each was seen, and why no longer."""
     data = Inputs(spark, folder)
-    last_seen = trips.unfinished_rides(data.points(), data.zones)
-    return last_seen.selectExpr(
-        "trip", *TRACK, "departed_at", "position_at AS last_seen_at", "minutes_seen"
+    return unfinished.unfinished_rides(data.points(), data.zones).selectExpr(
+        "trip", *TRACK, "departed_at", "position_at AS last_seen_at", "minutes_seen", "outcome"
     )
 
 
 def unfinished_ride_bias(spark: SparkSession, folder: str) -> DataFrame:
-    """How much longer rides take than the finished ones alone suggest."""
+    """How far pauses in collection move the published percentiles from the true ones."""
     data = Inputs(spark, folder)
-    points = data.points()
-    finished = trips.find_trips(points, data.zones)
-    return ride_stats.adjust_for_unfinished(finished, trips.unfinished_rides(points, data.zones))
+    return unfinished.pause_bias(unfinished.follow_departures(data.points(), data.zones))
 
 
 def zone_radius_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +124,8 @@ def weekly_ride_shifts(spark: SparkSession, folder: str) -> DataFrame:
 
 def departure_headways(spark: SparkSession, folder: str) -> DataFrame:
     """How often and how evenly each line's buses leave, and the wait that follows from it."""
-    return ride_stats.departure_headways(Inputs(spark, folder).trips())
+    data = Inputs(spark, folder)
+    return headways.departure_headways(data.trips(), headways.collection_pauses(data.snapshots()))
 
 
 def bad_days(spark: SparkSession, folder: str) -> DataFrame:

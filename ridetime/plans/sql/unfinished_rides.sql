@@ -1,18 +1,3 @@
--- Sightings that no other follows in time, whose track last showed up nearer to the other zone.
--- uses: zone_sightings, zone_distances
-SELECT s.zone || '_to_' || p.zone AS trip, s.line, s.direction, s.vehicle,
-    s.position_at AS departed_at, max(p.position_at) AS last_seen_at,
-    ((max(epoch_us(p.position_at) // 1000000 - s.second) + 3) // 6) / 10 AS minutes_seen
-FROM (
-    SELECT *, epoch_us(position_at) // 1000000 AS second
-    FROM zone_sightings
-    WINDOW track AS (PARTITION BY line, direction, vehicle ORDER BY position_at)
-    QUALIFY coalesce(lead(second) OVER track - second > 7200, true)
-) s
-JOIN zone_distances p ON p.line IS NOT DISTINCT FROM s.line
-    AND p.direction IS NOT DISTINCT FROM s.direction
-    AND p.vehicle IS NOT DISTINCT FROM s.vehicle
-WHERE p.zone <> s.zone AND p.position_at >= s.position_at
-    AND epoch_us(p.position_at) // 1000000 - s.second <= 7200
-GROUP BY 1, 2, 3, 4, 5
-HAVING arg_max(distance_m, p.position_at) < arg_min(distance_m, p.position_at)
+-- The departures that made no trip.
+-- uses: departure_ends
+SELECT * FROM departure_ends WHERE outcome NOT IN ('arrived', 'doubtful')

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridetime.config import PARK, RideRules
 from ridetime.functions.geo import METRES_PER_DEGREE
-from ridetime.operators import lookups, ride_stats, trips, visits
+from ridetime.operators import headways, lookups, ride_stats, trips, unfinished, visits
 from ridetime.operators.geofence import sightings
 from tests.builders import (
     HOME,
@@ -18,10 +18,13 @@ from tests.builders import (
     POINT,
     ZONES,
     at,
+    document,
     frame,
     input_table,
+    poll,
     records,
     rides,
+    snapshots,
     tracks,
 )
 
@@ -88,30 +91,65 @@ def test_a_change_of_sign_loses_the_ride_and_is_reported(spark):
     assert records(lost, "ride_minutes", "from_direction", "to_direction") == [(10.0, 1, None)]
 
 
+def _driving(vehicle: str, *steps: tuple[float, float], direction: int = 1) -> list[tuple]:
+    """Positions by second and by share of the way, which is 0 at home's rim and 1 at the park's."""
+    south = HOME.lat + (HOME.radius_m - 1) / METRES_PER_DEGREE
+    north = PARK.lat - (PARK.radius_m - 1) / METRES_PER_DEGREE
+    return [
+        ("L", direction, vehicle, at(second), south + way * (north - south))
+        + (HOME.lon + way * (PARK.lon - HOME.lon),)
+        for second, way in steps
+    ]
+
+
 def test_a_ride_is_unfinished_if_its_track_ends_on_the_way(spark):
-    unfinished = {"H0 O300 O603": 10.1, "H0 O600 P7201": 10.0, "H0 P600 O900 O7801": 5.0}
+    ending = {"H0 O300 O603": 10.1, "H0 O600 P7201": 10.0, "H0 P600 O900 O7801": 5.0}
     others = ["H0", "O0 O60", "H0 O300 H600", "H0 O600 P7200.9", "H0 O7201"]
-    found = trips.unfinished_rides(tracks(spark, *unfinished, *others), ZONES)
-    assert dict(records(found, "vehicle", "minutes_seen")) == unfinished
+    found = unfinished.unfinished_rides(tracks(spark, *ending, *others), ZONES)
+    assert dict(records(found, "vehicle", "minutes_seen")) == ending
 
 
 def test_a_bus_that_heads_away_from_the_other_zone_is_on_no_ride(spark):
     southwards = [("L", 1, "bus", at(60 * n), HOME.lat - n / 100, HOME.lon) for n in range(4)]
-    assert trips.unfinished_rides(frame(spark, southwards, POINT), ZONES).isEmpty()
-    assert trips.unfinished_rides(tracks(spark, "P0 O300"), [PARK]).isEmpty()
+    assert unfinished.unfinished_rides(frame(spark, southwards, POINT), ZONES).isEmpty()
+    assert unfinished.unfinished_rides(tracks(spark, "P0 O300"), [PARK]).isEmpty()
+
 
+def test_only_a_bus_that_fell_silent_while_approaching_is_cut_off(spark):
+    start = (0, 0), (60, 0.1), (300, 0.4)
+    rows = [
+        *_driving("arrived", *start, (500, 0.9), (600, 1)),
+        *_driving("doubtful", *start, (6000, 1)),
+        *_driving("cut_off", *start),
+        *_driving("stalled", *start, (500, 0.4), (700, 0.401)),
+        *_driving("overran", *start, (7190, 0.6), (7250, 0.7)),
+        *_driving("unseen_start", (0, 0), (6000, 0.3), (6060, 0.4)),
+        *_driving("changed_sign", *start),
+        *_driving("changed_sign", (3000, 1), direction=2),
+        *_driving(None, *start),
+    ]
+    followed = unfinished.follow_departures(frame(spark, rows, POINT), ZONES)
+    names = sorted({row[2] for row in rows} - {None})
+    assert records(followed, "vehicle", "outcome") == [(None, "unidentified"), *zip(names, names)]
 
-def test_counting_unfinished_rides_recovers_the_true_percentiles(spark):
-    rng = random.Random(3)
+
+def test_the_true_percentiles_are_recovered_from_interrupted_tracks(spark):
+    rng, rows = random.Random(3), []
     # Rides take 10 to 60 minutes, and collection stops at a time that has nothing to do with them.
-    watched = [(rng.randrange(100, 600) / 10, rng.randrange(800) / 10) for _ in range(6000)]
-    finished = rides(spark, *[(NOON, minutes) for minutes, stop in watched if minutes <= stop])
-    cut_off = [("home_to_park", stop) for minutes, stop in watched if minutes > stop]
-    unfinished = frame(spark, cut_off, "trip string, minutes_seen double")
-
-    stats = ride_stats.adjust_for_unfinished(finished, unfinished).first()
-    assert stats.trips + stats.unfinished == len(watched)
-    assert stats.p50_minutes < 31
+    for n in range(3000):
+        length, stop = rng.randrange(600, 3600), rng.randrange(4800)
+        steps = [(s, s / length) for s in [*range(0, length, 60), length] if s <= stop]
+        rows += _driving(f"bus {n}", *steps)
+    for n in range(300):
+        rows += _driving(f"parked {n}", (0, 0), *((s, 0.2) for s in range(60, 6500, 240)))
+        rows += _driving(f"renamed {n}", *((s, s / 9000) for s in range(0, 6000, 240)))
+        rows += _driving(f"renamed {n}", (6100, 0.7), direction=2)
+        rows += _driving(f"next round {n}", (0, 0), (7000, 1))
+
+    departures = unfinished.follow_departures(frame(spark, rows, POINT), ZONES)
+    (stats,) = unfinished.pause_bias(departures).collect()
+    assert (stats.doubtful, stats.p90_minutes) == (300, 116.7)
+    assert stats.watched_p50_minutes < 31 and stats.watched_p90_minutes < 53
     assert stats.adjusted_p50_minutes == pytest.approx(35, abs=1)
     assert stats.adjusted_p90_minutes == pytest.approx(55, abs=1)
 
@@ -167,13 +205,37 @@ def test_a_request_knows_only_the_rides_that_have_ended(spark):
     ]
 
 
-def test_bunching_lengthens_the_wait(spark):
-    even, bunched = (0, 600, 1200, 9000), (0, 60, 1200, 9000)
-    waits = [
-        records(ride_stats.departure_headways(rides(spark, *[(at(s), 20) for s in seconds])))
-        for seconds in (even, bunched)
-    ]
-    assert [row[3:] for (row,) in waits] == [(2, 10.0, 5.0, 0.0), (2, 10.0, 9.05, 0.5)]
+@pytest.mark.parametrize(
+    ("seconds", "expected"),
+    [
+        ((0, 600, 1200), (2, 10.0, 5.0, 0.0, 0)),
+        ((0, 60, 1200), (2, 10.0, 9.05, 0.5, 0)),
+        ((0, 0, 1200), (2, 10.0, 10.0, 0.5, 0)),
+        ((0, 5400, 10_800), (2, 90.0, 45.0, 0.0, 0)),
+    ],
+    ids=["even", "bunched", "together", "rare"],
+)
+def test_every_headway_counts_and_bunching_lengthens_the_wait(spark, seconds, expected):
+    (row,) = records(headways.departure_headways(rides(spark, *[(at(s), 20) for s in seconds])))
+    assert row[3:] == expected
+
+
+def test_a_headway_across_a_pause_in_collection_is_set_apart(spark):
+    def run(minute: int) -> dict:
+        return document(at(60 * minute), poll(error="Boom" if 100 < minute < 110 else None))
+
+    pauses = headways.collection_pauses(snapshots(spark, *map(run, range(181))))
+    departures = rides(spark, *[(at(second), 20) for second in (0, 5400, 10_800)])
+    assert records(pauses, "paused_at", "resumed_at") == [(at(6000), at(6600))]
+    found = headways.departure_headways(departures, pauses)
+    assert records(found, "headways", "mean_minutes", "interrupted") == [(1, 90.0, 1)]
+
+
+def test_ties_do_not_hide_a_slower_week(spark):
+    weeks = [[20] * 30, [20] * 30, [20] * 24 + [21] * 6]
+    departures = [(at(n * 7 * 86_400), m) for n, minutes in enumerate(weeks) for m in minutes]
+    shifts = ride_stats.weekly_shifts(rides(spark, *departures))
+    assert records(shifts, "slower_chance", "shift") == [(0.5, "none"), (0.6, "slower")]
 
 
 def test_a_slower_week_is_noticed_and_an_equal_one_is_not(spark):
