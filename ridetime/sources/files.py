@@ -9,21 +9,25 @@ import posixpath
 import re
 import shutil
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.functions.names import DATE_FOLDER, TEMP_FILE_SUFFIX
 from ridetime.relations import dealt_out, flat_map
 from ridetime.sources.paths import SharedPath
+from ridetime.sources.scratch import cut_lineage
 
-# Folders this far below the root (collector, then date) are dealt out to the tasks for listing.
-_DEALT_LEVELS = 2
+_ENTRY = "relative_path string, size_bytes bigint"
+# Below each folder that it was dealt, a task lists this many at most and hands back the others.
+_FOLDERS_PER_TURN = 256
 
 # An object key may have the segments "", "." and "..", which a file system would resolve and so
 # escape the root. On disk they get a leading "%", as do the names that would then look the same.
@@ -34,42 +38,42 @@ _ESCAPED_SEGMENT = re.compile(r"(?:^|(?<=/))%(?=%*\.{0,2}(?:/|\Z))")
 def list_files(spark: SparkSession, root: str, since: date | None = None) -> DataFrame:
     """``relative_path`` and ``size_bytes`` of every file below ``root``, at any depth.
 
-    The ``dt=`` folders of dates before ``since`` are left out, and near the top not even opened.
+    The listing goes in rounds, each of which deals the folders that are still unread out to the
+    tasks. The ``dt=`` folders of dates before ``since`` aren't opened.
     """
     store, base = _open_root(spark, root)
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(base).alias("relative_path"), F.lit(None).cast("bigint").alias("size_bytes")
-    )
-    if store.get_file_info(base).type == fs.FileType.NotFound:
-        return entries.limit(0)
+    # Until it is listed, a folder travels as its full path, without a size.
+    folders = spark.range(1, numPartitions=1).select(F.lit(base).alias("relative_path"))
+    files = folders.withColumn("size_bytes", F.lit(None).cast("bigint")).limit(0)
+    is_folder = F.isnull("size_bytes")
 
     def is_wanted(info: fs.FileInfo) -> bool:
         path = info.path[len(base) :] + ("" if info.is_file else "/")
         dated = since and re.search(DATE_FOLDER, path)
         return not dated or dated[1] >= str(since)
 
-    def expander(recursive: bool):
-        # Until it is listed, a folder travels as its full path, without a size.
-        def expand(path: str, size: int | None) -> Iterator[tuple]:
-            if size is not None:
-                yield path, size
-                return
-            found = store.get_file_info(fs.FileSelector(path, recursive=recursive))
-            for info in filter(is_wanted, found):
+    def walk(turns: int, top: str) -> Iterator[tuple]:
+        unread = deque([top])
+        while len(unread) == 1 or unread and turns > 0:
+            turns -= 1
+            for info in filter(is_wanted, store.get_file_info(fs.FileSelector(unread.popleft()))):
                 if info.is_file:
                     yield _ESCAPED_SEGMENT.sub("", info.path[len(base) + 1 :]), info.size
-                elif info.type == fs.FileType.Directory and not recursive:
-                    yield info.path, None
-
-        return expand
-
-    for level in range(_DEALT_LEVELS + 1):
-        entries = flat_map(
-            dealt_out(entries, "relative_path") if level else entries,
-            expander(recursive=level == _DEALT_LEVELS),
-            "relative_path string, size_bytes bigint",
-        )
-    return entries
+                elif info.type == fs.FileType.Directory:
+                    unread.append(info.path)
+        yield from ((path, None) for path in unread)
+
+    waiting = int(store.get_file_info(base).type != fs.FileType.NotFound)
+    while waiting:
+        # While some cores have no folder, a task hands back what it finds at the first branching.
+        turns = _FOLDERS_PER_TURN if waiting >= spark.sparkContext.defaultParallelism else 1
+        dealt = dealt_out(folders, "relative_path") if waiting > 1 else folders
+        left = Observation()
+        found = flat_map(dealt, partial(walk, turns), _ENTRY)
+        found = cut_lineage(found.observe(left, F.count_if(is_folder).alias("folders")))
+        files = files.union(found.where(~is_folder))
+        folders, waiting = found.where(is_folder).select("relative_path"), left.get["folders"]
+    return files
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:

@@ -36,6 +36,12 @@ class SharedPath:
         paths = sorted(entry.getPath().toString() for entry in entries)
         return [SharedPath(self._spark, path) for path in paths]
 
+    def first_child(self, prefix: str) -> SharedPath | None:
+        """Some entry of this folder whose name starts with ``prefix``."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return next((self / name for name in names if name.startswith(prefix)), None)
+
     def files_and_bytes(self) -> tuple[int, int]:
         """The number of files below this folder and their total size; zeros if there is none."""
         if not self.exists():

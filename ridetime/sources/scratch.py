@@ -76,5 +76,7 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    # The warehouse is the one other place that every session shares with its executors.
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    # A local session that names no folder works beside its tables.
     return root or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"

@@ -13,7 +13,7 @@ import re
 import secrets
 import uuid
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from urllib.parse import unquote
 
@@ -43,7 +43,9 @@ class Layout:
     ``timed_by`` names a timestamp column. The table then has two more columns: ``utc_date``, its
     partition, and ``utc_hour`` (hours since 1970), by which rows are sorted and can be skipped.
     ``split_by`` names a non-null column with few values. A large table writes each date in
-    several blocks of ``block_hours``, so that a write of a few dates still has many tasks.
+    several blocks of ``block_hours``, so that a write of a few dates still has many tasks. One that
+    is often corrected is ``hourly``: its partitions are ``<date>/<hour>``, and wherever partitions
+    are named, a date stands for all its hours. A stored table keeps the grain it was created with.
     """
 
     comment: str
@@ -51,11 +53,16 @@ class Layout:
     timed_by: str | None = None
     split_by: str | None = None
     block_hours: int = 24
+    hourly: bool = False
 
     @property
     def partition(self) -> str:
         return self.split_by or UTC_DATE
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition, UTC_HOUR] if self.hourly else [self.partition]
+
     @property
     def stored_columns(self) -> str:
         if not self.timed_by:
@@ -100,6 +107,8 @@ class Table:
         home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         self._location = SharedPath(spark, f"{unquote(home)}/{table}")
         self._journal = SharedPath(spark, f"{unquote(home)}/_journal/{table}")
+        if layout.timed_by and (a_date := self._location.first_child(f"{UTC_DATE}=")):
+            self.layout = replace(layout, hourly=a_date.first_child(f"{UTC_HOUR}=") is not None)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, layout: Layout) -> Table:
@@ -109,6 +118,23 @@ class Table:
         table.recover()
         return table
 
+    @classmethod
+    def redefine(cls, spark: SparkSession, name: str, layout: Layout) -> Table:
+        """:meth:`open` for a full rebuild, which also replaces an older comment or other columns.
+
+        A table that already has the right columns keeps its rows until they are replaced.
+        """
+        table = cls(spark, name, layout)
+        if spark.catalog.tableExists(name):
+            if table._is_defined_as_laid_out():
+                comment = {"comment": layout.comment}
+                spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = :comment)", comment)
+            else:
+                spark.sql(f"DROP TABLE {name}")
+        table._register()
+        table.recover()
+        return table
+
     @classmethod
     def existing(cls, spark: SparkSession, name: str, layout: Layout) -> Table:
         """A table that an earlier job has stored; an error if there is none."""
@@ -121,26 +147,30 @@ class Table:
         return table
 
     def partitions(self, since: str = "") -> list[str]:
-        """The values of the partition column as text, from ``since`` on."""
+        """The names of the partitions, from ``since`` on."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (unquote(name.partition("=")[2]) for (name,) in listed)
+        values = (unquote(re.sub(r"\w+=", "", name)) for (name,) in listed)
         return sorted(value for value in values if value >= since)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now: all of them, or those of some partitions."""
         if partitions is None:
             return self._read_where(F.lit(True))
-        return self._read_where(F.col(self.layout.partition).isin(list(partitions)))
+        is_named = F.col(self.layout.partition).isin([p.partition("/")[0] for p in partitions])
+        if self.layout.hourly:
+            names = F.col(UTC_DATE).cast("string"), self._partition_name()
+            is_named &= names[0].isin(list(partitions)) | names[1].isin(list(partitions))
+        return self._read_where(is_named)
 
     def read_hours(self, hours: Collection[int]) -> DataFrame:
         """The rows of some values of ``utc_hour``."""
         in_dates = F.col(UTC_DATE).isin(dates_of(hours))
         return self._read_where(in_dates & is_among(UTC_HOUR, hours))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong."""
-        values = self._with_time_columns(rows).select(F.col(self.layout.partition).cast("string"))
-        return sorted(value for (value,) in values.distinct().collect())
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the name of the ``partition`` in which each row belongs."""
+        name = self._partition_name().alias("partition")
+        return self._with_time_columns(rows).select(*rows.columns, name)
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the stored columns, grouped by partition into tasks of even size."""
@@ -154,23 +184,16 @@ class Table:
         """Add ``rows``."""
         self._insert_into(self._in_order(rows))
 
-    def log(self, rows: DataFrame) -> list[int]:
-        """Add ``rows`` that arrive roughly in time order, with no shuffle; returns their hours."""
-        logged = Observation()
-        stored = self._with_time_columns(rows.select(*self.columns))
-        self._insert_into(stored.observe(logged, F.collect_set(UTC_HOUR).alias("hours")))
-        return sorted(logged.get["hours"])
-
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Make ``rows`` the content of ``partitions`` (all by default) and return their number.
 
         Partitions for which there is no row end up empty. ``rows`` must not read this table.
         """
         before, written = set(self.partitions()), Observation()
-        filled = F.collect_set(self.layout.partition).cast("array<string>").alias("partitions")
+        filled = F.collect_set(self._partition_name()).alias("partitions")
         observed = self._in_order(rows).observe(written, F.count("*").alias("rows"), filled)
         self._insert("OVERWRITE", "'partitionOverwriteMode' = 'dynamic'", observed)
-        concerned = before if partitions is None else before & set(partitions)
+        concerned = before if partitions is None else _among(before, partitions)
         for value in sorted(concerned - set(written.get["partitions"])):
             self._empty(value)
         return written.get["rows"]
@@ -189,13 +212,16 @@ class Table:
         (entry / "ready").remove()
         entry.remove()
 
-    def compact(self, partitions: Iterable[str], max_small_files: int = 100) -> list[str]:
+    def compact(self, partitions: Collection[str], max_small_files: int = 100) -> list[str]:
         """Write those of ``partitions`` again that are made of many small files; returns them."""
 
         def is_fragmented(value: str) -> bool:
-            files, size = (self._location / f"{self.layout.partition}={value}").files_and_bytes()
+            folders = map("=".join, self._partition_values(value).items())
+            files, size = (self._location / "/".join(folders)).files_and_bytes()
             return files > max_small_files and size < files * _SMALL_FILE_BYTES
 
+        if self.layout.hourly:
+            partitions = sorted(_among(self.partitions(), partitions))
         if fragmented := list(filter(is_fragmented, partitions)):
             self.rewrite(self.read(fragmented), fragmented)
         return fragmented
@@ -211,10 +237,26 @@ class Table:
     def _register(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.stored_columns}) USING parquet "
-            f"PARTITIONED BY ({self.layout.partition}) LOCATION :location COMMENT :comment",
+            f"PARTITIONED BY ({', '.join(self.layout.partition_columns)}) "
+            "LOCATION :location COMMENT :comment",
             {"location": str(self._location), "comment": self.layout.comment},
         )
 
+    def _is_defined_as_laid_out(self) -> bool:
+        fields, keys = DataType.fromDDL(self.layout.stored_columns), self.layout.partition_columns
+        types = {field.name: field.dataType.simpleString() for field in fields}
+        # The description lists the partition columns last, and then once more under a heading.
+        names = [*(name for name in types if name not in keys), *keys, *keys]
+        described = self.spark.sql(f"DESCRIBE {self.name}").collect()
+        return [row[:2] for row in described if row[0][0] != "#"] == [(n, types[n]) for n in names]
+
+    def _partition_name(self) -> Column:
+        return F.concat_ws("/", *self.layout.partition_columns)
+
+    def _partition_values(self, name: str) -> dict[str, str]:
+        columns = self.layout.partition_columns
+        return dict(zip(columns, name.split("/", len(columns) - 1)))
+
     def _register_partitions(self) -> None:
         # A streaming sink lists its own files, and Spark then needs no partitions in the catalog.
         if self._location.exists() and not (self._location / "_spark_metadata").exists():
@@ -245,21 +287,24 @@ class Table:
         statement = f"INSERT {mode} {self.name} WITH ({option}) BY NAME SELECT * FROM {{stored}}"
         stored.sparkSession.sql(statement, stored=stored)
 
-    def _empty(self, value: str) -> None:
-        partition = f"PARTITION ({self.layout.partition} = :value)"
+    def _empty(self, name: str) -> None:
+        values = self._partition_values(name)
+        partition = f"PARTITION ({', '.join(f'{column} = :{column}' for column in values)})"
         nothing = self.spark.createDataFrame([], self.layout.stored_columns).limit(0)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}",
-            {"value": value},
-            nothing=nothing.drop(self.layout.partition),
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
+        statement = f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}"
+        self.spark.sql(statement, values, nothing=nothing.drop(*values))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", values)
 
     def _publish(self, entry: SharedPath) -> None:
         rows = self.spark.read.schema(self.layout.columns).parquet(str(entry / "rows"))
         self.replace(rows, json.loads((entry / "partitions.json").read_text()))
 
 
+def _among(stored: Iterable[str], named: Collection[str]) -> set[str]:
+    """The ``stored`` partitions that are ``named``, themselves or by their date."""
+    return {name for name in stored if name in named or name.partition("/")[0] in named}
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain database or table name.")

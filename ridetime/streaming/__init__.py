@@ -1,7 +1,7 @@
 """Tables that Structured Streaming keeps current as snapshots land.
 
 Files may be days late and still have to count, so there are no watermarks. What would then pile up
-in the state store lives in tables partitioned by date instead, and each batch reads and replaces
-only the hours it can affect. Applying a batch twice changes nothing, which together with the
-stream's checkpoint makes every table exactly-once.
+in the state store lives in tables partitioned by time instead. A batch derives the rows that it can
+affect, compares them with the stored ones, and writes only the partitions that differ. Applying it
+twice changes nothing, which together with the stream's checkpoint makes every table exactly-once.
 """

@@ -13,11 +13,12 @@ from ridetime.functions.instants import (
     period_number,
 )
 from ridetime.operators.monitoring import health_columns, timed_runs
-from ridetime.relations import cached
+from ridetime.relations import cached, join_nulls_equal
 from ridetime.schemas import SNAPSHOT_OUTLINE
+from ridetime.sources.changes import apply_changes
 from ridetime.sources.tables import UNDATED, Layout, dates_of
 from ridetime.streaming.live import LiveTable
-from ridetime.streaming.merges import touched_hours, upsert
+from ridetime.streaming.merges import touched_hours
 
 SPELLS = Layout(
     "Working table: stretches of a collector's healthy, or wholly failed, runs without a silence.",
@@ -26,39 +27,50 @@ SPELLS = Layout(
     timed_by="next_at",
 )
 
+_KIND = ("collector", "all_failed")
+
 
 class LiveFeedHealth(LiveTable):
     """Runs, polls, failures and vehicle reports per feed and quarter of an hour.
 
-    The state is one row per published window, so it is left to Spark's state store. It passes on
-    the new totals of the windows that a batch has changed, and storing a total twice is harmless.
+    The stream has no state: each batch's sums are added to the stored windows, however old. A
+    window notes the last batch that it took in, so a batch that is repeated counts once.
     """
 
     layout = Layout(
         "The health of each feed per quarter of an hour.",
         "source string, window_start timestamp, snapshots bigint, polls bigint, failed bigint, "
-        "vehicles bigint, failed_runs bigint",
+        "vehicles bigint, failed_runs bigint, batch_id bigint",
         timed_by="window_start",
     )
     input_schema = SNAPSHOT_OUTLINE
-    output_mode = "update"
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
         window_start = floor_to("run_at", QUARTER_HOUR).alias("window_start")
-        return (
-            timed_runs(snapshots)
-            .select("source", window_start, *health_columns())
-            .groupBy("source", "window_start")
-            .agg(
-                F.count("*").alias("snapshots"),
-                *[F.sum(name).alias(name) for name in ("polls", "failed", "vehicles")],
-                F.count_if("all_failed").alias("failed_runs"),
-            )
-        )
+        return timed_runs(snapshots).select("source", window_start, *health_columns())
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(batch):
-            upsert(self.table, batch, ["source", "window_start"])
+        window = ["source", "window_start"]
+        counters = ("snapshots", "polls", "failed", "vehicles", "failed_runs")
+        totals = [F.sum(name).alias(name) for name in counters]
+        totals.append(F.max("batch_id").alias("batch_id"))
+        singles = {
+            "snapshots": F.lit(1),
+            "failed_runs": F.col("all_failed").cast("int"),
+            "batch_id": F.lit(self.batch_id).cast("bigint"),
+        }
+        with cached(batch.withColumns(singles).groupBy(*window).agg(*totals)) as arrived:
+            if self.batch_id == 0:
+                # A stream that starts afresh delivers every file again.
+                self.table.replace(arrived)
+                return
+            nearby = self.table.read_hours(touched_hours(arrived, "window_start"))
+            new = join_nulls_equal(arrived, nearby, [*window, "batch_id"], "anti")
+            stored = join_nulls_equal(nearby, arrived, window, "semi")
+            apply_changes(self.table, stored, stored.union(new).groupBy(*window).agg(*totals))
+
+    def read(self) -> DataFrame:
+        return super().read().drop("batch_id")
 
 
 class LiveCollectorAlerts(LiveTable):
@@ -95,12 +107,13 @@ class LiveCollectorAlerts(LiveTable):
                 return
             # A spell is filed by the start of the next, so only those from here on can change.
             since = dates_of(hours)[0]
-            dates = self.spells.partitions(since)
-            stored = self.spells.read(dates).drop("next_at")
-            self.spells.rewrite(self._unite(stored.unionByName(arrived)), dates)
+            later = self.spells.read(self.spells.partitions(since))
+            stored = join_nulls_equal(later, arrived.select(*_KIND).distinct(), _KIND, "semi")
+            united = self._unite(stored.drop("next_at").unionByName(arrived))
+            apply_changes(self.spells, stored, united)
 
         alerts = self._alerts(self.spells.partitions(since))
-        self.table.replace(alerts, self.table.partitions(since))
+        apply_changes(self.table, self.table.read(self.table.partitions(since)), alerts)
 
     def _short_spells(self, runs: DataFrame) -> DataFrame:
         """Runs within one period of the silence's length can't have a silence between them."""
@@ -113,14 +126,13 @@ class LiveCollectorAlerts(LiveTable):
 
     def _unite(self, spells: DataFrame) -> DataFrame:
         """Unite overlapping and close spells. A collector has two per period at most."""
-        kind = ["collector", "all_failed"]
-        in_order = Window.partitionBy(*kind).orderBy("first_at")
+        in_order = Window.partitionBy(*_KIND).orderBy("first_at")
         covered = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts = F.when(elapsed_micros(covered, "first_at") <= micros(self.silence), 0).otherwise(1)
         return (
             spells.withColumn("starts", starts)
             .withColumn("spell", F.sum("starts").over(in_order))
-            .groupBy(*kind, "spell")
+            .groupBy(*_KIND, "spell")
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
             .withColumn("next_at", F.lead("first_at").over(in_order))
         )

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridetime import schemas
-from ridetime.functions.instants import floor_div
 from ridetime.jobs.bronze import SNAPSHOTS, with_collector
 from ridetime.operators.cleaning import parse_runs
 from ridetime.sources.paths import SharedPath
@@ -42,11 +41,17 @@ def bronze_stream(spark: SparkSession, table: str, max_batch_bytes: int | None =
 
 
 def stage_history(raw: DataFrame, folder: SharedPath, batches: int) -> list[SharedPath]:
-    """Cut stored snapshots into equal spans of ``landed_at``; returns their folders in order."""
+    """Cut stored snapshots into equally large batches by ``landed_at``; returns their folders.
+
+    There are fewer than ``batches`` only if there are fewer snapshots.
+    """
     landed = F.unix_micros("landed_at")
-    bounds = raw.agg(F.min(landed), F.max(landed), F.count("*")).first()
-    first, last, count = (value or 0 for value in bounds)
-    number = floor_div(landed - first, (last - first) // batches + 1)
+    first, count = (value or 0 for value in raw.agg(F.min(landed), F.count("*")).first())
+    # A fraction of a microsecond lets a cut fall between files that landed together.
+    turn = landed - first + F.pmod(F.xxhash64("source_file"), F.lit(2**30)) / 2**31
+    shares = [number / batches for number in range(batches)]
+    _, *cuts = raw.agg(F.percentile_approx(turn, shares)).first()[0] or [0]
+    number = sum(((turn > cut).cast("int") for cut in cuts), F.lit(0))
     numbered = raw.withColumn("batch", F.format_string("%06d", number))
     # A history in landing order gives each batch to few writers, but all cores are to read it.
     per_file = math.ceil(count / batches / raw.sparkSession.sparkContext.defaultParallelism)
@@ -70,6 +75,8 @@ class LiveTable(ABC):
         self.spark = spark
         self._tables: list[Table] = []
         self._interrupted = False
+        # The stream's number for the batch in hand; a batch that is repeated keeps its number.
+        self.batch_id = 0
         self.table = self._open(name, self.layout)
         self._open_working_tables(name)
 
@@ -104,10 +111,15 @@ class LiveTable(ABC):
         """Follow ``snapshots`` at intervals such as ``"1 minute"``, or else clear the backlog."""
         self._hold_to_settings(SharedPath(self.spark, checkpoint) / "settings")
         trigger = {"processingTime": every} if every else {"availableNow": True}
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            self.batch_id = batch_id
+            self.merge(batch)
+
         return (
             self.changes(snapshots)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _batch_id: self.merge(batch))
+            .foreachBatch(take)
             .trigger(**trigger)
             .start(checkpointLocation=checkpoint)
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ridetime.functions.instants import HOUR, period_number
 from ridetime.relations import join_nulls_equal
+from ridetime.sources.changes import apply_changes
 from ridetime.sources.tables import Table, dates_of
 
 
@@ -35,8 +36,6 @@ def compact_past_dates(table: Table, hours: Collection[int]) -> None:
     table.compact(past)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Insert ``rows`` in place of stored ones with the same key, which decides the partition."""
-    if partitions := table.partitions_of(rows):
-        others = join_nulls_equal(table.read(partitions), rows.select(*key), key, "left_anti")
-        table.rewrite(others.unionByName(rows), partitions)
+def upsert(table: Table, rows: DataFrame, key: Sequence[str], stored: DataFrame) -> None:
+    """Insert ``rows`` in place of those with the same key, all of which are among ``stored``."""
+    apply_changes(table, join_nulls_equal(stored, rows.select(*key), key, "left_semi"), rows)

@@ -1,5 +1,7 @@
 """Live tables of vehicle positions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ridetime.jobs.silver import POSITIONS
 from ridetime.operators.cleaning import COPY_ORDER, deduplicate, valid_reports
 from ridetime.relations import cached, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, SNAPSHOT_ESSENTIALS
+from ridetime.sources.scratch import cut_lineage
 from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.live import LiveTable
 from ridetime.streaming.merges import insert_new, touched_hours, upsert
@@ -48,16 +51,20 @@ class MergedPositions(AppendedPositions):
     """The silver table, equal after every batch to a full rebuild from all that has arrived.
 
     New positions are appended. Only a better copy of a stored one, as a late file may bring, makes
-    a date be written again.
+    its hour be written again.
     """
 
+    layout = replace(POSITIONS, block_hours=1, hourly=True)
+
     def store(self, positions: DataFrame, hours: list[int]) -> None:
         if self.table.partitions(since=dates_of(hours)[0]):
             rank = F.struct(*COPY_ORDER)
             stored = self.table.read_hours(hours).select(*POSITION_KEY, rank.alias("stored"))
             is_better = rank < F.col("stored")
             better = join_nulls_equal(positions, stored, POSITION_KEY, "inner", is_better)
-            upsert(self.table, better.drop("stored"), POSITION_KEY)
+            better = cut_lineage(better.drop("stored"))
+            if outdated := touched_hours(better, "position_at"):
+                upsert(self.table, better, POSITION_KEY, self.table.read_hours(outdated))
         super().store(positions, hours)
 
 
@@ -65,35 +72,31 @@ class LatestPositions(ReportFollower):
     """The last known position of every identified vehicle.
 
     The state is one row per vehicle, so it is left to Spark's state store, which passes on only
-    the vehicles that a batch has reported.
+    the vehicles that a batch has reported. They are filed by the hour in which they were last seen,
+    so a batch rewrites the buses in service and none of the others.
     """
 
     layout = Layout(
         "Where each bus was last seen.",
-        "vehicle string, line string, direction int, position_at timestamp, "
-        "lat double, lon double, shard int",
-        split_by="shard",
+        "vehicle string, line string, direction int, position_at timestamp, lat double, lon double",
+        timed_by="position_at",
+        hourly=True,
     )
     output_mode = "update"
-    shards = 4
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
         newest_first = (-F.unix_micros("position_at")).alias("recency")
         ranked = F.struct(newest_first, "line", "direction", "run_at", "lat", "lon", "position_at")
-        shard = F.pmod(F.hash("vehicle"), F.lit(self.shards))
         return (
             super()
             .changes(snapshots)
             .where(F.col("vehicle").isNotNull())
             .groupBy("vehicle")
             .agg(F.min(ranked).alias("best"))
-            .select("vehicle", "best.*", shard.alias("shard"))
+            .select("vehicle", "best.*")
             .drop("recency", "run_at")
         )
 
     def apply(self, batch: DataFrame) -> None:
         with cached(batch):
-            upsert(self.table, batch, ["vehicle"])
-
-    def read(self) -> DataFrame:
-        return super().read().drop("shard")
+            upsert(self.table, batch, ["vehicle"], self.table.read())

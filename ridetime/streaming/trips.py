@@ -3,20 +3,17 @@
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules, RideRules, Zone
 from ridetime.functions.instants import (
-    DAY,
     HOUR,
     floor_to,
     period_number,
     shift,
     time_of_week,
-    utc_date,
     wall_clock,
 )
 from ridetime.jobs.gold import STATS, TRIPS
@@ -24,23 +21,25 @@ from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
-from ridetime.relations import broadcast_if_small, cached, is_among, join_nulls_equal, literal_rows
-from ridetime.schemas import BUCKET, TRACK
-from ridetime.sources.tables import Layout, dates_of
-from ridetime.streaming.merges import compact_past_dates, widened
+from ridetime.relations import cached, is_among, join_nulls_equal, literal_rows
+from ridetime.schemas import BUCKET, POSITION_KEY, TRACK
+from ridetime.sources.changes import apply_changes
+from ridetime.sources.scratch import lookup_table
+from ridetime.sources.tables import Layout
+from ridetime.streaming.merges import compact_past_dates, touched_hours, widened
 from ridetime.streaming.positions import ReportFollower
 
 REPORT_LOG = Layout(
-    "Working table: every valid report so far, copies included, by the batch that delivered it.",
+    "Working table: each position so far, and the later copies that take precedence over it.",
     "line string, direction int, vehicle string, position_at timestamp, "
-    "lat double, lon double, run_at timestamp, delivery string",
+    "lat double, lon double, run_at timestamp",
     timed_by="position_at",
 )
-DAILY_HISTOGRAMS = Layout(
-    "Working table: the number of rides per UTC date, bucket and ride time.",
-    "day timestamp, trip string, day_type string, hour_local int, "
+HOURLY_HISTOGRAMS = Layout(
+    "Working table: the number of rides per UTC hour, bucket and ride time.",
+    "hour timestamp, trip string, day_type string, hour_local int, "
     "ride_minutes double, trips bigint",
-    timed_by="day",
+    timed_by="hour",
 )
 SLIDING_WINDOWS = Layout(
     "Ride times by arrival, over the hour that starts at window_start.",
@@ -53,7 +52,8 @@ class ZoneFollower(ReportFollower):
     """A live table derived from zone sightings, which late files may revise.
 
     It logs reports outside the zones too: the copy of a position that wins may lie outside while
-    another lies inside. Copies are resolved when the log is read, so the log is only appended to.
+    another lies inside. A copy is logged only if it beats those before it, which are passed over
+    when the log is read. So the log is only appended to, and a repeated batch adds nothing.
     """
 
     def __init__(
@@ -78,15 +78,24 @@ class ZoneFollower(ReportFollower):
         return super().changes(snapshots).select(*POINT_COLUMNS, "run_at")
 
     def apply(self, batch: DataFrame) -> None:
-        # A backlog can be of any size, so it is read back from the log instead of being cached.
-        delivery = F.lit(uuid4().hex[:8])
-        if hours := self.reports.log(batch.withColumn("delivery", delivery)):
-            self.revise(self.reports.read_hours(hours).where(F.col("delivery") == delivery), hours)
-            compact_past_dates(self.reports, hours)
+        with cached(deduplicate(batch)) as arrived:
+            if not (hours := touched_hours(arrived, "position_at")):
+                return
+            rank = F.struct("run_at", "lat", "lon")
+            logged = self.reports.read_hours(hours).select(*POSITION_KEY, rank.alias("logged"))
+            is_known = F.col("logged") <= rank
+            self.reports.append(join_nulls_equal(arrived, logged, POSITION_KEY, "anti", is_known))
+            ends = F.min("position_at").alias("first_at"), F.max("position_at").alias("last_at")
+            stretches = lookup_table(arrived.groupBy(*TRACK).agg(*ends))
+        self.revise(stretches, hours)
+        compact_past_dates(self.reports, hours)
 
     @abstractmethod
-    def revise(self, arrived: DataFrame, hours: list[int]) -> None:
-        """Derive again what the reports that just ``arrived``, in ``hours``, may have changed."""
+    def revise(self, stretches: DataFrame, hours: list[int]) -> None:
+        """Derive again what a batch may have changed.
+
+        Its positions lie in ``hours``, and for each track from ``first_at`` to ``last_at``.
+        """
 
 
 class LiveTrips(ZoneFollower):
@@ -103,35 +112,31 @@ class LiveTrips(ZoneFollower):
         """How many hours on the clock the two ends of a ride can be apart."""
         return math.ceil(self.riding.max_ride / HOUR)
 
-    def revise(self, arrived: DataFrame, hours: list[int]) -> None:
+    def revise(self, stretches: DataFrame, hours: list[int]) -> None:
         departures = widened(hours, before=self.reach_hours)
-        dates = dates_of(departures)
+        since = shift("first_at", -self.riding.reach)
+        is_needed = F.col("position_at").between(since, shift("last_at", self.riding.reach))
+        is_open = F.col("departed_at").between(since, F.col("last_at"))
+
         logged = self.reports.read_hours(widened(departures, after=self.reach_hours))
-        stretches = arrived.groupBy(*TRACK).agg(
-            shift(F.min("position_at"), -self.riding.reach).alias("since"),
-            F.max("position_at").alias("until"),
+        context = deduplicate(join_nulls_equal(logged, stretches, TRACK, "semi", is_needed))
+        derived = _in_hours(find_trips(context, self.zones, self.riding), "departed_at", departures)
+        stored, fresh = (
+            join_nulls_equal(trips, stretches, TRACK, "semi", is_open)
+            for trips in (self.table.read_hours(departures), derived)
         )
-        with cached(stretches):
-            stretches = broadcast_if_small(stretches)
-            fresh = _mark_revised(self._derive(logged, stretches), stretches, departures)
-            stored = _mark_revised(self.table.read(dates), stretches, departures)
-            trips = stored.where("NOT revised").unionByName(fresh.where("revised"))
-            self.table.rewrite(trips, dates)
+        apply_changes(self.table, stored, fresh)
+        compact_past_dates(self.table, departures)
         self.trips_changed(departures)
 
     def trips_changed(self, departure_hours: list[int]) -> None:
         """Called after each batch with the hours of departure whose trips may have changed."""
 
-    def _derive(self, logged: DataFrame, stretches: DataFrame) -> DataFrame:
-        needed = F.col("position_at").between(F.col("since"), shift("until", self.riding.reach))
-        context = join_nulls_equal(logged, stretches, TRACK, "left_semi", needed)
-        return find_trips(deduplicate(context), self.zones, self.riding)
-
 
 class LiveTripStats(LiveTrips):
     """:class:`LiveTrips` with the ride-time statistics beside it, by default in ``<name>_stats``.
 
-    Percentiles are merged from daily histograms, so old trips are never read again.
+    Percentiles are merged from hourly histograms, so old trips are never read again.
     """
 
     def __init__(
@@ -144,18 +149,18 @@ class LiveTripStats(LiveTrips):
         stats: str | None = None,
     ):
         super().__init__(spark, name, zones, cleaning, riding)
-        self.histograms = self._open(f"{name}_histograms", DAILY_HISTOGRAMS)
+        self.histograms = self._open(f"{name}_histograms", HOURLY_HISTOGRAMS)
         self.stats = self._open(stats or f"{name}_stats", STATS)
 
     def trips_changed(self, departure_hours: list[int]) -> None:
-        dates = dates_of(departure_hours)
-        rides, day = with_calendar(self.table.read(dates)), floor_to("departed_at", DAY)
-        self.histograms.replace(ride_histogram(rides, [day.alias("day"), *BUCKET]), dates)
+        rides = with_calendar(self.table.read_hours(departure_hours))
+        counted = ride_histogram(rides, [floor_to("departed_at", HOUR).alias("hour"), *BUCKET])
+        apply_changes(self.histograms, self.histograms.read_hours(departure_hours), counted)
+        compact_past_dates(self.histograms, departure_hours)
 
         affected = self._overlaps(departure_hours)
         fresh = merged_quantiles(self.histograms.read().where(affected), BUCKET, [50, 90])
-        unaffected = self.stats.read().where(~affected)
-        self.stats.rewrite(unaffected.unionByName(fresh), self.stats.partitions())
+        apply_changes(self.stats, self.stats.read().where(affected), fresh)
 
     def _overlaps(self, hours: list[int]) -> Column:
         """Whether a bucket overlaps one of the UTC ``hours``; some zones are off by a fraction."""
@@ -175,23 +180,14 @@ class LiveRideTimes(LiveTrips):
 
     def trips_changed(self, departure_hours: list[int]) -> None:
         # A ride counts in the windows that start in the hour up to its arrival.
-        days = {hour // 24 for hour in widened(departure_hours, 1, self.reach_hours)}
-        starts = widened([day * 24 for day in days], after=23)
+        starts = widened(departure_hours, 1, self.reach_hours)
         rides = self.table.read_hours(widened(starts, self.reach_hours, 1))
-        dates = dates_of(starts)
-        windows = sliding_ride_times(rides).where(utc_date("window_start").isin(dates))
-        self.windows.replace(windows, dates)
+        windows = _in_hours(sliding_ride_times(rides), "window_start", starts)
+        apply_changes(self.windows, self.windows.read_hours(starts), windows)
 
     def read(self) -> DataFrame:
         return self.windows.read()
 
 
-def _mark_revised(trips: DataFrame, stretches: DataFrame, hours: list[int]) -> DataFrame:
-    """Add ``revised``: whether a trip departed in one of ``hours`` and in its track's stretch."""
-    in_stretch = F.col("departed_at").between(F.col("since"), F.col("until"))
-    revised = (in_stretch & is_among("hour", hours)).eqNullSafe(True)
-    return (
-        join_nulls_equal(trips, stretches, TRACK, "left")
-        .withColumn("hour", period_number("departed_at", HOUR))
-        .select(*trips.columns, revised.alias("revised"))
-    )
+def _in_hours(rows: DataFrame, at: str, hours: list[int]) -> DataFrame:
+    return rows.withColumn("hour", period_number(at, HOUR)).where(is_among("hour", hours))

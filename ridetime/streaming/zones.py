@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules
+from ridetime.functions.fingerprints import fingerprint
 from ridetime.functions.instants import HOUR, QUARTER_HOUR, floor_to, period_number
 from ridetime.operators.cleaning import deduplicate, identified
 from ridetime.operators.geofence import containing_zones, sightings
 from ridetime.operators.sequences import event_sessions, sessions
-from ridetime.relations import cached, is_among
-from ridetime.schemas import TRACK
+from ridetime.relations import cached, is_among, join_nulls_equal
+from ridetime.schemas import TRACK, ZONE
+from ridetime.sources.changes import apply_changes
+from ridetime.sources.scratch import lookup_table
 from ridetime.sources.tables import Layout, dates_of
 from ridetime.streaming.merges import insert_new, touched_hours
 from ridetime.streaming.positions import ReportFollower
@@ -23,6 +26,7 @@ PRESENCE = Layout(
     timed_by="window_start",
 )
 
+_WINDOW = ["zone", "window_start"]
 _PART = ("hour", "started_at", "ended_at", "sightings")
 
 
@@ -40,27 +44,32 @@ class LiveVisits(ZoneFollower):
         "left_at timestamp, sightings bigint, parts array<struct<"
         "hour bigint, started_at timestamp, ended_at timestamp, sightings bigint>>",
         timed_by="left_at",
+        hourly=True,
     )
 
-    def revise(self, arrived: DataFrame, hours: list[int]) -> None:
-        # A visit that ended more than the visit gap before the batch's first hour is final.
-        since = hours[0] - math.ceil(self.riding.visit_gap / HOUR)
-        dates = self.table.partitions(since=dates_of([since])[0])
-        stored, is_final = self.table.read(dates), period_number("left_at", HOUR) < since
-
-        old_parts = stored.where(~is_final).select(*TRACK, "zone", F.inline("parts"))
-        parts = old_parts.where(~is_among("hour", hours)).unionByName(self._derive_parts(hours))
-        self.table.rewrite(stored.where(is_final).unionByName(self._join_up(parts)), dates)
+    def revise(self, stretches: DataFrame, hours: list[int]) -> None:
+        first, last = period_number("first_at", HOUR), period_number("last_at", HOUR)
+        is_touched = F.col("hour").between(first, last) & is_among("hour", hours)
+        logged = self.reports.read_hours(hours)
+        logged = logged.withColumn("hour", period_number("position_at", HOUR))
+        new_parts = self._parts(join_nulls_equal(logged, stretches, TRACK, "semi", is_touched))
+
+        # A visit further than the visit gap from the hours in which its track reported is final.
+        gap = math.ceil(self.riding.visit_gap / HOUR)
+        entered, left = period_number("entered_at", HOUR), period_number("left_at", HOUR)
+        later = self.table.read(self.table.partitions(since=dates_of([hours[0] - gap])[0]))
+        is_near = (left >= first - gap) & (entered <= last + gap)
+        stored = join_nulls_equal(later, stretches, TRACK, "inner", is_near)
+        old_parts = stored.drop("sightings").select("*", F.inline("parts")).where(~is_touched)
+        parts = old_parts.select(*new_parts.columns).union(new_parts)
+        apply_changes(self.table, stored, self._join_up(parts))
 
     def read(self) -> DataFrame:
         return super().read().drop("parts")
 
-    def _derive_parts(self, hours: list[int]) -> DataFrame:
-        seen = sightings(deduplicate(self.reports.read_hours(hours)), self.zones)
-        hourly = seen.withColumn("hour", period_number("position_at", HOUR))
-        return event_sessions(
-            hourly, ["hour", *TRACK], "position_at", "sightings", ["zone"], self.riding.visit_gap
-        )
+    def _parts(self, reports: DataFrame) -> DataFrame:
+        seen, gap = sightings(deduplicate(reports), self.zones), self.riding.visit_gap
+        return event_sessions(seen, ["hour", *TRACK], "position_at", "sightings", ["zone"], gap)
 
     def _join_up(self, parts: DataFrame) -> DataFrame:
         totals = [
@@ -91,6 +100,9 @@ class LiveZoneTraffic(ReportFollower):
         super().__init__(spark, name, cleaning)
         self.zones = zones
 
+    def settings(self) -> tuple:
+        return *super().settings(), self.zones.agg(F.sum(fingerprint(ZONE))).first()[0]
+
     def _open_working_tables(self, name: str) -> None:
         self.presence = self._open(f"{name}_presence", PRESENCE)
 
@@ -104,6 +116,8 @@ class LiveZoneTraffic(ReportFollower):
             if not (hours := touched_hours(arrived, "window_start")):
                 return
             insert_new(self.presence, arrived, self.presence.columns, hours)
-        dates = dates_of(hours)
-        present = self.presence.read(dates).groupBy("zone", "window_start")
-        self.table.replace(present.agg(F.count("*").alias("vehicles")), dates)
+            touched = lookup_table(arrived.select(*_WINDOW).distinct())
+        present = self.presence.read_hours(hours).join(touched, _WINDOW, "semi")
+        counts = present.groupBy(*_WINDOW).agg(F.count("*").alias("vehicles"))
+        stored = self.table.read_hours(hours).join(touched, _WINDOW, "semi")
+        apply_changes(self.table, stored, counts)

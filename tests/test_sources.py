@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ridetime.config import PARK
 from ridetime.sources import scratch
+from ridetime.sources.changes import apply_changes
 from ridetime.sources.files import list_files, read_files, write_files
 from ridetime.sources.lease import AlreadyRunning, exclusive_run
+from ridetime.sources.paths import SharedPath
 from ridetime.sources.settings import read_watch_list, read_zones, ride_zones
 from ridetime.sources.tables import UNDATED, Layout, Table, open_database
 from tests.builders import HOME, NOON, at, frame, read_tree, records, write_tree
@@ -36,6 +39,14 @@ def test_a_listing_misses_no_file(spark, tmp_path):
     assert list_files(spark, str(tmp_path / "absent")).isEmpty()
 
 
+def test_a_listing_is_spread_over_tasks_however_deep_the_folders_branch(spark, tmp_path):
+    files = {f"lake/raw/positions/c/dt={n % 20}/hour={n}/file": b"" for n in range(60)}
+    listed = list_files(spark, write_tree(tmp_path, files | {"other/note": b""}))
+    per_task = records(listed.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 61
+    assert max(per_task) < 40
+
+
 def test_any_object_key_is_stored_below_the_root_and_reads_back(spark, tmp_path):
     keys = ["../escape", "a/../../b", "/absolute", "a//b", "a/./b", "%../x", "folder/", "x.gz"]
     files = frame(spark, [(k, k.encode()) for k in keys], "relative_path string, content binary")
@@ -80,21 +91,52 @@ def test_an_interrupted_rewrite_is_finished_once_by_the_next_writer(spark, table
     assert records(reopened.read(), "name") == ["TODAY", "later", "tomorrow"]
 
 
-def test_logging_tells_the_hours_that_got_rows(spark, table):
-    hour = int(NOON.timestamp()) // 3600
-    assert table.log(frame(spark, [TODAY, TODAY, TOMORROW], EVENTS.columns)) == [hour, hour + 24]
-    assert table.log(frame(spark, [], EVENTS.columns)) == []
-    assert table.read().count() == 5
-
-
 def test_only_a_partition_of_many_small_files_is_compacted(spark, table):
-    table.log(frame(spark, [TODAY] * 8, EVENTS.columns).repartition(8))
+    table.append(frame(spark, [TODAY] * 8, EVENTS.columns))
     dates = ["2019-02-04", "2019-02-05", "2019-02-06"]
     assert table.compact(dates, max_small_files=1) == ["2019-02-05"]
     assert records(table.read()) == [TODAY] * 9 + [TOMORROW]
     assert table.compact(dates, max_small_files=1) == []
 
 
+def test_an_hourly_table_is_found_and_replaced_by_its_dates(spark, database):
+    name, later = f"{database}.hourly", ("later", at(3600))
+    Table.open(spark, name, replace(EVENTS, hourly=True)).append(
+        frame(spark, [TODAY, later, TOMORROW], EVENTS.columns)
+    )
+    table = Table.redefine(spark, name, EVENTS)
+    noon, one_o_clock, next_noon = table.partitions()
+    assert records(table.read([one_o_clock])) == [later]
+    assert records(table.read(["2019-02-05"])) == [later, TODAY]
+    table.replace(frame(spark, [TODAY], EVENTS.columns), ["2019-02-05"])
+    table.append(frame(spark, [TODAY], EVENTS.columns))
+    assert table.partitions() == [noon, next_noon]
+    assert table.compact(["2019-02-05"], max_small_files=1) == [noon]
+
+
+def test_changes_append_where_they_can_and_else_rewrite_only_what_differs(spark, table, tmp_path):
+    def files_after(*rows: tuple) -> dict[str, bytes]:
+        apply_changes(table, table.read(), frame(spark, list(rows), EVENTS.columns))
+        assert records(table.read()) == sorted(rows)
+        return read_tree(tmp_path / "tables/events")
+
+    before = read_tree(tmp_path / "tables/events")
+    assert files_after(TODAY, TOMORROW) == before
+    assert files_after(TODAY, TOMORROW, ("more", NOON)).items() > before.items()
+    gone = before.keys() - files_after(TOMORROW, ("other", NOON)).keys()
+    assert {path.partition("/")[0] for path in gone} == {"utc_date=2019-02-05"}
+
+
+def test_a_rebuild_replaces_the_comment_and_the_columns(spark, table):
+    reworded = Table.redefine(spark, table.name, replace(EVENTS, comment="It's new."))
+    assert spark.catalog.getTable(table.name).description == "It's new."
+    assert records(reworded.read()) == [TODAY, TOMORROW]
+    counts = Layout("Counts.", "name int, at timestamp", timed_by="at")
+    retyped = Table.redefine(spark, table.name, counts)
+    retyped.replace(frame(spark, [(1, NOON)], counts.columns))
+    assert records(retyped.read()) == [(1, NOON)]
+
+
 def test_a_session_without_the_catalog_finds_the_table_again(spark, database, table):
     location = spark.catalog.getDatabase(database).locationUri
     unknown = open_database(spark, f"{database}_again", location)
@@ -133,6 +175,14 @@ def test_working_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark, "work") != scratch.new_folder(spark, "work")
 
 
+def test_working_copies_are_released_also_after_a_failure(spark):
+    with pytest.raises(Stopped), scratch.working_copies(spark, "work") as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert SharedPath(spark, file).exists()
+        raise Stopped("made-up crash")
+    assert not SharedPath(spark, file).exists()
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -12,9 +12,11 @@ from ridetime.operators.geofence import sightings
 from ridetime.operators.ride_stats import ride_time_stats
 from ridetime.operators.trips import find_trips
 from ridetime.operators.visits import collapse_visits
+from ridetime.plans.inputs import Inputs
+from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Table
 from ridetime.streaming.health import LiveCollectorAlerts, LiveFeedHealth
-from ridetime.streaming.live import LiveTable, SettingsChanged, snapshot_stream
+from ridetime.streaming.live import LiveTable, SettingsChanged, snapshot_stream, stage_history
 from ridetime.streaming.positions import AppendedPositions, LatestPositions, MergedPositions
 from ridetime.streaming.trips import LiveRideTimes, LiveTrips, LiveTripStats
 from ridetime.streaming.zones import LiveVisits, LiveZoneTraffic
@@ -170,15 +172,72 @@ def test_a_backlog_can_be_cut_into_batches(spark, name, tmp_path):
     live = LiveFeedHealth(spark, name)
     query = live.start(snapshot_stream(spark, inbox, 1), str(tmp_path / "checkpoint"))
     query.awaitTermination()
-    assert len(query.recentProgress) == 3
+    assert [progress.stateOperators for progress in query.recentProgress] == [[], [], []]
     assert records(live.read(), "window_start", "snapshots") == [(NOON, 2), (at(900), 1)]
 
 
-def _traffic(spark, name: str) -> LiveZoneTraffic:
-    zones = input_table(spark, "geo_zones", [("city", *PLACES["O"], 9000.0, 1)])
+@pytest.mark.parametrize("landings", ["sample", "outlier", "together"])
+def test_a_history_is_always_cut_into_three_batches(spark, data_root, tmp_path, landings):
+    if landings == "sample":
+        raw = Inputs(spark, str(data_root / "sf0.001")).table("raw_snapshots")
+    else:
+        seconds = [0, 1, 2, 10**9] if landings == "outlier" else [0, 0, 0]
+        raw = raw_snapshots(spark, *[{"landed_at": at(second)} for second in seconds])
+    folders = stage_history(raw, SharedPath(spark, str(tmp_path / "history")), 3)
+    batches = [records(spark.read.parquet(str(folder)), "landed_at") for folder in folders]
+    assert len(batches) == 3
+    assert sum(batches, []) == records(raw, "landed_at")
+
+
+def _traffic(spark, name: str, radius_m: float = 9000.0) -> LiveZoneTraffic:
+    zones = input_table(spark, "geo_zones", [("city", *PLACES["O"], radius_m, 1)])
     return LiveZoneTraffic(spark, name, zones)
 
 
+def test_zone_traffic_is_not_continued_with_another_table_of_zones(spark, name, deliver):
+    deliver(_traffic(spark, name), sighted(0, "H"))
+    with pytest.raises(SettingsChanged):
+        deliver(_traffic(spark, name, radius_m=10.0))
+
+
+@pytest.mark.parametrize(
+    ("create", "written"),
+    [
+        (MergedPositions, "2019-02-05/utc_hour=430380"),
+        (lambda spark, name: LiveVisits(spark, name, ZONES), "2019-02-05/utc_hour=430380"),
+        (lambda spark, name: LiveRideTimes(spark, name, ZONES), "2019-02-05"),
+        (LiveCollectorAlerts, "2019-02-05"),
+        (LiveFeedHealth, "2019-02-05"),
+        (LatestPositions, None),
+        (_traffic, None),
+    ],
+    ids=["merged", "visits", "rides", "alerts", "health", "latest", "traffic"],
+)
+def test_one_late_report_leaves_all_other_partitions_byte_for_byte(
+    spark, name, deliver, tmp_path, create, written
+):
+    live, starts = create(spark, name), [0, 20_000, 86_400, 3 * 86_400]
+    deliver(live, *(sighted(s + n * 600, place) for s in starts for n, place in enumerate("HHP")))
+    before = read_tree(tmp_path / "tables")
+    deliver(live, _earlier_copy(600, "O"))
+    changed = {path for path, _ in before.items() ^ read_tree(tmp_path / "tables").items()}
+    assert all("/utc_date=2019-02-05/" in path for path in changed)
+    folders = {path.rpartition("/")[0] for path in changed if path.startswith("live/")}
+    assert folders == ({f"live/utc_date={written}"} if written else set())
+
+
+def test_the_log_of_reports_grows_only_by_new_or_better_copies(spark, name):
+    live = LiveTrips(spark, name, ZONES)
+
+    def logged_after(*documents: dict) -> int:
+        live.merge(live.changes(snapshots(spark, *documents)))
+        return live.reports.read().count()
+
+    batch = sighted(0, "H"), sighted(0, "H"), sighted(600, "P")
+    assert [logged_after(*batch), logged_after(*batch)] == [2, 2]
+    assert logged_after(_earlier_copy(0, "H"), *batch) == 3
+
+
 @pytest.mark.parametrize(
     ("create", "column", "expected"),
     [
