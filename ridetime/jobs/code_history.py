@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.operators.routes import code_periods
-from ridetime.sources.tables import UNDATED, Layout, Table
+from ridetime.schemas import INPUT_TABLES
+from ridetime.sources.changes import apply_changes
+from ridetime.sources.scratch import cut_lineage
+from ridetime.sources.tables import Layout, Table
 
 HISTORY = Layout(
     "Validity periods of route codes; valid_to is null while a code is current.",
@@ -12,29 +15,38 @@ HISTORY = Layout(
     "valid_from timestamp, valid_to timestamp",
     timed_by="valid_to",
 )
+EDITIONS = Layout(
+    "Working table: the registry editions that the history has taken in.",
+    INPUT_TABLES["line_registry"],
+    timed_by="published_at",
+)
 
 
 def rebuild(registry: DataFrame, table: str) -> DataFrame:
     """Replace the history by that of all editions in ``registry``, and return it."""
-    history = Table.open(registry.sparkSession, table, HISTORY)
+    history = Table.redefine(registry.sparkSession, table, HISTORY)
     history.replace(code_periods(registry))
+    Table.redefine(registry.sparkSession, f"{table}_editions", EDITIONS).replace(registry)
     return history.read()
 
 
 def merge_editions(registry: DataFrame, table: str) -> DataFrame:
     """Close and open periods for the editions in ``registry`` that are new, and return the history.
 
-    Editions up to the last one that changed anything are skipped, so applying one again does
-    nothing; one that turns up out of order calls for :func:`rebuild`. Only the open periods, and
-    the dates on which some now end, are written.
+    Applied editions are kept in ``<table>_editions``, so applying one again does nothing. If one
+    turns up out of order, the periods are derived again from its time on.
     """
     history = Table.open(registry.sparkSession, table, HISTORY)
-    last_change = F.max(F.unix_micros(F.greatest("valid_from", "valid_to")))
-    applied = history.read().agg(last_change).first()[0]
-    new = registry if applied is None else registry.where(F.unix_micros("published_at") > applied)
-
-    dates = history.partitions_of(new.select(F.col("published_at").alias("valid_to")))
-    if dates:
-        periods = code_periods(new, still_open=history.read([UNDATED]))
-        history.rewrite(history.read(dates).unionByName(periods), [*dates, UNDATED])
+    applied = Table.open(registry.sparkSession, f"{table}_editions", EDITIONS)
+    known = applied.read().select("published_at").distinct()
+    new = cut_lineage(registry.select(*applied.columns).join(known, "published_at", "anti"))
+    earliest = new.agg(F.min(F.unix_micros("published_at"))).first()[0]
+    if earliest is not None:
+        since = F.timestamp_micros(F.lit(earliest))
+        unsettled = history.read().where(F.coalesce("valid_to", since) >= since)
+        editions = applied.read().where(F.col("published_at") >= since).unionByName(new)
+        periods = code_periods(editions, still_open=unsettled.where(F.col("valid_from") < since))
+        apply_changes(history, unsettled, periods)
+        # Last, so that a run which stops before this point is simply repeated.
+        applied.append(new)
     return history.read()

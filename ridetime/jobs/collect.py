@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import RAW_PREFIX
+from ridetime.functions.documents import encode_document
 from ridetime.functions.instants import format_instant
 from ridetime.functions.names import snapshot_folder, snapshot_key
-from ridetime.operators.collector import assemble_snapshots, attach_results
+from ridetime.operators.collector import assemble_snapshots, due_polls
 from ridetime.operators.monitoring import health_columns
 from ridetime.operators.routes import missing_routes, with_edition
 from ridetime.sources.archive import bundle_documents
 from ridetime.sources.files import write_files
-from ridetime.sources.scratch import cut_lineage
+from ridetime.sources.scratch import cut_lineage, working_copies
 
 log = logging.getLogger(__name__)
 
@@ -41,23 +42,26 @@ def archive_runs(
     Nothing is cleaned here. Failed polls are stored as data, and a route that the registry doesn't
     list is reported without stopping the others.
     """
-    polls = attach_results(runs, results, routes, registry)
-    snapshots = cut_lineage(
-        assemble_snapshots(runs, polls).select(
-            "run_id",
-            snapshot_key(prefix, "collector", "run_at").alias("object_key"),
-            snapshot_folder(prefix, "collector", "run_at").alias("folder"),
-            F.col("run_at").alias("started_at"),
-            format_instant("run_at").alias("run_at"),
-            "source",
-            "lines",
-        )
+    dated = with_edition(runs, registry)
+    snapshots = assemble_snapshots(runs, due_polls(dated, results, routes, registry))
+    filed = snapshots.withColumns(
+        {
+            "object_key": snapshot_key(prefix, "collector", "run_at"),
+            "folder": snapshot_folder(prefix, "collector", "run_at"),
+            "started_at": F.col("run_at"),
+            "run_at": format_instant("run_at"),
+        }
     )
-    files = write_files(bundle_documents(snapshots), bucket)
+    health = F.struct("run_id", "object_key", *health_columns()).alias("health")
+    document = encode_document().alias("document")
+    encoded = filed.select("run_id", "folder", "started_at", document, health)
+    with working_copies(runs.sparkSession, "documents") as store:
+        encoded = store(encoded.withColumn("bytes", F.octet_length("document")))
+        files = write_files(bundle_documents(encoded), bucket)
+        summaries = cut_lineage(encoded.select("health.*"))
 
-    in_use = with_edition(runs, registry).select("source", "published_at").distinct()
+    in_use = dated.select("source", "published_at").distinct()
     unresolved = missing_routes(routes, registry).join(in_use, in_use.columns, "left_semi")
     if count := unresolved.count():
         log.warning("%d watched routes are missing from a registry edition in use.", count)
-    health = snapshots.select("run_id", "object_key", *health_columns())
-    return CollectReport(files, health, unresolved)
+    return CollectReport(files, summaries, unresolved)

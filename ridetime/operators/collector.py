@@ -7,12 +7,8 @@ from ridetime import schemas
 from ridetime.functions.documents import count_entries, decode_object, trim_json
 from ridetime.functions.instants import format_instant
 from ridetime.operators.routes import resolve_codes, with_edition
-from ridetime.relations import (
-    broadcast_if_small,
-    dealt_out,
-    evaluated_once,
-    first_per_group,
-)
+from ridetime.relations import dealt_out, evaluated_once, first_per_group
+from ridetime.sources.scratch import lookup_table
 
 INVALID_BODY = "JSONDecodeError: invalid body"
 
@@ -28,8 +24,14 @@ def attach_results(
     Routes are resolved against the edition in force at the time of the run. A route that failed or
     got no answer keeps its row. Of several results for one request the earliest counts.
     """
-    resolved = broadcast_if_small(resolve_codes(routes, registry))
-    due = with_edition(runs, registry).join(resolved, ["source", "published_at"])
+    return due_polls(with_edition(runs, registry), results, routes, registry)
+
+
+def due_polls(
+    runs: DataFrame, results: DataFrame, routes: DataFrame, registry: DataFrame
+) -> DataFrame:
+    """:func:`attach_results` for ``runs`` that already have their edition's ``published_at``."""
+    due = runs.join(lookup_table(resolve_codes(routes, registry)), ["source", "published_at"])
     request = ["run_id", "code"]
     answers = first_per_group(results, request, _RESULT_FIELDS)
     return due.join(answers, request, "left").select("run_id", *_ROUTE_FIELDS, *_RESULT_FIELDS)

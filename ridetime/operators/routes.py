@@ -19,8 +19,20 @@ _MATCH = ["line_number", "suffix_text", "direction"]
 
 
 def route_names(routes: DataFrame) -> DataFrame:
-    """The distinct watched lines, in order: what a collector has to ask the provider for."""
-    return routes.select("line").dropna().distinct().orderBy("line")
+    """Each feed's distinct watched lines, numbered in the order in which a collector asks for them.
+
+    A name comes with its number and suffix, and with the count of its watched ``directions``.
+    """
+    number, suffix = split_line_name(F.col("line"))
+    named = routes.dropna(subset="line").groupBy("source", "line")
+    return named.agg(F.count_distinct("direction").cast("int").alias("directions")).select(
+        "source",
+        "line",
+        F.row_number().over(Window.partitionBy("source").orderBy("line")).alias("lookup_order"),
+        number.alias("line_number"),
+        suffix.alias("suffix"),
+        "directions",
+    )
 
 
 def editions(registry: DataFrame) -> DataFrame:

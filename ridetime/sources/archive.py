@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime import schemas
-from ridetime.functions.documents import encode_document
 from ridetime.functions.names import RAW_FILE_SUFFIX, snapshot_stem
 from ridetime.relations import flat_map, join_nulls_equal
+from ridetime.sources.scratch import lookup_table
 
 _SNAPSHOT_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{RAW_FILE_SUFFIX}"}
 # A gzip file can't be split among tasks, so a busy hour has to be several of them.
@@ -34,20 +34,24 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return documents.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def bundle_documents(snapshots: DataFrame, runs_per_file: int = 500) -> DataFrame:
+def bundle_documents(
+    runs: DataFrame, runs_per_file: int = 500, bytes_per_file: int = 16 * 1024 * 1024
+) -> DataFrame:
     """Pack runs into files (``relative_path`` and ``content``) within the ``folder`` of each.
 
-    A folder gets as many files as its runs need. A file is named after its first run and a digest
-    of its text: the same runs give the same file again, and other runs can never overwrite it.
+    A run has ``run_id``, ``started_at``, its ``document`` and that text's ``bytes``. A folder gets
+    as many files as its runs need. A file is named after its first run and a digest of its text:
+    the same runs give the same file again, and other runs can never overwrite it.
     """
 
     def compress(path: str, text: str) -> Iterator[tuple]:
         yield path, gzip.compress(f"{text}\n".encode(), mtime=0)
 
-    needed = snapshots.groupBy("folder").agg(F.ceil(F.count("*") / runs_per_file).alias("files"))
-    in_order = F.sort_array(F.collect_list(encode_document()))
+    files = F.ceil(F.greatest(F.count("*") / runs_per_file, F.sum("bytes") / bytes_per_file))
+    needed = lookup_table(runs.groupBy("folder").agg(files.alias("files")))
+    in_order = F.sort_array(F.collect_list("document"))
     bundles = (
-        join_nulls_equal(snapshots, needed, ["folder"])
+        join_nulls_equal(runs, needed, ["folder"])
         .groupBy("folder", F.pmod(F.xxhash64("run_id"), F.col("files")))
         .agg(F.min("started_at").alias("first_at"), F.array_join(in_order, "\n").alias("text"))
     )

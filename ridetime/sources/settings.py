@@ -41,11 +41,14 @@ def ride_zones(zones: DataFrame, park: Zone = PARK) -> list[Zone]:
     return [Zone(HOME, *home), park]
 
 
-def read_watch_list(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """The watched routes of the feed ``source``, from a JSON document with a ``lines`` array."""
-    schema = "lines array<struct<line string, direction int>>"
-    document = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-    return document.select(F.lit(source).alias("source"), F.inline("lines"))
+def read_watch_list(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+    """The watched routes in a JSON document with a ``lines`` array, or in a folder of them.
+
+    They belong to the feed ``source``, or else to the one that each document names in ``source``.
+    """
+    schema = "source string, lines array<struct<line string, direction int>>"
+    documents = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    return documents.select(F.coalesce(F.lit(source), "source").alias("source"), F.inline("lines"))
 
 
 def _zones_by_name(spark: SparkSession, path: str) -> DataFrame:

@@ -4,12 +4,13 @@ import gzip
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridetime.jobs import code_history, collect
 from ridetime.operators import routes
 from ridetime.sources.archive import bundle_documents
-from tests.builders import NOON, at, input_table, raw_snapshots, read_tree, records
+from tests.builders import NOON, at, frame, input_table, read_tree, records
 
 
 def _listing(code, number="L0", suffix=10, direction=1, edition=NOON) -> tuple:
@@ -27,8 +28,12 @@ def test_every_watched_route_is_either_resolved_or_missing(spark):
     resolved = routes.resolve_codes(watched, registry)
     assert records(resolved, "line", "code") == [("A-B-10", 3), ("L0-10", 1), ("L0-10", 1)]
     assert records(routes.missing_routes(watched, registry), "line", "direction") == missing
-    names = [row.line for row in routes.route_names(watched).collect()]
-    assert names == ["A-B-10", "L0-010", "L0-10", "L010"]
+    assert records(routes.route_names(watched).drop("source")) == [
+        ("A-B-10", 1, "A-B", "10", 1),
+        ("L0-010", 2, "L0", "010", 1),
+        ("L0-10", 3, "L0", "10", 2),
+        ("L010", 4, None, None, 1),
+    ]
 
 
 def test_a_run_uses_the_edition_in_force(spark):
@@ -45,13 +50,14 @@ def test_a_run_uses_the_edition_in_force(spark):
     ]
 
 
-def test_merging_editions_one_by_one_equals_a_rebuild(spark, database):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 3, 1), (1, 3, 2, 0)], ids=["in order", "late"])
+def test_merging_editions_one_by_one_equals_a_rebuild(spark, database, order):
     rng, editions = random.Random(8), [NOON, at(60), at(120), at(86_400)]
     listed = [_listing(code, edition=e) for e in editions for code in rng.sample(range(8), 5)]
     registry = input_table(spark, "line_registry", listed)
 
-    for edition in [*editions, editions[-1], editions[1]]:
-        latest = registry.where(F.col("published_at") == edition)
+    for number in order:
+        latest = registry.where(F.col("published_at") == editions[number])
         merged = records(code_history.merge_editions(latest, f"{database}.merged"))
     assert merged == records(code_history.rebuild(registry, f"{database}.rebuilt"))
     assert len(merged) > 8
@@ -103,10 +109,10 @@ def test_archiving_again_adds_nothing_and_another_run_overwrites_nothing(spark,
     assert read_tree(tmp_path).items() > first.items()
 
 
-def test_a_busy_folder_is_spread_over_several_files(spark):
-    runs = raw_snapshots(spark, *[{"source": f"feed {n}"} for n in range(90)]).withColumns(
-        {"run_id": F.col("source"), "folder": F.lit("busy"), "started_at": F.lit(NOON)}
-    )
-    files = records(bundle_documents(runs, runs_per_file=30), "content")
+@pytest.mark.parametrize("limit", [{"runs_per_file": 30}, {"bytes_per_file": 300}], ids=str)
+def test_a_busy_folder_is_spread_over_several_files(spark, limit):
+    schema = "run_id bigint, folder string, started_at timestamp, document string, bytes int"
+    runs = frame(spark, [(n, "busy", NOON, f'{{"n": {n:3}}}', 10) for n in range(90)], schema)
+    files = records(bundle_documents(runs, **limit), "content")
     assert len(files) == 3
     assert len({line for file in files for line in gzip.decompress(file).splitlines()}) == 90
