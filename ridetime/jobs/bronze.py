@@ -2,7 +2,8 @@
 
 Tasks list the landing folder and add the paths that are new to a manifest, and a stream over that
 manifest loads the files. The stream's checkpoint thus tracks a few manifest files instead of one
-entry per raw file, of which there is one per collector and minute.
+entry per raw file, of which there is one per collector and minute. Each manifest file is a batch,
+so a long backlog is committed in parts and a stopped run resumes between them.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridetime import schemas
 from ridetime.operators.manifests import filed_since, pending_files
-from ridetime.operators.raw_files import TEXT_LINE, decode_snapshots, snapshot_files, unpack_lines
+from ridetime.operators.raw_files import TEXT_BLOCK, decode_snapshots, snapshot_files, unpack_rows
 from ridetime.sources.files import expand_files, list_files
 from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
@@ -31,14 +32,19 @@ _MANIFEST = "relative_path string"
 
 
 def ingest(
-    spark: SparkSession, landing: str, checkpoint: str, table: str, since: date | None = None
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    table: str,
+    since: date | None = None,
+    files_per_batch: int = 500_000,
 ) -> int:
     """Work off the backlog, then stop; returns the number of rows that the table holds by then.
 
     Given ``since``, new files in the folders of earlier dates are left for a run without it.
     """
     manifest = SharedPath(spark, checkpoint) / "manifest"
-    _record_new_files(spark, landing, manifest, since)
+    _record_new_files(spark, landing, manifest, since, files_per_batch)
 
     bronze = Table.open(spark, table, SNAPSHOTS)
     (
@@ -56,8 +62,9 @@ def ingest(
 
 def stream_snapshots(spark: SparkSession, landing: str, manifest: str) -> DataFrame:
     """The snapshots of the files in ``manifest``, as a stream of bronze rows."""
-    paths = spark.readStream.schema(_MANIFEST).parquet(manifest, recursiveFileLookup=True)
-    return decode_snapshots(expand_files(paths, landing, unpack_lines, TEXT_LINE))
+    reader = spark.readStream.schema(_MANIFEST).option("maxFilesPerTrigger", 1)
+    paths = reader.parquet(manifest, recursiveFileLookup=True)
+    return decode_snapshots(expand_files(paths, landing, unpack_rows, TEXT_BLOCK))
 
 
 def with_collector(snapshots: DataFrame) -> DataFrame:
@@ -73,11 +80,12 @@ def with_collector(snapshots: DataFrame) -> DataFrame:
 
 
 def _record_new_files(
-    spark: SparkSession, landing: str, manifest: SharedPath, since: date | None
+    spark: SparkSession, landing: str, manifest: SharedPath, since: date | None, per_file: int
 ) -> None:
     new = snapshot_files(list_files(spark, landing, since)).select("relative_path")
     if manifest.exists():
         known = spark.read.schema(_MANIFEST).parquet(str(manifest), recursiveFileLookup=True)
         new = pending_files(new, filed_since(known, since))
     # By hash, so that a repeated task which finds more files can't record one of them twice.
-    new.hint("rebalance", "relative_path").write.parquet(str(manifest / uuid.uuid4().hex))
+    writer = new.hint("rebalance", "relative_path").write.option("maxRecordsPerFile", per_file)
+    writer.parquet(str(manifest / uuid.uuid4().hex))

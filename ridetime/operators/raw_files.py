@@ -2,19 +2,18 @@
 
 Spark has no function that unpacks a binary column, and its file readers either stop at a cut gzip
 file or keep the lines before the cut. Unpacking is therefore done by a small Arrow helper, which
-takes a file whole or not at all.
+takes a file whole or not at all and hands on blocks of text. Spark splits and parses them.
 """
 
 import gzip
 import io
-import json
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
 from ridetime import schemas
 from ridetime.functions.documents import decode_object
@@ -24,31 +23,10 @@ from ridetime.operators.cleaning import parse_runs
 from ridetime.relations import evaluated_once, flat_map, join_nulls_equal, on_all_cores
 
 BROKEN = ("empty", "bad_gzip", "bad_json", "no_run_time")
-TEXT_LINE = "source_file string, text string"
-
-# The levels of a document. Each but the last has one member that leads to the next level,
-# either directly or through an array.
-_DESCENT = {
-    "snapshot": ("lines", "array", "poll"),
-    "poll": ("response", "object", "response"),
-    "response": ("vs", "array", "report"),
-}
-# Objects are decoded as tuples of members, so that a repeated name isn't lost.
-_DECODED_TYPES = {
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    tuple: "object",
-    list: "array",
-    type(None): "null",
-}
-_DECLARED_TYPES = {
-    StringType: "string",
-    NumericType: "number",
-    BooleanType: "boolean",
-    StructType: "object",
-    ArrayType: "array",
-}
+TEXT_BLOCK = "source_file string, block string"
+
+_BLOCK_CHARS = 1 << 20
+_BLOCKS_IN_MEMORY = 64
 
 
 def snapshot_files(files: DataFrame) -> DataFrame:
@@ -56,15 +34,35 @@ def snapshot_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("relative_path").endswith(RAW_FILE_SUFFIX))
 
 
-def unpack_lines(path: str, content: bytes) -> Iterator[tuple[str, str]]:
-    """The non-blank lines of a file as ``TEXT_LINE`` rows; none if it doesn't decompress."""
-    if _is_complete_gzip(content):
-        yield from ((path, text) for text in _text_lines(content))
+def unpack(content: bytes) -> Iterable[str] | None:
+    """The text of a gzip file in blocks of whole lines; None unless all of it decompresses.
+
+    Only a file too large to hold until its end has been checked is decompressed a second time.
+    """
+    blocks = _blocks(content)
+    try:
+        held = list(islice(blocks, _BLOCKS_IN_MEMORY))
+        has_more = bool(deque(blocks, maxlen=1))
+    except (OSError, EOFError, zlib.error):
+        return None
+    return _blocks(content) if has_more else held
+
+
+def unpack_rows(*file) -> Iterator[tuple]:
+    """A file's row once for each block of its text, which takes the place of the last column."""
+    *facts, content = file
+    return ((*facts, block) for block in unpack(content) or ())
 
 
-def decode_snapshots(texts: DataFrame) -> DataFrame:
-    """A nested row with ``ingested_at`` per ``TEXT_LINE``; nulls where it isn't a JSON object."""
+def text_lines() -> Column:
+    """The lines of the column ``block`` that aren't blank."""
+    return F.filter(F.split("block", "\n"), lambda line: line.rlike(r"(?U)\S"))
+
+
+def decode_snapshots(blocks: DataFrame) -> DataFrame:
+    """A nested row with ``ingested_at`` per line of a ``TEXT_BLOCK``; nulls if it's no object."""
     document = evaluated_once(decode_object(F.col("text"), schemas.DOCUMENT))
+    texts = blocks.select("source_file", F.explode(text_lines()).alias("text"))
     raw = texts.withColumn("document", document).select("document.*", "source_file")
     return parse_runs(raw).withColumn("ingested_at", F.current_timestamp())
 
@@ -75,13 +73,11 @@ def classify_files(files: DataFrame) -> DataFrame:
     Also returns ``size_bytes``, ``modified_at`` and the ``digest`` of the bytes.
     """
 
-    def lines(*row) -> Iterator[tuple]:
+    def opened(*row) -> Iterator[tuple]:
         *facts, status, content = row
-        if status is None and not _is_complete_gzip(content):
-            status = "bad_gzip"
-        yield (*facts, status, None)
-        if status is None:
-            yield from ((*facts, None, text) for text in _text_lines(content))
+        blocks = () if status else unpack(content)
+        yield (*facts, "bad_gzip" if blocks is None else status, None)
+        yield from ((*facts, None, block) for block in blocks or ())
 
     facts = "relative_path string, size_bytes bigint, modified_micros bigint, digest string"
     unopened = on_all_cores(files).select(
@@ -94,12 +90,13 @@ def classify_files(files: DataFrame) -> DataFrame:
         .alias("status"),
         "content",
     )
-    texts = flat_map(unopened, lines, f"{facts}, unread string, text string")
+    blocks = flat_map(unopened, opened, f"{facts}, unread string, block string")
+    texts = blocks.withColumn("text", F.explode_outer(text_lines()))
 
-    text_lines = F.count("text")
+    lines = F.count("text")
     by_documents = (
-        F.when((text_lines == 0) | (F.count("document") < text_lines), "bad_json")
-        .when(F.count(parse_instant("document.run_at")) < text_lines, "no_run_time")
+        F.when((lines == 0) | (F.count("document") < lines), "bad_json")
+        .when(F.count(parse_instant("document.run_at")) < lines, "no_run_time")
         .otherwise("ok")
     )
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
@@ -127,83 +124,7 @@ def mark_duplicates(classified: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(files: DataFrame) -> DataFrame:
-    """Every field and JSON type that the files hold, and what the fixed schema makes of it."""
-
-    def members(modified_micros: int, content: bytes) -> Iterator[tuple]:
-        counts = Counter()
-        for text in _text_lines(content) if _is_complete_gzip(content) else ():
-            counts.update(_members(_decode_strictly(text), "snapshot"))
-        for (level, field, json_type), count in counts.items():
-            # JSON can spell half a surrogate pair, which no string column can hold.
-            name = field.encode(errors="backslashreplace").decode()
-            yield level, name, json_type, count, modified_micros
-
-    packed = snapshot_files(files).select(F.unix_micros("modified_at").alias("modified"), "content")
-    per_file = flat_map(
-        on_all_cores(packed),
-        members,
-        "level string, field string, json_type string, occurrences bigint, modified bigint",
-    )
-    declared = F.coalesce(
-        *[
-            F.when((F.col("level") == level) & (F.col("field") == field), json_type)
-            for level, field, json_type in _declared(DataType.fromDDL(schemas.DOCUMENT), "snapshot")
-        ]
-    )
-    status = (
-        F.when(declared.isNull(), "undeclared")
-        .when(F.col("json_type").isin(declared, "null"), "ok")
-        .otherwise("retyped")
-    )
-    return per_file.groupBy("level", "field", "json_type").agg(
-        status.alias("status"),
-        F.sum("occurrences").alias("occurrences"),
-        F.count("*").alias("files"),
-        F.timestamp_micros(F.min("modified")).alias("first_seen"),
-    )
-
-
-def _is_complete_gzip(content: bytes) -> bool:
-    try:
-        with gzip.open(io.BytesIO(content)) as stream:
-            while stream.read(1 << 16):
-                pass
-    except (OSError, EOFError, zlib.error):
-        return False
-    return bool(content)
-
-
-def _text_lines(content: bytes) -> Iterator[str]:
-    """The non-blank lines, unpacked piece by piece so that a large file is never held as text."""
+def _blocks(content: bytes) -> Iterator[str]:
     with gzip.open(io.BytesIO(content), "rt", encoding="utf-8-sig", errors="replace") as stream:
-        yield from (line for line in stream if not line.isspace())
-
-
-def _decode_strictly(text: str) -> object:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        return json.loads(text, object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return None
-
-
-def _members(node: object, level: str) -> Iterator[tuple[str, str, str]]:
-    link, link_type, next_level = _DESCENT.get(level, (None, None, None))
-    for field, value in node if isinstance(node, tuple) else ():
-        json_type = _DECODED_TYPES[type(value)]
-        yield level, field, json_type
-        if (field, json_type) == (link, link_type):
-            for child in value if json_type == "array" else [value]:
-                yield from _members(child, next_level)
-
-
-def _declared(struct: StructType, level: str) -> Iterator[tuple[str, str, str]]:
-    for field in struct:
-        kind = field.dataType
-        json_type = next(name for base, name in _DECLARED_TYPES.items() if isinstance(kind, base))
-        yield level, field.name, json_type
-        if json_type in ("array", "object"):
-            yield from _declared(getattr(kind, "elementType", kind), _DESCENT[level][2])
+        while block := stream.read(_BLOCK_CHARS):
+            yield block + stream.readline()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridetime.functions.documents import count_distinct_vehicles, count_entries, count_reports
 from ridetime.jobs import bronze, daily, export, gold, quarantine, sync
-from ridetime.operators import manifests, raw_files
+from ridetime.operators import drift, manifests
 from ridetime.plans.inputs import Inputs, scratch_storage, scratch_table
 from ridetime.sources.files import list_files, read_files
 from ridetime.sources.scratch import new_folder
@@ -78,7 +78,7 @@ def raw_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types that the feed really sends, held against the fixed schema."""
-    return raw_files.schema_drift(Inputs(spark, folder).bucket_files())
+    return drift.schema_drift(Inputs(spark, folder).bucket_files())
 
 
 def snapshot_archive_export(spark: SparkSession, folder: str) -> DataFrame:
