@@ -27,12 +27,14 @@ from ridetime.jobs import (
     gold,
     quarantine,
     reports,
+    reprocessing,
     silver,
     summaries,
     sync,
 )
 from ridetime.models import remaining_time, ride_time
 from ridetime.operators.lookups import typical_ride_lookup
+from ridetime.operators.routes import route_names
 from ridetime.plans.catalog import named_queries
 from ridetime.plans.inputs import Inputs
 from ridetime.relations import literal_rows
@@ -73,6 +75,12 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
     report.health.groupBy("all_failed").count().show()
 
 
+@_command("route-names", "--watch-lists", "--output")
+def _route_names(spark: SparkSession, args: Namespace) -> None:
+    """List the lines that each feed's collector looks up, in order."""
+    _deliver(route_names(read_watch_list(spark, args.watch_lists)), args)
+
+
 @_command("sync", "--bucket", "--landing", "--prefix", "--since")
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Copy new raw files from the bucket into the landing folder."""
@@ -149,6 +157,16 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("\n".join(f"{row.table} is wrong for {row.partition}." for row in wrong))
 
 
+@_command(
+    "preview", "--bronze", "--silver", "--trips", "--stats", "--table", *ZONES, *CLEANING, *RIDING
+)
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Record what reprocessing under the given rules would change, without changing it."""
+    stored = {"silver": args.silver, "trips": args.trips, "stats": args.stats}
+    rules = zones_from(spark, args), cleaning_from(args), riding_from(args)
+    reprocessing.preview(_bronze_table(spark, args).read(), stored, args.table, *rules).show()
+
+
 @_command("denoise", "--silver", "--table", "--spikes")
 def _denoise(spark: SparkSession, args: Namespace) -> None:
     """Store the clean positions without their GPS spikes."""

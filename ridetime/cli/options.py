@@ -75,6 +75,7 @@ _OPTIONS = {
         "metavar": ("FILE", "FEED"),
         "default": None,
     },
+    "--watch-lists": {"help": "folder of JSON watch-lists, each naming its feed in 'source'"},
     "--snapshots": {"help": "bronze table, or path of a folder in which Parquet snapshots arrive"},
     "--every": {"help": "keep running, with a batch every so often ('1 minute')", "default": None},
     "--max-batch-bytes": {"help": "cut a backlog into batches", "type": int, "default": None},

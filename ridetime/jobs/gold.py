@@ -35,7 +35,7 @@ def rebuild_trips(
 ) -> int:
     """Replace the table ``trips`` by the rides in the table ``silver``, and return their number."""
     positions = Table.existing(spark, silver, POSITIONS).read()
-    count = Table.open(spark, trips, TRIPS).replace(find_trips(positions, zones, rules))
+    count = Table.redefine(spark, trips, TRIPS).replace(find_trips(positions, zones, rules))
     log.info("Rebuilt %s with %d trips.", trips, count)
     return count
 
@@ -72,7 +72,7 @@ def trips_between(
 def rebuild_stats(spark: SparkSession, trips: str, stats: str) -> list[Row]:
     """Replace ``stats`` from the table ``trips``, and return each trip's count and median."""
     rides = Table.existing(spark, trips, TRIPS).read()
-    Table.open(spark, stats, STATS).replace(ride_time_stats(rides))
+    Table.redefine(spark, stats, STATS).replace(ride_time_stats(rides))
     headline = sorted(trip_summary(rides).collect())
     log.info("Rebuilt %s: %s", stats, headline)
     return headline

@@ -4,13 +4,19 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ridetime import schemas
 from ridetime.config import CleaningRules, MotionRules
 from ridetime.functions.instants import utc_date
-from ridetime.operators.cleaning import clean_positions
-from ridetime.operators.quality import raw_counts
+from ridetime.operators.cleaning import (
+    POSITION_COLUMNS,
+    clean_positions,
+    deduplicate,
+    explode_reports,
+    keep_valid,
+)
 from ridetime.operators.tracks import find_spikes
 from ridetime.relations import broadcast_if_small, join_nulls_equal
 from ridetime.sources.tables import Layout, Table, dates_around
@@ -43,10 +49,12 @@ class SilverReport:
 def rebuild(
     snapshots: DataFrame, table: str, rules: CleaningRules = CleaningRules()
 ) -> SilverReport:
-    """Replace ``table`` in full by the clean positions of ``snapshots``."""
-    silver = Table.open(snapshots.sparkSession, table, POSITIONS)
-    kept = silver.replace(clean_positions(snapshots, rules))
-    report = SilverReport(raw_counts(snapshots).first().raw_positions, kept)
+    """Replace ``table``, its definition included, by the clean positions of ``snapshots``."""
+    reports, raw = explode_reports(snapshots).selectExpr(*POSITION_COLUMNS, "error"), Observation()
+    valid = keep_valid(reports.observe(raw, F.count("*").alias("reports")), rules).drop("error")
+    kept = Table.redefine(snapshots.sparkSession, table, POSITIONS).replace(deduplicate(valid))
+    # Spark drops a stage that yields no row from the plan, and its counters with it.
+    report = SilverReport(raw.get["reports"] if kept else reports.count(), kept)
     log.info("Rebuilt %s: %s", table, report)
     return report
 

@@ -99,8 +99,12 @@ def rejection_reason(rules: CleaningRules) -> Column:
 
 def valid_reports(snapshots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The reports that pass every rule, copies included. No shuffle; works on streams too."""
-    reports = drop_failed_polls(explode_reports(snapshots))
-    return reports.where(within_box(rules)).where(is_fresh(rules)).selectExpr(*POSITION_COLUMNS)
+    return keep_valid(explode_reports(snapshots), rules).selectExpr(*POSITION_COLUMNS)
+
+
+def keep_valid(reports: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The rows of :func:`explode_reports` that pass every rule, with all their columns."""
+    return drop_failed_polls(reports).where(within_box(rules)).where(is_fresh(rules))
 
 
 def deduplicate(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:

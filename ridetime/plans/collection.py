@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetime.functions.documents import count_entries
 from ridetime.jobs import code_history, collect
-from ridetime.operators import cleaning, collector, monitoring, routes
+from ridetime.operators import cleaning, collector, monitoring, routes, watch_lists
 from ridetime.plans.inputs import Inputs, scratch_table
 from ridetime.sources.scratch import new_folder
 
@@ -33,6 +33,12 @@ def outdated_code_polls(spark: SparkSession, folder: str) -> DataFrame:
     return routes.outdated_code_polls(data.outlines(), data.table("line_registry"))
 
 
+def watch_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each watched or polled route gets: to polls, to positions, or to rides."""
+    data = Inputs(spark, folder)
+    return watch_lists.audit_routes(data.table("watched_routes"), data.snapshots(), data.zones)
+
+
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """What each route of each fetched run answered, or why it didn't."""
     return collector.poll_outcomes(collector.attach_results(*Inputs(spark, folder).fetched_runs()))

@@ -3,13 +3,17 @@
 import gzip
 import json
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ridetime.config import CleaningRules
 from ridetime.jobs import bronze, daily, export, gold, quarantine, silver, summaries, sync
+from ridetime.jobs.reprocessing import LAYERS, preview
+from ridetime.operators import raw_files
 from ridetime.operators.cleaning import clean_positions
-from ridetime.operators.raw_files import schema_drift
+from ridetime.operators.drift import schema_drift
 from ridetime.sources.lease import AlreadyRunning, exclusive_run
 from ridetime.sources.tables import Table
 from tests.builders import (
@@ -79,6 +83,38 @@ def test_bronze_loads_each_file_exactly_once(spark, database, tmp_path):
     assert None not in _stored(spark, table, bronze.SNAPSHOTS, "ingested_at")
 
 
+def test_a_backlog_is_committed_in_batches_and_resumed_between_them(spark, database, tmp_path):
+    files = {f"{n}.json.gz": gzipped(sighted(n, "H")) for n in range(6)}
+    landing, progress = write_tree(tmp_path / "landing", files), tmp_path / "progress"
+    first_commit = progress / "stream/commits/0"
+
+    def ingest() -> int:
+        return bronze.ingest(spark, landing, str(progress), f"{database}.bronze", files_per_batch=2)
+
+    def crash_after_one_batch(*file):
+        if first_commit.exists():
+            raise RuntimeError("made-up crash")
+        return raw_files.unpack_rows(*file)
+
+    with mock.patch.object(bronze, "unpack_rows", crash_after_one_batch):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            ingest()
+    assert len(_stored(spark, f"{database}.bronze", bronze.SNAPSHOTS, "source_file")) == 2
+    assert ingest() == 6
+    assert _stored(spark, f"{database}.bronze", bronze.SNAPSHOTS, "source_file") == list(files)
+
+
+@pytest.mark.parametrize(("blocks_in_memory", "times"), [(99, 1), (2, 2)])
+def test_only_a_file_too_large_to_hold_is_unzipped_twice(monkeypatch, blocks_in_memory, times):
+    monkeypatch.setattr(raw_files, "_BLOCK_CHARS", 4)
+    monkeypatch.setattr(raw_files, "_BLOCKS_IN_MEMORY", blocks_in_memory)
+    content = gzipped("first", "2", "3", "4", "fifth")
+    with mock.patch.object(gzip, "open", wraps=gzip.open) as opened:
+        assert list(raw_files.unpack(content)) == ["first\n", "2\n3\n4\n", "fifth"]
+    assert opened.call_count == times
+    assert raw_files.unpack(content[:-3]) is None
+
+
 @pytest.mark.parametrize("as_table", [False, True], ids=["folder", "table"])
 def test_earlier_dates_can_be_left_for_a_later_run(spark, database, tmp_path, as_table):
     folders = ["c/dt=2019-02-04", "backup/c/dt=2019-02-04", "dt=2019-02-05/hour=00", "undated"]
@@ -136,6 +172,27 @@ def test_a_backfill_repairs_its_dates_and_no_others(spark, database):
         silver.backfill(runs, table, date(2019, 2, 8), date(2019, 2, 6))
 
 
+def test_a_preview_records_old_and_new_rows_and_changes_no_table(spark, database, tmp_path):
+    stale = document(at(1500), poll(report(at(600), "P")))
+    early = document(at(1170), poll(report(at(1200), "P")))
+    runs = snapshots(spark, sighted(0, "H"), stale, early, sighted(1200, "P"))
+    tables = {layer: f"{database}.{layer}" for layer in LAYERS}
+    lax = CleaningRules(max_age=timedelta(hours=1), max_lead=timedelta())
+    silver.rebuild(runs, tables["silver"], lax)
+    gold.rebuild_trips(spark, tables["silver"], tables["trips"], ZONES)
+    gold.rebuild_stats(spark, tables["trips"], tables["stats"])
+    before = read_tree(tmp_path / "tables")
+
+    assert records(preview(runs, tables, f"{database}.diff", ZONES)) == [
+        ("silver", 0, 1, 1, 1),
+        ("stats", 0, 0, 1, 0),
+        ("trips", 0, 0, 1, 0),
+    ]
+    (trip,) = spark.table(f"{database}.diff_trips").collect()
+    assert (trip.old.ride_minutes, trip.new.ride_minutes) == (10.0, 20.0)
+    assert read_tree(tmp_path / "tables").items() > before.items()
+
+
 def test_the_denoised_table_has_all_positions_but_the_spikes(spark, database):
     jumps = [sighted(60 * n, place, p=bus) for n, place in enumerate("HPH") for bus in ("b", None)]
     table = f"{database}.denoised"
@@ -213,6 +270,20 @@ def test_a_field_name_that_is_no_text_does_not_stop_the_drift_report(spark):
     assert records(drift, "field", "status") == [(r"\ud800", "undeclared"), ("source", "retyped")]
 
 
+def test_the_drift_report_sees_repeated_names_and_texts_that_look_like_other_types(spark):
+    # Deliberately corrupt text, made up for this test.
+    repeated = r'{"lines": [{"code": 1, "code": "1", "code": 1e999}, "{}", [{}]], "lines": "[\"\\"}'
+    files = [("a.json.gz", NOON, gzipped(repeated, '{"source": true} trailing text'))]
+    schema = "relative_path string, modified_at timestamp, content binary"
+    drift = schema_drift(frame(spark, files, schema))
+    assert records(drift, "level", "field", "json_type", "occurrences") == [
+        ("poll", "code", "number", 2),
+        ("poll", "code", "string", 1),
+        ("snapshot", "lines", "array", 1),
+        ("snapshot", "lines", "string", 1),
+    ]
+
+
 def test_the_archive_keeps_every_value_and_notices_a_change(spark, tmp_path):
     run = document("2019-02-05T01:00:00-03:00", poll(sign_main="Sé", response=None))
     unreadable = document(None, source=None, lines=None)
