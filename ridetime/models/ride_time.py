@@ -6,17 +6,17 @@ slower than usual the latest rides have been, on the same trip and on the same l
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import RideRules
-from ridetime.functions.instants import HOUR, MINUTE
+from ridetime.functions.instants import HOUR, MINUTE, shift
 from ridetime.models.effects import Effects, from_log_units, limited, to_log_units
-from ridetime.operators.lookups import with_recent_arrivals
+from ridetime.operators.lookups import recent_totals
 from ridetime.operators.ride_stats import with_calendar
 from ridetime.relations import literal_rows
 from ridetime.schemas import BUCKET
-from ridetime.sources.scratch import cut_lineage
+from ridetime.sources.scratch import cut_lineage, lookup_table
 from ridetime.sources.tables import Layout, Table
 
 # A trip made against the direction on the bus's sign is mostly a long way about, hence the first.
@@ -54,7 +54,7 @@ def train(trips: DataFrame, table: str) -> None:
     weights = [0.0] * len(_CONDITIONS)
     if effects.base is not None:
         rides = _with_delay(trips, effects)
-        weights = _fit_weights(_with_conditions(rides, rides))
+        weights = _fit_weights(cut_lineage(_with_conditions(rides, rides)))
     effects.store(Table.open(spark, table, EFFECTS))
     rows = literal_rows(spark, zip(_CONDITIONS, weights), WEIGHTS.columns)
     Table.open(spark, f"{table}_weights", WEIGHTS).replace(rows)
@@ -87,13 +87,30 @@ def _with_delay(trips: DataFrame, effects: Effects) -> DataFrame:
 
 
 def _with_conditions(departures: DataFrame, rides: DataFrame) -> DataFrame:
-    arrivals = rides.withColumns({"delay_sum": F.col("delay"), "finished": F.lit(1)})
-    sums = ["delay_sum", "finished"]
-    for name, (shared, window) in _CONDITIONS.items():
-        recent = with_recent_arrivals(departures, "departed_at", arrivals, [shared], window, sums)
-        mean_delay = F.col("delay_sum") / (F.col("finished") + _PRIOR_RIDES)
-        departures = cut_lineage(recent.withColumn(name, mean_delay).drop(*sums))
-    return departures
+    """Add the mean recent delay under each condition. All conditions share one timeline."""
+
+    def per_condition(at: str) -> Column:
+        entries = (
+            F.struct(
+                F.lit(name).alias("condition"),
+                F.col(shared).alias("shared"),
+                shift(at, window).alias("stale_at"),
+            )
+            for name, (shared, window) in _CONDITIONS.items()
+        )
+        return F.inline(F.array(*entries))
+
+    probes = departures.select("departed_at", per_condition("departed_at"))
+    arrivals = rides.select("*", F.lit(1).alias("finished"), per_condition("arrived_at"))
+    keys, sums = ["condition", "shared"], ["delay", "finished"]
+    mean_delay = (F.col("delay") / (F.col("finished") + _PRIOR_RIDES)).alias("mean_delay")
+    totals = recent_totals(probes, "departed_at", arrivals, keys, sums)
+    means = lookup_table(totals.select(*keys, "departed_at", mean_delay))
+    for name, (shared, _) in _CONDITIONS.items():
+        own = means.where(F.col("condition") == name).drop("condition")
+        own = own.toDF(shared, "departed_at", name)
+        departures = departures.join(own, [shared, "departed_at"], "left")
+    return departures.fillna(0, list(_CONDITIONS))
 
 
 def _fit_weights(rides: DataFrame) -> list[float]:

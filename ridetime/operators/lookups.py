@@ -10,6 +10,7 @@ from ridetime.config import LOCAL_TIME_ZONE
 from ridetime.functions.instants import HOUR, shift, tenths, time_of_week, wall_clock
 from ridetime.operators.sequences import with_running
 from ridetime.schemas import BUCKET
+from ridetime.sources.scratch import lookup_table
 
 
 def typical_ride_lookup(
@@ -17,8 +18,7 @@ def typical_ride_lookup(
 ) -> DataFrame:
     """Each request with the statistics of its trip, day type and hour; ``trips`` is 0 if none."""
     asked = requests.distinct().withColumns(time_of_week(wall_clock("asked_at", time_zone)))
-    # There are 48 buckets per trip label, whatever the number of rides.
-    answered = asked.join(F.broadcast(stats), list(BUCKET), "left").fillna({"trips": 0})
+    answered = asked.join(lookup_table(stats), list(BUCKET), "left").fillna({"trips": 0})
     return answered.select(
         "request_id", "day_type", "hour_local", "trips", "p50_minutes", "p90_minutes"
     )
@@ -31,15 +31,15 @@ def recent_ride_lookup(
     arrivals = trips.select(
         "trip",
         "arrived_at",
+        shift("arrived_at", window).alias("stale_at"),
         F.lit(1).alias("recent_trips"),
         tenths("ride_minutes").alias("recent_tenths"),
         # Negated, so that the greatest value is the latest arrival and, of those, the fastest.
         F.struct("arrived_at", (-F.col("ride_minutes")).alias("negated")).alias("last"),
     )
     sums = ["recent_trips", "recent_tenths"]
-    known = with_recent_arrivals(
-        requests.distinct(), "asked_at", arrivals, ["trip"], window, sums, maxima=["last"]
-    )
+    totals = recent_totals(requests, "asked_at", arrivals, ["trip"], sums, maxima=["last"])
+    known = requests.distinct().join(totals, ["trip", "asked_at"], "left").fillna(0, sums)
     return known.select(
         "request_id",
         "recent_trips",
@@ -49,27 +49,26 @@ def recent_ride_lookup(
     )
 
 
-def with_recent_arrivals(
+def recent_totals(
     probes: DataFrame,
     at: str,
     arrivals: DataFrame,
     keys: Sequence[str],
-    window: timedelta,
     sums: Sequence[str],
     maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each probe what was known at its time ``at`` about the arrivals with its ``keys``.
+    """For each distinct ``keys`` and time ``at`` of the probes: what was known about the arrivals.
 
-    The integer columns ``sums`` are added up over arrivals with
-    ``at - window < arrived_at <= at``; ``maxima`` are taken over all arrivals up to ``at``.
+    The integer columns ``sums`` are added up over arrivals with ``arrived_at <= at < stale_at``;
+    ``maxima`` are taken over all arrivals up to ``at``.
 
     No probe is paired with an arrival. An arrival adds its values to a timeline and takes them
-    back ``window`` later, and the running total is read off at the instants that are asked for.
+    back at ``stale_at``, and the running total is read off at the instants that are asked for.
     """
     sign = F.col("sign")
     changes = arrivals.withColumn("sign", F.explode(F.lit([1, -1]))).select(
         *keys,
-        F.when(sign > 0, F.col("arrived_at")).otherwise(shift("arrived_at", window)).alias(at),
+        F.when(sign > 0, F.col("arrived_at")).otherwise(F.col("stale_at")).alias(at),
         *[(sign * F.col(name)).alias(name) for name in sums],
         *maxima,
     )
@@ -80,5 +79,4 @@ def with_recent_arrivals(
         .groupBy(*keys, at)
         .agg(*[fold(name).alias(name) for fold, name in folds.values()])
     )
-    totals = with_running(timeline, keys, at, folds).select(*keys, at, *folds)
-    return probes.join(totals, [*keys, at], "left").fillna(0, list(sums))
+    return with_running(timeline, keys, at, folds).select(*keys, at, *folds)

@@ -18,6 +18,7 @@ from ridetime.functions.instants import (
 from ridetime.operators.quantiles import integer_quantiles
 from ridetime.operators.sequences import event_sessions, with_neighbours, with_running
 from ridetime.schemas import POSITION_KEY, TRACK
+from ridetime.sources.scratch import cut_lineage
 
 
 def link_sightings(seen: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def collapse_visits(seen: DataFrame, rules: RideRules = RideRules()) -> DataFram
 
 def find_visits(seen: DataFrame, rules: RideRules = RideRules()) -> DataFrame:
     """:func:`collapse_visits` with a ``visit_id`` that counts each track's visits from 1."""
-    visits = collapse_visits(seen, rules).withColumn("one", F.lit(1))
+    # Numbering goes over the visits twice, and they are far fewer than their sightings.
+    visits = cut_lineage(collapse_visits(seen, rules)).withColumn("one", F.lit(1))
     numbered = with_running(visits, TRACK, "entered_at", {"visit_id": (F.sum, "one")}, span=DAY)
     return numbered.select(*TRACK, "visit_id", "zone", "entered_at", "left_at", "sightings")
 

@@ -14,16 +14,15 @@ from tests.builders import PLACES, ZONES
 
 # The queries over raw snapshots that are a single plan, with nothing stored on the way.
 SINGLE_PLANS = """
-    bad_days collection_coverage collection_gaps conflicting_reports departure_headways
-    estimate_backtest fleet_activity frozen_gps_units interpolated_trips line_ride_ranking
-    lost_rides many_zone_labels outdated_code_polls poll_error_report polling_interval_sensitivity
-    position_quality_report recent_ride_lookup report_age_quantiles ride_progress_profile
-    ride_stats_confidence ride_stats_dashboard ride_time_lookup ride_time_stats ride_time_trend
-    route_outages run_duration_report run_health slowest_rides smooth_gps_tracks snapshot_polls
-    speed_grid trip_evidence trip_summary valid_reports vehicle_assignments vehicle_clock_offsets
-    vehicle_minute_positions visit_pair_outcomes visit_sightings weekly_ride_shifts
-    unfinished_ride_bias unfinished_rides
-    zone_dwell_stats zone_pair_ride_stats zone_radius_sensitivity zone_sightings zone_visits
+    bad_days collection_coverage collection_gaps conflicting_reports estimate_backtest
+    fleet_activity frozen_gps_units interpolated_trips line_ride_ranking lost_rides many_zone_labels
+    outdated_code_polls poll_error_report polling_interval_sensitivity position_quality_report
+    recent_ride_lookup report_age_quantiles ride_progress_profile ride_stats_confidence
+    ride_stats_dashboard ride_time_stats ride_time_trend route_outages run_duration_report
+    run_health slowest_rides smooth_gps_tracks snapshot_polls speed_grid trip_evidence trip_summary
+    unfinished_ride_bias unfinished_rides valid_reports vehicle_assignments vehicle_clock_offsets
+    vehicle_minute_positions visit_sightings weekly_ride_shifts zone_dwell_stats
+    zone_pair_ride_stats zone_radius_sensitivity zone_sightings
 """.split()
 
 
@@ -57,6 +56,46 @@ def test_snapshots_are_read_once_and_nothing_is_paired_or_gathered_whole(plan, n
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", text)
 
 
+@pytest.fixture
+def executed(planner, data_root):
+    """Runs a query, and gives the plan of each step that it took."""
+    history = planner._jsparkSession.sharedState().statusStore()
+
+    def steps() -> list:
+        planner.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = history.executionsList().takeRight(100)
+        return [known.apply(n) for n in range(known.size())]
+
+    def run(name: str) -> str:
+        earlier = {step.executionId() for step in steps()}
+        named_queries()[name](planner, str(data_root / "sf0.001")).collect()
+        own = (step for step in steps() if step.executionId() not in earlier)
+        return "\n".join(step.physicalPlanDescription() for step in own)
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "shuffles"),
+    [
+        ("silver_positions", "raw_snapshots", 1, 2),
+        ("zone_visits", "raw_snapshots", 1, 6),
+        ("visit_pair_outcomes", "raw_snapshots", 1, 7),
+        ("ride_time_lookup", "raw_snapshots", 1, 4),
+        ("gps_spike_removal", "raw_snapshots", 1, 6),
+        ("departure_headways", "raw_snapshots", 2, 14),
+        ("watch_list_audit", "raw_snapshots", 2, 3),
+        ("ride_time_model", "raw_snapshots", 1, 30),
+        ("collect_snapshots", "poll_results", 1, 22),
+    ],
+)
+def test_a_job_of_several_steps_does_not_repeat_its_work(executed, name, table, scans, shuffles):
+    text = executed(name)
+    patterns = rf"Location: .*{table}", r"\(\d+\) Exchange"
+    assert [len(re.findall(pattern, text)) for pattern in patterns] == [scans, shuffles]
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", text)
+
+
 def test_ride_times_take_three_shuffles_and_drop_copies_before_the_first(plan):
     text = plan("ride_time_stats")
     *later_stages, first_stage = text.split("Exchange ")
