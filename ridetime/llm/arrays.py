@@ -35,8 +35,8 @@ def offsets_of(lengths) -> np.ndarray:
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose row ``i`` holds the bytes of ``values[offsets[i]:offsets[i + 1]]``."""
-    width = values[:1].nbytes
-    buffers = [None, pa.py_buffer((offsets * width).astype(np.int32)), pa.py_buffer(values.tobytes())]
+    bounds = (offsets * values[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

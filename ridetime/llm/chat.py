@@ -58,7 +58,9 @@ INSTRUCT = ChatTemplate(
     roles={
         "system": Role("[SYS]", "[/SYS]", followed_by=("user",), may_begin=True),
         "user": Role("[INST]", "[/INST]", followed_by=("assistant",), may_begin=True),
-        "assistant": Role("[REPLY]", "</s>", followed_by=("user",), may_end=True, loss_on_text=True),
+        "assistant": Role(
+            "[REPLY]", "</s>", followed_by=("user",), may_end=True, loss_on_text=True
+        ),
     },
 )
 
@@ -213,8 +215,9 @@ def _loss_spans(segments: Column) -> Column:
     def advance(seen: Column, segment: Column) -> Column:
         length = F.length(segment["text"])
         span = F.struct(seen["end"].alias("start"), length.alias("length"))
-        spans = F.when(segment["loss"], F.array_append(seen["spans"], span)).otherwise(seen["spans"])
+        spans = F.concat(seen["spans"], F.array_repeat(span, segment["loss"].cast("int")))
         return F.struct((seen["end"] + length).alias("end"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(segments, F.struct(F.lit(0).alias("end"), none.alias("spans")), advance).spans
+    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
+    return F.aggregate(segments, start, advance)["spans"]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridetime.llm.expressions import let
+from ridetime.relations import let
 
 # A band of twice as many diagonals, and one more, must fit in a long with room for a carry.
 MAX_EDITS = 30
@@ -61,7 +61,7 @@ def alphabet_keys(points: Column, edits: int) -> Column:
 
 
 def letter_tally(points: Column) -> Column:
-    """Counts of 21 classes of characters, modulo 4 and Gray coded: an edit flips two bits at most."""
+    """Counts of 21 classes of characters, modulo 4 in Gray code: an edit flips 2 bits at most."""
 
     def count(tally: Column, point: Column) -> Column:
         one = F.call_function("shiftleft", F.lit(1).cast("long"), point % _COUNTERS * 3)
@@ -125,7 +125,8 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
 
 def _band_state(up: Column, down: Column, cost: Column) -> Column:
     """Where a column's cells go up and down by one, and its cell on the diagonal of the result."""
-    return F.struct(up.cast("long").alias("up"), down.cast("long").alias("down"), cost.alias("cost"))
+    slopes = up.cast("long").alias("up"), down.cast("long").alias("down")
+    return F.struct(*slopes, cost.alias("cost"))
 
 
 def _any(*bits: Column) -> Column:

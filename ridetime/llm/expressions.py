@@ -1,7 +1,5 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often loops in ``body`` refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")

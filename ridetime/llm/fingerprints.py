@@ -108,7 +108,7 @@ def _phrase_starts(names: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """The first symbol of each text and the peaks of the labels; no phrase is a lone symbol."""
     labels, firsts = names, np.flatnonzero(is_first)
     for _ in range(_TOSSES):
-        # The new label: the lowest bit in which a symbol differs from the one before, and its value.
+        # The new label: the place and value of the lowest bit that differs from the symbol before.
         differences = labels ^ np.roll(labels, 1)
         differences[firsts] = 1
         lowest = differences & -differences

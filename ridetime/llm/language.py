@@ -45,7 +45,7 @@ def learn_filters(
 
     An n-gram belongs to a language if it makes up ``min_frequency`` of that language's n-grams,
     which bounds how full a filter gets, and is at least ``min_affinity`` times as frequent there as
-    anywhere, which keeps quotations and wrong labels out. Languages without a letter aren't learned.
+    anywhere, which keeps quotations and wrong labels out. A label with no letters is skipped.
     """
     use_small_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()

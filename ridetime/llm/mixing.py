@@ -65,7 +65,8 @@ def plan_mix(
         totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         shares = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
         targets = _targets(store(join_nulls_equal(totals, shares, ["source"], "left")), rules)
-        quotas = lookup_table(join_nulls_equal(targets, _last_keys(sizes, targets), ["source"], "left"))
+        last_keys = _last_keys(sizes, targets)
+        quotas = lookup_table(join_nulls_equal(targets, last_keys, ["source"], "left"))
 
     is_sampled = F.expr("key < last_key OR key = last_key AND takes_last")
     copies = F.col("epochs") + F.when(is_sampled, 1).otherwise(0)
@@ -135,7 +136,8 @@ def _last_keys(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     for width in _CELL_WIDTHS:
         rows = rows.withColumn("cell", F.floor(F.col("key") / width) if width else F.col("key"))
         cells = rows.groupBy("source", "rest", "cell").agg(F.sum("size").alias("size"))
-        crossing = cells.withColumn("rest", F.col("rest") - before).where("0 < rest AND rest <= size")
+        reached = cells.withColumn("rest", F.col("rest") - before)
+        crossing = reached.where("0 < rest AND rest <= size")
         if width:
             found = lookup_table(crossing.drop("size"))
             rows = join_nulls_equal(rows.drop("rest"), found, ["source", "cell"])

@@ -35,7 +35,7 @@ _SIGNED = pa.schema(
 )
 _ENTRY = np.dtype([("shingle", np.uint64), ("weight", np.float32)])
 _SHINGLES_AT_ONCE = 256
-# Each bucket compares this many pivots with its other members in the first, second and later rounds.
+# The pivots of a bucket in the first round, the second, and each later one.
 _PIVOTS = (1, 32, 512)
 # Keeps rounding from failing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -62,10 +62,9 @@ def near_duplicate_classes(
     without an id has the class of its exact copies, or else none.
     """
     rows = docs.select(F.col("doc_id").cast("long"), _digest())
-    class_id = F.coalesce("class_id", "doc_id")
-    return rows.join(_grouped_texts(docs, rules), "digest", "left").select(
-        "doc_id", class_id.alias("class_id"), (~class_id.eqNullSafe(F.col("doc_id"))).alias("is_duplicate")
-    )
+    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+    classed = rows.join(_grouped_texts(docs, rules), "digest", "left").select("doc_id", class_id)
+    return classed.withColumn("is_duplicate", F.expr("NOT class_id <=> doc_id"))
 
 
 def drop_near_duplicates(
@@ -91,7 +90,7 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, salts: np.ndarra
     sources = (scrambled(shingles + np.arange(5, dtype=np.uint64)[:, None]) >> 32).astype(np.uint32)
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         part = slice(start, start + _SHINGLES_AT_ONCE)
-        u = [_uniform(np.multiply.outer(salt, source[part])) for salt, source in zip(salts, sources)]
+        u = [_uniform(np.multiply.outer(salt, own[part])) for salt, own in zip(salts, sources)]
         r, c, beta = -np.log(u[0] * u[1]), -np.log(u[2] * u[3]), u[4]
         level = np.floor(np.log(weights[part]) / r + beta)
         cost = np.log(c) - r * (level - beta + 1)
@@ -130,7 +129,7 @@ def _grouped_texts(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         signed = store(map_vectors(texts, distinct, rules.shingle_words, sign, schema))
         classes = _linked_classes(signed, rules.threshold - _SLACK, store)
         grouped = distinct.join(classes, "doc_id", "left").where("copies > 1 OR root IS NOT NULL")
-        return lookup_table(grouped.select("digest", F.coalesce("root", "doc_id").alias("class_id")))
+        return lookup_table(grouped.selectExpr("digest", "coalesce(root, doc_id) AS class_id"))
 
 
 def _signed(vectors: Iterator[Vector], rules: NearDuplicateRules) -> pa.Table:
@@ -162,9 +161,8 @@ def _linked_classes(signed: DataFrame, threshold: float, store: Store) -> DataFr
     leave it. A bucket is done when all who remain are in one class. A large group of near copies
     thus costs about one comparison per member, yet no link that would join two classes is lost.
     """
-    members = signed.select(
-        "doc_id", "total", "shared", F.explode("buckets").alias("bucket"), F.col("doc_id").alias("root")
-    )
+    members = signed.selectExpr("* EXCEPT (buckets, vector)", "explode(buckets) AS bucket")
+    members = members.withColumn("root", F.col("doc_id"))
     classes = members.select("doc_id", "root").limit(0)
     quotas = iter(_PIVOTS)
     while not (members := store(_in_mixed_buckets(members))).isEmpty():
@@ -188,11 +186,8 @@ def _linked_classes(signed: DataFrame, threshold: float, store: Store) -> DataFr
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes, with the largest one in ``main_root``."""
     sizes = members.groupBy("bucket", "root").count()
-    mixed = (
-        sizes.groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("roots"))
-        .where("roots > 1")
-    )
+    main_root = F.max(F.struct("count", "root"))["root"].alias("main_root")
+    mixed = sizes.groupBy("bucket").agg(main_root, F.count("*").alias("roots")).where("roots > 1")
     return join_nulls_equal(members, mixed.drop("roots"), ["bucket"])
 
 

@@ -73,7 +73,7 @@ def nearest_neighbours(
 
 
 def _in_blocks(rows: DataFrame, rules: IndexRules) -> tuple[DataFrame, DataFrame]:
-    """The usable rows with their ``dim`` and ``block``, and the number of blocks of each ``dim``."""
+    """The usable rows with their ``dim`` and ``block``, and the number of blocks per ``dim``."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))

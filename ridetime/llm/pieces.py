@@ -149,7 +149,7 @@ class _Codec:
                 at, piece = end, longest[end]
 
     def _merged(self, text: str) -> tuple[str, ...]:
-        """Plain BPE, for a piece or two: always join the best-scoring pair, the leftmost if tied."""
+        """Plain BPE, for a piece or two: always join the best pair, the leftmost if tied."""
         parts = list(text)
         while len(parts) > 1:
             scores = [self.scores.get(left + right, _NEVER) for left, right in pairwise(parts)]

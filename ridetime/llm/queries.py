@@ -43,7 +43,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language. A quarter of them are held out of training, to measure accuracy."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
-    identified = language.identify_languages(docs, language.learn_filters(docs.where("NOT held_out")))
+    filters = language.learn_filters(docs.where("NOT held_out"))
+    identified = language.identify_languages(docs, filters)
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 

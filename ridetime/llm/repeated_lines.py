@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.llm import edit_distance
-from ridetime.llm.expressions import let, or_empty, unwrapped
-from ridetime.relations import broadcast_if_small, evaluated_once
+from ridetime.llm.expressions import or_empty, unwrapped
+from ridetime.relations import broadcast_if_small, evaluated_once, let
 from ridetime.sources.scratch import Store, lookup_table, working_copies
 
 
@@ -93,16 +93,20 @@ def _first_occurrences(lines: DataFrame, rules: LineRules) -> DataFrame:
     return distinct.select(F.struct("high", "low").alias("digest"), "place", "copies", "keys")
 
 
-def _segment_index(lines: DataFrame, firsts: DataFrame, rules: LineRules, store: Store) -> DataFrame:
+def _segment_index(
+    lines: DataFrame, firsts: DataFrame, rules: LineRules, store: Store
+) -> DataFrame:
     """A row, with the line's text, for each key by which a line can meet a different one."""
     entries = firsts.select("place", F.posexplode("keys").alias("slot", "key"))
     entries = entries.withColumn("is_segment", F.col("slot") <= rules.max_edits)
-    uses = entries.groupBy("key").agg(F.count("*").alias("uses"), F.max("is_segment").alias("found"))
-    shared = store(uses.where("uses > 1 AND found").select("key", "uses"))
+    tallies = F.count("*").alias("uses"), F.max("is_segment").alias("is_indexed")
+    uses = entries.groupBy("key").agg(*tallies)
+    shared = store(uses.where("uses > 1 AND is_indexed").select("key", "uses"))
     hits = F.collect_list(F.struct("key", "is_segment", "uses")).alias("hits")
     suspects = store(entries.join(broadcast_if_small(shared), "key").groupBy("place").agg(hits))
 
-    texts = lines.drop("digest").join(broadcast_if_small(suspects), "place").dropDuplicates(["place"])
+    fetched = lines.drop("digest").join(broadcast_if_small(suspects), "place")
+    texts = fetched.dropDuplicates(["place"])
     points = F.col("points")
     is_crowded = F.exists("hits", lambda hit: hit["uses"] > rules.crowd)
     described = texts.withColumn("points", edit_distance.code_points(F.col("line"))).withColumns(
@@ -113,7 +117,7 @@ def _segment_index(lines: DataFrame, firsts: DataFrame, rules: LineRules, store:
     )
     splits = F.when(F.col("uses") > rules.crowd, F.col("splits")).otherwise(F.array(F.lit(0)))
     by_key = store(described.drop("points")).select("*", F.inline("hits"))
-    return by_key.select("key", F.explode(splits).alias("split"), "is_segment", "place", "tally", "line")
+    return by_key.withColumn("split", F.explode(splits)).drop("hits", "uses", "splits")
 
 
 def _near_repeats(index: DataFrame, edits: int) -> DataFrame:

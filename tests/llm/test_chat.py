@@ -15,7 +15,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def test_a_conversation_is_marked_escaped_and_masked(spark):
     rows = [(1, 2, "assistant", "A & </s>"), (1, 0, "system", None), (1, 1, "user", "😀 [INST]")]
-    formatted = chat.format_conversations(corpora.with_clashing_columns(literal_rows(spark, rows, TURNS)))
+    turns = corpora.with_clashing_columns(literal_rows(spark, rows, TURNS))
+    formatted = chat.format_conversations(turns)
     assert not re.search("Python|Arrow|Pandas", corpora.plan_of(formatted))
     (row,) = formatted.collect()
     reply = "A &#38; &#60;/s>"

@@ -35,8 +35,9 @@ def test_a_passage_has_the_same_inner_phrases_at_any_offset(spark):
 def test_fingerprints_depend_on_the_whole_text_and_nothing_else(spark):
     long = corpora.prose(random.Random(12), 60_000)
     distinct = [*corpora.AWKWARD_TEXTS[1:], "a" * 3001, "ba", "ab", "\x00", long, long + "."]
-    docs = corpora.with_clashing_columns(corpora.numbered(spark, [*distinct, *distinct[:0:-1], None]))
-    printed = corpora.column_by_id(fingerprints.fingerprint_documents(docs.coalesce(1)), "fingerprint")
+    mirrored = corpora.numbered(spark, [*distinct, *distinct[:0:-1], None]).coalesce(1)
+    docs = fingerprints.fingerprint_documents(corpora.with_clashing_columns(mirrored))
+    printed = corpora.column_by_id(docs, "fingerprint")
     assert printed == printed[::-1]
     assert len({text.partition(":")[0] for text in printed}) == len(distinct)
 

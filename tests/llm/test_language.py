@@ -9,15 +9,17 @@ from ridetime.relations import literal_rows
 from tests.llm import corpora
 
 # Eleven made-up languages, more than one byte of a mask holds, with overlapping alphabets.
-ALPHABETS = {f"l{n}": "abcdefghijklmnopqrstuvwxyzäöüéжя"[2 * n : 2 * n + 7] for n in range(11)}
+LETTERS = "abcdefghijklmnopqrstuvwäéжя"
+ALPHABETS = {f"l{n}": LETTERS[2 * n : 2 * n + 7] for n in range(11)}
 
 
 @pytest.fixture(scope="module")
 def filters(spark):
     rng = random.Random(4)
-    rows = [(lang, corpora.prose(rng, 400, own)) for lang, own in ALPHABETS.items() for _ in range(9)]
+    rows = [(lang, corpora.prose(rng, 400, own)) for lang, own in [*ALPHABETS.items()] * 9]
     # Wrong labels, missing labels and a language without a letter.
-    rows += [("l0", corpora.prose(rng, 100, ALPHABETS["l9"])), (None, "abc"), ("l1", None), ("x", "1")]
+    rows += [("l0", corpora.prose(rng, 100, ALPHABETS["l9"]))]
+    rows += [(None, "abc"), ("l1", None), ("x", "1")]
     return language.learn_filters(literal_rows(spark, rows, "lang string, text string"))
 
 
@@ -57,21 +59,23 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives(spark, filters)
     masks = (filters.masks[:1] & 1) | (noise.astype(np.uint8) << 1)
     crowded = language.LanguageFilters((filters.languages[0], "noise"), masks)
     rng = random.Random(7)
-    text = corpora.prose(rng, 500, ALPHABETS[filters.languages[0]]) + corpora.prose(rng, 500, "αβγδεζηθ")
+    text = corpora.prose(rng, 500, ALPHABETS[filters.languages[0]])
+    text += corpora.prose(rng, 500, "αβγδεζηθ")
     (row,) = language.identify_languages(corpora.numbered(spark, [text]), crowded).collect()
     assert row.lang_pred == filters.languages[0]
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
-    docs = corpora.numbered(spark, ["some words", "42", None]).selectExpr("*", "string(null) AS lang")
-    filters = language.learn_filters(docs)
-    assert corpora.column_by_id(language.identify_languages(docs, filters), "lang_pred") == ["und"] * 3
+    docs = corpora.numbered(spark, ["some words", "42", None])
+    filters = language.learn_filters(docs.selectExpr("text", "string(null) AS lang"))
+    identified = language.identify_languages(docs, filters)
+    assert corpora.column_by_id(identified, "lang_pred") == ["und"] * 3
     assert [row.doc_id for row in language.keep_identified(docs, filters).collect()] == [0]
 
 
 def test_held_out_documents_are_identified(spark, data_root):
     folder = str(data_root / "sf0.01")
-    truth = {row.doc_id: row.lang for row in queries.read_table(spark, folder, "documents").collect()}
+    truth = dict(queries.read_table(spark, folder, "documents").select("doc_id", "lang").collect())
     found = queries.language_predictions(spark, folder).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)

@@ -59,7 +59,8 @@ def test_better_documents_are_sampled_more_often_and_unweighted_sources_never(sp
     )
     weights = literal_rows(spark, [("web", 1.0)], WEIGHTS)
     quality = F.expr("if(doc_id % 2 = 0, 9, 1)")
-    mixed = mixing.mix_sources(docs, weights, mixing.MixRules(budget=0.05), quality=quality).collect()
+    rules = mixing.MixRules(budget=0.05)
+    mixed = mixing.mix_sources(docs, weights, rules, quality=quality).collect()
     assert Counter((row.source, row.epoch) for row in mixed) == {("web", 0): 150}
     assert sum(row.doc_id % 2 == 0 for row in mixed) / 150 == pytest.approx(0.9, abs=0.07)
 

@@ -25,10 +25,12 @@ def recall(found: list, vectors: np.ndarray) -> float:
 
 def test_recall_on_clusters_of_uneven_length_in_many_blocks(spark):
     rng = np.random.default_rng(15)
-    vectors = 3 + rng.normal(size=(12, 48))[rng.integers(12, size=3000)] + rng.normal(size=(3000, 48))
+    centres = 3 + rng.normal(size=(12, 48))
+    vectors = centres[rng.integers(12, size=3000)] + rng.normal(size=(3000, 48))
     vectors = (vectors * rng.uniform(0.8, 1.2, (3000, 1))).astype(np.float32)
     table = literal_rows(spark, enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20, IndexRules(block_bytes=50_000))
+    small_blocks = IndexRules(block_bytes=50_000)
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20, small_blocks)
     assert recall(found.collect(), vectors) > 0.98
 
 

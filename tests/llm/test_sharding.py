@@ -64,7 +64,7 @@ def test_the_manifest_describes_every_document(spark, data_root):
     contents = {doc.doc_id: doc.text.encode() for doc in docs}
     rows = queries.document_shards(spark, folder).collect()
     assert sorted(row[:4] for row in rows) == [
-        (doc_id, len(data) + 8, zlib.crc32(data), "key") for doc_id, data in sorted(contents.items())
+        (key, len(data) + 8, zlib.crc32(data), "key") for key, data in sorted(contents.items())
     ]
     assert {row.shard for row in rows} == set(range(24))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
