@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat earlier ones, and the documents that this leaves blank."""
-    cleaned = repeated_lines.remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS), drop_emptied=True)
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    cleaned = repeated_lines.remove_repeated_lines(docs, drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
