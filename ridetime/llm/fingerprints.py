@@ -25,7 +25,6 @@ MIN_PHRASE_CHARS = 8
 # Four tosses bring 64-bit names down to six labels, whose peaks lie at most ten apart.
 _TOSSES = 4
 _PLACES = odd_numbers(16)
-_CHUNK_BYTES = 64 * 1024
 
 
 class Phrases(NamedTuple):
@@ -42,7 +41,7 @@ def fingerprint(spark: SparkSession, text: Column | str) -> Column:
 
     Equal texts have equal fingerprints, and different texts different roots. Null counts as empty.
     """
-    return text_function(spark, _fingerprints, "string", _CHUNK_BYTES)(text)
+    return text_function(spark, _fingerprints, "string")(text)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def phrase_signatures(docs: DataFrame, min_chars: int = 64) -> DataFrame:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), rows)
 
     result_type = "array<struct<start: long, length: long, name: long>>"
-    of_text = text_function(docs.sparkSession, signatures, result_type, _CHUNK_BYTES)
+    of_text = text_function(docs.sparkSession, signatures, result_type)
     return docs.select("doc_id", F.inline(of_text("text")))
 
 

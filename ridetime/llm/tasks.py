@@ -14,7 +14,7 @@ Data = TypeVar("Data")
 Built = TypeVar("Built")
 
 # The arrays made from this much text stay in a processor's cache.
-CHUNK_BYTES = 256 * 1024
+CHUNK_BYTES = 64 * 1024
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024

@@ -6,23 +6,24 @@ frequent ones, then a cache in the worker process that asks the tokenizer's own
 """
 
 import json
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ridetime.llm.arrays import offsets_of, scrambled, unpacked
-from ridetime.llm.tasks import Memo, per_worker, text_function, use_small_batches
+from ridetime.llm.tasks import Memo, chunks, per_worker, text_function, use_small_batches
 
-# How the byte-level pre-tokenizer splits a text.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level pre-tokenizer splits a text, given its letters, numbers and white space.
+_PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASS_EXAMPLES = {"L": "a", "N": "1", "S": "\t", "other": "!"}
 
 # A table key is a pre-token of up to 15 bytes followed by its length, so a match is always exact.
 _KEY_BYTES = 16
@@ -47,7 +48,7 @@ def count_tokens(
     table = per_worker(spark, _build_table(frequent), tuple)
 
     def count(texts: list[str]) -> pa.Array:
-        parts = [encoder().pre_tokens(text) for text in texts]
+        parts = encoder().pre_tokens(texts)
         flat = pa.array(list(chain.from_iterable(parts)), pa.string()).dictionary_encode()
         lengths = _look_up(*table(), flat.dictionary).astype(np.int64)
         missed = np.flatnonzero(lengths == 0)
@@ -65,28 +66,33 @@ class _PreTokenEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._pattern = regex.compile(_PRE_TOKEN)
         self._added = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
-        longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
-        self._around_added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._is_disputed = Memo(self._is_classed_differently, _CACHE_ENTRIES)
+        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
+        self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._classes = dict.fromkeys(_CLASS_EXAMPLES, "")
+        self._classify(map(chr, range(128)))
         self.lengths = Memo(self._length, _CACHE_ENTRIES)
 
-    def pre_tokens(self, text: str) -> list[str]:
-        is_disputed = not text.isascii() and any(self._is_disputed[c] for c in set(text))
-        split = self._split_by_library if is_disputed else self._pattern.findall
+    def pre_tokens(self, texts: list[str]) -> list[list[str]]:
+        if unseen := set(self._unseen.findall("".join(texts))):
+            self._classify(unseen)
+        return list(map(self._split, texts))
+
+    def _split(self, text: str) -> list[str]:
         parts = []
         for number, piece in enumerate(self._around_added.split(text)):
-            parts += [piece] if number % 2 else split(piece)
+            parts += [piece] if number % 2 else self._pattern.findall(piece)
         return parts
 
-    def _split_by_library(self, text: str) -> list[str]:
-        return [text[a:b] for _, (a, b) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _is_classed_differently(self, character: str) -> bool:
-        """The two regex engines may know different versions of Unicode."""
-        probe = character.join(["a", "1", "!", "\t", "\t\t"])
-        return self._pattern.findall(probe) != self._split_by_library(probe)
+    def _classify(self, characters: Iterable[str]) -> None:
+        """Ask the tokenizer which class each is in, as it may know another version of Unicode."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        for character in characters:
+            for name, example in _CLASS_EXAMPLES.items():
+                if len(split(example + character)) == 1:
+                    self._classes[name] += re.escape(character)
+        self._pattern = re.compile(_PRE_TOKEN.format(**self._classes))
+        self._unseen = re.compile(f"[^{''.join(self._classes.values())}]")
 
     def _length(self, part: str) -> int:
         if part in self._added:
@@ -111,8 +117,8 @@ def _frequent_lengths(docs: DataFrame, encoder, entries: int, sample_docs: int)
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = Counter()
-        for text in chain.from_iterable(batch["text"].to_pylist() for batch in batches):
-            uses.update(encoder().pre_tokens(text or ""))
+        for texts in chain.from_iterable(chunks(batch["text"]) for batch in batches):
+            uses.update(chain.from_iterable(encoder().pre_tokens(texts.to_pylist())))
             if len(uses) > 4 * entries:
                 uses = Counter(dict(uses.most_common(entries)))
         parts = [part for part, _ in uses.most_common(entries) if len(part.encode()) < _KEY_BYTES]
