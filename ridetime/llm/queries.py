@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetime.llm import language, mixing, near_duplicates, pieces, sharding
+from ridetime.llm import chat, fingerprints, language, mixing, near_duplicates, pieces, sharding
 from ridetime.llm.expressions import or_empty
 from ridetime.llm.neighbours import nearest_neighbours
 from ridetime.llm.repeated_lines import remove_repeated_lines
@@ -53,6 +53,17 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint."""
+    printed = fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))
+    return printed.select("doc_id", "fingerprint")
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss covers."""
+    return chat.format_conversations(read_table(spark, folder, "conversations")).drop("segments")
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows a context."""
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
