@@ -47,13 +47,8 @@ def working_copies(spark: SparkSession, label: str) -> Iterator[Store]:
     folder = SharedPath(spark, new_folder(spark, label))
 
     def store(rows: DataFrame) -> DataFrame:
-        before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with _freeing_shuffles(rows.sparkSession):
             return _written(rows, str(folder / uuid.uuid4().hex))
-        finally:
-            if before == "false":
-                spark.conf.set(_FREE_SHUFFLES, before)
 
     try:
         yield store
@@ -68,6 +63,17 @@ def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
     return F.broadcast(kept) if size.get["bytes"] <= max_bytes else kept
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if was_off := spark.conf.get(_FREE_SHUFFLES) == "false":
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
