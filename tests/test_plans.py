@@ -78,14 +78,14 @@ def executed(planner, data_root):
 @pytest.mark.parametrize(
     ("name", "table", "scans", "shuffles"),
     [
-        ("silver_positions", "raw_snapshots", 1, 2),
+        ("silver_positions", "raw_snapshots", 1, 1),
         ("zone_visits", "raw_snapshots", 1, 6),
         ("visit_pair_outcomes", "raw_snapshots", 1, 7),
         ("ride_time_lookup", "raw_snapshots", 1, 4),
-        ("gps_spike_removal", "raw_snapshots", 1, 6),
-        ("departure_headways", "raw_snapshots", 2, 14),
+        ("gps_spike_removal", "raw_snapshots", 1, 4),
+        ("departure_headways", "raw_snapshots", 2, 13),
         ("watch_list_audit", "raw_snapshots", 2, 3),
-        ("ride_time_model", "raw_snapshots", 1, 30),
+        ("ride_time_model", "raw_snapshots", 1, 16),
         ("collect_snapshots", "poll_results", 1, 22),
     ],
 )
