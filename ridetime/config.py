@@ -8,12 +8,14 @@ LOCAL_TIME_ZONE = "America/Sao_Paulo"
 # Where collectors put their snapshots in the bucket.
 RAW_PREFIX = "raw/positions"
 
-# Spark settings that the command line starts its session with. They affect speed, never results.
+# Spark settings that the command line starts its session with. They never affect results.
 SESSION_SETTINGS = {
     # Noting the Python line behind every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a live table generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Removes a checkpoint once no plan refers to it. A live table makes some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

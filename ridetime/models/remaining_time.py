@@ -17,7 +17,7 @@ from ridetime.operators.geofence import beyond_rim_m
 from ridetime.operators.trips import ride_steps
 from ridetime.operators.unfinished import unfinished_rides
 from ridetime.schemas import BUCKET, TRACK
-from ridetime.sources.scratch import stored_copy
+from ridetime.sources.scratch import working_copies
 from ridetime.sources.tables import Layout, Table
 
 FACTORS = (
@@ -55,7 +55,8 @@ def train(
     target = to_log_units(F.col("remaining_minutes") + 1).alias("target")
     columns = sorted({name for factor in FACTORS for name in factor})
     features = _with_features(training, zones, rules).select(*columns, target)
-    effects = Effects.fit(stored_copy(features, "features"), F.col("target"), FACTORS)
+    with working_copies(training.sparkSession, "features") as store:
+        effects = Effects.fit(store(features), F.col("target"), FACTORS)
     effects.store(Table.open(training.sparkSession, table, EFFECTS))
 
 

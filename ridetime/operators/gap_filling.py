@@ -86,7 +86,7 @@ def find_gaps(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataF
     * ``no_vehicle_id``: the track mixes several buses.
     * ``other_route``: the bus was meanwhile seen under another line or direction.
     * ``break_in_service``: at the pace of the route's buses, there was time to cross the gap and
-      drive the whole route besides. So the bus paused or made further rounds, who knows where.
+      drive the whole route besides. So the bus paused or made further circuits, who knows where.
     """
     steps = with_neighbours(positions.select(*POINT_COLUMNS), TRACK, "position_at", PREVIOUS)
     measures = {

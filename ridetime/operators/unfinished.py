@@ -29,7 +29,7 @@ def follow_departures(
     """The last position of each departure towards the other of two zones, and its ``outcome``.
 
     A trip has ``arrived`` if one bus was seen crossing both rims and on no other route in between.
-    Otherwise it is ``doubtful``: mostly two different rounds of a bus, joined by a pause.
+    Otherwise it is ``doubtful``: mostly two different circuits of a bus, joined by a pause.
 
     A track that doesn't arrive within a ride's length counts if it ends nearer to the destination
     than it began. Its outcome is the first that applies:

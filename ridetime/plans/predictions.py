@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetime.models import hourly_quantiles, remaining_time, ride_time
 from ridetime.plans.inputs import Inputs, scratch_table
 from ridetime.schemas import POSITION_KEY, TRACK
-from ridetime.sources.scratch import cut_lineage, stored_copy
+from ridetime.sources.scratch import cut_lineage, working_copies
 
 CUT_OFF = datetime(2019, 2, 18, 3, tzinfo=UTC)
 
@@ -34,11 +34,12 @@ def remaining_time_model(
 ) -> DataFrame:
     """Train and store the remaining-time model; returns its predictions along each later ride."""
     data, table = Inputs(spark, folder), scratch_table(spark, "remaining_time_model")
-    examples = stored_copy(remaining_time.examples(data.points(), data.zones), "examples")
-    earlier, later = _split(examples, cut_off)
-    remaining_time.train(earlier, data.zones, table)
-    predicted = remaining_time.predict(later, data.zones, table)
-    return predicted.select("trip", *POSITION_KEY, "remaining_minutes", "predicted_minutes")
+    with working_copies(spark, "examples") as store:
+        earlier, later = _split(store(remaining_time.examples(data.points(), data.zones)), cut_off)
+        remaining_time.train(earlier, data.zones, table)
+        predicted = remaining_time.predict(later, data.zones, table)
+        minutes = "remaining_minutes", "predicted_minutes"
+        return cut_lineage(predicted.select("trip", *POSITION_KEY, *minutes))
 
 
 def _split(rides: DataFrame, cut_off: datetime) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,7 @@ _ESCAPED_SEGMENT = re.compile(r"(?:^|(?<=/))%(?=%*\.{0,2}(?:/|\Z))")
 def list_files(spark: SparkSession, root: str, since: date | None = None) -> DataFrame:
     """``relative_path`` and ``size_bytes`` of every file below ``root``, at any depth.
 
-    The listing goes in rounds, each of which deals the folders that are still unread out to the
+    The listing goes in passes, each of which deals the folders that are still unread out to the
     tasks. The ``dt=`` folders of dates before ``since`` aren't opened.
     """
     store, base = _open_root(spark, root)

@@ -144,7 +144,7 @@ def test_the_true_percentiles_are_recovered_from_interrupted_tracks(spark):
         rows += _driving(f"parked {n}", (0, 0), *((s, 0.2) for s in range(60, 6500, 240)))
         rows += _driving(f"renamed {n}", *((s, s / 9000) for s in range(0, 6000, 240)))
         rows += _driving(f"renamed {n}", (6100, 0.7), direction=2)
-        rows += _driving(f"next round {n}", (0, 0), (7000, 1))
+        rows += _driving(f"next circuit {n}", (0, 0), (7000, 1))
 
     departures = unfinished.follow_departures(frame(spark, rows, POINT), ZONES)
     (stats,) = unfinished.pause_bias(departures).collect()
