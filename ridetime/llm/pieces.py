@@ -1,17 +1,13 @@
 """Encoding texts as the ids of a SentencePiece BPE model, and decoding them again.
 
-Encoding doesn't replay the merges over the text. Of all ways to cut a text into pieces, merging
-gives the only one in which every two neighbours, merged on their own, come out as those two again.
-The encoder searches for that one from left to right, longest pieces first, and backs up when stuck.
+Tasks cut texts into words, encode those that their worker hasn't seen lately by backtracking, and
+look up the rest. Nothing is shuffled.
 """
 
 import re
-from array import array
 from collections.abc import Callable
-from dataclasses import dataclass
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +15,9 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.llm.arrays import offsets_of
-from ridetime.llm.tasks import Memo, per_worker, text_function, use_small_batches
+from ridetime.llm.arrays import offsets_of, packed, unpacked
+from ridetime.llm.backtracking import BacktrackingEncoder
+from ridetime.llm.tasks import per_worker, text_function, use_small_batches
 
 # How SentencePiece writes a space, and how it decodes the unknown piece.
 _SPACE = "▁"
@@ -29,8 +26,9 @@ _UNKNOWN = " ⁇ "
 # No piece reaches across the start of a word or a line feed, so these parts are encoded alone.
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHE_ENTRIES = 1 << 18
-_NEVER = float("-inf")
+_CACHED_WORDS = 1 << 19
+_LONGEST_CACHED_WORD = 32
+_CHUNK_BYTES = 2 * 1024 * 1024
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -39,7 +37,9 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Null and empty texts have no ids. Characters outside the vocabulary become byte pieces.
     """
     codec = _shared_codec(docs.sparkSession, model_file)
-    encode = text_function(docs.sparkSession, lambda texts: codec().encode(texts), "array<int>")
+    encode = text_function(
+        docs.sparkSession, lambda texts: codec().encode(texts), "array<int>", _CHUNK_BYTES
+    )
     return docs.withColumn("ids", encode("text"))
 
 
@@ -68,46 +68,48 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "decoded"])
 
     result_type = "struct<ids: array<int>, decoded: string>"
-    both = text_function(docs.sparkSession, there_and_back, result_type)("text")
+    both = text_function(docs.sparkSession, there_and_back, result_type, _CHUNK_BYTES)("text")
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
-@dataclass
 class _Codec:
-    """``ids`` and ``scores`` are those of the mergeable pieces, spelled with plain spaces."""
-
-    ids: dict[str, int]
-    scores: dict[str, float]
-    byte_ids: list[int]
-    surfaces: list[bytes]
-    unknown_id: int
-
-    def __post_init__(self):
-        self._matcher = ahocorasick.Automaton()
-        self._shorter = {}
-        for piece in self.ids:
-            self._matcher.add_word(piece, piece)
-            prefixes = (piece[:end] for end in range(len(piece) - 1, 0, -1))
-            self._shorter[piece] = next((p for p in prefixes if p in self.ids or len(p) == 1), None)
-        self._matcher.make_automaton()
-        self._is_stable = Memo(lambda run: self._merged("".join(run)) == run, _CACHE_ENTRIES)
-        self._words = Memo(self._word_ids, _CACHE_ENTRIES)
-        self._surfaces = pa.array(self.surfaces, pa.binary())
-        self._is_control = np.array([not surface for surface in self.surfaces])
-        self._word_starts = {number for piece, number in self.ids.items() if piece[0] == " "}
+    """``pieces`` has the id and score of each mergeable piece, and ``surfaces`` each id's bytes."""
+
+    def __init__(
+        self,
+        pieces: dict[str, tuple[int, float]],
+        byte_ids: list[int],
+        surfaces: list[bytes],
+        unknown_id: int,
+    ):
+        self._encoder, self._unknown_id = BacktrackingEncoder(pieces, byte_ids), unknown_id
+        self._cache: dict[str, bytes] = {}
+        self._surfaces = pa.array(surfaces, pa.binary())
+        self._is_control = np.array([not surface for surface in surfaces])
+        self._spaced = {number for piece, (number, _) in pieces.items() if piece[0] == " "}
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        def packed_ids(text: str) -> bytes:
-            words = _WORD.findall(" " + text.replace(_SPACE, " ")) if text else []
-            return b"".join(map(self._words.__getitem__, words))
-
-        rows = list(map(packed_ids, texts))
-        offsets = offsets_of([len(row) // 4 for row in rows]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
+        spelled = [f" {text}".replace(_SPACE, " ") if text else "" for text in texts]
+        data, bounds = unpacked(pa.array(spelled, pa.string()), np.uint8)
+        starts = _word_starts(data, bounds)
+        words = packed(data, starts).cast(pa.string()).dictionary_encode()
+        ids, offsets = unpacked(self._word_ids(words.dictionary).take(words.indices), np.int32)
+        return pa.ListArray.from_arrays(offsets[starts.searchsorted(bounds)].astype(np.int32), ids)
+
+    def _word_ids(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._cache.get, words), object)
+        is_new = np.equal(ids, None)
+        ids[is_new] = self._encoder.encode(words[is_new].tolist())
+        if len(self._cache) > _CACHED_WORDS:
+            self._cache.clear()
+        is_kept = is_new & (pc.binary_length(distinct).to_numpy() <= _LONGEST_CACHED_WORD)
+        self._cache.update(zip(words[is_kept], ids[is_kept]))
+        return pa.array(ids, pa.binary())
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         ids, offsets = rows.flatten().to_numpy(), offsets_of(rows.value_lengths().to_numpy())
-        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         # Byte pieces make a character only within a run that no control id interrupts.
         cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]))
         surfaces = pa.ListArray.from_arrays(cuts.astype(np.int32), self._surfaces.take(ids))
@@ -116,48 +118,17 @@ class _Codec:
         for first_run, end_run in pairwise(np.searchsorted(cuts, offsets)):
             text = "".join(runs[first_run:end_run])
             spoken = (n for n in ids[cuts[first_run] : cuts[end_run]] if not self._is_control[n])
-            texts.append(text[1:] if next(spoken, None) in self._word_starts else text)
+            texts.append(text[1:] if next(spoken, None) in self._spaced else text)
         return pa.array(texts, pa.string())
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self._pieces(word):
-            known = self.ids.get(piece)
-            ids.extend([self.byte_ids[b] for b in piece.encode()] if known is None else [known])
-        return ids.tobytes()
-
-    def _pieces(self, word: str) -> list[str]:
-        """A position from which the end can't be reached is marked, so the search is linear."""
-        longest = list(word)
-        for last, piece in self._matcher.iter(word):
-            longest[last + 1 - len(piece)] = piece
-        failed = bytearray(len(word) // 8 + 1)
-        pieces, at, piece = [], 0, longest[0]
-        while True:
-            if piece is None:
-                failed[at >> 3] |= 1 << (at & 7)
-                at -= len(pieces[-1])
-                piece = self._shorter.get(pieces.pop())
-                continue
-            end = at + len(piece)
-            if failed[end >> 3] >> (end & 7) & 1 or not self._is_stable[(*pieces[-1:], piece)]:
-                piece = self._shorter.get(piece)
-            elif end == len(word):
-                return [*pieces, piece]
-            else:
-                pieces.append(piece)
-                at, piece = end, longest[end]
-
-    def _merged(self, text: str) -> tuple[str, ...]:
-        """Plain BPE, for a piece or two: always join the best pair, the leftmost if tied."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(left + right, _NEVER) for left, right in pairwise(parts)]
-            if (best := max(scores)) == _NEVER:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts)
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the matches of ``_WORD`` start in the UTF-8 texts between ``bounds``, and last end."""
+    is_space, is_feed = data == ord(" "), data == ord("\n")
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = is_space[1:] & ~is_space[:-1] | is_feed[1:] | is_feed[:-1]
+    is_start[bounds] = True
+    return np.flatnonzero(is_start)
 
 
 def _as_text(data: bytes) -> str:
@@ -170,7 +141,7 @@ def _as_text(data: bytes) -> str:
 def _shared_codec(spark: SparkSession, model_file: str) -> Callable[[], _Codec]:
     """Read the vocabulary here, so that executors need neither the file nor its library."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    ids, scores, byte_ids, surfaces = {}, {}, [], []
+    pieces, byte_ids, surfaces = {}, [], []
     for number in range(model.get_piece_size()):
         piece = model.id_to_piece(number).replace(_SPACE, " ")
         if model.is_byte(number):
@@ -180,13 +151,13 @@ def _shared_codec(spark: SparkSession, model_file: str) -> Callable[[], _Codec]:
             surfaces.append(_UNKNOWN.encode() if model.is_unknown(number) else b"")
         else:
             surfaces.append(piece.encode())
-            ids[piece], scores[piece] = number, model.get_score(number)
-    vocabulary = ids, scores, byte_ids, surfaces, model.unk_id()
+            pieces[piece] = number, model.get_score(number)
+    vocabulary = pieces, byte_ids, surfaces, model.unk_id()
 
     # Tells apart unigram models, models that normalise, and models with pieces defined by hand.
-    probe = "  Aﬁ é\t " + "".join(list(ids)[::97])
-    probe += "".join(piece for piece, score in scores.items() if score == 0)
-    is_plain = len(byte_ids) == 256 and all(map(_WORD.fullmatch, ids))
+    probe = "  Aﬁ é\t " + "".join(list(pieces)[::97])
+    probe += "".join(piece for piece, (_, score) in pieces.items() if score == 0)
+    is_plain = len(byte_ids) == 256 and "\n" not in pieces and all(map(_WORD.fullmatch, pieces))
     if not is_plain or _Codec(*vocabulary).encode([probe]).to_pylist() != [model.encode(probe)]:
         raise ValueError(f"{model_file} is not a plain BPE model with byte fallback.")
     return per_worker(spark, vocabulary, lambda fields: _Codec(*fields))
