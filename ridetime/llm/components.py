@@ -19,9 +19,9 @@ def connected_components(
 ) -> DataFrame:
     """``(node, root)`` for every node of ``links`` but the roots: each component's smallest node.
 
-    ``links`` has two long columns. In each round, tasks shrink bounded runs of links to stars,
+    ``links`` has two long columns. In each pass, tasks shrink bounded runs of links to stars,
     which also thins out the links of a hub; then joins hook the stars onto each other and halve
-    the paths between them. Rounds are logarithmic in the length of the longest chain.
+    the paths between them. Passes are logarithmic in the length of the longest chain.
     """
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
