@@ -47,7 +47,8 @@ class BacktrackingEncoder:
         """For each non-empty word, a ``bytes`` object of its ids as 32-bit integers."""
         text = _SEPARATOR.join([*words, ""])
         bounds = offsets_of([len(word) + 1 for word in words])
-        chosen = self._search(self._longest_matches(text), bounds[:-1], bounds[1:] - 1)
+        chosen = self._search(self._longest_matches(text))
+        chosen[bounds[1:] - 1] = _NOTHING
 
         data = np.frombuffer(text.encode(), np.uint8)
         opens_character = data & 0xC0 != 0x80
@@ -65,19 +66,26 @@ class BacktrackingEncoder:
         np.maximum.at(ranked, lasts + 1 - lengths, lengths * count + pieces)
         return ranked % count
 
-    def _search(self, longest: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """The piece that starts at each position, for the words that run from ``at`` to ``stop``.
+    def _search(self, longest: np.ndarray) -> np.ndarray:
+        """The piece that starts at each position, given the longest one that could.
 
+        Stretches that no match connects are searched side by side, also in a script without spaces.
         A position from which no way leads on is marked as failed, which keeps the search linear.
         """
-        starting, ending = np.full((2, len(longest)), _NOTHING)
+        places = np.arange(len(longest))
+        is_last = np.maximum.accumulate(places + self._lengths[longest]) == places + 1
+        is_first = np.roll(is_last, 1)
+        at, stop = places[is_first & ~is_last], places[is_last & ~is_first] + 1
+        starting = np.where(is_first & is_last, longest, _NOTHING)
+        ending = np.full(len(longest), _NOTHING)
         failed = np.zeros(len(longest) // 8 + 1, np.uint8)
         piece = longest[at]
         while len(at):
             end, previous, is_stuck = at + self._lengths[piece], ending[at], piece == _NOTHING
             np.bitwise_or.at(failed, at[is_stuck] >> 3, (1 << (at[is_stuck] & 7)).astype(np.uint8))
             fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._are_compatible(previous, piece)
-            starting[at], ending[end[fits]] = np.where(fits, piece, _NOTHING), piece[fits]
+            goes_on = fits & (end < stop)
+            starting[at], ending[end[goes_on]] = np.where(fits, piece, _NOTHING), piece[goes_on]
             # Go on with the longest match, try a shorter one, or take back the piece before.
             piece = np.where(fits, longest[end], self._shorter[np.where(is_stuck, previous, piece)])
             at = np.where(fits, end, at - is_stuck * self._lengths[previous])
