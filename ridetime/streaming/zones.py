@@ -88,6 +88,7 @@ class LiveZoneTraffic(ReportFollower):
         "Distinct vehicles per zone and quarter of an hour.",
         "zone string, window_start timestamp, vehicles bigint",
         timed_by="window_start",
+        hourly=True,
     )
 
     def __init__(
