@@ -29,13 +29,16 @@ _SIGNED = pa.schema(
         "doc_id": pa.int64(),
         "total": pa.float64(),
         "shared": pa.float64(),
+        "lightest": pa.float64(),
+        "parity": pa.list_(pa.int64()),
         "buckets": pa.list_(pa.int64()),
         "vector": pa.binary(),
     }
 )
 _ENTRY = np.dtype([("shingle", np.uint64), ("weight", np.float32)])
 _SHINGLES_AT_ONCE = 256
-# The pivots of a bucket in the first round, the second, and each later one.
+_PARITY_WORDS = 16
+# The pivots of a bucket in the first pass, the second, and each later one.
 _PIVOTS = (1, 32, 512)
 # Keeps rounding from failing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -149,15 +152,24 @@ def _signed(vectors: Iterator[Vector], rules: NearDuplicateRules) -> pa.Table:
         samples = scrambled(shingles[drawn] + levels.view(np.uint64)) * places
         buckets = samples.reshape(rules.bands, -1).sum(axis=1).view(np.int64)
         buckets = buckets[is_shared[drawn].reshape(rules.bands, -1).all(axis=1)]
-        vector = np.rec.fromarrays([shingles[is_shared], weights[is_shared]], _ENTRY).tobytes()
-        rows.append(dict(zip(_SIGNED.names, (doc_id, total, shared, buckets, vector))))
+        shingles, weights = shingles[is_shared], weights[is_shared]
+        vector = np.rec.fromarrays([shingles, weights], _ENTRY).tobytes()
+        row = doc_id, total, shared, float(weights.min()), _parity(shingles), buckets, vector
+        rows.append(dict(zip(_SIGNED.names, row)))
     return pa.Table.from_pylist(rows, _SIGNED)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits = 64 * _PARITY_WORDS
+    flips = np.bincount((shingles >> 32).view(np.int64) % bits, minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def _linked_classes(signed: DataFrame, threshold: float, store: Store) -> DataFrame:
     """``(doc_id, root)``: the classes that verifying every pair of every bucket would give.
 
-    In each round a few pivots of a bucket are compared with its members of other classes, and then
+    In each pass a few pivots of a bucket are compared with its members of other classes, and then
     leave it. A bucket is done when all who remain are in one class. A large group of near copies
     thus costs about one comparison per member, yet no link that would join two classes is lost.
     """
@@ -192,9 +204,13 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a member and a pivot of another class whose weights leave room for a link."""
-    overlap = F.least("m.shared", "p.shared")
-    can_reach = overlap >= threshold * (F.col("m.total") + F.col("p.total") - overlap)
+    """Pairs of a member and a pivot of another class, unless their overlap must be too small."""
+    needed = _needed_overlap("m.total", "p.total", threshold)
+    flipped = sum(F.expr(f"bit_count(m.parity[{n}] ^ p.parity[{n}])") for n in range(_PARITY_WORDS))
+    unmatched = flipped * F.least("m.lightest", "p.lightest")
+    can_reach = (F.least("m.shared", "p.shared") >= needed) & (
+        F.col("m.shared") + F.col("p.shared") - unmatched >= 2 * needed
+    )
     meet = F.expr("m.bucket = p.bucket AND m.root != p.root")
     ids = "m.doc_id", "p.doc_id"
     pairs = members.alias("m").join(pivots.alias("p"), meet & can_reach)
@@ -209,11 +225,15 @@ def _verified(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFram
     vectors = signed.select("doc_id", "total", "vector")
     for side in ("one", "other"):
         pairs = pairs.join(vectors.toDF(side, f"{side}_total", f"{side}_vector"), side)
-    # overlap / (totals - overlap) >= threshold, solved for the overlap.
-    needed = (F.col("one_total") + F.col("other_total")) * threshold / (1 + threshold)
+    needed = _needed_overlap("one_total", "other_total", threshold)
     return pairs.where(overlaps("one_vector", "other_vector") >= needed).select("one", "other")
 
 
+def _needed_overlap(one_total: str, other_total: str, threshold: float) -> Column:
+    """``overlap / (totals - overlap) = threshold``, solved for the overlap."""
+    return (F.col(one_total) + F.col(other_total)) * threshold / (1 + threshold)
+
+
 def _overlap(one: bytes, other: bytes) -> float:
     """The sum, over the shingles that two vectors have in common, of the smaller weight."""
     a, b = np.frombuffer(one, _ENTRY), np.frombuffer(other, _ENTRY)
