@@ -18,8 +18,13 @@ _COUNTERS = 21
 _LOW_BITS = int("001" * _COUNTERS, 2)
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Hashes of a line's ``edits + 1`` segments, followed by those of its probing substrings.
+def fixed_width(line: Column) -> Column:
+    """A line as four bytes per character, so that a substring is cut without scanning to it."""
+    return F.encode(line, "UTF-32")
+
+
+def segment_keys(line: Column, edits: int) -> Column:
+    """Hashes of the ``edits + 1`` segments of a :func:`fixed_width` line, then those of its probes.
 
     So many edits leave one segment whole. If two lines are that close, a segment key of the shorter
     is therefore among the keys of the longer. A key holds the length of the segmented line and the
@@ -28,9 +33,10 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
-        size = length.cast("long") - shorter_by
+        size = F.shiftright(F.length(line), 2).cast("long") - shorter_by
         start, end = (F.floor(size * n / (edits + 1)).cast("int") for n in (segment, segment + 1))
-        return F.xxhash64(size, F.lit(segment), F.substring(line, start + shift + 1, end - start))
+        part = F.substring(line, 4 * (start + shift) + 1, 4 * (end - start))
+        return F.xxhash64(size, F.lit(segment), part)
 
     steps = range(edits + 1)
     probes = [

@@ -82,15 +82,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _first_occurrences(lines: DataFrame, rules: LineRules) -> DataFrame:
     """One row per distinct line: its first ``place``, its ``copies`` and its segment ``keys``."""
-    length = F.col("length")
-    keys = edit_distance.segment_keys(F.col("line"), length, rules.max_edits)
-    keyed = lines.withColumn("length", F.length("line")).select(
-        "digest.*", "place", F.when(length >= rules.min_near_length, keys).alias("keys")
+    # Keys are made for short lines too: under a condition, their code is too long for the JIT.
+    keyed = lines.withColumn("wide", edit_distance.fixed_width(F.col("line"))).select(
+        "digest.*",
+        "place",
+        (F.length("wide") >= 4 * rules.min_near_length).alias("is_long"),
+        edit_distance.segment_keys(F.col("wide"), rules.max_edits).alias("keys"),
     )
-    distinct = keyed.groupBy("high", "low").agg(
+    distinct = keyed.groupBy("high", "low", "is_long").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     )
-    return distinct.select(F.struct("high", "low").alias("digest"), "place", "copies", "keys")
+    return distinct.selectExpr(
+        "struct(high, low) AS digest", "place", "copies", "if(is_long, keys, NULL) AS keys"
+    )
 
 
 def _segment_index(

@@ -51,7 +51,7 @@ def test_the_banded_distance_and_its_filters_agree_with_the_full_matrix(spark, e
     lines = ["".join(rng.choices("abé😀 ", k=rng.randint(1, 90))) for _ in range(1500)]
     pairs = [(line, mutated(rng, line, rng.randint(0, 2 * edits + 3))) for line in lines]
     sides = F.col("a"), F.col("b")
-    a, b = (edit_distance.segment_keys(side, F.length(side), edits) for side in sides)
+    a, b = (edit_distance.segment_keys(edit_distance.fixed_width(side), edits) for side in sides)
     points = [edit_distance.code_points(side) for side in sides]
     one, other = map(edit_distance.letter_tally, points)
     share_a_segment = F.arrays_overlap(F.slice(a, 1, edits + 1), b) | F.arrays_overlap(
