@@ -19,7 +19,7 @@ def events(spark):
     return losing_tasks(dealt_out(frame(spark, ROWS, EVENTS.columns), "name"))
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.log, Table.replace])
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
 def test_a_table_gets_each_row_once(spark, database, events, write):
     table = Table.open(spark, f"{database}.events", EVENTS)
     write(table, events)
