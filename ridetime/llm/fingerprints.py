@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.llm.arrays import GOLDEN, code_points, odd_numbers, offsets_of, scrambled
-from ridetime.llm.tasks import text_function
+from ridetime.llm.tasks import chunks, text_function, use_small_batches
 
 SKETCH_SIZE = 64
 # Shorter phrases are common to any two texts of a language.
@@ -25,6 +25,7 @@ MIN_PHRASE_CHARS = 8
 # Four tosses bring 64-bit names down to six labels, whose peaks lie at most ten apart.
 _TOSSES = 4
 _PLACES = odd_numbers(16)
+_CHUNK_BYTES = 256 * 1024
 
 
 class Phrases(NamedTuple):
@@ -36,17 +37,30 @@ class Phrases(NamedTuple):
     names: np.ndarray
 
 
-def fingerprint(spark: SparkSession, text: Column | str) -> Column:
-    """``root:name-name-...`` in hex: the name of the whole text, then its smallest phrase names.
+def fingerprints_of(spark: SparkSession, *texts: Column | str) -> list[Column]:
+    """The fingerprint of each of several texts of a row. Those that recur nearby are parsed once.
 
+    It is ``root:name-name-...`` in hex: the name of the whole text, then its smallest phrase names.
     Equal texts have equal fingerprints, and different texts different roots. Null counts as empty.
     """
-    return text_function(spark, _fingerprints, "string")(text)
+    use_small_batches(spark)
+
+    @F.arrow_udf("array<string>")
+    def of_rows(*columns: pa.Array) -> pa.Array:
+        known = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+        runs = chunks(known.dictionary, _CHUNK_BYTES)
+        printed = pa.concat_arrays([_fingerprints(run.to_pylist()) for run in runs])
+        by_row = known.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        offsets = np.arange(0, len(by_row) + 1, len(columns), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, printed.take(by_row))
+
+    together = of_rows(*texts)
+    return [together[number] for number in range(len(texts))]
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add the ``fingerprint`` of each whole text."""
-    return docs.withColumn("fingerprint", fingerprint(docs.sparkSession, "text"))
+    return docs.withColumn("fingerprint", *fingerprints_of(docs.sparkSession, "text"))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -71,7 +85,7 @@ def phrase_signatures(docs: DataFrame, min_chars: int = 64) -> DataFrame:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), rows)
 
     result_type = "array<struct<start: long, length: long, name: long>>"
-    of_text = text_function(docs.sparkSession, signatures, result_type)
+    of_text = text_function(docs.sparkSession, signatures, result_type, _CHUNK_BYTES)
     return docs.select("doc_id", F.inline(of_text("text")))
 
 
@@ -91,7 +105,8 @@ def parse(texts: list[str], min_chars: int) -> Iterator[Phrases]:
 
         cuts = _phrase_starts(names, is_first)
         places = np.arange(len(names)) - np.repeat(cuts, np.diff(cuts, append=len(names)))
-        names = scrambled(np.add.reduceat(names * _PLACES.take(places, mode="wrap"), cuts))
+        running = np.cumsum(names * _PLACES[places & 15])
+        names = scrambled(np.diff(running[cuts[1:] - 1], prepend=np.uint64(0), append=running[-1]))
         starts, is_first = starts[runs[cuts]], is_first[cuts]
 
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))

@@ -47,7 +47,7 @@ def test_likeness_follows_the_share_of_common_text(spark):
     a, b, c, d, e = (corpora.prose(rng, 400) for _ in range(5))
     pairs = [(a, a), (None, ""), (a + b + c + d, a + b + c + e), (a + b, b + a), (a, b), (a, "")]
     rows = literal_rows(spark, pairs, "one string, other string").coalesce(1)
-    printed = (fingerprints.fingerprint(spark, side) for side in rows.columns)
+    printed = fingerprints.fingerprints_of(spark, *rows.columns)
     found = [value for (value,) in rows.select(fingerprints.likeness(*printed)).collect()]
     assert found == [1, 1, pytest.approx(0.6, abs=0.15), pytest.approx(0.95, abs=0.1), 0, 0]
 
