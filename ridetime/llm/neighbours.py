@@ -3,28 +3,35 @@
 A vector's offset from the centre of its block is rotated at random and reduced to its signs. With
 two scalars per vector, the signs give an unbiased estimate of any inner product and a bound on its
 error (Gao and Long, 2024). Only vectors whose bound lets them be among a query's best are scored
-exactly. Queries and index meet block against block, so a task's memory is fixed.
+exactly.
+
+A task holds a *panel* of query blocks while a *stripe* of index blocks streams past it. Its memory
+and its work are thus fixed, and every block is held against the best of all blocks before it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.llm.arrays import unpacked
+from ridetime.llm.tasks import use_small_batches
 from ridetime.relations import first_per_group, top_per_group
 from ridetime.sources.scratch import lookup_table
 
-_INDEX = (
-    "dim int, block long, ids binary, vectors binary, centre binary,"
-    " codes binary, scales binary, errors binary"
-)
+Block = dict[str, int | bytes]
+
+_QUERY_PARTS = ("ids", "vectors")
+_INDEX_PARTS = (*_QUERY_PARTS, "centre", "codes", "scales", "errors", "earlier_copies")
+_CELL = ("dim", "panel", "stripe")
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # No intermediate array of a search holds many more numbers than this.
-_CELLS_AT_ONCE = 1 << 20
+_NUMBERS_AT_ONCE = 1 << 20
 # Rounding errors are below this share of the terms of a score.
 _ROUNDING = 1e-5
 
@@ -35,7 +42,12 @@ class IndexRules:
     min_bits: int = 256
     # The width of the error bound, in standard deviations. More means more recall and more work.
     confidence: float = 2.5
-    block_bytes: int = 4 * 1024 * 1024
+    # What a block takes in a task's memory.
+    block_bytes: int = 8 * 1024 * 1024
+    # The most blocks in a panel. The index is shuffled once for each panel.
+    panel_blocks: int = 32
+    # The most blocks in a stripe. The queries are shuffled once for each stripe.
+    stripe_blocks: int = 128
     seed: int = 1
 
 
@@ -47,55 +59,96 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. Scores are exact, in double precision; ties go to
     the smaller id. A query meets all vectors of its own length but the one with its id. Rows
     without an id, and vectors that are null, zero or not finite throughout, take no part. Of the
-    remaining rows that share an id, the one with the smallest vector counts.
+    remaining rows that share an id, the one with the smallest vector counts. If either table is
+    empty, so is the result.
     """
-    queries, query_blocks = _in_blocks(queries, rules)
-    vectors, vector_blocks = _in_blocks(vectors, rules)
-
-    def encode(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        parts = {name: [part.tobytes()] for name, part in _encoded(*_matrix(rows), rules).items()}
-        return pa.table({"dim": pa.repeat(key[0], 1), "block": pa.repeat(key[1], 1), **parts})
-
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        found = _search(block, *_matrix(asked), count, rules) if len(block) and len(asked) else []
-        return pa.Table.from_batches(found, _FOUND)
-
-    index = vectors.groupBy("dim", "block").applyInArrow(encode, _INDEX)
-    left = _for_each(index, query_blocks, "query_block")
-    right = _for_each(queries.withColumnRenamed("block", "query_block"), vector_blocks, "block")
-    cell = "dim", "block", "query_block"
-    # Explicit, since a cell is far more work than the size by which Spark would pack tasks.
+    use_small_batches(vectors.sparkSession)
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(tasks, *cell).groupBy(*cell) for side in (left, right))
-    found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
+    queries, vectors = _usable(queries), _usable(vectors)
+    grid = lookup_table(_grid(queries, vectors, count, tasks, rules))
+    asked = _in_blocks(queries, grid, "query_blocks", _stored, _QUERY_PARTS)
+    index = _in_blocks(vectors, grid, "index_blocks", partial(_encoded, rules=rules), _INDEX_PARTS)
+
+    panel, stripe = F.expr("block % panels AS panel"), F.expr("block % stripes AS stripe")
+    asked = asked.select("*", panel, _each_of("stripes").alias("stripe"))
+    index = index.select("*", _each_of("panels").alias("panel"), stripe)
+    # Dealt in turn, since a cell is far more work than the size by which Spark would pack tasks.
+    task = F.expr(f"int((dim + panel * stripes + stripe) % {tasks:d})")
+    cells = (
+        asked.unionByName(index, True)
+        .withColumn("is_index", F.isnotnull("codes"))
+        .repartitionById(tasks, task)
+        .sortWithinPartitions(*_CELL, "is_index", "block")
+    )
+    search = partial(_search, count=count, rules=rules)
+    found = cells.mapInArrow(search, "query_id long, vec_id long, score double")
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _in_blocks(rows: DataFrame, rules: IndexRules) -> tuple[DataFrame, DataFrame]:
-    """The usable rows with their ``dim`` and ``block``, and the number of blocks per ``dim``."""
+def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))
-    usable = usable.select(
+    return usable.select(
         F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("dim")
     )
-    needed = F.ceil(8 * F.sum("dim") / rules.block_bytes).alias("blocks")
-    blocks = lookup_table(usable.groupBy("dim").agg(needed))
-    distinct = first_per_group(usable, ["vec_id"], ["vector"]).join(blocks, "dim")
-    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block")
-    return distinct.select("dim", block, "vec_id", "vector"), blocks
 
 
-def _for_each(rows: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
-    """A copy of ``rows`` for every block of the other side."""
-    numbers = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return rows.join(blocks.toDF("dim", "blocks"), "dim").withColumn(name, numbers).drop("blocks")
+def _grid(
+    queries: DataFrame, vectors: DataFrame, count: int, tasks: int, rules: IndexRules
+) -> DataFrame:
+    """The numbers of blocks, panels and stripes for each ``dim`` that both sides have."""
+    dim = F.col("dim")
+    # A vector in doubles, its rotation in floats, and the ids and scores of its neighbours.
+    row_bytes = 8 * dim + 4 * F.greatest(dim, F.lit(rules.min_bits)) + 16 * count
+    blocks = F.ceil(F.sum(row_bytes) / rules.block_bytes)
+    asked = queries.groupBy("dim").agg(blocks.alias("query_blocks"))
+    sizes = asked.join(vectors.groupBy("dim").agg(blocks.alias("index_blocks")), "dim")
+    panels = F.ceil(F.col("query_blocks") / rules.panel_blocks)
+    to_fill_tasks = F.least(F.ceil(tasks / panels), "index_blocks")
+    stripes = F.greatest(F.ceil(F.col("index_blocks") / rules.stripe_blocks), to_fill_tasks)
+    return sizes.withColumns({"panels": panels, "stripes": stripes})
+
+
+def _in_blocks(
+    rows: DataFrame,
+    grid: DataFrame,
+    blocks: str,
+    pack: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]],
+    parts: tuple[str, ...],
+) -> DataFrame:
+    """One row per block, with the binary ``parts`` that ``pack`` makes and the grid's columns."""
+
+    def as_row(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        vectors = members["vector"].combine_chunks().flatten().to_numpy()
+        made = pack(members["vec_id"].to_numpy(), vectors.reshape(len(members), -1))
+        columns = {name: [made[name].tobytes()] for name in parts}
+        return pa.table({"dim": pa.repeat(key[0], 1), "block": pa.repeat(key[1], 1), **columns})
+
+    distinct = first_per_group(rows, ["vec_id"], ["vector"]).join(grid, "dim")
+    block = F.pmod(F.xxhash64("vec_id"), F.col(blocks)).alias("block")
+    schema = ", ".join(["dim int, block long", *(f"{name} binary" for name in parts)])
+    grouped = distinct.select("dim", block, "vec_id", "vector").groupBy("dim", "block")
+    return grouped.applyInArrow(as_row, schema).join(grid, "dim")
+
+
+def _each_of(number: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), vectors.reshape(len(rows), -1)
+def _stored(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
+    """A block's own vectors, in single precision if that loses nothing."""
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    return {"ids": ids, "vectors": narrow if (narrow == vectors).all() else vectors}
+
+
+def _restored(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(block["ids"], np.int64)
+    width = len(block["vectors"]) // (len(ids) * block["dim"])
+    return ids, np.frombuffer(block["vectors"], f"f{width}").reshape(len(ids), -1).astype(float)
 
 
 def _rotation(dim: int, rules: IndexRules) -> np.ndarray:
@@ -112,48 +165,97 @@ def _encoded(ids: np.ndarray, vectors: np.ndarray, rules: IndexRules) -> dict[st
     squares, spread = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
     scales = np.divide(squares, spread, out=np.zeros(len(ids)), where=spread > 0)
     errors = np.sqrt(np.maximum(bits * scales**2 - squares, 0) / (bits - 1))
-    return {
-        "ids": ids,
-        "vectors": vectors,
+    return _stored(ids, vectors) | {
         "centre": centre,
         "codes": np.packbits(rotated > 0, axis=1),
         "scales": scales,
         "errors": errors + _ROUNDING * (np.linalg.norm(centre) + np.sqrt(squares)),
+        "earlier_copies": _earlier_copies(vectors),
     }
 
 
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, the number of equal rows before it."""
+    _, same = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.argsort(same, kind="stable")
+    earlier = np.empty(len(same), np.int32)
+    earlier[order] = np.arange(len(same)) - np.searchsorted(same[order], same[order])
+    return earlier
+
+
 def _search(
-    block: pa.Table, query_ids: np.ndarray, queries: np.ndarray, count: int, rules: IndexRules
+    batches: Iterator[pa.RecordBatch], count: int, rules: IndexRules
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best ``count`` vectors in one block of the index."""
-    ids, codes = unpacked(block["ids"], np.int64)[0], unpacked(block["codes"], np.uint8)[0]
-    vectors, centre, scales, errors = (
-        unpacked(block[name], np.float64)[0] for name in ("vectors", "centre", "scales", "errors")
-    )
-    vectors, rotation = vectors.reshape(len(ids), -1), _rotation(len(centre), rules)
-    signs = np.unpackbits(codes).reshape(len(ids), -1).astype(np.float32) * 2 - 1
-    wanted, step = min(count, len(ids)), max(1, _CELLS_AT_ONCE // len(ids))
-
-    for start in range(0, len(queries), step):
-        own, asked = query_ids[start : start + step], queries[start : start + step]
-        norms = np.linalg.norm(asked, axis=1, keepdims=True)
-        directions = asked / norms
-        estimates = (directions @ rotation).astype(np.float32) @ signs.T * scales
-        estimates += (directions @ centre)[:, None]
-        is_other = own[:, None] != ids
-
-        # The worst exact score among the best estimates is a score that the result will reach.
-        likely = np.argpartition(np.where(is_other, -estimates, np.inf), wanted - 1)[:, :wanted]
-        askers = np.repeat(np.arange(len(asked)), wanted)
-        reached = _scores(asked, vectors, askers, likely.ravel()).reshape(-1, wanted) / norms
-        is_possible = estimates + rules.confidence * errors >= reached.min(axis=1, keepdims=True)
-        is_possible[askers, likely.ravel()] = True
-
-        askers, found = np.nonzero(is_possible & is_other)
-        scores = _scores(asked, vectors, askers, found)
-        order = np.lexsort((ids[found], -scores, askers))
-        best = order[np.arange(len(order)) - np.searchsorted(askers, askers) < count]
-        yield pa.record_batch([own[askers[best]], ids[found[best]], scores[best]], schema=_FOUND)
+    """Each query's best in each cell. A cell's query blocks arrive before its index blocks."""
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    for _, cell in groupby(blocks, itemgetter(*_CELL)):
+        panel = None
+        for is_index, side in groupby(cell, itemgetter("is_index")):
+            if not is_index:
+                panel = _Panel(side, count, rules)
+            elif panel:
+                for block in side:
+                    panel.meet(block)
+                yield panel.found()
+
+
+class _Panel:
+    """Queries, and the best vectors that each has met so far. A free place has the score NaN."""
+
+    def __init__(self, blocks: Iterable[Block], count: int, rules: IndexRules):
+        self._count, self._confidence = count, rules.confidence
+        self._ids, self._queries = map(np.concatenate, zip(*map(_restored, blocks)))
+        self._norms = np.linalg.norm(self._queries, axis=1, keepdims=True)
+        rotation = _rotation(self._queries.shape[1], rules).astype(np.float32)
+        self._rotated = (self._queries / self._norms).astype(np.float32) @ rotation
+        self._best_ids = np.zeros((len(self._ids), count), np.int64)
+        self._best_scores = np.full((len(self._ids), count), np.nan)
+
+    def meet(self, block: Block) -> None:
+        """Estimate all scores in one block of the index, and rerank those that may matter."""
+        ids, vectors = _restored(block)
+        centre, scales, errors = (np.frombuffer(block[n]) for n in ("centre", "scales", "errors"))
+        bits = np.unpackbits(np.frombuffer(block["codes"], np.uint8)).reshape(len(ids), -1)
+        signs = bits.astype(np.float32) * 2 - 1
+        # A copy loses its ties to those before it, of which only one can be the query itself.
+        can_place = np.frombuffer(block["earlier_copies"], np.int32) <= self._count
+        wanted, step = min(self._count, len(ids)), max(1, _NUMBERS_AT_ONCE // len(ids))
+
+        for start in range(0, len(self._ids), step):
+            part = slice(start, start + step)
+            norms = self._norms[part]
+            estimates = self._rotated[part] @ signs.T * scales
+            estimates += self._queries[part] @ centre[:, None] / norms
+            is_open = can_place & (self._ids[part, None] != ids)
+            if np.isnan(self._best_scores[part]).any():
+                # The best estimates fill the free places, which sets a score to beat.
+                ranking = np.argpartition(np.where(is_open, -estimates, np.inf), wanted - 1)
+                is_likely = np.zeros_like(is_open)
+                np.put_along_axis(is_likely, ranking[:, :wanted], True, axis=1)
+                self._rerank(start, is_open & is_likely, ids, vectors)
+                is_open &= ~is_likely
+            estimates += self._confidence * errors
+            is_beaten = estimates < self._best_scores[part, -1:] / norms
+            self._rerank(start, is_open & ~is_beaten, ids, vectors)
+
+    def found(self) -> pa.RecordBatch:
+        taken = np.nonzero(~np.isnan(self._best_scores))
+        columns = [self._ids[taken[0]], self._best_ids[taken], self._best_scores[taken]]
+        return pa.record_batch(columns, schema=_FOUND)
+
+    def _rerank(self, start: int, chosen: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Score the ``chosen`` vectors of the queries from ``start`` on, and keep the best."""
+        askers, found = np.nonzero(chosen)
+        askers += start
+        scores = _scores(self._queries, vectors, askers, found)
+        enters = ~(scores < self._best_scores[askers, -1])
+        touched = np.unique(askers[enters])
+        askers = np.append(touched.repeat(self._count), askers[enters])
+        rivals = np.append(self._best_ids[touched], ids[found[enters]])
+        scores = np.append(self._best_scores[touched], scores[enters])
+        order = np.lexsort((rivals, -scores, askers))
+        best = order[np.searchsorted(askers[order], touched)[:, None] + np.arange(self._count)]
+        self._best_ids[touched], self._best_scores[touched] = rivals[best], scores[best]
 
 
 def _scores(
@@ -161,7 +263,7 @@ def _scores(
 ) -> np.ndarray:
     """Inner products of the given pairs, each summed alike, so that equal vectors tie exactly."""
     scores = np.empty(len(found))
-    step = max(1, _CELLS_AT_ONCE // vectors.shape[1])
+    step = max(1, _NUMBERS_AT_ONCE // vectors.shape[1])
     for start in range(0, len(found), step):
         part = slice(start, start + step)
         scores[part] = (queries[askers[part]] * vectors[found[part]]).sum(axis=1)

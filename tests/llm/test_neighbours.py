@@ -34,6 +34,24 @@ def test_recall_on_clusters_of_uneven_length_in_many_blocks(spark):
     assert recall(found.collect(), vectors) > 0.98
 
 
+def test_every_query_meets_every_vector_once_across_panels_and_stripes(spark):
+    vectors = np.random.default_rng(16).normal(size=(2000, 12))
+    table = literal_rows(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    # With so wide a bound the search is exact, and the doubles must not have been rounded.
+    rules = IndexRules(confidence=100, block_bytes=20_000, panel_blocks=2, stripe_blocks=20)
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20, rules)
+    assert recall(found.collect(), vectors) == 1
+
+
+def test_a_vector_that_fills_a_third_of_the_table_is_found_by_its_smallest_ids(spark):
+    vectors = np.random.default_rng(17).normal(size=(3000, 16)).astype(np.float32)
+    vectors[::3] = 5
+    table = literal_rows(spark, enumerate(vectors.tolist()), VECTORS)
+    rules = IndexRules(block_bytes=200_000)
+    found = sorted(nearest_neighbours(table.where("vec_id IN (6, 900)"), table, 4, rules).collect())
+    assert [row.vec_id for row in found] == [0, 3, 9, 12, 0, 3, 6, 9]
+
+
 def test_recall_of_the_query(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = sorted(queries.read_table(spark, folder, "embeddings").collect())
@@ -65,3 +83,6 @@ def test_unusable_vectors_take_no_part(spark):
 def test_an_empty_table_has_no_neighbours(spark):
     table = literal_rows(spark, [], VECTORS)
     assert nearest_neighbours(table, table).collect() == []
+    one = literal_rows(spark, [(0, [1.0])], VECTORS)
+    assert nearest_neighbours(one, table).collect() == []
+    assert nearest_neighbours(table, one).collect() == []
