@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.relations import MAX_BROADCAST_BYTES, join_nulls_equal, total_bytes
+from ridetime.relations import broadcast_measured, join_nulls_equal, total_bytes
 from ridetime.sources.scratch import lookup_table
 from ridetime.sources.tables import Table
 
@@ -70,7 +70,7 @@ class Effects:
             stored.where(F.col("stage") == number).select(*columns, "effect")
             for number, columns in enumerate(factors, start=1)
         )
-        return cls(base, tuple(map(F.broadcast, stages) if size <= MAX_BROADCAST_BYTES else stages))
+        return cls(base, tuple(broadcast_measured(stage, size) for stage in stages))
 
     def store(self, table: Table) -> None:
         """Replace ``table``, which has ``stage``, ``effect`` and the columns of all factors."""

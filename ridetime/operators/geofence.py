@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridetime.config import Zone
 from ridetime.functions.geo import EARTH_RADIUS_M, Number, cartesian_m, haversine_m, within_m
-from ridetime.relations import MAX_BROADCAST_BYTES, broadcast_if_small, evaluated_once
+from ridetime.relations import broadcast_if_small, evaluated_once
 from ridetime.schemas import POSITION_KEY
 
 # Space is cut into cubes: the finest at level 0, and this many times wider at each further level.
@@ -46,7 +46,7 @@ def sightings(positions: DataFrame, zones: Sequence[Zone], radius_scale: Number
 
 
 def containing_zones(
-    positions: DataFrame, zones: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    positions: DataFrame, zones: DataFrame, max_broadcast_bytes: int | None = None
 ) -> DataFrame:
     """One row per position and zone that holds it, with ``zone``, ``priority`` and ``distance_m``.
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# The session setting for the largest side that is broadcast, in bytes; -1 allows none.
+BROADCAST_LIMIT = "spark.ridetime.maxBroadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _ARROW_BATCH_BYTES = 8 * 1024 * 1024
 
 
@@ -71,12 +74,19 @@ def total_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit.
 
     Otherwise they stay unmarked and are joined by a shuffle, whose hot keys Spark splits.
     """
-    return F.broadcast(rows) if rows.agg(total_bytes()).first()[0] <= max_bytes else rows
+    return broadcast_measured(rows, rows.agg(total_bytes()).first()[0], max_bytes)
+
+
+def broadcast_measured(rows: DataFrame, size: int, max_bytes: int | None = None) -> DataFrame:
+    """:func:`broadcast_if_small` for rows of known ``size``; the session has the default limit."""
+    if max_bytes is None:
+        max_bytes = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.relations import MAX_BROADCAST_BYTES, total_bytes
+from ridetime.relations import broadcast_measured, total_bytes
 from ridetime.sources.paths import SharedPath
 
 Store = Callable[[DataFrame], DataFrame]
@@ -56,11 +56,11 @@ def working_copies(spark: SparkSession, label: str) -> Iterator[Store]:
         folder.remove()
 
 
-def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def lookup_table(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """:func:`cut_lineage` for a side of many joins; marked for broadcast if it turns out to fit."""
     size = Observation()
     kept = cut_lineage(rows.observe(size, total_bytes().alias("bytes")))
-    return F.broadcast(kept) if size.get["bytes"] <= max_bytes else kept
+    return broadcast_measured(kept, size.get["bytes"], max_bytes)
 
 
 @contextmanager
