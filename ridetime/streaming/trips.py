@@ -18,6 +18,7 @@ from ridetime.functions.instants import (
 )
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
+from ridetime.operators.geofence import sightings
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
@@ -85,8 +86,7 @@ class ZoneFollower(ReportFollower):
             logged = self.reports.read_hours(hours).select(*POSITION_KEY, rank.alias("logged"))
             is_known = F.col("logged") <= rank
             self.reports.append(join_nulls_equal(arrived, logged, POSITION_KEY, "anti", is_known))
-            ends = F.min("position_at").alias("first_at"), F.max("position_at").alias("last_at")
-            stretches = lookup_table(arrived.groupBy(*TRACK).agg(*ends))
+            stretches = lookup_table(self._stretches(arrived, hours))
         self.revise(stretches, hours)
         compact_past_dates(self.reports, hours)
 
@@ -94,9 +94,20 @@ class ZoneFollower(ReportFollower):
     def revise(self, stretches: DataFrame, hours: list[int]) -> None:
         """Derive again what a batch may have changed.
 
-        Its positions lie in ``hours``, and for each track from ``first_at`` to ``last_at``.
+        Its positions lie in ``hours``. Those that can have changed a sighting belong to the tracks
+        in ``stretches``, and lie from ``first_at`` to ``last_at``.
         """
 
+    def _stretches(self, arrived: DataFrame, hours: list[int]) -> DataFrame:
+        """Per track, the span of the ``arrived`` positions of which some copy lies in a zone.
+
+        The log keeps the copies that lost, so this covers a sighting that was just withdrawn, and
+        a repeated batch finds the same spans. Buses that are between the zones cost nothing more.
+        """
+        seen = sightings(self.reports.read_hours(hours), self.zones).select(*POSITION_KEY)
+        ends = F.min("position_at").alias("first_at"), F.max("position_at").alias("last_at")
+        return join_nulls_equal(arrived, seen, POSITION_KEY, "semi").groupBy(*TRACK).agg(*ends)
+
 
 class LiveTrips(ZoneFollower):
     """The trips table, with rides added, corrected and withdrawn as their positions arrive.

@@ -104,6 +104,18 @@ def test_a_ride_is_published_corrected_and_withdrawn(spark, name, deliver):
     assert minutes_after(_earlier_copy(MIDNIGHT + 3600, "O")) == []
 
 
+def test_only_tracks_whose_sightings_may_have_changed_are_derived_again(spark, name, deliver):
+    live = LiveTrips(spark, name, ZONES)
+    deliver(live, sighted(0, "H"), sighted(0, "H", p="departed"))
+    on_the_way = sighted(60, "O", p="departed"), sighted(60, "O", p="arriving")
+    with mock.patch.object(live, "revise") as revise:
+        deliver(live, *on_the_way, sighted(120, "P", p="arriving"), _earlier_copy(0, "O"))
+    assert records(revise.call_args.args[0], "vehicle", "first_at", "last_at") == [
+        ("arriving", at(120), at(120)),
+        ("bus", NOON, NOON),
+    ]
+
+
 def test_a_corrected_ride_leaves_its_old_windows(spark, name, deliver):
     live = LiveRideTimes(spark, name, ZONES)
     deliver(live, sighted(MIDNIGHT - 1200, "H"), sighted(MIDNIGHT + 5400, "P"))
