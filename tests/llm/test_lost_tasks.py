@@ -1,9 +1,11 @@
-"""Operators that read their input more than once, with every first attempt to read it failing."""
+"""The operators of several steps as on a cluster: with lost tasks, and too large to broadcast."""
 
 import pytest
 
 from ridetime.llm import language, mixing, near_duplicates, queries, repeated_lines, sharding
+from ridetime.relations import BROADCAST_LIMIT
 from tests.faults import losing_tasks
+from tests.llm import corpora
 
 OPERATORS = {
     "language": lambda docs: language.identify_languages(docs, language.learn_filters(docs)),
@@ -19,3 +21,17 @@ def test_repeated_tasks_change_nothing(spark, data_root, name):
     docs = queries.read_table(spark, str(data_root / "sf0.001"), "documents")
     operator = OPERATORS[name]
     assert sorted(operator(losing_tasks(docs)).collect()) == sorted(operator(docs).collect())
+
+
+@pytest.mark.parametrize("name", ["lines", "near duplicates", "mix", "shards"])
+def test_shuffled_joins_give_what_broadcasts_give(spark, data_root, name):
+    shuffling = spark.newSession()
+    shuffling.conf.set(BROADCAST_LIMIT, "-1")
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled, broadcast = (
+        OPERATORS[name](queries.read_table(session, str(data_root / "sf0.001"), "documents"))
+        for session in (shuffling, spark)
+    )
+    assert sorted(shuffled.collect()) == sorted(broadcast.collect())
+    assert "Broadcast" in corpora.plan_of(broadcast)
+    assert "Broadcast" not in corpora.plan_of(shuffled)
