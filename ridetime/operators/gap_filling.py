@@ -2,15 +2,22 @@
 
 A route's path is learnt as *waypoints*: the mean position in each small map cell that several of
 its buses were seen in. A gap is divided into short *stretches*, and crossed through the waypoint
-that fits each stretch best. Candidates come from an equi-join on route and on the map tiles along
-the gap, so its length bounds their number.
+that fits each stretch best. Candidates come from an equi-join on route and on the map tiles that
+cover the whole area between the gap's ends. A longer gap takes larger tiles, not more of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.config import MotionRules
-from ridetime.functions.geo import cartesian_m, haversine_m, map_cell, nearby_m, speed_kmh
+from ridetime.functions.geo import (
+    METRES_PER_DEGREE,
+    cartesian_m,
+    haversine_m,
+    map_cell,
+    nearby_m,
+    speed_kmh,
+)
 from ridetime.functions.instants import (
     MINUTE,
     elapsed_micros,
@@ -27,13 +34,12 @@ from ridetime.schemas import POSITION_KEY, TRACK
 from ridetime.sources.scratch import cut_lineage, lookup_table, working_copies
 
 _ROUTE = ("line", "direction")
-# Cells are about 110 m wide and tiles 1.1 km, so a tile has at most 100 waypoints of a route.
+# Cells are about 110 m wide, and the tiles of level 0 about 1.1 km.
 _CELLS_PER_DEGREE = 1000
 _TILES_PER_DEGREE = 100
-_TILES_PER_ROW = 360 * _TILES_PER_DEGREE
+# The tiles of each level are this many times as wide as those of the level below.
+_TILE_GROWTH = 4
 _NO_TILE = 2**62
-# The tiles of a gap are those around points this far apart on the straight line across it.
-_PROBE_SPACING_M = 500
 _STRETCH_M = 150
 # A metre of detour counts as much against a waypoint as lying this many metres too early or late.
 _DETOUR_PENALTY = 0.25
@@ -177,9 +183,14 @@ def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> Da
     progress_m = F.col("step_m") * before / (before + after)
     off_middle_m = F.abs(F.col("progress_m") - (F.col("stretch") + 0.5) * _STRETCH_M)
 
-    filed = lookup_table(waypoints.withColumn("tile", _tile(F.col("way_lat"), F.col("way_lon"))))
-    crossing = gaps.withColumn("tile", F.explode(F.array_append(_tiles_along_gap(), _NO_TILE)))
-    joined = join_nulls_equal(crossing, filed, [*_ROUTE, "tile"], "left", is_between, is_drivable)
+    sized = gaps.withColumn("reach", _reach()).withColumn("level", _level_of_reach())
+    levels = sized.agg(F.collect_set("level")).first()[0]
+    tile = {"tile_y": _tile("way_lat"), "tile_x": _tile("way_lon")}
+    at_each_level = waypoints.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
+    filed = lookup_table(at_each_level.withColumns(tile))
+    crossing = sized.select(*gaps.columns, "level", F.inline(_tiles_in_reach()))
+    keys = [*_ROUTE, "level", *tile]
+    joined = join_nulls_equal(crossing, filed, keys, "left", is_between, is_drivable)
     return (
         joined.withColumns({"progress_m": progress_m, "detour_m": before + after - F.col("step_m")})
         .withColumn("stretch", F.floor(F.col("progress_m") / _STRETCH_M))
@@ -187,20 +198,39 @@ def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> Da
     )
 
 
-def _tile(lat: Column, lon: Column) -> Column:
-    return F.floor(lat * _TILES_PER_DEGREE) * _TILES_PER_ROW + F.floor(lon * _TILES_PER_DEGREE)
+def _reach() -> Column:
+    """A box, in degrees, around all places that lie within a gap's length of both its ends."""
+    # The extra metre keeps floating-point error from moving an edge inwards.
+    radius = f"(step_m + 1) / {METRES_PER_DEGREE}D"
+    at_start, at_end = (f"{radius} / abs(cos(radians({lat})))" for lat in ("prev_lat", "lat"))
+    return F.struct(
+        F.expr(f"greatest(prev_lat, lat) - {radius} AS south"),
+        F.expr(f"least(prev_lat, lat) + {radius} AS north"),
+        F.expr(f"greatest(prev_lon - {at_start}, lon - {at_end}) AS west"),
+        F.expr(f"least(prev_lon + {at_start}, lon + {at_end}) AS east"),
+    )
+
+
+def _level_of_reach() -> Column:
+    """The finest level at which ``reach`` is no more than ``_TILE_GROWTH`` tiles across."""
+    degrees = F.expr("greatest(reach.north - reach.south, reach.east - reach.west)")
+    level = F.ceil(F.log(float(_TILE_GROWTH), degrees * _TILES_PER_DEGREE)) - 1
+    return F.greatest(level, F.lit(0))
+
 
+def _tile(degrees: str) -> Column:
+    """The row of tiles that a latitude lies in at ``level``, or the column of a longitude."""
+    return F.expr(f"floor({degrees} * {_TILES_PER_DEGREE} / pow({_TILE_GROWTH}, level))")
 
-def _tiles_along_gap() -> Column:
-    """The tiles that the straight line across a gap passes, and those next to them."""
-    probes = F.floor(F.col("step_m") / _PROBE_SPACING_M) + 1
 
-    def passed(probe: Column) -> Column:
-        ends = ((F.col(f"prev_{axis}"), F.col(axis)) for axis in ("lat", "lon"))
-        return _tile(*[start + (end - start) * probe / probes for start, end in ends])
+def _tiles_in_reach() -> Column:
+    """Every tile that overlaps ``reach``, and one that holds no waypoint."""
 
-    def around(tile: Column) -> Column:
-        return F.array(*[tile + (y * _TILES_PER_ROW + x) for y in (-1, 0, 1) for x in (-1, 0, 1)])
+    def tile(y: Column, x: Column) -> Column:
+        return F.struct(y.alias("tile_y"), x.alias("tile_x"))
 
-    tiles = F.array_distinct(F.transform(F.sequence(F.lit(0), probes), passed))
-    return F.array_distinct(F.flatten(F.transform(tiles, around)))
+    rows = F.sequence(_tile("reach.south"), _tile("reach.north"))
+    # Across the date line, the box is empty and its edges are the wrong way about.
+    columns = F.sequence(_tile("reach.west"), _tile("greatest(reach.west, reach.east)"))
+    tiles = F.flatten(F.transform(rows, lambda y: F.transform(columns, lambda x: tile(y, x))))
+    return F.array_append(tiles, tile(F.lit(_NO_TILE), F.lit(_NO_TILE)))

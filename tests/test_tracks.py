@@ -1,5 +1,6 @@
 """Denoising, smoothing and gap filling, on made-up tracks whose truth is known."""
 
+import math
 import random
 from statistics import mean
 
@@ -25,9 +26,9 @@ def _place(north_m: float, east_m: float = 0.0) -> tuple[float, float]:
     return north_m / METRES_PER_DEGREE, east_m / METRES_PER_DEGREE
 
 
-def _on_corner_route(second: float) -> tuple[float, float]:
-    """North for ten minutes, then east."""
-    return _place(min(second, 600) * SPEED, max(second - 600, 0) * SPEED)
+def _on_corner_route(second: float, turn: float = 600) -> tuple[float, float]:
+    """North for ``turn`` seconds, then east."""
+    return _place(min(second, turn) * SPEED, max(second - turn, 0) * SPEED)
 
 
 def _noisy_track(vehicle: str | None, speed: float, reports: int) -> list[tuple]:
@@ -136,6 +137,39 @@ def test_gaps_are_filled_along_the_path_of_the_same_route(spark):
     assert max(errors["route"]) < 100 < 1000 < max(errors["straight"])
 
 
+def test_a_half_hour_hole_follows_a_bend_far_from_the_straight_line(spark):
+    def place(second: float) -> tuple[float, float]:
+        return _on_corner_route(second, turn=1200)
+
+    rows = [
+        ("L", 1, f"bus {n}", at(s), *place(s)) for n in range(12) for s in range(n * 5, 2400, 60)
+    ]
+    # The corner lies 3.2 km from the straight line between these two.
+    rows += [("L", 1, "silent", at(s), *place(s)) for s in (300, 2100)]
+    filled = records(fill_gaps(frame(spark, rows, POINT)), "method", "position_at", "lat", "lon")
+    errors = [distance_m(found, place((t - NOON).total_seconds())) for _, t, *found in filled]
+    assert [method for method, *_ in filled] == ["route"] * 29
+    assert max(errors) < 150
+
+
+def test_a_waypoint_is_found_anywhere_between_the_ends_of_a_gap_of_any_length(spark):
+    rng = random.Random(3)
+    rows = []
+    for n in range(200):
+        lat, lon = rng.uniform(-70, 70), rng.uniform(-170, 170)
+        length_m, heading = 300 * 1.03**n, rng.uniform(0, math.tau)
+        across = complex(math.cos(heading), math.sin(heading)) * length_m / METRES_PER_DEGREE
+        # The third point is as far off the straight line as nearly any between the ends.
+        start, end, aside = (
+            (lat + step.real, lon + step.imag / math.cos(math.radians(lat)))
+            for step in (0j, across, across * complex(0.5, rng.choice([-0.83, 0.83])))
+        )
+        rows += [(f"L{n}", 1, f"silent {n}", at(s), *p) for s, p in ((0, start), (120, end))]
+        rows += [(f"L{n}", 1, f"{bus} {n}", at(0), *aside) for bus in ("one", "other")]
+    filled = fill_gaps(frame(spark, rows, POINT), MotionRules(max_speed_kmh=math.inf))
+    assert records(filled, "method") == ["route"] * 200
+
+
 def test_a_long_hole_in_a_ride_is_filled_and_any_other_gap_is_explained(spark):
     def seen(vehicle: str | None, *seconds: int, line: str = "L") -> list[tuple]:
         return [(line, 1, vehicle, at(s), *_on_corner_route(s % 30_000)) for s in seconds]
