@@ -3,6 +3,9 @@
 The filters are bit-sliced: a slot holds one bit for each language, so the AND of an n-gram's few
 slots is the mask of all languages that contain it. A text's masks are counted per language, the
 counts are corrected for that filter's false positives, and the highest wins.
+
+In a large corpus, quotations and wrong labels bring most n-grams into every language. So a second
+set of filters marks the n-grams that are typical of a language, and these count twice in the vote.
 """
 
 from collections.abc import Iterator
@@ -19,12 +22,12 @@ from ridetime.llm.tasks import chunks, per_worker, text_function, use_small_batc
 from ridetime.sources.scratch import working_copies
 
 UNDETERMINED = "und"
-# The filters take 128 KB per language, so 32 MB at most are collected and broadcast.
 MAX_LANGUAGES = 256
 
 _LONGEST_GRAM = 4
-_SLOT_BITS = 20
-_SLOTS = 1 << _SLOT_BITS
+_MIN_SLOTS = 1 << 20
+# Keeps the false positives of the fullest filter under 2%.
+_SLOTS_PER_GRAM = 10
 _HASHES = 3
 _TRAINING_CHUNK_BYTES = 1024 * 1024
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -32,36 +35,42 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``i % 8`` of ``masks[i // 8]`` is the filter of ``languages[i]``, the commonest first."""
+    """Bit ``i % 8`` of ``masks[i // 8]`` is the filter of ``languages[i]``, the commonest first.
+
+    The number of slots is a power of two. ``typical`` has the same layout and holds the n-grams
+    that count twice; without it, all count alike.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
+    typical: np.ndarray | None = None
 
 
-def learn_filters(
-    docs: DataFrame, min_frequency: float = 1e-5, min_affinity: float = 0.3
-) -> LanguageFilters:
-    """Count the n-grams of every ``text`` that has a ``lang``, and fill each language's filter.
+def learn_filters(docs: DataFrame, *, min_affinity: float = 0.3) -> LanguageFilters:
+    """Put all n-grams of every ``text`` that has a ``lang`` into that language's filter.
 
-    An n-gram belongs to a language if it makes up ``min_frequency`` of that language's n-grams,
-    which bounds how full a filter gets, and is at least ``min_affinity`` times as frequent there as
-    anywhere, which keeps quotations and wrong labels out. A label with no letters is skipped.
+    The filters are sized for the language with the most distinct n-grams. An n-gram is typical of a
+    language if it is at least ``min_affinity`` times as frequent there as anywhere. A label with no
+    letters is skipped.
     """
     use_small_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     counted = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
     with working_copies(docs.sparkSession, "language_grams") as store:
         counts = store(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        by_size = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang")
-        totals = dict(by_size.take(MAX_LANGUAGES + 1))
-        if len(totals) > MAX_LANGUAGES:
+        by_lang = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("grams"))
+        sizes = by_lang.orderBy(F.desc("n"), "lang").take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The filters hold {MAX_LANGUAGES} languages at most.")
-        masks = np.zeros((-(-len(totals) // 8), _SLOTS), np.uint8)
+        totals = {size.lang: size.n for size in sizes}
+        needed = max([_MIN_SLOTS, *(_SLOTS_PER_GRAM * size.grams for size in sizes)])
+        width = 1 << (needed - 1).bit_length()
+        masks, typical = np.zeros((2, -(-len(totals) // 8), width), np.uint8)
         if totals:
-            filled = _filled_slots(counts, totals, min_frequency, min_affinity).toArrow()
-            places, bits = (column.to_numpy() for column in filled.columns)
-            masks.flat[places] = bits
-    return LanguageFilters(tuple(totals), masks)
+            for batch in _filled_slots(counts, totals, width, min_affinity).toArrow().to_batches():
+                places, bits, typical_bits = (column.to_numpy() for column in batch.columns)
+                masks.flat[places], typical.flat[places] = bits, typical_bits
+    return LanguageFilters(tuple(totals), masks, typical)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -114,23 +123,23 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _filled_slots(
-    counts: DataFrame, totals: dict[str, int], min_frequency: float, min_affinity: float
+    counts: DataFrame, totals: dict[str, int], width: int, min_affinity: float
 ) -> DataFrame:
-    """``(place, bits)`` for the bytes of the filters that aren't zero."""
+    """``(place, bits, typical_bits)`` for the bytes of the filters that aren't zero."""
     number = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
     frequency = F.col("n") / F.lit([float(n) for n in totals.values()])[number]
-    frequent = counts.select("gram", number.alias("number"), frequency.alias("frequency"))
+    members = counts.select("gram", number.alias("number"), frequency.alias("frequency"))
     highest = F.max("frequency").over(Window.partitionBy("gram"))
-    members = (
-        frequent.where(F.col("frequency") >= min_frequency)
-        .withColumn("highest", highest)
-        .where(F.col("frequency") >= min_affinity * F.col("highest"))
-    )
-    slots = [F.pmod(F.shiftright("gram", _SLOT_BITS * n), F.lit(_SLOTS)) for n in range(_HASHES)]
+    members = members.withColumn("is_typical", F.col("frequency") >= min_affinity * highest)
+    first, stride = F.col("gram").bitwiseAND(width - 1), F.shiftright("gram", 32).bitwiseOR(1)
+    slots = [(first + n * stride).bitwiseAND(width - 1) for n in range(_HASHES)]
     return (
-        members.select("number", F.explode(F.array(*slots)).alias("slot"))
-        .groupBy(F.expr(f"int(number div 8 * {_SLOTS} + slot)").alias("place"))
-        .agg(F.expr("smallint(bit_or(shiftleft(1, number % 8)))").alias("bits"))
+        members.select("number", "is_typical", F.explode(F.array(*slots)).alias("slot"))
+        .groupBy(F.expr(f"number div 8 * {width} + slot").alias("place"))
+        .agg(
+            F.expr("smallint(bit_or(shiftleft(1, number % 8))) AS bits"),
+            F.expr("smallint(bit_or(shiftleft(int(is_typical), number % 8))) AS typical_bits"),
+        )
     )
 
 
@@ -139,16 +148,20 @@ def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     known = len(filters.languages)
     names = pa.array([*filters.languages, UNDETERMINED])
-    set_bits = [np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in filters.masks]
-    false_rates = (np.concatenate(set_bits)[:known] / _SLOTS) ** _HASHES
-    masks = per_worker(spark, filters.masks, np.asarray)
+    typical = filters.masks if filters.typical is None else filters.typical
+    planes = np.vstack([filters.masks, typical])
+    set_bits = [np.count_nonzero(plane & (1 << bit)) for plane in planes for bit in range(8)]
+    false_rates = (np.array(set_bits) / planes.shape[1]) ** _HASHES
+    masks = per_worker(spark, planes, np.asarray)
 
     def identify(texts: list[str]) -> pa.Array:
         hits, grams = _popcounts(texts, masks())
-        shares = (hits[:, :known] / np.maximum(grams, 1)[:, None] - false_rates) / (1 - false_rates)
-        best = np.where(grams > 0, shares.clip(0, 1).argmax(axis=1), known)
-        scores = pa.array(shares.max(axis=1).clip(0, 1))
-        return pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
+        shares = (hits / np.maximum(grams, 1)[:, None] - false_rates) / (1 - false_rates)
+        of_all, of_typical = (half[:, :known] for half in np.hsplit(shares.clip(0, 1), 2))
+        best = (of_all + of_typical).argmax(axis=1)
+        langs = names.take(np.where(grams > 0, best, known))
+        scores = pa.array(of_all[np.arange(len(texts)), best])
+        return pa.StructArray.from_arrays([langs, scores], ["lang", "score"])
 
     return text_function(spark, identify, "struct<lang: string, score: double>")("text")
 
@@ -157,8 +170,10 @@ def _popcounts(texts: list[str], masks: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Per text: how many of its n-grams each language's filter holds, and how many it has."""
     rows = np.repeat(256 * np.arange(len(texts)), [len(text) + 2 for text in texts])
     seen = np.zeros((len(masks), 256 * len(texts)), np.int64)
+    last_slot = masks.shape[1] - 1
     for hashes, starts in ngrams(texts):
-        slots = [(hashes.view(np.int64) >> (_SLOT_BITS * n)) & (_SLOTS - 1) for n in range(_HASHES)]
+        first, stride = hashes.view(np.int64) & last_slot, (hashes.view(np.int64) >> 32) | 1
+        slots = [(first + n * stride) & last_slot for n in range(_HASHES)]
         owners = rows[starts]
         for plane, tally in zip(masks, seen):
             found = np.bitwise_and.reduce([plane[slot] for slot in slots])

@@ -38,6 +38,32 @@ def test_the_whole_text_decides(spark, filters):
     assert (row.lang_pred, row.score) == ("l8", pytest.approx(2 / 3, abs=0.08))
 
 
+def test_rare_and_borrowed_words_count_for_the_language_that_has_them(spark):
+    rows = [("a", "abc " * 50_000 + "xyz rst"), ("x", "xyz " * 100)]
+    learned = language.learn_filters(literal_rows(spark, rows, "lang string, text string"))
+    found = language.identify_languages(corpora.numbered(spark, ["rst", "abc abc xyz"]), learned)
+    assert corpora.column_by_id(found, "lang_pred") == ["a", "a"]
+    assert corpora.column_by_id(found, "score") == [1.0, 1.0]
+
+
+def test_languages_that_quote_all_of_each_other_are_told_apart(spark):
+    rows = [("a", "abc " * 200 + "xyz"), ("x", "xyz " * 100 + "abc")]
+    learned = language.learn_filters(literal_rows(spark, rows, "lang string, text string"))
+    found = language.identify_languages(corpora.numbered(spark, ["abc", "xyz"]), learned)
+    assert corpora.column_by_id(found, "lang_pred") == ["a", "x"]
+
+
+def test_filters_grow_to_hold_a_language_of_very_many_ngrams(spark):
+    # A made-up language of random ideographs, in which hardly an n-gram occurs twice.
+    rng, letters = random.Random(8), "".join(map(chr, range(0x4E00, 0x5E00)))
+    text = corpora.prose(rng, 20_000, letters)
+    learned = language.learn_filters(literal_rows(spark, [("z", text)], "lang string, text string"))
+    assert learned.masks.mean() < 0.26
+    docs = corpora.numbered(spark, [text, corpora.prose(rng, 2000)])
+    scores = corpora.column_by_id(language.identify_languages(docs, learned), "score")
+    assert scores == [1.0, pytest.approx(0, abs=0.02)]
+
+
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_are_rejected(spark, filters):
     texts = [None, "", "12 + 3 = 15!", "日本語のテキスト", "abc def gab"]
     docs = corpora.with_clashing_columns(corpora.numbered(spark, texts))
