@@ -180,25 +180,28 @@ class Table:
         block = F.expr(f"{UTC_HOUR} div {self.layout.block_hours:d}")
         return stored.withColumn("_block", block).hint("rebalance", "_block").drop("_block")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``."""
-        self._insert_into(self._in_order(rows))
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Add ``rows``. If already ``grouped`` into tasks by partition, they aren't shuffled."""
+        self._insert_into(self._in_order(rows, grouped))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, grouped: bool = False
+    ) -> int:
         """Make ``rows`` the content of ``partitions`` (all by default) and return their number.
 
         Partitions for which there is no row end up empty. ``rows`` must not read this table.
         """
         before, written = set(self.partitions()), Observation()
         filled = F.collect_set(self._partition_name()).alias("partitions")
-        observed = self._in_order(rows).observe(written, F.count("*").alias("rows"), filled)
+        ordered = self._in_order(rows, grouped)
+        observed = ordered.observe(written, F.count("*").alias("rows"), filled)
         self._insert("OVERWRITE", "'partitionOverwriteMode' = 'dynamic'", observed)
         concerned = before if partitions is None else _among(before, partitions)
         for value in sorted(concerned - set(written.get["partitions"])):
             self._empty(value)
         return written.get["rows"]
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], grouped: bool = False) -> None:
         """:meth:`replace` for ``rows`` that are derived from the very partitions they replace.
 
         Spark swaps partitions one by one, and a stop in between would lose rows that exist nowhere
@@ -208,7 +211,7 @@ class Table:
         rows.select(*self.columns).write.parquet(str(entry / "rows"))
         (entry / "partitions.json").write_text(json.dumps(sorted(partitions)))
         (entry / "ready").claim()
-        self._publish(entry)
+        self._publish(entry, grouped)
         (entry / "ready").remove()
         entry.remove()
 
@@ -274,8 +277,10 @@ class Table:
         undated = F.lit(UNDATED).cast("date")
         return rows.withColumns({UTC_HOUR: hour, UTC_DATE: F.coalesce(dated, undated)})
 
-    def _in_order(self, rows: DataFrame) -> DataFrame:
+    def _in_order(self, rows: DataFrame, grouped: bool) -> DataFrame:
         order = [UTC_DATE, UTC_HOUR] if self.layout.timed_by else [self.layout.partition]
+        if grouped:
+            return self._with_time_columns(rows.select(*self.columns)).sortWithinPartitions(*order)
         return self.laid_out(rows).sortWithinPartitions(*order)
 
     def _insert_into(self, stored: DataFrame) -> None:
@@ -295,9 +300,9 @@ class Table:
         self.spark.sql(statement, values, nothing=nothing.drop(*values))
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", values)
 
-    def _publish(self, entry: SharedPath) -> None:
+    def _publish(self, entry: SharedPath, grouped: bool = False) -> None:
         rows = self.spark.read.schema(self.layout.columns).parquet(str(entry / "rows"))
-        self.replace(rows, json.loads((entry / "partitions.json").read_text()))
+        self.replace(rows, json.loads((entry / "partitions.json").read_text()), grouped)
 
 
 def _among(stored: Iterable[str], named: Collection[str]) -> set[str]:

@@ -3,6 +3,8 @@
 import hashlib
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from ridetime.sources.paths import SharedPath
 from ridetime.sources.tables import Layout, Table
 
 _MIN_SNAPSHOTS_PER_FILE = 2500
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class SettingsChanged(RuntimeError):
@@ -56,7 +59,8 @@ def stage_history(raw: DataFrame, folder: SharedPath, batches: int) -> list[Shar
     # A history in landing order gives each batch to few writers, but all cores are to read it.
     per_file = math.ceil(count / batches / raw.sparkSession.sparkContext.defaultParallelism)
     writer = numbered.write.option("maxRecordsPerFile", max(per_file, _MIN_SNAPSHOTS_PER_FILE))
-    writer.partitionBy("batch").parquet(str(folder))
+    with _open_files(raw.sparkSession, batches):
+        writer.partitionBy("batch").parquet(str(folder))
     return [child for child in folder.children() if child.name.startswith("batch=")]
 
 
@@ -153,6 +157,18 @@ class LiveTable(ABC):
         return self._tables[-1]
 
 
+@contextmanager
+def _open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task write to ``count`` partitions at once, where it would first sort all its rows."""
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, count + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def _stream_reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
     if max_batch_bytes is None:
         return spark.readStream

@@ -1,20 +1,48 @@
 """Idempotent ways to fold a batch into a table, and to tell which hours it concerns."""
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ridetime.functions.instants import HOUR, period_number
+from ridetime.operators.cleaning import deduplicate
+from ridetime.operators.copies import ROWS_PER_TASK, STORED, beside_stored, by_blocks, first_copies
 from ridetime.relations import join_nulls_equal
 from ridetime.sources.changes import apply_changes
 from ridetime.sources.tables import Table, dates_of
 
+# So many reports would swamp a task if they were copies of one position, and are thinned first.
+_CROWDED_HOUR = 10 * ROWS_PER_TASK
+
 
 def touched_hours(rows: DataFrame, at: str) -> list[int]:
     """The hours since 1970 in which ``rows`` fall. The calendar bounds the list, not the data."""
     return sorted(hour for (hour,) in rows.select(period_number(at, HOUR)).distinct().collect())
 
 
+def rows_by_hour(positions: DataFrame) -> Counter[int]:
+    """The number of ``positions`` in each of their :func:`touched_hours`."""
+    return Counter(dict(positions.groupBy(period_number("position_at", HOUR)).count().collect()))
+
+
+def arriving_positions(
+    table: Table, reports: DataFrame, sizes: Counter[int], known: Sequence[str], **facts: Column
+) -> DataFrame:
+    """The first copy of each position among ``reports``, grouped for a write to ``table``.
+
+    ``sizes`` are their :func:`rows_by_hour`. The ``facts`` are aggregates over a position's copies,
+    including the ``STORED`` ones of the table, of which only the columns ``known`` are read.
+    """
+    if max(sizes.values()) > _CROWDED_HOUR:
+        reports = deduplicate(reports)
+    stored = table.read_hours(sizes).select(*known)
+    copies = beside_stored(reports, stored)
+    dealt = by_blocks(copies, sizes + rows_by_hour(stored), table.layout.block_hours)
+    return first_copies(dealt, **facts).where(~F.col(STORED)).drop(STORED)
+
+
 def widened(hours: Iterable[int], before: int = 0, after: int = 0) -> list[int]:
     """``hours`` and those up to ``before`` earlier or ``after`` later."""
     return sorted({hour + offset for hour in hours for offset in range(-before, after + 1)})

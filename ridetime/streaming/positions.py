@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from ridetime.config import CleaningRules
 from ridetime.jobs.silver import POSITIONS
 from ridetime.operators.cleaning import COPY_ORDER, deduplicate, valid_reports
-from ridetime.relations import cached, join_nulls_equal
+from ridetime.operators.copies import STORED, position_hash
+from ridetime.relations import broadcast_if_small, cached, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, SNAPSHOT_ESSENTIALS
 from ridetime.sources.scratch import cut_lineage
-from ridetime.sources.tables import Layout, dates_of
+from ridetime.sources.tables import Layout
 from ridetime.streaming.live import LiveTable
-from ridetime.streaming.merges import insert_new, touched_hours, upsert
+from ridetime.streaming.merges import (
+    arriving_positions,
+    compact_past_dates,
+    insert_new,
+    rows_by_hour,
+    touched_hours,
+    upsert,
+)
 
 
 class ReportFollower(LiveTable):
@@ -47,7 +55,7 @@ class AppendedPositions(ReportFollower):
         insert_new(self.table, positions, POSITION_KEY, hours)
 
 
-class MergedPositions(AppendedPositions):
+class MergedPositions(ReportFollower):
     """The silver table, equal after every batch to a full rebuild from all that has arrived.
 
     New positions are appended. Only a better copy of a stored one, as a late file may bring, makes
@@ -56,16 +64,40 @@ class MergedPositions(AppendedPositions):
 
     layout = replace(POSITIONS, block_hours=1, hourly=True)
 
-    def store(self, positions: DataFrame, hours: list[int]) -> None:
-        if self.table.partitions(since=dates_of(hours)[0]):
-            rank = F.struct(*COPY_ORDER)
-            stored = self.table.read_hours(hours).select(*POSITION_KEY, rank.alias("stored"))
-            is_better = rank < F.col("stored")
-            better = join_nulls_equal(positions, stored, POSITION_KEY, "inner", is_better)
-            better = cut_lineage(better.drop("stored"))
-            if outdated := touched_hours(better, "position_at"):
-                upsert(self.table, better, POSITION_KEY, self.table.read_hours(outdated))
-        super().store(positions, hours)
+    def apply(self, batch: DataFrame) -> None:
+        if not (sizes := rows_by_hour(batch)):
+            return
+        stored_run = F.min(F.when(F.col(STORED), F.col("run_at")))
+        known = [*POSITION_KEY, "run_at"]
+        arrived = arriving_positions(self.table, batch, sizes, known, stored_run=stored_run)
+        with cached(arrived):
+            # Taken first, because a write to the table drops what was cached from it.
+            rivals = cut_lineage(arrived.where("run_at <= stored_run").drop("stored_run"))
+            self.table.append(arrived.where("stored_run IS NULL"), grouped=True)
+        if contested := touched_hours(rivals, "position_at"):
+            self._put_in_place(self._better(rivals, contested))
+        compact_past_dates(self.table, sizes)
+
+    def _better(self, rivals: DataFrame, hours: list[int]) -> DataFrame:
+        """The ``rivals`` that precede the stored copy of their position. They lie in ``hours``."""
+        rank, wanted = F.struct(*COPY_ORDER), rivals.select(position_hash().alias("hash"))
+        stored = (
+            self.table.read_hours(hours)
+            .join(broadcast_if_small(wanted), position_hash() == F.col("hash"), "semi")
+            .select(*POSITION_KEY, rank.alias("stored"))
+        )
+        better = join_nulls_equal(rivals, stored, POSITION_KEY, "semi", rank < F.col("stored"))
+        return cut_lineage(self.table.laid_out(better).select(*self.table.columns))
+
+    def _put_in_place(self, better: DataFrame) -> None:
+        """Write the partitions of the ``better`` copies again, with those for the stored ones."""
+        named = self.table.with_partition(better).select("partition").distinct()
+        if partitions := [name for (name,) in named.collect()]:
+            keys = better.select(*POSITION_KEY)
+            outdated = broadcast_if_small(keys)
+            kept = join_nulls_equal(self.table.read(partitions), outdated, POSITION_KEY, "anti")
+            # Only a broadcast leaves the kept rows grouped as they were read.
+            self.table.rewrite(kept.unionByName(better), partitions, grouped=outdated is not keys)
 
 
 class LatestPositions(ReportFollower):

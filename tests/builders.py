@@ -48,6 +48,12 @@ def sighted(seconds: float, place: str, **fields) -> dict:
     return document(at(seconds + 10), poll(report(at(seconds), place, **fields)))
 
 
+def fleet(seconds: float, place: str, buses: int = 500, delay: float = 0) -> dict:
+    """A run in which many buses report one place, ``delay`` seconds after they were there."""
+    reports = (report(at(seconds), place, p=f"bus {n}") for n in range(buses))
+    return document(at(seconds + delay), poll(*reports))
+
+
 def gzipped(*lines: dict | str) -> bytes:
     texts = (
         line if isinstance(line, str) else json.dumps(line, ensure_ascii=False) for line in lines
