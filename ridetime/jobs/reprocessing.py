@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ridetime.config import CleaningRules, RideRules, Zone
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.jobs.silver import POSITIONS
-from ridetime.operators.cleaning import clean_positions
+from ridetime.operators.cleaning import POINT_COLUMNS, valid_reports
+from ridetime.operators.copies import STORED, beside_stored, by_quarter_hours, first_copies
+from ridetime.operators.geofence import zone_of
 from ridetime.operators.ride_stats import ride_time_stats
 from ridetime.operators.trips import find_trips
 from ridetime.relations import literal_rows
@@ -40,17 +42,23 @@ def preview(
     ``<differences>_<layer>``, each with its ``old`` and ``new`` values.
     """
     spark, summary = snapshots.sparkSession, []
+    old = {name: Table.existing(spark, stored[name], LAYERS[name][0]).read() for name in LAYERS}
+    sizes = {layer: rows.count() for layer, rows in old.items()}
+    paired = _paired_positions(old["silver"], valid_reports(snapshots, cleaning), sizes["silver"])
     with working_copies(spark, "reprocessed") as store:
-        positions = store(clean_positions(snapshots, cleaning))
-        trips = store(find_trips(positions, zones, riding))
-        for layer, new in zip(LAYERS, (positions, trips, ride_time_stats(trips))):
-            layout, key = LAYERS[layer]
-            old = Table.existing(spark, stored[layer], layout).read()
+        positions = store(_differing_or_sighted(paired, zones))
+        trips = store(find_trips(positions.select(*POINT_COLUMNS), zones, riding))
+        differing = {
+            "silver": _changes(positions),
+            "trips": differing_rows(old["trips"], trips, LAYERS["trips"][1]),
+            "stats": differing_rows(old["stats"], ride_time_stats(trips), BUCKET),
+        }
+        for layer, (layout, _) in LAYERS.items():
             record = Table.redefine(spark, f"{differences}_{layer}", difference_layout(layout))
-            record.replace(differing_rows(old, new, key))
+            record.replace(differing[layer])
             counts = dict(record.read().groupBy("change").count().collect())
             added, removed, changed = (counts.get(change, 0) for change in _CHANGES)
-            summary.append((layer, added, removed, changed, old.count() - removed - changed))
+            summary.append((layer, added, removed, changed, sizes[layer] - removed - changed))
     schema = "layer string, added bigint, removed bigint, changed bigint, unchanged bigint"
     return literal_rows(spark, summary, schema)
 
@@ -66,7 +74,29 @@ def difference_layout(layout: Layout) -> Layout:
 def differing_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """``(old, new, change)`` for each key whose rows differ. Null equals null and nothing else."""
     row, match = F.struct(*old.columns), F.struct(*key).alias("key")
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     before, after = old.select(match, row.alias("old")), new.select(match, row.alias("new"))
-    paired = before.join(after, "key", "full")
+    return _changes(before.join(after, "key", "full"))
+
+
+def _changes(paired: DataFrame) -> DataFrame:
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return paired.where("NOT old <=> new").select("old", "new", change.alias("change"))
+
+
+def _paired_positions(stored: DataFrame, reports: DataFrame, stored_rows: int) -> DataFrame:
+    """Each position's ``old`` row and its ``new`` one, the first of its valid ``reports``."""
+    row, is_stored = F.struct(*stored.columns), F.col(STORED)
+    dealt = by_quarter_hours(beside_stored(reports, stored), 2 * stored_rows)
+    positions = first_copies(dealt, old=F.first(F.when(is_stored, row), ignorenulls=True))
+    return positions.select("old", F.when(~is_stored, row).alias("new"))
+
+
+def _differing_or_sighted(paired: DataFrame, zones: Sequence[Zone]) -> DataFrame:
+    """What later steps need of ``paired``: both rows if they differ, and the new point if sighted.
+
+    Most positions are neither, and are dropped.
+    """
+    differs = F.expr("NOT old <=> new")
+    points = paired.select("old", "new", *(f"new.{name}" for name in POINT_COLUMNS))
+    needed = points.where(differs | zone_of(zones).isNotNull())
+    return needed.withColumns({side: F.when(differs, F.col(side)) for side in ("old", "new")})

@@ -17,6 +17,7 @@ from ridetime.operators.cleaning import (
     explode_reports,
     keep_valid,
 )
+from ridetime.operators.copies import PORTION, by_quarter_hours
 from ridetime.operators.tracks import find_spikes
 from ridetime.relations import broadcast_if_small, join_nulls_equal
 from ridetime.sources.tables import Layout, Table, dates_around
@@ -52,7 +53,8 @@ def rebuild(
     """Replace ``table``, its definition included, by the clean positions of ``snapshots``."""
     reports, raw = explode_reports(snapshots).selectExpr(*POSITION_COLUMNS, "error"), Observation()
     valid = keep_valid(reports.observe(raw, F.count("*").alias("reports")), rules).drop("error")
-    kept = Table.redefine(snapshots.sparkSession, table, POSITIONS).replace(deduplicate(valid))
+    positions = deduplicate(by_quarter_hours(valid), within=[PORTION])
+    kept = Table.redefine(snapshots.sparkSession, table, POSITIONS).replace(positions, grouped=True)
     # Spark drops a stage that yields no row from the plan, and its counters with it.
     report = SilverReport(raw.get["reports"] if kept else reports.count(), kept)
     log.info("Rebuilt %s: %s", table, report)

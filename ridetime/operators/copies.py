@@ -46,6 +46,18 @@ def by_blocks(copies: DataFrame, rows_by_hour: Mapping[int, int], block_hours: i
     return copies.withColumn(PORTION, portion).repartition(tasks, PORTION)
 
 
+def by_quarter_hours(copies: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """Deal out uncounted ``copies`` by ``PORTION``: a quarter of an hour, which the fleet bounds.
+
+    There are more tasks than the session asks for if the ``expected_rows`` need them.
+    """
+    portions = copies.withColumn(PORTION, period_number("position_at", QUARTER_HOUR))
+    tasks = math.ceil(expected_rows / ROWS_PER_TASK)
+    if tasks > int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return portions.repartition(tasks, PORTION)
+    return portions.repartition(PORTION)
+
+
 def first_copies(dealt: DataFrame, **facts: Column) -> DataFrame:
     """Each position's first arriving copy, or its first stored one if none arrives.
 
