@@ -2,6 +2,7 @@
 
 import math
 from abc import abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +19,17 @@ from ridetime.functions.instants import (
 )
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
-from ridetime.operators.geofence import sightings
+from ridetime.operators.copies import STORED
+from ridetime.operators.geofence import zone_of
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
 from ridetime.operators.trips import find_trips
 from ridetime.relations import cached, is_among, join_nulls_equal, literal_rows
-from ridetime.schemas import BUCKET, POSITION_KEY, TRACK
+from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.changes import apply_changes
 from ridetime.sources.scratch import lookup_table
 from ridetime.sources.tables import Layout
-from ridetime.streaming.merges import compact_past_dates, touched_hours, widened
+from ridetime.streaming.merges import arriving_positions, compact_past_dates, rows_by_hour, widened
 from ridetime.streaming.positions import ReportFollower
 
 REPORT_LOG = Layout(
@@ -79,14 +81,11 @@ class ZoneFollower(ReportFollower):
         return super().changes(snapshots).select(*POINT_COLUMNS, "run_at")
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(deduplicate(batch)) as arrived:
-            if not (hours := touched_hours(arrived, "position_at")):
+        with cached(batch):
+            if not (sizes := rows_by_hour(batch)):
                 return
-            rank = F.struct("run_at", "lat", "lon")
-            logged = self.reports.read_hours(hours).select(*POSITION_KEY, rank.alias("logged"))
-            is_known = F.col("logged") <= rank
-            self.reports.append(join_nulls_equal(arrived, logged, POSITION_KEY, "anti", is_known))
-            stretches = lookup_table(self._stretches(arrived, hours))
+            stretches = self._log(batch, sizes)
+        hours = sorted(sizes)
         self.revise(stretches, hours)
         compact_past_dates(self.reports, hours)
 
@@ -98,15 +97,25 @@ class ZoneFollower(ReportFollower):
         in ``stretches``, and lie from ``first_at`` to ``last_at``.
         """
 
-    def _stretches(self, arrived: DataFrame, hours: list[int]) -> DataFrame:
-        """Per track, the span of the ``arrived`` positions of which some copy lies in a zone.
+    def _log(self, batch: DataFrame, sizes: Counter[int]) -> DataFrame:
+        """Log a batch; returns each track's span of those positions that have a copy in a zone.
 
         The log keeps the copies that lost, so this covers a sighting that was just withdrawn, and
         a repeated batch finds the same spans. Buses that are between the zones cost nothing more.
         """
-        seen = sightings(self.reports.read_hours(hours), self.zones).select(*POSITION_KEY)
+        rank = F.struct("run_at", "lat", "lon")
+        facts = {
+            "logged": F.min(F.when(F.col(STORED), rank)),
+            "sighted": F.max(zone_of(self.zones).isNotNull()),
+        }
+        arrived = arriving_positions(self.reports, batch, sizes, self.reports.columns, **facts)
+        is_new = F.isnull("logged") | (rank < F.col("logged"))
         ends = F.min("position_at").alias("first_at"), F.max("position_at").alias("last_at")
-        return join_nulls_equal(arrived, seen, POSITION_KEY, "semi").groupBy(*TRACK).agg(*ends)
+        with cached(arrived.withColumn("is_new", is_new).drop("logged")) as judged:
+            # Taken first, because a write to the log drops what was cached from it.
+            stretches = lookup_table(judged.where("sighted").groupBy(*TRACK).agg(*ends))
+            self.reports.append(judged.where("is_new"), grouped=True)
+        return stretches
 
 
 class LiveTrips(ZoneFollower):
