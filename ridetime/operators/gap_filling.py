@@ -6,6 +6,8 @@ that fits each stretch best. Candidates come from an equi-join on route and on t
 cover the whole area between the gap's ends. A longer gap takes larger tiles, not more of them.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ from ridetime.functions.instants import (
     shift,
 )
 from ridetime.operators.cleaning import POINT_COLUMNS, identified
-from ridetime.operators.sequences import with_neighbours
+from ridetime.operators.sequences import OWN, SLICE, slices_with_last_row
 from ridetime.operators.tracks import PREVIOUS
-from ridetime.relations import dealt_out, join_nulls_equal
+from ridetime.relations import broadcast_measured, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, TRACK
 from ridetime.sources.scratch import cut_lineage, lookup_table, working_copies
 
@@ -40,6 +42,9 @@ _TILES_PER_DEGREE = 100
 # The tiles of each level are this many times as wide as those of the level below.
 _TILE_GROWTH = 4
 _NO_TILE = 2**62
+_TILE_KEY = (*_ROUTE, "level", "tile_y", "tile_x")
+# A task holds all stretches of its gaps in memory.
+_GAPS_PER_TASK = 20_000
 _STRETCH_M = 150
 # A metre of detour counts as much against a waypoint as lying this many metres too early or late.
 _DETOUR_PENALTY = 0.25
@@ -54,7 +59,7 @@ def fill_gaps(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataF
     ``positions`` are read three times.
     """
     gaps = find_gaps(positions, rules)
-    fillable = dealt_out(gaps.where("reason IS NULL"), *POSITION_KEY)
+    fillable = gaps.where("reason IS NULL").drop("reason")
     minute_at = period_start(F.col("minute"), MINUTE)
     at = shift(minute_at, MINUTE / 2)
     covered_mm = F.floor(F.col("gap_mm") * (elapsed_micros("prev_at", at) / F.col("step_micros")))
@@ -94,15 +99,12 @@ def find_gaps(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataF
     * ``break_in_service``: at the pace of the route's buses, there was time to cross the gap and
       drive the whole route besides. So the bus paused or made further circuits, who knows where.
     """
-    steps = with_neighbours(positions.select(*POINT_COLUMNS), TRACK, "position_at", PREVIOUS)
     measures = {
         "step_m": haversine_m("prev_lat", "prev_lon", "lat", "lon"),
         "step_micros": elapsed_micros("prev_at", "position_at"),
         "first_missed": period_number("prev_at", MINUTE) + 1,
         "last_missed": period_number("position_at", MINUTE) - 1,
     }
-    moments = identified(positions).select("vehicle", "position_at").distinct()
-    on_any_route = with_neighbours(moments, ["vehicle"], "position_at", {"seen_at": "position_at"})
     silence = F.greatest(F.col("step_micros") - micros(rules.max_step), F.lit(1))
     had_time = speed_kmh(F.col("step_m") + F.col("route_m"), silence) < F.col("route_kmh")
     reason = (
@@ -111,9 +113,8 @@ def find_gaps(positions: DataFrame, rules: MotionRules = MotionRules()) -> DataF
         .when(had_time & (silence > 1), "break_in_service")
     )
     with working_copies(positions.sparkSession, "steps") as store:
-        steps = store(steps.withColumns(measures))
-        gaps = steps.where("first_missed <= last_missed")
-        gaps = gaps.join(on_any_route, moments.columns, "left")
+        steps = store(_steps(positions)).withColumns(measures)
+        gaps = _gaps_with_last_seen(steps)
         paced = join_nulls_equal(gaps, lookup_table(_route_paces(steps, rules)), _ROUTE, "left")
         return cut_lineage(paced.select(*steps.columns, reason.alias("reason")))
 
@@ -134,6 +135,51 @@ def route_waypoints(positions: DataFrame) -> DataFrame:
     )
 
 
+def waypoints_by_tile(waypoints: DataFrame, levels: list[int]) -> DataFrame:
+    """A row per route and tile of the ``levels``, with its ``way_lats`` and ``way_lons``.
+
+    Packed like this, a waypoint is just two numbers, so far more of them fit in a broadcast.
+    """
+    tile = {"tile_y": _tile("way_lat"), "tile_x": _tile("way_lon")}
+    tiles = cut_lineage(
+        waypoints.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
+        .withColumns(tile)
+        .groupBy(*_TILE_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("way_lat", "way_lon"))).alias("ways"))
+        .selectExpr(*_TILE_KEY, "ways.way_lat AS way_lats", "ways.way_lon AS way_lons")
+    )
+    size = F.sum(F.octet_length(F.to_json(F.struct(*_TILE_KEY))) + 16 * (F.size("way_lats") + 2))
+    return broadcast_measured(tiles, tiles.agg(size).first()[0] or 0)
+
+
+def _steps(positions: DataFrame) -> DataFrame:
+    """Each position with the time and place of its track's previous one."""
+    points = positions.select(*POINT_COLUMNS)
+    sliced = slices_with_last_row(points, TRACK, "position_at", ["lat", "lon"])
+    in_order = Window.partitionBy("vehicle", SLICE, *_ROUTE).orderBy("position_at")
+    previous = {new: F.lag(old).over(in_order) for new, old in PREVIOUS.items()}
+    return sliced.withColumns(previous).where(OWN).drop(SLICE, OWN)
+
+
+def _gaps_with_last_seen(steps: DataFrame) -> DataFrame:
+    """The steps that skip a minute; ``seen_at`` is the vehicle's previous time on any route."""
+    is_gap = F.expr("first_missed <= last_missed")
+    gap = F.when(is_gap, F.struct(*steps.drop("vehicle", "position_at").columns)).alias("gap")
+    moments = identified(steps).select("vehicle", "position_at", gap)
+    earlier = (
+        Window.partitionBy("vehicle", SLICE)
+        .orderBy(F.unix_micros("position_at"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        slices_with_last_row(moments, ["vehicle"], "position_at")
+        .withColumn("seen_at", F.max("position_at").over(earlier))
+        .where("gap IS NOT NULL")
+        .select("vehicle", "position_at", "gap.*", "seen_at")
+        .unionByName(steps.where(is_gap & F.isnull("vehicle")), allowMissingColumns=True)
+    )
+
+
 def _route_paces(steps: DataFrame, rules: MotionRules) -> DataFrame:
     """Each route's mean speed, and the length of a line that is as spread out as its positions."""
     metres, time = F.col("step_m"), F.col("step_micros").cast("double")
@@ -176,21 +222,31 @@ def _candidates(gaps: DataFrame, waypoints: DataFrame, rules: MotionRules) -> Da
     A waypoint's ``misfit`` grows with its detour and its distance from the middle of its
     ``stretch``. Every gap also has a row without a waypoint, which stands for its end.
     """
-    before = nearby_m("prev_lat", "prev_lon", "way_lat", "way_lon")
-    after = nearby_m("lat", "lon", "way_lat", "way_lon")
+    distances = {
+        "before_m": nearby_m("prev_lat", "prev_lon", "way_lat", "way_lon"),
+        "after_m": nearby_m("lat", "lon", "way_lat", "way_lon"),
+    }
+    before, after = map(F.col, distances)
+    is_end = F.col("tile_y") == _NO_TILE
+    in_reach = F.expr("way_lat BETWEEN south AND north AND way_lon BETWEEN west AND east")
     is_between = F.greatest(before, after) < F.col("step_m")
     is_drivable = speed_kmh(before + after, F.col("step_micros")) <= rules.max_speed_kmh
     progress_m = F.col("step_m") * before / (before + after)
     off_middle_m = F.abs(F.col("progress_m") - (F.col("stretch") + 0.5) * _STRETCH_M)
 
     sized = gaps.withColumn("reach", _reach()).withColumn("level", _level_of_reach())
-    levels = sized.agg(F.collect_set("level")).first()[0]
-    tile = {"tile_y": _tile("way_lat"), "tile_x": _tile("way_lon")}
-    at_each_level = waypoints.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
-    filed = lookup_table(at_each_level.withColumns(tile))
-    crossing = sized.select(*gaps.columns, "level", F.inline(_tiles_in_reach()))
-    keys = [*_ROUTE, "level", *tile]
-    joined = join_nulls_equal(crossing, filed, keys, "left", is_between, is_drivable)
+    levels, count = sized.agg(F.collect_set("level"), F.count("*")).first()
+    cores = gaps.sparkSession.sparkContext.defaultParallelism
+    dealt = sized.repartition(max(cores, math.ceil(count / _GAPS_PER_TASK)), *POSITION_KEY)
+    crossing = dealt.select(*gaps.columns, "level", "reach.*", F.inline(_tiles_in_reach()))
+    joined = (
+        join_nulls_equal(crossing, waypoints_by_tile(waypoints, levels), _TILE_KEY, "left")
+        .select("*", F.posexplode_outer("way_lats").alias("nth", "way_lat"))
+        .withColumn("way_lon", F.get("way_lons", "nth"))
+        .where(is_end | in_reach)
+        .withColumns(distances)
+        .where(is_end | (is_between & is_drivable))
+    )
     return (
         joined.withColumns({"progress_m": progress_m, "detour_m": before + after - F.col("step_m")})
         .withColumn("stretch", F.floor(F.col("progress_m") / _STRETCH_M))

@@ -40,6 +40,21 @@ def slices_with_margins(
     return sliced.withColumn(OWN, F.col(SLICE) == period_number(at, span))
 
 
+def slices_with_last_row(
+    rows: DataFrame, keys: Sequence[str], at: str, values: Sequence[str] = ()
+) -> DataFrame:
+    """Give each time slice its own rows and the key's last row before them, however far back.
+
+    Adds ``SLICE`` and ``OWN``. The lent row has only the ``keys``, ``at`` and ``values``.
+    """
+    sliced = rows.withColumn(SLICE, period_number(at, HOUR))
+    last = [F.max(at).alias(at), *(F.max_by(name, at).alias(name) for name in values)]
+    next_slice = F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE))
+    lent = sliced.groupBy(*keys, SLICE).agg(*last).withColumn(SLICE, next_slice)
+    lent = lent.where(F.isnotnull(SLICE)).withColumn(OWN, F.lit(False))
+    return sliced.withColumn(OWN, F.lit(True)).unionByName(lent, allowMissingColumns=True)
+
+
 def with_recent_previous(
     rows: DataFrame, keys: Sequence[str], at: str, reach: timedelta, previous: Mapping[str, str]
 ) -> DataFrame:

@@ -14,10 +14,12 @@ from ridetime.operators import smoothing
 from ridetime.operators.gap_filling import fill_gaps
 from ridetime.operators.tracks import find_spikes
 from ridetime.plans.inputs import Inputs
+from ridetime.relations import BROADCAST_LIMIT
 from ridetime.schemas import TRACK
 from tests.brute_force import distance_m
 from tests.builders import NOON, POINT, at, frame, records, tracks
 from tests.compare import assert_same_rows
+from tests.work import setting
 
 SPEED = 5.0
 
@@ -170,6 +172,31 @@ def test_a_waypoint_is_found_anywhere_between_the_ends_of_a_gap_of_any_length(sp
     assert records(filled, "method") == ["route"] * 200
 
 
+def test_many_waypoints_still_fit_in_a_small_broadcast(spark, capsys):
+    rows = [
+        ("L", 1, bus, at(n), *_place(n // 30 * 120, n % 30 * 120))
+        for bus in ("one", "other")
+        for n in range(900)
+    ]
+    rows += [("L", 1, "silent", at(s), *_place(s * 5)) for s in (0, 180)]
+    with setting(spark, BROADCAST_LIMIT, 30_000):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+            filled = fill_gaps(frame(spark, rows, POINT))
+            filled.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert records(filled, "method") == ["route"] * 2
+
+
+def test_another_route_counts_only_strictly_inside_a_gap_across_any_hours(spark):
+    rows = [("L", 1, bus, at(s), *_place(0)) for bus in ("ends", "inside") for s in (0, 20_000)]
+    rows += [("M", 1, "ends", at(0), *_place(0)), ("N", 1, "ends", at(20_000), *_place(0))]
+    rows += [("M", 1, "inside", at(8000), *_place(0))]
+    assert records(fill_gaps(frame(spark, rows, POINT)), "vehicle", "reason") == [
+        ("ends", "break_in_service"),
+        ("inside", "other_route"),
+    ]
+
+
 def test_a_long_hole_in_a_ride_is_filled_and_any_other_gap_is_explained(spark):
     def seen(vehicle: str | None, *seconds: int, line: str = "L") -> list[tuple]:
         return [(line, 1, vehicle, at(s), *_on_corner_route(s % 30_000)) for s in seconds]
