@@ -19,7 +19,7 @@ from ridetime.functions.instants import (
 )
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
-from ridetime.operators.copies import STORED
+from ridetime.operators.copies import STORED, position_hash
 from ridetime.operators.geofence import zone_of
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
@@ -97,6 +97,16 @@ class ZoneFollower(ReportFollower):
         in ``stretches``, and lie from ``first_at`` to ``last_at``.
         """
 
+    def deciding_copies(self, hours: list[int]) -> DataFrame:
+        """The logged copies in ``hours`` that lie in a zone, and all that may beat one of those.
+
+        A position that was logged just once, outside the zones, has no bearing on any sighting.
+        """
+        logged = self.reports.read_hours(hours).withColumn("hash", position_hash())
+        contested = lookup_table(logged.groupBy("hash").count().where("count > 1"))
+        matters = F.isnotnull("count") | zone_of(self.zones).isNotNull()
+        return logged.join(contested, "hash", "left").where(matters).select(*self.reports.columns)
+
     def _log(self, batch: DataFrame, sizes: Counter[int]) -> DataFrame:
         """Log a batch; returns each track's span of those positions that have a copy in a zone.
 
@@ -138,7 +148,7 @@ class LiveTrips(ZoneFollower):
         is_needed = F.col("position_at").between(since, shift("last_at", self.riding.reach))
         is_open = F.col("departed_at").between(since, F.col("last_at"))
 
-        logged = self.reports.read_hours(widened(departures, after=self.reach_hours))
+        logged = self.deciding_copies(widened(departures, after=self.reach_hours))
         context = deduplicate(join_nulls_equal(logged, stretches, TRACK, "semi", is_needed))
         derived = _in_hours(find_trips(context, self.zones, self.riding), "departed_at", departures)
         stored, fresh = (

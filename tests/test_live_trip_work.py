@@ -2,9 +2,10 @@
 
 from unittest import mock
 
-from ridetime.streaming.trips import LiveRideTimes
+from ridetime.relations import BROADCAST_LIMIT
+from ridetime.streaming.trips import LiveRideTimes, LiveTrips
 from tests.builders import ZONES, fleet, records, snapshots
-from tests.work import counted_work
+from tests.work import counted_work, setting
 
 
 def test_logging_a_batch_shuffles_each_row_once(spark, database):
@@ -15,3 +16,16 @@ def test_logging_a_batch_shuffles_each_row_once(spark, database):
             live.merge(live.changes(snapshots(spark, fleet(60, "O"), fleet(120, "H", buses=1))))
     assert 1000 <= work["shuffled"] < 1100
     assert live.reports.read().count() == 1001
+
+
+def test_positions_between_the_zones_are_dropped_before_trips_are_derived(spark, database):
+    live = LiveTrips(spark, f"{database}.live", ZONES)
+    on_the_way = [fleet(second, "O", buses=1) for second in range(1, 501)]
+    runs = snapshots(spark, fleet(0, "H", buses=1), *on_the_way, fleet(600, "P", buses=1))
+    with setting(spark, BROADCAST_LIMIT, 50):
+        with mock.patch.object(live, "revise") as revise:
+            live.merge(live.changes(runs))
+        with counted_work(spark) as work:
+            live.revise(*revise.call_args.args)
+    assert work["shuffled"] < 600
+    assert records(live.read(), "ride_minutes") == [10.0]
