@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetime.config import CleaningRules
 from ridetime.jobs.silver import POSITIONS
-from ridetime.operators.cleaning import COPY_ORDER, deduplicate, valid_reports
+from ridetime.operators.cleaning import COPY_ORDER, valid_reports
 from ridetime.operators.copies import STORED, position_hash
 from ridetime.relations import broadcast_if_small, cached, join_nulls_equal
 from ridetime.schemas import POSITION_KEY, SNAPSHOT_ESSENTIALS
@@ -17,7 +17,6 @@ from ridetime.streaming.live import LiveTable
 from ridetime.streaming.merges import (
     arriving_positions,
     compact_past_dates,
-    insert_new,
     rows_by_hour,
     touched_hours,
     upsert,
@@ -46,13 +45,10 @@ class AppendedPositions(ReportFollower):
     layout = POSITIONS
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(deduplicate(batch)) as positions:
-            if hours := touched_hours(positions, "position_at"):
-                self.store(positions, hours)
-
-    def store(self, positions: DataFrame, hours: list[int]) -> None:
-        """Take in the unique positions of a batch, which lie in ``hours``."""
-        insert_new(self.table, positions, POSITION_KEY, hours)
+        if sizes := rows_by_hour(batch):
+            arrived = arriving_positions(self.table, batch, sizes, POSITION_KEY, old=F.max(STORED))
+            self.table.append(arrived.where("NOT old"), grouped=True)
+            compact_past_dates(self.table, sizes)
 
 
 class MergedPositions(ReportFollower):

@@ -3,7 +3,7 @@
 from ridetime.operators import copies
 from ridetime.operators.cleaning import deduplicate
 from ridetime.streaming import merges
-from ridetime.streaming.positions import MergedPositions
+from ridetime.streaming.positions import AppendedPositions, MergedPositions
 from tests.builders import fleet, snapshots
 from tests.compare import assert_same_rows
 from tests.work import counted_work
@@ -29,3 +29,12 @@ def test_a_crowded_hour_is_merged_in_shares_to_the_same_table(spark, database, m
     assert len(live.read().inputFiles()) > 1
     live.merge(live.changes(snapshots(spark, *runs)))
     assert_same_rows(live.read(), deduplicate(live.changes(snapshots(spark, *runs))))
+
+
+def test_appending_shuffles_each_row_once(spark, database):
+    live = AppendedPositions(spark, f"{database}.live")
+    live.merge(live.changes(snapshots(spark, fleet(0, "H"))))
+    with counted_work(spark) as work:
+        live.merge(live.changes(snapshots(spark, fleet(60, "H"), fleet(0, "P", buses=1))))
+    assert 1000 <= work["shuffled"] < 1100
+    assert live.read().count() == 1000
