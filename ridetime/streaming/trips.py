stream_live_ride_times: revise rides in one pass over the log

Symptom: Every batch scanned the log of reports twice to revise its rides, and shuffled a hash of each logged position to find those logged more than once.
Evidence: the profiler on 0.01 GB read 1,331,781 rows for 30,292 snapshots, in 37 table scans and 88 stages, and shuffled 1,170,629 rows (26 MB).
Fix: Logging already knows whether a position has a copy in a zone, so the log keeps that as the column sighted, and a filter replaces the second scan, its grouping and its join. An existing log gains the column, and all its older rows still count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 1278 s, shuffle 3.77 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 8.40 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 7850 -> 5989 s, shuffle 36.37 -> 31.64 GB, spill 2.11 -> 1.88 GB, read 73.31 -> 65.71 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 1309 -> 1162 s, shuffle 3.77 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 8.40 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -19,7 +19,7 @@ from ridetime.functions.instants import (
 )
 from ridetime.jobs.gold import STATS, TRIPS
 from ridetime.operators.cleaning import POINT_COLUMNS, deduplicate
-from ridetime.operators.copies import STORED, position_hash
+from ridetime.operators.copies import STORED
 from ridetime.operators.geofence import zone_of
 from ridetime.operators.quantiles import merged_quantiles, ride_histogram
 from ridetime.operators.ride_stats import sliding_ride_times, with_calendar
@@ -28,14 +28,14 @@ from ridetime.relations import cached, is_among, join_nulls_equal, literal_rows
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.changes import apply_changes
 from ridetime.sources.scratch import lookup_table
-from ridetime.sources.tables import Layout
+from ridetime.sources.tables import Layout, Table
 from ridetime.streaming.merges import arriving_positions, compact_past_dates, rows_by_hour, widened
 from ridetime.streaming.positions import ReportFollower
 
 REPORT_LOG = Layout(
     "Working table: each position so far, and the later copies that take precedence over it.",
     "line string, direction int, vehicle string, position_at timestamp, "
-    "lat double, lon double, run_at timestamp",
+    "lat double, lon double, run_at timestamp, sighted boolean",
     timed_by="position_at",
 )
 HOURLY_HISTOGRAMS = Layout(
@@ -51,6 +51,19 @@ SLIDING_WINDOWS = Layout(
 )
 
 
+class ReportLog(Table):
+    """The log of a :class:`ZoneFollower`.
+
+    A copy is ``sighted`` if it lies in a zone, or another that was known when it was logged does.
+    In rows from before the log had that column it is null, and any of those may be a sighting.
+    """
+
+    def _register(self) -> None:
+        super()._register()
+        if "sighted" not in self.spark.table(self.name).columns:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS (sighted boolean)")
+
+
 class ZoneFollower(ReportFollower):
     """A live table derived from zone sightings, which late files may revise.
 
@@ -75,7 +88,8 @@ class ZoneFollower(ReportFollower):
         return *super().settings(), circles, self.riding
 
     def _open_working_tables(self, name: str) -> None:
-        self.reports = self._open(f"{name}_reports", REPORT_LOG)
+        self.reports = ReportLog.open(self.spark, f"{name}_reports", REPORT_LOG)
+        self._tables.append(self.reports)
 
     def changes(self, snapshots: DataFrame) -> DataFrame:
         return super().changes(snapshots).select(*POINT_COLUMNS, "run_at")
@@ -100,12 +114,9 @@ class ZoneFollower(ReportFollower):
     def deciding_copies(self, hours: list[int]) -> DataFrame:
         """The logged copies in ``hours`` that lie in a zone, and all that may beat one of those.
 
-        A position that was logged just once, outside the zones, has no bearing on any sighting.
+        A position whose copies all lie outside the zones has no bearing on any sighting.
         """
-        logged = self.reports.read_hours(hours).withColumn("hash", position_hash())
-        contested = lookup_table(logged.groupBy("hash").count().where("count > 1"))
-        matters = F.isnotnull("count") | zone_of(self.zones).isNotNull()
-        return logged.join(contested, "hash", "left").where(matters).select(*self.reports.columns)
+        return self.reports.read_hours(hours).where("sighted OR sighted IS NULL").drop("sighted")
 
     def _log(self, batch: DataFrame, sizes: Counter[int]) -> DataFrame:
         """Log a batch; returns each track's span of those positions that have a copy in a zone.
@@ -118,7 +129,7 @@ class ZoneFollower(ReportFollower):
             "logged": F.min(F.when(F.col(STORED), rank)),
             "sighted": F.max(zone_of(self.zones).isNotNull()),
         }
-        arrived = arriving_positions(self.reports, batch, sizes, self.reports.columns, **facts)
+        arrived = arriving_positions(self.reports, batch, sizes, batch.columns, **facts)
         is_new = F.isnull("logged") | (rank < F.col("logged"))
         ends = F.min("position_at").alias("first_at"), F.max("position_at").alias("last_at")
         with cached(arrived.withColumn("is_new", is_new).drop("logged")) as judged:

@@ -1,10 +1,14 @@
-"""How often the live tables of trips move their rows."""
+"""How often the live tables of trips read and move their rows."""
 
+from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
+from ridetime.operators.cleaning import valid_reports
 from ridetime.relations import BROADCAST_LIMIT
-from ridetime.streaming.trips import LiveRideTimes, LiveTrips
-from tests.builders import ZONES, fleet, records, snapshots
+from ridetime.sources.tables import Table
+from ridetime.streaming.trips import REPORT_LOG, LiveRideTimes, LiveTrips, ZoneFollower
+from tests.builders import ZONES, at, document, fleet, poll, records, report, snapshots
 from tests.work import counted_work, setting
 
 
@@ -29,3 +33,48 @@ def test_positions_between_the_zones_are_dropped_before_trips_are_derived(spark,
             live.revise(*revise.call_args.args)
     assert work["shuffled"] < 600
     assert records(live.read(), "ride_minutes") == [10.0]
+
+
+def _work_to_revise(live: ZoneFollower, *runs: dict) -> Counter:
+    with mock.patch.object(live, "revise") as revise:
+        live.merge(live.changes(snapshots(live.spark, *runs)))
+    with counted_work(live.spark) as work:
+        live.revise(*revise.call_args.args)
+    return work
+
+
+def _nameless(second: int, place: str, delay: int) -> dict:
+    """A run with one report that has no line, direction or vehicle."""
+    unnamed = report(at(second), place, p=None)
+    return document(at(second + delay), poll(unnamed, line=None, direction=None))
+
+
+def test_ride_times_are_revised_in_one_pass_over_the_log(spark, database):
+    live = LiveRideTimes(spark, f"{database}.live", ZONES)
+    work = _work_to_revise(live, fleet(0, "H", buses=1), fleet(300, "O"), fleet(600, "P", buses=1))
+    assert work["read"] < 600
+    assert records(live.read(), "p50_minutes") == [10.0] * 4
+
+
+def test_better_copies_move_a_position_with_null_keys_in_and_out_of_a_zone(spark, database):
+    live = LiveTrips(spark, f"{database}.live", ZONES)
+
+    def minutes_after(*runs: dict) -> list[float]:
+        live.merge(live.changes(snapshots(spark, *runs, *runs, document(None, poll(None)))))
+        return records(live.read(), "ride_minutes")
+
+    assert minutes_after() == []
+    assert minutes_after(_nameless(0, "H", 0), _nameless(600, "O", 30)) == []
+    assert minutes_after(_nameless(600, "P", 20)) == [10.0]
+    assert minutes_after(_nameless(600, "O", 10)) == []
+
+
+def test_a_log_from_before_sightings_were_marked_is_continued(spark, database):
+    unmarked = replace(REPORT_LOG, columns=REPORT_LOG.columns.replace(", sighted boolean", ""))
+    runs = _nameless(0, "H", 0), _nameless(60, "H", 10), _nameless(60, "O", 0)
+    log = Table.open(spark, f"{database}.live_reports", unmarked)
+    log.append(valid_reports(snapshots(spark, *runs)))
+
+    live = LiveTrips(spark, f"{database}.live", ZONES)
+    live.merge(live.changes(snapshots(spark, _nameless(600, "P", 0))))
+    assert records(live.read(), "ride_minutes") == [10.0]

@@ -20,7 +20,7 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 
 @contextmanager
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
-    """Plans the block as for large tables; afterwards the counter has the rows ``shuffled``."""
+    """Plans the block as for large tables; afterwards counts its rows ``read`` and ``shuffled``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -34,4 +34,5 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # A long history forgets the skipped stages first.
         if tracker.getStageInfo(stage):
-            work["shuffled"] += history.lastStageAttempt(stage).shuffleWriteRecords()
+            attempt = history.lastStageAttempt(stage)
+            work.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
