@@ -28,7 +28,7 @@ from ridetime.relations import cached, is_among, join_nulls_equal, literal_rows
 from ridetime.schemas import BUCKET, TRACK
 from ridetime.sources.changes import apply_changes
 from ridetime.sources.scratch import lookup_table
-from ridetime.sources.tables import Layout, Table
+from ridetime.sources.tables import UTC_DATE, UTC_HOUR, Layout, Table
 from ridetime.streaming.merges import arriving_positions, compact_past_dates, rows_by_hour, widened
 from ridetime.streaming.positions import ReportFollower
 
@@ -50,12 +50,18 @@ SLIDING_WINDOWS = Layout(
     timed_by="window_start",
 )
 
+# A scan skips whole pages. Tasks are of bounded size, so a file of the log has a few thousand rows
+# for each hour of its date, and Parquet's default of 20,000 would put many hours in one page.
+_ROWS_PER_PAGE = 2000
+
 
 class ReportLog(Table):
     """The log of a :class:`ZoneFollower`.
 
     A copy is ``sighted`` if it lies in a zone, or another that was known when it was logged does.
     In rows from before the log had that column it is null, and any of those may be a sighting.
+
+    Each file starts with its sighted copies, so a scan for them skips the pages of the others.
     """
 
     def _register(self) -> None:
@@ -63,6 +69,14 @@ class ReportLog(Table):
         if "sighted" not in self.spark.table(self.name).columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS (sighted boolean)")
 
+    def _in_order(self, rows: DataFrame, grouped: bool) -> DataFrame:
+        order = UTC_DATE, F.desc("sighted"), UTC_HOUR
+        return super()._in_order(rows, grouped).sortWithinPartitions(*order)
+
+    def _insert(self, mode: str, option: str, stored: DataFrame) -> None:
+        pages = f"'parquet.page.row.count.limit' = '{_ROWS_PER_PAGE}'"
+        super()._insert(mode, f"{option}, {pages}", stored)
+
 
 class ZoneFollower(ReportFollower):
     """A live table derived from zone sightings, which late files may revise.

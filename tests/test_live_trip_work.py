@@ -56,6 +56,15 @@ def test_ride_times_are_revised_in_one_pass_over_the_log(spark, database):
     assert records(live.read(), "p50_minutes") == [10.0] * 4
 
 
+def test_positions_between_the_zones_are_skipped_when_trips_are_revised(spark, database):
+    live = LiveTrips(spark, f"{database}.live", ZONES)
+    at_home = [fleet(second, "H", buses=1) for second in range(0, 1201, 60)]
+    elsewhere = [fleet(second, "O") for second in range(30, 1200, 60)]
+    work = _work_to_revise(live, *at_home, *elsewhere, fleet(1800, "P", buses=1))
+    assert work["read"] < live.reports.read().count() / 4
+    assert records(live.read(), "ride_minutes") == [10.0]
+
+
 def test_better_copies_move_a_position_with_null_keys_in_and_out_of_a_zone(spark, database):
     live = LiveTrips(spark, f"{database}.live", ZONES)
 
