@@ -50,8 +50,7 @@ class LiveVisits(ZoneFollower):
     def revise(self, stretches: DataFrame, hours: list[int]) -> None:
         first, last = period_number("first_at", HOUR), period_number("last_at", HOUR)
         is_touched = F.col("hour").between(first, last) & is_among("hour", hours)
-        logged = self.reports.read_hours(hours)
-        logged = logged.withColumn("hour", period_number("position_at", HOUR))
+        logged = self.deciding_copies(hours).withColumn("hour", period_number("position_at", HOUR))
         new_parts = self._parts(join_nulls_equal(logged, stretches, TRACK, "semi", is_touched))
 
         # A visit further than the visit gap from the hours in which its track reported is final.

@@ -1,4 +1,4 @@
-"""How often the live tables of trips read and move their rows."""
+"""How often the live tables of trips and visits read and move their rows."""
 
 from collections import Counter
 from dataclasses import replace
@@ -8,6 +8,7 @@ from ridetime.operators.cleaning import valid_reports
 from ridetime.relations import BROADCAST_LIMIT
 from ridetime.sources.tables import Table
 from ridetime.streaming.trips import REPORT_LOG, LiveRideTimes, LiveTrips, ZoneFollower
+from ridetime.streaming.zones import LiveVisits
 from tests.builders import ZONES, at, document, fleet, poll, records, report, snapshots
 from tests.work import counted_work, setting
 
@@ -87,3 +88,26 @@ def test_a_log_from_before_sightings_were_marked_is_continued(spark, database):
     live = LiveTrips(spark, f"{database}.live", ZONES)
     live.merge(live.changes(snapshots(spark, _nameless(600, "P", 0))))
     assert records(live.read(), "ride_minutes") == [10.0]
+
+
+def test_visits_are_revised_without_the_positions_between_the_zones(spark, database):
+    live = LiveVisits(spark, f"{database}.live", ZONES)
+    on_the_way = [fleet(second, "O", buses=10) for second in range(1, 1001)]
+    runs = fleet(0, "H", buses=10), *on_the_way, fleet(1200, "P", buses=10)
+    work = _work_to_revise(live, *runs)
+    assert work["read"] < live.reports.read().count() / 4
+    assert work["shuffled"] < 200
+    assert records(live.read(), "zone", "sightings") == [("home", 1)] * 10 + [("park", 1)] * 10
+
+
+def test_better_copies_split_and_join_a_visit_with_null_keys(spark, database):
+    live = LiveVisits(spark, f"{database}.live", ZONES)
+
+    def sizes_after(*runs: dict) -> list[int]:
+        live.merge(live.changes(snapshots(spark, *runs, *runs, document(None, poll(None)))))
+        return records(live.read(), "sightings")
+
+    assert sizes_after() == []
+    assert sizes_after(_nameless(0, "H", 0), _nameless(60, "O", 30), _nameless(120, "H", 0)) == [2]
+    assert sizes_after(_nameless(60, "P", 20)) == [1, 1, 1]
+    assert sizes_after(_nameless(60, "O", 10)) == [2]
